@@ -162,21 +162,29 @@ def _segment_of(assignee: str) -> dict[str, Column]:
     return {"tinsid": F.col("tinsid"), "roid": F.col(assignee), "seg_match": wanted_class(F.col("mft"))}
 
 
+def _statuses(trail: DataFrame) -> DataFrame:
+    return status_at_segment_max(trail).drop("max_extrdt", "status_row_id")
+
+
+def _with_assignment(activities: DataFrame, under_roid: DataFrame, trail: DataFrame) -> DataFrame:
+    """Two equi-joins stand in for a join on "either", which would pair all of an entity's rows."""
+    under_aroid = segment_maxima(trail).drop("max_extrdt").withColumnRenamed("max_assnro", "_other")
+    joined = join_lookup(activities, under_aroid, _segment_of("aroid"))
+    joined = join_lookup(joined, under_roid, _segment_of("roid"))
+    return joined.withColumn("assnro", F.greatest("max_assnro", "_other")).drop("max_assnro", "_other")
+
+
 def resolve_status(activities: DataFrame, trail: DataFrame) -> DataFrame:
     """Add ``status``: the legacy status of the activity's entity, assignee and wanted class."""
-    statuses = status_at_segment_max(trail).select("tinsid", "roid", "seg_match", "status")
-    return join_lookup(activities, statuses, _segment_of("roid")).withColumn("status", or_pending("status"))
+    joined = join_lookup(activities, _statuses(trail).drop("max_assnro"), _segment_of("roid"))
+    return joined.withColumn("status", or_pending("status"))
 
 
 def latest_assignment(activities: DataFrame, trail: DataFrame) -> DataFrame:
-    """Add ``assnro``: the latest assignment date in the wanted class under either of the two assignees.
+    """Add ``assnro``: the latest assignment date in the wanted class under either of the two assignees."""
+    return _with_assignment(activities, segment_maxima(trail).drop("max_extrdt"), trail)
 
-    Two equi-joins to one aggregate stand in for a join on "either", which would pair every
-    activity of an entity with all of its history.
-    """
-    dates = segment_maxima(trail).drop("max_extrdt")
-    for assignee in ("aroid", "roid"):
-        under_assignee = dates.withColumnRenamed("max_assnro", f"_{assignee}_date")
-        activities = join_lookup(activities, under_assignee, _segment_of(assignee))
-    both = ("_aroid_date", "_roid_date")
-    return activities.withColumn("assnro", F.greatest(*both)).drop(*both)
+
+def status_and_assignment(activities: DataFrame, trail: DataFrame) -> DataFrame:
+    """Both :func:`resolve_status` and :func:`latest_assignment`, with one join fewer than the two."""
+    return _with_assignment(activities, _statuses(trail), trail).withColumn("status", or_pending("status"))

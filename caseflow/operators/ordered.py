@@ -17,17 +17,17 @@ from pyspark.sql import functions as F
 
 from caseflow.operators.joins import join_lookup
 
+# A row's slice, counted from 0, and the last slice of its group; null if the group is not cut.
 SLICE = "_slice"
-_LAST_SLICE = "_last_slice"
+LAST_SLICE = "_last_slice"
 
 # The session setting for the average number of rows in a slice.
 SLICE_ROWS_SETTING = "spark.caseflow.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+DEFAULT_SLICE_ROWS = 50_000
 
-# All groups together are cut at most this often, which bounds both broadcasts below. A larger
-# table gets larger slices.
-_SEARCH_STEPS = 16
-MAX_CUTS = 2**_SEARCH_STEPS - 1
+# All groups together are cut at most this often, which bounds what is collected and broadcast
+# below. A larger table gets larger slices.
+MAX_CUTS = 100_000
 
 
 class Running(NamedTuple):
@@ -65,33 +65,48 @@ def first_rows(
     return numbered.where(F.col(place) <= count)
 
 
-def slice_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], may_end_slice: Column | None = None
+def _choose_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], may_end_slice: Column | None
 ) -> DataFrame:
-    """Cut each group into consecutive slices, for :func:`running`. No row is lost or moved.
+    """The sorted positions after which each large group is cut.
 
-    ``order`` names columns that sort ascending with nulls first; rows that tie share a slice. A
-    hash of each row's position decides whether a slice ends there. Groups are thus cut in
-    proportion to their size whatever their values are, and a retried task cuts in the same places.
+    A hash of its position decides whether a row is one. Groups are thus cut in proportion to their
+    size, whatever their values are. A group with a single such row is too small to need it.
     """
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    position, draw = F.struct(*order), F.xxhash64(*keys, *order)
+    draw = F.xxhash64(*keys, *order)
     ends_slice = F.pmod(draw, F.lit(slice_rows)) == 0
-    cuts = (
+    return (
         rows.where(ends_slice if may_end_slice is None else ends_slice & may_end_slice)
         .select(*keys, *order)
         .distinct()
-        .orderBy(draw, *keys, *order)
+        .orderBy(draw)
         .limit(MAX_CUTS)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        .where(F.size("_cuts") > 1)
     )
-    rows = join_lookup(rows, F.broadcast(cuts), keys, nulls_match=True)
-    rows = rows.withColumns({"_position": position, _LAST_SLICE: F.array_size("_cuts"), SLICE: F.lit(0)})
+
+
+def slice_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], may_end_slice: Column | None = None
+) -> DataFrame:
+    """Cut each large group into consecutive slices, for :func:`running`. No row is lost or moved.
+
+    ``order`` names columns that sort ascending with nulls first; rows that tie share a slice. As
+    for a global sort, a job that finds the cuts runs first.
+    """
+    chosen = _choose_cuts(rows, keys, order, may_end_slice)
+    cuts = chosen.toArrow()
+    if cuts.num_rows == 0:
+        return rows.withColumns({LAST_SLICE: F.lit(None).cast("int"), SLICE: F.lit(0)})
+
+    rows = join_lookup(rows, F.broadcast(rows.sparkSession.createDataFrame(cuts, chosen.schema)), keys, nulls_match=True)
+    rows = rows.withColumns({"_position": F.struct(*order), LAST_SLICE: F.array_size("_cuts"), SLICE: F.lit(0)})
     # A binary search for the number of cuts before the row. One projection per step stays in
     # generated code, where the array of cuts is not copied for each row.
-    for step in (2**power for power in reversed(range(_SEARCH_STEPS))):
-        advance = f"if(get(_cuts, {SLICE} + {step - 1}) < _position, {step}, 0)"
+    for power in reversed(range(max(map(len, cuts["_cuts"])).bit_length())):
+        advance = f"if(get(_cuts, {SLICE} + {2**power - 1}) < _position, {2**power}, 0)"
         rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + {advance}"))
     # The generator keeps the optimizer from inlining the steps into one exponentially large expression.
     return rows.withColumn(SLICE, F.explode(F.array(SLICE))).drop("_cuts", "_position")
@@ -104,32 +119,28 @@ def running(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], **colu
     filtered or de-duplicated in between.
     """
     earlier_rows = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = sliced.withColumns(
+    rows = sliced.withColumns(
         {name: each.aggregate(each.value).over(earlier_rows) for name, each in columns.items()}
     )
     carried = {f"_carried_{name}": each for name, each in columns.items()}
-    return (
-        join_lookup(within, F.broadcast(_carry(sliced, keys, carried)), [*keys, SLICE], nulls_match=True)
-        .withColumns(
-            {name: each.combine(F.col(f"_carried_{name}"), F.col(name)) for name, each in columns.items()}
-        )
-        .drop(_LAST_SLICE, *carried)
-    )
+    rows = join_lookup(rows, F.broadcast(_carry(sliced, keys, carried)), [*keys, SLICE], nulls_match=True)
+    totals = {name: each.combine(F.col(f"_carried_{name}"), F.col(name)) for name, each in columns.items()}
+    return rows.withColumns(totals).drop(*carried)
 
 
 def _carry(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
     """For each slice that follows a cut, the aggregates over all earlier slices: at most one row per cut."""
     contributes = reduce(or_, (each.value.isNotNull() for each in columns.values()))
     totals = (
-        sliced.where((F.col(SLICE) < F.col(_LAST_SLICE)) & contributes)
-        .groupBy(*keys, SLICE, _LAST_SLICE)
+        sliced.where((F.col(SLICE) < F.col(LAST_SLICE)) & contributes)
+        .groupBy(*keys, SLICE, LAST_SLICE)
         .agg(*(each.aggregate(each.value).alias(name) for name, each in columns.items()))
     )
     slices = Window.partitionBy(*keys).orderBy(SLICE)
     so_far = totals.withColumns(
         {
             **{name: each.aggregate(F.col(name)).over(slices) for name, each in columns.items()},
-            "_holds_until": F.coalesce(F.lead(SLICE).over(slices), _LAST_SLICE),
+            "_holds_until": F.coalesce(F.lead(SLICE).over(slices), LAST_SLICE),
         }
     )
     return so_far.select(*keys, F.explode(F.sequence(F.col(SLICE) + 1, "_holds_until")).alias(SLICE), *columns)
@@ -138,7 +149,7 @@ def _carry(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Running])
 def number_rows(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each sliced group from 1, without gaps."""
     counted = running(sliced, keys, order, **{name: sum_before(F.lit(1))})
-    return counted.withColumn(name, F.col(name) + 1).drop(SLICE)
+    return counted.withColumn(name, F.col(name) + 1).drop(SLICE, LAST_SLICE)
 
 
 def in_order(value: Column | str, order: Sequence[Column | str]) -> Column:

@@ -162,18 +162,16 @@ def real_differences(
 ) -> DataFrame:
     """The rows of ``left`` that equal no row of ``right`` even when ``defaults`` are read as null.
 
-    ``reason`` is ``changed`` if ``right`` has the row's key and ``missing`` if it does not.
+    They come without the compared ``columns``, and with a ``reason``: ``changed`` if ``right`` has
+    the row's key and ``missing`` if it does not.
     """
-
-    def meaning(name: str) -> Column:
-        value = F.col(name)
-        return F.when(~value.isin(*defaults[name]), value).alias(name) if defaults.get(name) else value
-
-    row = F.struct(*keys, *map(meaning, columns))
-    copies = right.select(row.alias("_row")).distinct()
-    unmatched = join_lookup(left.withColumn("_row", row), copies, ["_row"], "left_anti")
+    meanings = {
+        name: F.when(~F.col(name).isin(*defaults[name]), F.col(name)) for name in columns if defaults.get(name)
+    }
+    copies = right.select(*keys, *columns).withColumns(meanings).distinct()
+    unmatched = join_lookup(left.withColumns(meanings), copies, copies.columns, "left_anti", nulls_match=True)
     known_keys = right.select(*keys).distinct().withColumn("reason", F.lit("changed"))
-    explained = join_lookup(unmatched.drop("_row"), known_keys, keys, nulls_match=True)
+    explained = join_lookup(unmatched.drop(*columns), known_keys, keys, nulls_match=True)
     return explained.fillna({"reason": "missing"})
 
 

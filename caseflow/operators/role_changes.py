@@ -91,11 +91,13 @@ def judge_moves_in_turn(
     holds only those codes however many requests there are. Requests that leave their org can
     change nothing, yet they take their turn too, as it decides whether their role exists.
     """
-    requests = _moves(changes).withColumns({"org": _org_of("old_roid"), "fault": _org_fault(prefixes)})
-    names_a_role = F.col("seid").isNotNull() & F.col("old_roid").isNotNull()
+    sequence_key = ["seid", "org"]
     held = roles.select("seid", F.col("roid").alias("old_roid"), _org_of("roid").alias("org"))
-    held = join_lookup(held, requests.select("seid", "org").distinct(), ["seid", "org"], "left_semi")
-    turns = requests.where(names_a_role).unionByName(held, allowMissingColumns=True)
+    staffed = held.select(*sequence_key).distinct().withColumn("staffed", F.lit(True))
+    requests = _moves(changes).withColumns({"org": _org_of("old_roid"), "fault": _org_fault(prefixes)})
+    requests = join_lookup(requests, staffed, sequence_key)
+    # Roles have no change_id, so they sort before the requests of their sequence.
+    turns = requests.where("staffed").drop("staffed").unionByName(held, allowMissingColumns=True)
 
     def take_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence, role_at = None, {}
@@ -118,7 +120,7 @@ def judge_moves_in_turn(
             yield judged.append_column("role", pa.array(moved, pa.int64()))
 
     schema = "change_id long, seid string, old_roid long, new_roid long, verdict string, role long"
-    in_turn = turns.repartition("seid", "org").sortWithinPartitions("seid", "org", "change_id")
+    in_turn = turns.repartition(*sequence_key).sortWithinPartitions(*sequence_key, "change_id")
     judged = in_turn.mapInArrow(take_turns, schema).dropna(subset="verdict")
-    nameless = requests.where(~names_a_role).select(*REQUEST_COLUMNS, F.lit("no_role").alias("verdict"))
-    return judged.unionByName(nameless, allowMissingColumns=True)
+    hopeless = requests.where(F.col("staffed").isNull()).select(*REQUEST_COLUMNS, F.lit("no_role").alias("verdict"))
+    return judged.unionByName(hopeless, allowMissingColumns=True)

@@ -19,7 +19,7 @@ from caseflow.functions.dates import seconds_between
 from caseflow.functions.text import ascii_lower, contains_any_case
 from caseflow.operators.joins import join_lookup
 from caseflow.operators.logs import DAILY_LOGGER, is_error, may_await_message, messages_in
-from caseflow.operators.ordered import SLICE, in_order, max_before, running, slice_groups
+from caseflow.operators.ordered import LAST_SLICE, SLICE, in_order, max_before, running, slice_groups
 
 EVENT_COLUMNS = ("pod", "ts", "seq", "raw")
 RUN_KEY = ("start_seq", "pod", "start_ts")
@@ -73,6 +73,7 @@ def run_events(logs: DataFrame, run_format: RunFormat = DAILY_LOAD) -> DataFrame
     placed = events.select(
         *EVENT_COLUMNS,
         SLICE,
+        LAST_SLICE,
         divide_whole(complete_before, _PIECE_EVENTS).alias("_piece"),
         opener.alias("_opener"),
         (is_marker & ~F.col("_marker.leaves_open")).alias("closes"),
@@ -83,10 +84,11 @@ def run_events(logs: DataFrame, run_format: RunFormat = DAILY_LOAD) -> DataFrame
 
 def _pieces(logs: DataFrame, run_format: RunFormat) -> DataFrame:
     """The text and messages of each piece of each run. This reuses the slices' partitioning."""
-    pieces = run_events(logs, run_format).groupBy(*RUN_KEY, SLICE, "_piece")
+    pieces = run_events(logs, run_format).groupBy(*RUN_KEY, SLICE, LAST_SLICE, "_piece")
     pieces = pieces.agg(
         F.array_join(in_order("raw", _ORDER), "\n").alias("text"),
         F.count("*").alias("event_count"),
+        F.bool_or(F.col("seq") == F.col("start_seq")).alias("opens"),
         F.max(F.when(F.col("closes"), F.col("ts"))).alias("end_ts"),
     )
     return pieces.withColumn("messages", messages_in(F.col("text"), run_format.logger))
@@ -108,17 +110,30 @@ def log_runs(logs: DataFrame, run_format: RunFormat = DAILY_LOAD) -> DataFrame:
 
 def run_messages(logs: DataFrame, run_format: RunFormat = DAILY_LOAD) -> DataFrame:
     """One row per message of each closed run, numbered from 1 in ``position``."""
-    pieces = _pieces(logs, run_format)
-    piece, run = ["start_seq", SLICE, "_piece"], Window.partitionBy("start_seq").orderBy(SLICE, "_piece")
-    whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sizes = pieces.select(*piece, "end_ts", F.size("messages").alias("size"))
-    offsets = sizes.select(
-        *piece,
-        (F.sum("size").over(run) - F.col("size")).alias("offset"),
-        F.max("end_ts").over(whole_run).alias("run_end"),
+    pieces = _pieces(logs, run_format).withColumn("size", F.size("messages"))
+
+    def counted(parts: DataFrame, whole: list[str], order: str, before: str, closed: str) -> DataFrame:
+        window = Window.partitionBy(*whole).orderBy(order)
+        every_part = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return parts.withColumns(
+            {before: F.sum("size").over(window) - F.col("size"), closed: F.count("end_ts").over(every_part) > 0}
+        )
+
+    # Only one run can cross a cut, so there are at most two of these rows per cut.
+    stretches = pieces.where(F.col(LAST_SLICE).isNotNull()).groupBy("start_seq", "pod", SLICE)
+    stretches = stretches.agg(
+        F.sum("size").alias("size"), F.bool_or("opens").alias("opens"), F.max("end_ts").alias("end_ts")
     )
-    placed = join_lookup(pieces, offsets.dropna(subset="run_end"), piece, "inner")
-    messages = placed.select("start_seq", "pod", "offset", F.posexplode("messages").alias("index", "message"))
+    partial = stretches.where(~F.col("opens") | F.col("end_ts").isNull())
+    crossing = counted(partial, ["start_seq"], SLICE, "in_earlier_slices", "closed").where("closed")
+
+    placed = join_lookup(
+        counted(pieces, ["start_seq", "pod", SLICE], "_piece", "in_earlier_pieces", "closed"),
+        F.broadcast(crossing.select("start_seq", SLICE, "in_earlier_slices")),
+        ["start_seq", SLICE],
+    ).where(F.col("closed") | F.col("in_earlier_slices").isNotNull())
+    offset = (F.zeroifnull("in_earlier_slices") + F.col("in_earlier_pieces")).alias("offset")
+    messages = placed.select("start_seq", "pod", offset, F.posexplode("messages").alias("index", "message"))
     position = (F.col("offset") + F.col("index") + 1).cast("int")
     return messages.select("start_seq", position.alias("position"), "pod", "message")
 

@@ -87,34 +87,32 @@ def burst_or_leak(
     """
     statement, length = [*SNAPSHOT, "sql_id"], span // _MICROSECOND
     sessions = snapshots.where(F.col("sql_id").isNotNull()).select(*statement, "sid", "machine", "logon_time")
-    # Both results below start from these counts, so they share one shuffle of the sessions.
-    logons = sessions.groupBy(*statement, "machine", "logon_time").agg(F.count_distinct("sid").alias("logons"))
-    floods = logons.groupBy(*statement)
-    floods = floods.agg(F.sum("logons").alias("sessions"), F.count_distinct("machine").alias("machines"))
-
-    # A logon counts from its instant until one span later. Time is swept in periods of one span,
-    # and a logon enters its own period and both enters and leaves the next, so each period stands alone.
-    at = F.col("at")
+    sessions = sessions.distinct().withColumn("at", to_micros(F.col("logon_time")))
+    at, nothing = F.col("at"), F.lit(None)
     period = _period_start(at, length)
 
-    def step(in_period: Column, when: Column, change: Column) -> Column:
-        return F.struct(in_period.alias("period"), when.alias("when"), change.alias("change"))
-
-    steps = F.array(
-        step(period, at, F.col("logons")),
-        step(period + length, at, F.col("logons")),
-        step(period + length, at + length + 1, -F.col("logons")),
+    def tick(in_period: Column, when: Column, change: int, machine: Column = nothing) -> Column:
+        named = {"period": in_period, "when": when, "machine": machine, "change": F.lit(change)}
+        return F.struct(*(value.alias(name) for name, value in named.items()))
+
+    # A logon counts from its instant until one span later. Time is swept in periods of one span: a
+    # logon enters its own period and both enters and leaves the next, so each period stands alone.
+    # A tick outside all periods counts the session under its machine in the same pass.
+    presence = tick(nothing, nothing, 1, F.col("machine"))
+    sweep = (tick(period, at, 1), tick(period + length, at, 1), tick(period + length, at + length + 1, -1))
+    ticks = F.when(at.isNull(), F.array(presence)).otherwise(F.array(presence, *sweep))
+    lane = [*statement, "period", "machine"]
+    changes = sessions.select(*statement, F.inline(ticks)).groupBy(*lane, "when")
+    level = F.sum(F.sum("change")).over(Window.partitionBy(*lane).orderBy("when"))
+    is_presence = F.col("period").isNull()
+    crowds = changes.agg(level.alias("level")).groupBy(*statement)
+    crowds = crowds.agg(
+        F.sum(F.when(is_presence, F.col("level"))).alias("sessions"),
+        F.count("machine").alias("machines"),
+        F.max(F.when(is_presence, 0).otherwise(F.col("level"))).alias("peak_logons"),
     )
-    timed = logons.dropna(subset="logon_time").withColumn("at", to_micros(F.col("logon_time")))
-    changes = timed.select(*statement, F.inline(steps)).groupBy(*statement, "period", "when")
-    changes = changes.agg(F.sum("change").alias("change"))
-    counting = F.sum("change").over(Window.partitionBy(*statement, "period").orderBy("when"))
-    peaks = changes.withColumn("counting", counting).groupBy(*statement).agg(F.max("counting").alias("peak"))
-
-    peak = F.zeroifnull("peak")
-    pattern = F.when(peak * 2 > F.col("sessions"), "burst").otherwise("gradual")
-    flooded = floods.where(F.col("sessions") >= min_sessions).join(peaks, statement, "left")
-    return flooded.select(*floods.columns, peak.alias("peak_logons"), pattern.alias("pattern"))
+    pattern = F.when(F.col("peak_logons") * 2 > F.col("sessions"), "burst").otherwise("gradual")
+    return crowds.where(F.col("sessions") >= min_sessions).withColumn("pattern", pattern)
 
 
 def sessions_during_runs(runs: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -87,32 +87,36 @@ def column_profile(rows: DataFrame, columns: Sequence[str] | None = None) -> Dat
     )
 
 
-def column_estimates(rows: DataFrame, columns: Sequence[str] | None = None, *, bounds: bool = True) -> DataFrame:
-    """Exact row and null counts, an estimate of the distinct values and, with ``bounds``, the extremes."""
+def column_estimates(
+    rows: DataFrame, columns: Sequence[str] | None = None, *, bounds: bool = True
+) -> DataFrame:
+    """Exact row and null counts and estimated distinct values; with ``bounds``, the range of numbers and times."""
     fields = _fields(rows, columns)
-    extremes = [(extreme, kind) for kind in KINDS for extreme in ("min", "max")] if bounds else []
+    extremes = [(extreme, kind) for kind in ("number", "time") for extreme in ("min", "max") if bounds]
+    hash_of = {field.name: f"_hash_{position}" for position, field in enumerate(fields)}
+    # Hashing in a projection of its own runs as generated code, whereas a sketch would interpret it.
+    hashes = (f"nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL) AS {slot}" for name, slot in hash_of.items())
 
     def aggregates(field: T.StructField) -> dict[str, str]:
-        name, own_kind = quoted(field.name), _kind(field.dataType)
-        hashed = f"if({name} IS NULL, NULL, xxhash64({name}))"
-        return {
+        hashed = hash_of[field.name]
+        summary = {
             "rows": "count(*)",
-            "filled": f"count({name})",
+            "filled": f"count({hashed})",
             "sketch": f"hll_sketch_agg({hashed}, {_DISTINCT_PRECISION})",
-            **{
-                f"{extreme}_{kind}": f"try_cast({f'{extreme}({name})' if kind == own_kind else 'NULL'} AS {KINDS[kind]})"
-                for extreme, kind in extremes
-            },
         }
+        for extreme, kind in extremes:
+            value = f"{extreme}({quoted(field.name)})" if kind == _kind(field.dataType) else "NULL"
+            summary[f"{extreme}_{kind}"] = f"try_cast({value} AS {KINDS[kind]})"
+        return summary
 
     row_count, filled = F.zeroifnull(F.sum("rows")), F.zeroifnull(F.sum("filled"))
     return _per_column(
-        _per_lane(rows, fields, aggregates),
+        _per_lane(rows.selectExpr("*", *hashes), fields, aggregates),
         fields,
         row_count.alias("row_count"),
         (row_count - filled).alias("null_count"),
         F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)), filled).alias("distinct_estimate"),
-        *(F.call_function(extreme, f"{extreme}_{kind}").alias(f"{extreme}_{kind}") for extreme, kind in extremes),
+        *(F.expr(f"{extreme}({extreme}_{kind}) AS {extreme}_{kind}") for extreme, kind in extremes),
     )
 
 

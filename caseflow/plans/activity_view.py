@@ -49,7 +49,7 @@ RETIRED_DATE = "prior_assgmnt_act_dt"
 ACTIVITY_NAMES = {"actsid": "tinsid", "code": "casecode", "typcd": "m_type", "dispcode": "dispcd"}
 
 # The columns that depend on the history or rules of an activity's own assignees.
-ASSIGNEE_COLUMNS = ("status", "assnro", "pickdt")
+_ASSIGNEE_COLUMNS = ("status", "assnro", "pickdt")
 
 # Where an activity and its entity have a column of the same name, the view shows the activity's.
 _ACTIVITY_COLUMNS = tuple(ACTIVITY_NAMES.get(name, name) for name in ENTACT.names)
@@ -99,11 +99,11 @@ class ActivityView:
 
     def all_orgs(self) -> DataFrame:
         """Each activity once per org in its entity's history, or once with a null ``b_org`` without any."""
-        return self._rows(read_activities(self.tables), None).select(*self.columns)
+        return self.rows_of(self.tables.read("entact"), self.cases())
 
     def per_org(self, orgs: Sequence[str]) -> DataFrame:
         """Each activity once for each of ``orgs`` (``scope_org``), with defaults where it has no history."""
-        return self._rows(read_activities(self.tables), orgs).select("scope_org", *self.columns)
+        return self.rows_of(self.tables.read("entact"), self.cases(orgs))
 
     def live_query(self, scope: Scope, now: datetime) -> DataFrame:
         """Answer the application's query from the base tables.
@@ -111,24 +111,23 @@ class ActivityView:
         Unlike :func:`activity_slice`, this keeps activities without history in the org and
         measures age from the instant.
         """
-        activities = read_activities(self.tables).where(scope.covers(now, from_midnight=False))
-        return self._rows(activities, [scope.org]).select(*self.columns)
-
-    def _shows(self, *columns: str) -> bool:
-        return not set(columns).isdisjoint(self.columns)
-
-    def _rows(self, activities: DataFrame, orgs: Sequence[str] | None) -> DataFrame:
-        rows = valid_code_filter(activities)
-        if self._shows("status"):
-            rows = history.resolve_status(rows, self.tables.read("trantrail"))
-        if self._shows("assnro"):
-            rows = history.latest_assignment(rows, self.tables.read("trantrail"))
-        rows = entity_activity(rows, self.cases(orgs))
+        activities = self.tables.read("entact", where=scope.covers(now, from_midnight=False))
+        return self.rows_of(activities, self.cases([scope.org])).drop("scope_org")
+
+    def rows_of(self, activities: DataFrame, cases: DataFrame) -> DataFrame:
+        """The view rows of any batch or stream of ``entact`` rows, given the view's :meth:`cases`."""
+        rows = valid_code_filter(activities.withColumnsRenamed(ACTIVITY_NAMES))
+        if self._shows("status", "assnro"):
+            rows = history.status_and_assignment(rows, self.tables.read("trantrail"))
+        rows = entity_activity(rows, cases)
         if self._shows("pickdt"):
             rows = rules.pick_date(rows, rules.rule_values(self.tables))
         if self._shows(*RETIRED_NUMBERS, RETIRED_DATE):
             rows = rows.withColumns({**dict.fromkeys(RETIRED_NUMBERS, F.lit(0)), RETIRED_DATE: moment(NO_DATE)})
-        return rows
+        return rows.selectExpr(*(["scope_org"] if "scope_org" in cases.columns else []), *self.columns)
+
+    def _shows(self, *columns: str) -> bool:
+        return not set(columns).isdisjoint(self.columns)
 
     def cases(self, orgs: Sequence[str] | None = None) -> DataFrame:
         """The columns that depend only on the entity and the org, with one row per case."""
@@ -151,8 +150,8 @@ class ActivityView:
         for rule, columns in _DISPLAY_RULES.items():
             if self._shows(*columns):
                 cases = rule(cases)
-        wanted = {*self.columns, "scope_org", "pick_key"}.difference(_ACTIVITY_COLUMNS, ASSIGNEE_COLUMNS)
-        return cases.select("tinsid", *(name for name in cases.columns if name in wanted))
+        wanted = {*self.columns, "scope_org", "pick_key"}.difference(_ACTIVITY_COLUMNS, _ASSIGNEE_COLUMNS)
+        return cases.selectExpr("tinsid", *(name for name in cases.columns if name in wanted))
 
 
 def activity_slice(view: DataFrame, scope: Scope, now: datetime) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, Imputer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ HOLD_OUT_EVERY = 5
 AMOUNT_FEATURES = ("totassd", "agi_amt", "tpi_amt", "tothrs")
 CODE_FEATURES = ("risk", "arisk", "grade", "ageind", "casecode", "status")
 
-_CODE_SLOTS = 4096
+_INPUTS = (*AMOUNT_FEATURES, *CODE_FEATURES)
+_FEATURE_SLOTS = 4096
 
 _log = logging.getLogger(__name__)
 
@@ -36,12 +38,16 @@ def with_split(entities: DataFrame) -> DataFrame:
     return entities.withColumns({"split": split, "known_predcd": F.when(is_labelled, F.col("predcd"))})
 
 
-def _with_features(entities: DataFrame) -> DataFrame:
-    sizes = {f"size_{name}": F.when(F.col(name) > 0, F.log1p(name)) for name in AMOUNT_FEATURES}
-    signs = {f"sign_{name}": F.signum(name).cast("string") for name in AMOUNT_FEATURES}
-    codes = {f"code_{name}": F.col(name).cast("string") for name in CODE_FEATURES}
-    categories = {name: F.coalesce(value, F.lit("")) for name, value in {**signs, **codes}.items()}
-    return entities.withColumns({**sizes, **categories})
+def _log_size(amount: str) -> str:
+    return f"if({amount} > 0, log1p({amount}), NULL)"
+
+
+def _features(typical_sizes: Mapping[str, float | None]) -> dict[str, str]:
+    """Each feature as SQL. An amount is split into its sign and its size relative to the typical one."""
+    sizes = {f"size_{name}": f"{_log_size(name)} - {size or 0:.3f}D" for name, size in typical_sizes.items()}
+    signs = {f"sign_{name}": f"signum({name})" for name in AMOUNT_FEATURES}
+    codes = {f"code_{name}": name for name in CODE_FEATURES}
+    return {**sizes, **{name: f"coalesce(string({sql}), '')" for name, sql in {**signs, **codes}.items()}}
 
 
 @dataclass(frozen=True)
@@ -53,24 +59,23 @@ class ClassModel:
     @classmethod
     def train(cls, entities: DataFrame) -> ClassModel:
         """Learn from the entities of the train split only."""
-        train = _with_features(with_split(entities).where(F.col("split") == "train"))
-        train = train.withColumn("label", F.array_position(F.lit(list(CLASSES)), F.col("predcd")) - 1)
-        all_sizes = [name for name in train.columns if name.startswith("size_")]
-        rows, *filled = train.agg(F.count("*"), *map(F.count, all_sizes)).first()
+        train = with_split(entities).where(F.col("split") == "train")
+        averages = (f"avg({_log_size(name)})" for name in AMOUNT_FEATURES)
+        rows, *typical_sizes = train.selectExpr("count(*)", *averages).first()
         if rows == 0:
             return cls(None)
-        sizes = [name for name, count in zip(all_sizes, filled) if count]
-        categories = [name for name in train.columns if name.startswith(("sign_", "code_"))]
+        features = _features(dict(zip(AMOUNT_FEATURES, typical_sizes)))
+        selected = ", ".join(f"{sql} AS {name}" for name, sql in features.items())
         stages = [
-            *([Imputer(inputCols=sizes, outputCols=sizes)] if sizes else []),
-            FeatureHasher(inputCols=categories, outputCol="categories", numFeatures=_CODE_SLOTS),
-            VectorAssembler(inputCols=[*sizes, "categories"], outputCol="features"),
+            SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
+            FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_FEATURE_SLOTS),
             # The lasso drops codes that say nothing; the fewer the rows, the more evidence it asks for.
             LogisticRegression(
-                family="multinomial", regParam=0.4 / rows**0.5, elasticNetParam=1.0, maxIter=30, tol=1e-4
+                family="multinomial", regParam=0.4 / rows**0.5, elasticNetParam=1.0, maxIter=30, tol=1e-3
             ),
         ]
-        return cls(Pipeline(stages=stages).fit(train))
+        label = F.array_position(F.lit(list(CLASSES)), F.col("predcd")) - 1
+        return cls(Pipeline(stages=stages).fit(train.select(label.alias("label"), *_INPUTS)))
 
     @classmethod
     def load(cls, path: str) -> ClassModel:
@@ -90,7 +95,7 @@ class ClassModel:
             nothing = F.lit(None)
             predicted, confidence = nothing.cast("string"), nothing.cast("double")
         else:
-            entities = self.pipeline.transform(_with_features(entities))
+            entities = self.pipeline.transform(entities.select(*shown, *_INPUTS))
             predicted = F.lit(list(CLASSES))[F.col("prediction").cast("int")]
             confidence = F.array_max(vector_to_array(F.col("probability")))
         return entities.select(*shown, predicted.alias("predicted"), confidence.alias("confidence"))

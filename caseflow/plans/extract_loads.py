@@ -53,7 +53,7 @@ class LatestHistory:
     """The ``latest`` history row of each entity and org, begun from the trail and updated from dumps."""
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        self.latest = KeyedTable(spark, f"{target}/latest", _newest_versions)
+        self.latest = KeyedTable(spark, f"{target}/latest", _newest_versions, max_parts=1)
         self.quarantine = StoredTable(spark, f"{target}/quarantine")
 
     def start_from(self, trail: DataFrame) -> None:

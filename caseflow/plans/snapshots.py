@@ -7,10 +7,10 @@ are complete.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators import reconcile
@@ -43,11 +43,11 @@ class Layout:
         arranged = rows.withColumns(clusters).hint("rebalance", *together)
         return arranged.sortWithinPartitions(*together, *self.sort_by).drop(*clusters)
 
-    def table(self, rows: DataFrame, path: str) -> StoredTable:
-        """The table at ``path``, set up to be written in this layout from the session of ``rows``."""
+    def table(self, spark: SparkSession, path: str, label_column: str | None = None) -> StoredTable:
+        """The table at ``path``, set up to be written in this layout."""
         options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self.lookup_by}
         options["parquet.bloom.filter.adaptive.enabled"] = "true"
-        return StoredTable(rows.sparkSession, path, partition_by=self.partition_by, options=options)
+        return StoredTable(spark, path, partition_by=self.partition_by, label_column=label_column, options=options)
 
 
 # The application filters on org, a range of dates and a range of codes, and looks up single entities.
@@ -57,6 +57,7 @@ ACTIVITY_LAYOUT = Layout(
     sort_by=("roid", "actdt", "tinsid"),
     lookup_by=("tinsid",),
 )
+ORG_LAYOUT = replace(ACTIVITY_LAYOUT, partition_by=("scope_org",))
 ENTITY_LAYOUT = Layout(partition_by=("b_org",), cluster_by=("roid div 10000",), sort_by=("roid", "tinsid"))
 
 
@@ -72,7 +73,7 @@ def changes_of(table: StoredTable) -> StoredTable:
 
 def snapshot_refresh(rows: DataFrame, target: str, layout: Layout) -> StoredTable:
     """Replace all content of the table at ``target`` by ``rows``."""
-    table = layout.table(rows, target)
+    table = layout.table(rows.sparkSession, target)
     table.replace(layout.arrange(rows))
     return table
 
@@ -84,12 +85,16 @@ def refresh_activity_snapshot(view: ActivityView, target: str) -> StoredTable:
     return table
 
 
-def org_refresh(view: ActivityView, target: str, org: str) -> StoredTable:
-    """Load or reload one org's rows and statistics, creating the table if needed. Other orgs are not touched."""
-    rows = view.per_org([org])
-    table = ACTIVITY_LAYOUT.table(rows, target)
-    table.put(ACTIVITY_LAYOUT.arrange(rows), label=org)
-    statistics_of(table).put(column_estimates(table.read(org)).withColumn("scope_org", F.lit(org)), label=org)
+def org_refresh(view: ActivityView, target: str, orgs: Sequence[str]) -> StoredTable:
+    """Load or reload the rows and statistics of ``orgs``, creating the table if needed.
+
+    Orgs that are loaded together share one pass over the input. Other orgs are not touched.
+    """
+    rows = view.per_org(orgs)
+    table = ORG_LAYOUT.table(rows.sparkSession, target, label_column="scope_org")
+    table.put(ORG_LAYOUT.arrange(rows), *orgs)
+    for org in orgs:
+        statistics_of(table).put(column_estimates(table.read(org)).withColumn("scope_org", F.lit(org)), org)
     return table
 
 

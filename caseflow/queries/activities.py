@@ -60,9 +60,8 @@ def activity_org_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Load orgs CP and SI as of the previous extract, then reload only CP with the latest one."""
     tables, target = Tables.in_folder(spark, folder), work_folder(spark, "activity-by-org")
     previous = ActivityView(tables.extracted_before(LATEST_EXTRACT), balance_cutoff=BALANCE_CUTOFF)
-    for org in ("CP", "SI"):
-        org_refresh(previous, target, org)
-    table = org_refresh(ActivityView(tables, balance_cutoff=BALANCE_CUTOFF), target, "CP")
+    org_refresh(previous, target, ["CP", "SI"])
+    table = org_refresh(ActivityView(tables, balance_cutoff=BALANCE_CUTOFF), target, ["CP"])
     return table.read().select("scope_org", *_ACTIVITY, "amount", *_FROM_TRAIL, "b_org")
 
 

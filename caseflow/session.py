@@ -9,23 +9,44 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-SETTINGS = {
+# Settings that a session can only be given when it starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Above 2,000 partitions Spark reports average block sizes, which would hide a hot one.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The activity view alone needs more generated classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every expression doubles the calls it takes to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that make the jobs faster. No result depends on them.
+SQL_SETTINGS = {
     # Joins leave hot keys to adaptive execution, which splits an oversized shuffle partition.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Above 2,000 partitions Spark reports average block sizes, which would hide the hot one.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Wide rows need not be sorted for a join whose other side is measured to fit in a task's memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Rows compress well, so a shuffle that is small in bytes is still worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The JVM never compiles a longer method, and the code for a stage over 80 columns can be longer.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those of :data:`SQL_SETTINGS` that nobody has set for the session."""
+    for key, value in SQL_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session with the library's settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("caseflow").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("caseflow").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
 
 
 def shared_folder(spark: SparkSession) -> str:

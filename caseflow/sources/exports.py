@@ -12,6 +12,7 @@ EXPORT_OPTIONS = {
         "header": "true",
         "quoteAll": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",

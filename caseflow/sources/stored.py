@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from caseflow.functions.text import quoted
 from caseflow.sources.files import Folder
 
-_WHOLE, _PART = "whole", "part"
+_WHOLE, _PART, _UPSERT = "whole", "part", "upsert"
 
 
 class _Commit(NamedTuple):
@@ -28,16 +28,13 @@ class _Commit(NamedTuple):
     kind: str
     label: str
 
-    @property
-    def folder(self) -> str:
-        return f"data/{self.version}"
-
 
 class StoredTable:
     """A table that is replaced as a whole or one labelled part at a time.
 
     A label names what a write stands for, such as an org or a micro-batch. Writing a part again
-    under the same label replaces it, so repeating a load never doubles rows.
+    under the same label replaces it, so repeating a load never doubles rows. If rows carry their
+    label in the partition column ``label_column``, one write can replace several parts.
     """
 
     def __init__(
@@ -46,12 +43,14 @@ class StoredTable:
         path: str,
         *,
         partition_by: Sequence[str] = (),
+        label_column: str | None = None,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self._partition_by = list(partition_by)
+        self._label_column = label_column
         self._format = file_format
         self._options = dict(options or {})
         self._files = Folder(spark, path)
@@ -67,7 +66,7 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The folders that hold the table's rows now, for readers that do not use this class."""
-        return [f"{self.path}/{commit.folder}" for commit in self._current()]
+        return self._paths(commit.version for commit in self._current())
 
     def notes(self) -> dict[str, str]:
         """What the latest write recorded beside its rows."""
@@ -78,47 +77,64 @@ class StoredTable:
         current = [commit for commit in self._current() if label in (None, commit.label)]
         if not current:
             raise FileNotFoundError(f"the table at {self.path} has no part {label!r}")
-        description = self._description(current[-1])
-        schema = StructType.fromJson(description["schema"])
-        reader = self.spark.read.format(description["format"]).schema(schema).options(**description["options"])
-        folders = [f"{self.path}/{commit.folder}" for commit in current]
-        if not description["partition_by"]:
-            return reader.load(folders)
-        return reduce(DataFrame.union, map(reader.load, folders)).selectExpr(*map(quoted, schema.names))
+        rows = self._load(current)
+        return self._merge_upserts(rows) if any(commit.kind == _UPSERT for commit in current) else rows
 
     def replace(self, rows: DataFrame, label: str = "all", notes: Mapping[str, str] | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(rows, _WHOLE, label, notes)
+        self._commit(rows, _WHOLE, [label], notes)
 
-    def put(self, rows: DataFrame, label: str) -> None:
-        """Make ``rows``, even if there are none, the part called ``label``. Other parts are not touched."""
-        self._commit(rows, _PART, label, None)
+    def put(self, rows: DataFrame, label: str, *further_labels: str) -> None:
+        """Make ``rows``, even if there are none, the parts with these labels. Other parts are not touched."""
+        if further_labels and self._label_column is None:
+            raise ValueError("only a table with a label_column can take several parts in one write")
+        self._commit(rows, _PART, sorted({label, *further_labels}), None)
 
     def superseded(self) -> list[str]:
         """Folders that later writes replaced. A retention job may remove them once their readers are done."""
-        return [f"{self.path}/{commit.folder}" for commit in self._superseded()]
+        return self._paths(self._superseded().intersection(self._files.list("data")))
 
     def discard_own_superseded(self) -> None:
         """Remove the superseded folders that this very object wrote, and no others."""
-        if self._written_here:
-            for commit in self._written_here.intersection(self._superseded()):
-                self._files.remove(commit.folder)
-                self._written_here.remove(commit)
+        for version in self._written_here & self._superseded():
+            self._files.remove(f"data/{version}")
+            self._written_here.remove(version)
+
+    def _load(self, commits: list[_Commit]) -> DataFrame:
+        description = self._description(commits[-1])
+        schema = StructType.fromJson(description["schema"])
+        reader = self.spark.read.format(description["format"]).schema(schema).options(**description["options"])
+        if not description["partition_by"]:
+            return reader.load(self._paths(commit.version for commit in commits))
+
+        def part(commit: _Commit) -> DataFrame:
+            rows, column = reader.load(self._paths([commit.version])), description["label_column"]
+            return rows.where(rows[column] == commit.label) if column and commit.kind == _PART else rows
 
-    def _commit(self, rows: DataFrame, kind: str, label: str, notes: Mapping[str, str] | None) -> None:
-        commit = _Commit(f"{len(self._commits()):010d}-{uuid.uuid4().hex[:12]}", kind, label)
+        return reduce(DataFrame.unionByName, map(part, commits)).selectExpr(*map(quoted, schema.names))
+
+    def _merge_upserts(self, rows: DataFrame) -> DataFrame:
+        raise ValueError(f"the table at {self.path} has upserts that only its KeyedTable can combine")
+
+    def _commit(self, rows: DataFrame, kind: str, labels: list[str], notes: Mapping[str, str] | None) -> None:
+        version = f"{len(self._commits()):010d}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.format(self._format).options(**self._options).partitionBy(self._partition_by)
-        writer.save(f"{self.path}/{commit.folder}")
+        writer.save(*self._paths([version]))
         description = {
             "schema": rows.schema.jsonValue(),
             "format": self._format,
             "options": self._options,
             "partition_by": self._partition_by,
+            "label_column": self._label_column,
             "notes": dict(notes or {}),
         }
-        self._files.create(f"{commit.folder}/_table.json", json.dumps(description))
-        self._files.create(f"commits/{commit.version}.{kind}.{quote(label, safe='')}")
-        self._written_here.add(commit)
+        self._files.create(f"data/{version}/_table.json", json.dumps(description))
+        for label in labels:
+            self._files.create(f"commits/{version}.{kind}.{quote(label, safe='')}")
+        self._written_here.add(version)
+
+    def _paths(self, versions: Iterable[str]) -> list[str]:
+        return [f"{self.path}/data/{version}" for version in sorted(set(versions))]
 
     def _commits(self) -> list[_Commit]:
         markers = (name.split(".", 2) for name in self._files.list("commits"))
@@ -130,13 +146,12 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been committed at {self.path}")
         return _in_force(commits)
 
-    def _superseded(self) -> list[_Commit]:
-        commits, on_disk = self._commits(), set(self._files.list("data"))
-        replaced = set(commits).difference(_in_force(commits))
-        return sorted(commit for commit in replaced if commit.version in on_disk)
+    def _superseded(self) -> set[str]:
+        commits = self._commits()
+        return {commit.version for commit in commits} - {commit.version for commit in _in_force(commits)}
 
     def _description(self, commit: _Commit) -> dict:
-        return json.loads(self._files.read(f"{commit.folder}/_table.json"))
+        return json.loads(self._files.read(f"data/{commit.version}/_table.json"))
 
 
 def _in_force(commits: list[_Commit]) -> list[_Commit]:
@@ -161,19 +176,18 @@ class KeyedTable(StoredTable):
         self._combine = combine
         self._max_parts = max_parts
 
-    def read(self, label: str | None = None) -> DataFrame:
-        """The committed rows, one per key."""
-        rows = super().read(label)
-        folders = {file.rpartition("/")[0] for file in rows.inputFiles()}
-        return self._combine(rows) if len(folders) > 1 else rows
-
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Combine ``rows`` into the table, unless an upsert with this label was already committed."""
-        labels = self.labels()
-        if label in labels:
+        commits = self._commits()
+        if any(commit.label == label for commit in commits):
             return
         self.discard_own_superseded()
-        if labels and len(self.folders()) >= self._max_parts:
-            self.replace(self._combine(super().read().unionByName(rows)), label)
+        if not commits:
+            self.replace(self._combine(rows), label)
+        elif len(_in_force(commits)) < self._max_parts:
+            self._commit(self._combine(rows), _UPSERT, [label], None)
         else:
-            self.put(self._combine(rows), label)
+            self.replace(self._combine(self._load(_in_force(commits)).unionByName(rows)), label)
+
+    def _merge_upserts(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows)

@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from caseflow.operators.filters import valid_code_filter
 from caseflow.operators.history import latest_trail
 from caseflow.operators.rollups import add_up_rollups, balance_addends
-from caseflow.plans.activity_view import ACTIVITY_NAMES, ActivityView, entity_activity
+from caseflow.plans.activity_view import ActivityView
 from caseflow.session import materialize
-from caseflow.sources.schemas import ENTACT
 from caseflow.sources.stored import KeyedTable
 from caseflow.streaming.job import BatchwiseJob, StreamJob
 
@@ -54,24 +52,19 @@ class ModuleRollupStream(BatchwiseJob):
 class ActivityViewStream(StreamJob):
     """Appends the view rows of arriving activities to a table laid out by org.
 
-    The other tables stand still. Their cases are computed once when the job starts, not for each
-    batch. Columns that need the history per assignee are left to the next refresh.
+    The other tables stand still. Their cases are computed once when the job starts, not for each batch.
     """
 
     def __init__(self, spark: SparkSession, target: str, view: ActivityView) -> None:
         super().__init__(spark, target)
         self.view = view
 
-    def _view_rows(self, activities: DataFrame, cases: DataFrame) -> DataFrame:
-        activities = valid_code_filter(activities.withColumnsRenamed(ACTIVITY_NAMES))
-        return entity_activity(activities, cases).select(*self.view.columns)
-
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Join the activities to the cases. Spark's file sink commits each batch exactly once."""
-        rows = self._view_rows(stream, materialize(self.view.cases(), "cases"))
+        rows = self.view.rows_of(stream, materialize(self.view.cases(), "cases"))
         return rows.writeStream.format("parquet").partitionBy("b_org").option("path", f"{self.target}/view")
 
     def read(self) -> DataFrame:
         """The view rows of all committed batches."""
-        schema = self._view_rows(self.spark.createDataFrame([], ENTACT), self.view.cases()).schema
-        return self.spark.read.schema(schema).parquet(f"{self.target}/view").select(*self.view.columns)
+        stored = self.spark.read.schema(self.view.all_orgs().schema).parquet(f"{self.target}/view")
+        return stored.select(*self.view.columns)

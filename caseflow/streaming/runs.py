@@ -19,6 +19,7 @@ from caseflow.operators import runs
 from caseflow.operators.joins import join_lookup
 from caseflow.operators.logs import LogSearch
 from caseflow.operators.runs import DAILY_LOAD, EVENT_COLUMNS, RunFormat
+from caseflow.session import cached
 from caseflow.sources.stored import StoredTable
 from caseflow.streaming.job import BatchwiseJob
 
@@ -67,8 +68,11 @@ class RunWatch(BatchwiseJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         """Advance the watermark, report what that decides, and keep the rest pending."""
-        if label in self.pending.labels():
-            return
+        if label not in self.pending.labels():
+            with cached(batch):
+                self._advance(batch, label)
+
+    def _advance(self, batch: DataFrame, label: str) -> None:
         previous = self._watermark()
         newest = batch.agg(F.max("indexed_at")).first()[0]
         watermark = previous if newest is None else max(previous, newest - self.lateness)
