@@ -1,62 +1,104 @@
-"""Chains of sessions that wait behind each other within a snapshot."""
+"""Chains of sessions that wait behind each other within a snapshot.
+
+Each blocked session keeps a ``head``, the furthest session that it is known to wait behind, and
+jumps on to that session's head. The jumps needed grow with the logarithm of the longest chain.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.operators.joins import join_lookup
 from caseflow.operators.sessions import SNAPSHOT
 from caseflow.session import materialize
 
-# Joins between two cuts of the lineage. Each pass makes the followed stretch this many times longer, plus one.
+# A block is a range of 2 ** 12 slots in one snapshot, and so holds at most that many sessions.
+_BLOCK_BITS = 12
+
+# The joins between two cuts of the lineage.
 _JUMPS_PER_PASS = 3
 
+# What is known of a session: its head waits for nobody, it is in or behind a cycle, or neither yet.
+_ROOTED, _LOOPED, _OPEN = "rooted", "looped", "open"
+
+
+def _block_of(sid: Column) -> Column:
+    return F.shiftright(sid, _BLOCK_BITS)
+
+
+def _follow_within_blocks(blocked: DataFrame) -> DataFrame:
+    """Follow each chain as far as it stays in one block, which takes no join and settles most chains."""
+    session = F.struct("sid", "serial", "blocking_session")
+    blocks = blocked.groupBy(*SNAPSHOT, _block_of(F.col("sid")).alias("block"))
+    blocks = blocks.agg(F.collect_set(session).alias("sessions")).withColumn("sids", F.col("sessions.sid"))
+
+    def link(head: Column, depth: Column, place: Column) -> Column:
+        """``place`` is where the head stands in the block, counted from 1; 0 if it is not there."""
+        return F.struct(head.alias("head"), depth.cast("long").alias("depth"), place.cast("int").alias("place"))
+
+    def jump_all(links: Column, _: Column) -> Column:
+        def jump(own: Column) -> Column:
+            ahead = F.get(links, own["place"] - 1)
+            return F.when(own["place"] == 0, own).otherwise(
+                link(ahead["head"], own["depth"] + ahead["depth"], ahead["place"])
+            )
+
+        return F.transform(links, jump)
+
+    direct = F.transform("sessions.blocking_session", lambda head: link(head, F.lit(1), F.array_position("sids", head)))
+    jumps = F.sequence(F.lit(0), F.ceil(F.log2(F.size("sessions"))))
+    followed = F.arrays_zip("sessions", F.aggregate(jumps, direct, jump_all).alias("link"))
+    state = (
+        F.when(F.col("link.place") > 0, _LOOPED)
+        .when(_block_of(F.col("link.head")) == F.col("block"), _ROOTED)
+        .otherwise(_OPEN)
+    )
+    waits = blocks.select(*SNAPSHOT, "block", F.inline(followed))
+    return waits.select(*SNAPSHOT, "sessions.sid", "sessions.serial", "link.head", "link.depth", state.alias("state"))
+
 
 def _join_at_head(waits: DataFrame, sessions: DataFrame) -> DataFrame:
     return join_lookup(waits, sessions, {**{name: F.col(name) for name in SNAPSHOT}, "sid": F.col("head")})
 
 
-def _jump(waits: DataFrame, known: DataFrame) -> DataFrame:
-    """Move each session's ``head`` on to the head of that head, or mark it ``rooted`` if that is not waiting."""
-    ahead = known.select(*SNAPSHOT, "sid", F.struct("head", "depth", "rooted").alias("ahead"))
-    return (
-        _join_at_head(waits, ahead)
-        .withColumns(
-            {
-                "head": F.coalesce("ahead.head", "head"),
-                "depth": F.col("depth") + F.zeroifnull("ahead.depth"),
-                "rooted": F.coalesce("ahead.rooted", F.lit(True)),
-            }
-        )
-        .drop("ahead")
-    )
+def _jump_across_blocks(waits: DataFrame, known: DataFrame) -> DataFrame:
+    ahead = known.select(*SNAPSHOT, "sid", F.struct("head", "depth", "state").alias("ahead"))
+    jumped = {
+        "head": F.coalesce("ahead.head", "head"),
+        "depth": F.col("depth") + F.zeroifnull("ahead.depth"),
+        "state": F.coalesce("ahead.state", F.lit(_ROOTED)),
+    }
+    return _join_at_head(waits, ahead).withColumns(jumped).drop("ahead")
 
 
-def blocking_chains(snapshots: DataFrame) -> DataFrame:
-    """Trace every blocked session to the ``root_sid`` at the head of its queue, or find it ``deadlocked``.
+def _follow_across_blocks(waits: DataFrame) -> DataFrame:
+    """Follow the chains that are still open with joins, so that no snapshot has to fit in a task.
 
-    Each session keeps the furthest session that it is known to wait behind, and jumps on to that
-    session's. The passes needed grow with the logarithm of the longest chain, and no snapshot is
-    held in one task. A chain with a root always gains a rooted session in a pass, so when a pass
-    gains none, the rest are in or behind a cycle.
+    A chain that has a root settles at least one more session in every pass. When a pass settles
+    none, the sessions that are still open are therefore in or behind a cycle.
     """
-    blocked = snapshots.where(F.col("blocking_session").isNotNull())
-    waits = blocked.select(*SNAPSHOT, "sid", "serial", F.col("blocking_session").alias("head")).distinct()
-    waits = waits.withColumns({"depth": F.lit(1).cast("long"), "rooted": F.lit(False)})
-
-    unrooted_before, unrooted = None, -1
-    while unrooted not in (0, unrooted_before):
-        jumped, progress = waits, Observation()
+    is_open, settled, open_before = F.col("state") == _OPEN, [], None
+    waits = materialize(waits, "waits")
+    while (still_open := waits.where(is_open).count()) not in (0, open_before):
+        known = reduce(DataFrame.union, settled, waits)
+        settled.append(waits.where(~is_open))
+        waits, open_before = waits.where(is_open), still_open
         for _ in range(_JUMPS_PER_PASS):
-            jumped = _jump(jumped, waits)
-        waits = materialize(jumped.observe(progress, F.count_if(~F.col("rooted")).alias("unrooted")), "waits")
-        unrooted_before, unrooted = unrooted, progress.get["unrooted"]
-
-    roots = snapshots.where(F.col("blocking_session").isNull()).dropna(subset="sql_id")
-    roots = roots.select(*SNAPSHOT, "sid", F.col("sql_id").alias("root_sql_id")).distinct()
-    rooted = F.col("rooted")
-    return _join_at_head(waits, roots).select(
+            waits = _jump_across_blocks(waits, known)
+        waits = materialize(waits, "waits")
+    return reduce(DataFrame.union, settled, waits)
+
+
+def blocking_chains(snapshots: DataFrame) -> DataFrame:
+    """Trace every blocked session to the ``root_sid`` at the head of its queue, or find it ``deadlocked``."""
+    is_blocked, rooted = F.col("blocking_session").isNotNull(), F.col("state") == _ROOTED
+    waits = _follow_across_blocks(_follow_within_blocks(snapshots.where(is_blocked)))
+    roots = snapshots.where(~is_blocked & F.col("sql_id").isNotNull())
+    statements = roots.select(*SNAPSHOT, "sid", F.col("sql_id").alias("root_sql_id")).distinct()
+    return _join_at_head(waits, statements).select(
         *SNAPSHOT,
         "sid",
         "serial",

@@ -101,7 +101,8 @@ def slice_groups(
     if cuts.num_rows == 0:
         return rows.withColumns({LAST_SLICE: F.lit(None).cast("int"), SLICE: F.lit(0)})
 
-    rows = join_lookup(rows, F.broadcast(rows.sparkSession.createDataFrame(cuts, chosen.schema)), keys, nulls_match=True)
+    cuts_by_group = F.broadcast(rows.sparkSession.createDataFrame(cuts, chosen.schema))
+    rows = join_lookup(rows, cuts_by_group, keys, nulls_match=True)
     rows = rows.withColumns({"_position": F.struct(*order), LAST_SLICE: F.array_size("_cuts"), SLICE: F.lit(0)})
     # A binary search for the number of cuts before the row. One projection per step stays in
     # generated code, where the array of cuts is not copied for each row.

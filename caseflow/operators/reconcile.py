@@ -152,9 +152,9 @@ def changed_columns(
     """
     copy = right.select(*keys, *columns).toDF(*keys, *(f"right_{name}" for name in columns))
     changed = (F.when(~F.equal_null(name, f"right_{name}"), name) for name in sorted(columns))
-    differs = ~F.equal_null(F.struct(*columns), F.struct(*(f"right_{name}" for name in columns)))
-    pairs = left.join(copy, list(keys)).where(differs).withColumn("changed_columns", F.concat_ws(",", *changed))
-    return pairs.withColumn("changed_count", F.size(F.split("changed_columns", ",")))
+    pairs = left.join(copy, list(keys)).withColumn("changed_columns", F.concat_ws(",", *changed))
+    differing = pairs.where(F.col("changed_columns") != "")
+    return differing.withColumn("changed_count", F.size(F.split("changed_columns", ",")))
 
 
 def real_differences(

@@ -6,7 +6,7 @@ Activities, of which one entity may have very many, are then joined to reduced t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -56,16 +56,19 @@ _ACTIVITY_COLUMNS = tuple(ACTIVITY_NAMES.get(name, name) for name in ENTACT.name
 _RULE_COLUMNS = ("ind_941", "formatted_ind_941", "statind", "assnque", "pickdt", "qpickind")
 _MODULE_COLUMNS = ("selcode", "pyrent")
 
-# Each display rule, and the columns that it sets.
-_DISPLAY_RULES = {
+# The display rules for an entity and for a case, each with the columns that it sets.
+_ENTITY_RULES = {
     fields.clean_identity: ("tpctrl", "tp", "tp2", "street", "street2", "dt_dod"),
     fields.normalize_zip: ("zipcde",),
     fields.indicator_columns: ("cauind", "lfiind"),
     fields.risk_rank_key: ("arank",),
+}
+_CASE_RULES = {
     fields.trail_defaults: fields.TRAIL_FIELDS,
     fields.closure_dates: ("closedt",),
     fields.effort_totals: ("tothrs", "tottouch"),
     fields.segment_flags: tuple(fields.SEGMENT_FLAG_DEFAULTS),
+    rollups.late_due_flag: ("pyrent",),
 }
 
 
@@ -126,32 +129,38 @@ class ActivityView:
             rows = rows.withColumns({**dict.fromkeys(RETIRED_NUMBERS, F.lit(0)), RETIRED_DATE: moment(NO_DATE)})
         return rows.selectExpr(*(["scope_org"] if "scope_org" in cases.columns else []), *self.columns)
 
-    def _shows(self, *columns: str) -> bool:
-        return not set(columns).isdisjoint(self.columns)
-
     def cases(self, orgs: Sequence[str] | None = None) -> DataFrame:
         """The columns that depend only on the entity and the org, with one row per case."""
-        entities = self.tables.read("ent").withColumnRenamed("grade", "casegrade")
         trail = self.tables.read("trantrail", where=None if orgs is None else F.col("org").isin(*orgs))
         if self._shows(*_RULE_COLUMNS):
-            # Every rule is a shuffle on its own arguments, so the entity's many other columns join later.
+            # Every stored rule is a shuffle on its own arguments, so the entity's many other columns join later.
             values = rules.rule_values(self.tables)
-            cases = rules.module_indicator(entities.select("tinsid", *rules.RULE_INPUTS), values)
+            cases = rules.module_indicator(self.tables.read("ent").select("tinsid", *rules.RULE_INPUTS), values)
             cases = history.attach_latest_trail(cases, trail, orgs)
             cases = rules.queue_pick(rules.gated_lookups(cases, values), values)
-            cases = cases.join(entities.drop(*rules.RULE_INPUTS, *_RULE_COLUMNS), "tinsid")
+            cases = cases.join(self._entities().drop(*rules.RULE_INPUTS, *_RULE_COLUMNS), "tinsid")
         else:
-            cases = history.attach_latest_trail(entities, trail, orgs)
+            cases = history.attach_latest_trail(self._entities(), trail, orgs)
+        cases = self._display(cases, _CASE_RULES)
+        wanted = {*self.columns, "scope_org", "pick_key"}.difference(_ACTIVITY_COLUMNS, _ASSIGNEE_COLUMNS)
+        return cases.selectExpr("tinsid", *(name for name in cases.columns if name in wanted))
 
+    def _entities(self) -> DataFrame:
+        entities = self._display(self.tables.read("ent").withColumnRenamed("grade", "casegrade"), _ENTITY_RULES)
         if self._shows(*rollups.MEASURES.values()):
-            cases = rollups.attach_module_rollup(cases, self.tables.read("dialmod"), self.balance_cutoff)
+            entities = rollups.attach_module_rollup(entities, self.tables.read("dialmod"), self.balance_cutoff)
         if self._shows(*_MODULE_COLUMNS):
-            cases = rollups.late_due_flag(rollups.attach_module_summary(cases, self.tables.read("entmod")))
-        for rule, columns in _DISPLAY_RULES.items():
+            entities = rollups.attach_module_summary(entities, self.tables.read("entmod"))
+        return entities
+
+    def _display(self, rows: DataFrame, display_rules: Mapping[Callable, Sequence[str]]) -> DataFrame:
+        for rule, columns in display_rules.items():
             if self._shows(*columns):
-                cases = rule(cases)
-        wanted = {*self.columns, "scope_org", "pick_key"}.difference(_ACTIVITY_COLUMNS, _ASSIGNEE_COLUMNS)
-        return cases.selectExpr("tinsid", *(name for name in cases.columns if name in wanted))
+                rows = rule(rows)
+        return rows
+
+    def _shows(self, *columns: str) -> bool:
+        return not set(columns).isdisjoint(self.columns)
 
 
 def activity_slice(view: DataFrame, scope: Scope, now: datetime) -> DataFrame:

@@ -97,7 +97,8 @@ class ClassModel:
         else:
             entities = self.pipeline.transform(entities.select(*shown, *_INPUTS))
             predicted = F.lit(list(CLASSES))[F.col("prediction").cast("int")]
-            confidence = F.array_max(vector_to_array(F.col("probability")))
+            # Rounding hides the last bits, which depend on the order in which training tasks finished.
+            confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), 6)
         return entities.select(*shown, predicted.alias("predicted"), confidence.alias("confidence"))
 
 

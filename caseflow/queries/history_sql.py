@@ -11,7 +11,8 @@ classes AS (
     SELECT tinsid, roid, seg_match, coalesce(max(extrdt), {NO_DATE}) AS max_extrdt, max(assnro) AS max_assnro
     FROM classed GROUP BY ALL)"""
 
-_ROWS_AT_MAXIMUM = "classes c LEFT JOIN classed h ON h.tinsid = c.tinsid AND h.roid = c.roid AND h.extrdt = c.max_extrdt"
+_ROWS_AT_MAXIMUM = """classes c
+    LEFT JOIN classed h ON h.tinsid = c.tinsid AND h.roid = c.roid AND h.extrdt = c.max_extrdt"""
 
 _SEARCHED = f"""(
     SELECT * REPLACE (coalesce(assnfld, {NO_DATE}) AS assnfld, coalesce(assnro, {NO_DATE}) AS assnro,

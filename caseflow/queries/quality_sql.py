@@ -5,7 +5,11 @@ from pyspark.sql.types import NumericType, StringType, StructField, TimestampNTZ
 from caseflow.queries.common_sql import cleaned
 from caseflow.sources.schemas import ENT
 
-_KINDS = (("number", NumericType, "DECIMAL(38,2)"), ("time", TimestampNTZType, "TIMESTAMP"), ("text", StringType, "TEXT"))
+_KINDS = (
+    ("number", NumericType, "DECIMAL(38,2)"),
+    ("time", TimestampNTZType, "TIMESTAMP"),
+    ("text", StringType, "TEXT"),
+)
 
 
 def _profile(field: StructField) -> str:

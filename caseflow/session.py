@@ -30,6 +30,8 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Rows compress well, so a shuffle that is small in bytes is still worth spreading over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Adaptive execution numbers stages as they finish. Without the number, generated code is found again.
+    "spark.sql.codegen.useIdInClassName": "false",
     # The JVM never compiles a longer method, and the code for a stage over 80 columns can be longer.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

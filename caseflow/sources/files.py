@@ -12,14 +12,19 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._file_system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._file_system = self._hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def list(self, name: str) -> list[str]:
         """Names inside a subfolder, sorted; none if it does not exist."""
-        if not self._file_system.exists(self._at(name)):
+        folder = self._at(name)
+        if not self._file_system.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._at(name)))
+        # The paths come over from the JVM in one call, however many there are.
+        paths = self._hadoop.FileUtil.stat2Paths(self._file_system.listStatus(folder))
+        listing = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def read(self, name: str) -> str:
         """The text of a small file."""
@@ -36,4 +41,4 @@ class Folder:
         self._file_system.delete(self._at(name), True)
 
     def _at(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+        return self._hadoop.Path(f"{self.path}/{name}")

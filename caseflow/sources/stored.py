@@ -68,15 +68,13 @@ class StoredTable:
         """The folders that hold the table's rows now, for readers that do not use this class."""
         return self._paths(commit.version for commit in self._current())
 
-    def notes(self) -> dict[str, str]:
-        """What the latest write recorded beside its rows."""
-        return self._description(self._current()[-1])["notes"]
+    def notes(self, label: str | None = None) -> dict[str, str]:
+        """What the write of one part, or else the latest write, recorded beside its rows."""
+        return self._description(self._current([] if label is None else [label])[-1])["notes"]
 
-    def read(self, label: str | None = None) -> DataFrame:
-        """The committed rows of the table, or of one part. Later writes do not change the returned frame."""
-        current = [commit for commit in self._current() if label in (None, commit.label)]
-        if not current:
-            raise FileNotFoundError(f"the table at {self.path} has no part {label!r}")
+    def read(self, *labels: str) -> DataFrame:
+        """The committed rows of the table, or of some parts. Later writes do not change the returned frame."""
+        current = self._current(labels)
         rows = self._load(current)
         return self._merge_upserts(rows) if any(commit.kind == _UPSERT for commit in current) else rows
 
@@ -84,11 +82,11 @@ class StoredTable:
         """Make ``rows`` the whole content of the table."""
         self._commit(rows, _WHOLE, [label], notes)
 
-    def put(self, rows: DataFrame, label: str, *further_labels: str) -> None:
+    def put(self, rows: DataFrame, label: str, *further_labels: str, notes: Mapping[str, str] | None = None) -> None:
         """Make ``rows``, even if there are none, the parts with these labels. Other parts are not touched."""
         if further_labels and self._label_column is None:
             raise ValueError("only a table with a label_column can take several parts in one write")
-        self._commit(rows, _PART, sorted({label, *further_labels}), None)
+        self._commit(rows, _PART, sorted({label, *further_labels}), notes)
 
     def superseded(self) -> list[str]:
         """Folders that later writes replaced. A retention job may remove them once their readers are done."""
@@ -140,11 +138,11 @@ class StoredTable:
         markers = (name.split(".", 2) for name in self._files.list("commits"))
         return [_Commit(version, kind, unquote(label)) for version, kind, label in markers]
 
-    def _current(self) -> list[_Commit]:
-        commits = self._commits()
-        if not commits:
+    def _current(self, labels: Sequence[str] = ()) -> list[_Commit]:
+        current = {commit.label: commit for commit in _in_force(self._commits())}
+        if not current:
             raise FileNotFoundError(f"no table has been committed at {self.path}")
-        return _in_force(commits)
+        return sorted(current[label] for label in labels or current)
 
     def _superseded(self) -> set[str]:
         commits = self._commits()

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.functions.dates import moment
 from caseflow.operators.joins import join_lookup
 from caseflow.operators.sessions import FLOOD_KEY, FLOOD_SESSIONS, statement_floods, statement_sightings
 from caseflow.sources.stored import KeyedTable, StoredTable
@@ -46,17 +46,19 @@ class FloodWatch(BatchwiseJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         """Record the batch's sightings, and update the alerts of their windows."""
-        self.sightings.put(statement_sightings(batch, self.window), label)
-        self.alerts.upsert(statement_floods(self._windows_of(label), self.min_sessions), label)
-
-    def _windows_of(self, label: str) -> DataFrame:
-        """All sightings, old and new, in the windows that one batch touched."""
-        new = self.sightings.read(label)
-        if set(self.sightings.labels()) == {label}:
-            return new
-        earliest = new.agg(F.min("window_start")).first()[0]
-        if earliest is None:
-            return new
-        # The bound on time lets Parquet skip the files of earlier windows.
-        recent = self.sightings.read().where(F.col("window_start") >= moment(earliest))
-        return join_lookup(recent, new.select(*FLOOD_KEY).distinct(), FLOOD_KEY, "left_semi")
+        first, last = batch.agg(F.min("snap_time"), F.max("snap_time")).first()
+        earlier = [other for other in dict.fromkeys(self.sightings.labels()) if other != label]
+        reach = max(last or datetime.min, self._reach(earlier[-1]) if earlier else datetime.min)
+        self.sightings.put(statement_sightings(batch, self.window), label, notes={"reach": reach.isoformat()})
+
+        touched = self.sightings.read(label)
+        if first is not None:
+            overlapping = list(takewhile(lambda other: first - self._reach(other) < self.window, reversed(earlier)))
+            if overlapping:
+                windows = touched.select(*FLOOD_KEY).distinct()
+                touched = touched.union(join_lookup(self.sightings.read(*overlapping), windows, FLOOD_KEY, "left_semi"))
+        self.alerts.upsert(statement_floods(touched, self.min_sessions), label)
+
+    def _reach(self, label: str) -> datetime:
+        """The latest snapshot up to and including one batch. Batches that reach no touched window are not read."""
+        return datetime.fromisoformat(self.sightings.notes(label)["reach"])

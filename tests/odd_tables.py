@@ -33,7 +33,7 @@ BY_TYPE = {
     "bigint": [None, 0, -1, 501, 99999, 100000, 999999999, 10**9, 10**12 - 1, 10**12, 2**62 + 1],
     "int": [None, 0, -1, 7, 1234, 2**31 - 1],
     "decimal(15,2)": [None, *map(Decimal, ("0", "0.50", "-0.50", "2.50", "9999.99", "10000", "9999999999999.99"))],
-    "timestamp_ntz": [*DATES, SKIPPED_BY_DAYLIGHT_SAVING, datetime(1, 1, 1), datetime(9999, 12, 31, 23, 59, 59, 999999)],
+    "timestamp_ntz": [*DATES, SKIPPED_BY_DAYLIGHT_SAVING, datetime.min, datetime.max],
 }
 
 

@@ -78,7 +78,9 @@ def test_cases_abroad_are_queued_under_their_international_assignee(spark):
         spark,
         ent=[{"tinsid": each, "tin": each // 4, "city": city} for each, (city, _) in places.items()],
         entact=[{"actsid": each, "roid": CODE} for each in places],
-        trantrail=[{"row_id": each, "tinsid": each, "proid": CODE, "zipcde": code} for each, (_, code) in places.items()],
+        trantrail=[
+            {"row_id": each, "tinsid": each, "proid": CODE, "zipcde": code} for each, (_, code) in places.items()
+        ],
         rule_lookups=[
             {"fn": "intlqpick", "tin": 0, "status": "P", "num_value": OTHER_CODE},
             {"fn": "assnqpick", "tin": 0, "roid": CODE, "num_value": 7},
@@ -116,7 +118,8 @@ def test_a_merge_inserts_replaces_and_removes_keys_and_can_be_repeated(spark, tm
     merge((None, "same"), (1, "old"), (2, "twice"), (2, "twice"), (3, "gone"))
     fresh = [(None, "same"), (1, "new"), (2, "twice"), (4, "added")]
     table = merge(*fresh)
-    assert rows_of(table.read(), "key", "action") == [(None, "unchanged"), (1, "updated"), (2, "updated"), (4, "inserted")]
+    actions = ["unchanged", "updated", "updated", "inserted"]
+    assert rows_of(table.read()) == [(*row, action) for row, action in zip(fresh, actions)]
     assert (3, "deleted") in rows_of(snapshots.changes_of(table).read())
     assert rows_of(merge(*fresh).read()) == [(*row, "unchanged") for row in fresh]
 

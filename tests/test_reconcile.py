@@ -62,4 +62,5 @@ def test_drift_of_crowded_and_sparse_keys_equals_pairing_all_rows(spark):
         return name, kinds.total(), *(kinds[kind] for kind in range(4))
 
     sides = (values(spark, "key int, text string, number int", *rows) for rows in (left, right))
-    assert rows_of(column_drift(*sides, ["key"], ["text", "number"], defaults)) == [tally(2, "number"), tally(1, "text")]
+    drift = column_drift(*sides, ["key"], ["text", "number"], defaults)
+    assert rows_of(drift) == [tally(2, "number"), tally(1, "text")]

@@ -20,8 +20,8 @@ def held(spark, *codes: int):
 
 
 def requests(spark, *moves: tuple[int | None, int | None]):
-    rows = ({"change_id": number, "seid": "u", "old_roid": old, "new_roid": new} for number, (old, new) in enumerate(moves))
-    return frame(spark, "role_changes", *rows)
+    names = ("change_id", "seid", "old_roid", "new_roid")
+    return frame(spark, "role_changes", *(dict(zip(names, (number, "u", *move))) for number, move in enumerate(moves)))
 
 
 def test_padded_spellings_are_one_user_and_placeholders_are_none(spark):
@@ -60,8 +60,9 @@ def test_a_batch_is_judged_against_the_roles_before_it_and_a_stream_in_turn(spar
         (THIRD, SECOND): ("no_role", "accepted"),
     }
     before, changes = held(spark, FIRST, SECOND), requests(spark, *moves, (FIRST, None))
-    verdicts = (column_of(judge(before, changes).orderBy("change_id"), "verdict") for judge in (judge_moves, judge_moves_in_turn))
-    assert list(zip(*verdicts)) == list(moves.values())
+    as_batch = column_of(judge_moves(before, changes).orderBy("change_id"), "verdict")
+    in_turn = column_of(judge_moves_in_turn(before, changes).orderBy("change_id"), "verdict")
+    assert list(zip(as_batch, in_turn)) == list(moves.values())
 
 
 def test_a_move_carries_over_all_fields_and_a_stopped_batch_changes_nothing(spark, tmp_path):

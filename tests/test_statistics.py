@@ -73,7 +73,8 @@ def test_frequent_values_include_all_above_one_percent_and_none_below_half(spark
 
 
 def test_any_table_can_be_profiled_by_any_columns(spark):
-    table = values(spark, "`a.b` double, position boolean, ignored int", (1.5, True, 1), (None, True, 2), (-2.0, False, 3))
+    rows = [(1.5, True, 1), (None, True, 2), (-2.0, False, 3)]
+    table = values(spark, "`a.b` double, position boolean, ignored int", *rows)
     profile = column_profile(table, ["a.b", "position"])
     assert rows_of(profile, "column_name", "null_count", "distinct_count", "min_number", "max_text") == [
         ("a.b", 1, 2, -2, None),

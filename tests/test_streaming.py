@@ -46,7 +46,9 @@ REPLAYS = {
     "session_flood_stream": Replay(FloodWatch, {}, "session_snaps", None, "alerts"),
     "role_rekey_stream": Replay(RekeyStream, {}, "role_changes", "change_id", "roles"),
     "log_runs_stream": Replay(RunStream, {}, "batch_logs", "indexed_at", "findings"),
-    "log_failure_alerts_stream": Replay(FailureAlerts, {"search": DAILY_LOADER}, "batch_logs", "indexed_at", "findings"),
+    "log_failure_alerts_stream": Replay(
+        FailureAlerts, {"search": DAILY_LOADER}, "batch_logs", "indexed_at", "findings"
+    ),
     "log_stalled_runs_stream": Replay(StallAlerts, {}, "batch_logs", "indexed_at", "findings"),
 }
 
