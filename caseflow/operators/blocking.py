@@ -92,11 +92,14 @@ def _follow_across_blocks(waits: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, settled, waits)
 
 
+def _traced_waits(snapshots: DataFrame) -> DataFrame:
+    return _follow_across_blocks(_follow_within_blocks(snapshots.where(F.col("blocking_session").isNotNull())))
+
+
 def blocking_chains(snapshots: DataFrame) -> DataFrame:
     """Trace every blocked session to the ``root_sid`` at the head of its queue, or find it ``deadlocked``."""
-    is_blocked, rooted = F.col("blocking_session").isNotNull(), F.col("state") == _ROOTED
-    waits = _follow_across_blocks(_follow_within_blocks(snapshots.where(is_blocked)))
-    roots = snapshots.where(~is_blocked & F.col("sql_id").isNotNull())
+    waits, rooted = _traced_waits(snapshots), F.col("state") == _ROOTED
+    roots = snapshots.where(F.col("blocking_session").isNull() & F.col("sql_id").isNotNull())
     statements = roots.select(*SNAPSHOT, "sid", F.col("sql_id").alias("root_sql_id")).distinct()
     return _join_at_head(waits, statements).select(
         *SNAPSHOT,
@@ -107,3 +110,15 @@ def blocking_chains(snapshots: DataFrame) -> DataFrame:
         "root_sql_id",
         (~rooted).alias("deadlocked"),
     )
+
+
+def head_blockers(snapshots: DataFrame) -> DataFrame:
+    """The session at the head of each queue, with how many wait behind it and how long its longest chain is.
+
+    Ending such a session frees its queue. Its own columns are null if the snapshot missed it.
+    """
+    queues = _traced_waits(snapshots).where(F.col("state") == _ROOTED).groupBy(*SNAPSHOT, F.col("head").alias("sid"))
+    queues = queues.agg(F.count("*").alias("waiting_sessions"), F.max("depth").cast("int").alias("longest_chain"))
+    heads = snapshots.where(F.col("blocking_session").isNull())
+    heads = heads.select(*SNAPSHOT, "sid", "serial", "username", "machine", "program", "sql_id", "last_call_et")
+    return queues.join(heads.distinct(), [*SNAPSHOT, "sid"], "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
@@ -21,6 +22,8 @@ DAILY_LOGGER = "dailyLogger"
 MESSAGE_PATTERN = r"\s*-\s*([^\r\n]+)"
 ERROR_WORD = "error"
 
+_GAP_CHARACTERS = "-" + string.whitespace
+
 
 @dataclass(frozen=True)
 class LogSearch:
@@ -58,8 +61,8 @@ def messages_in(text: Column, logger: str) -> Column:
 
 def may_await_message(text: Column, logger: str) -> Column:
     """Whether ``text`` may stop between the logger's name and its message, which the next event then gives."""
-    before_gap = F.rtrim(text, F.lit("- \t\n\v\f\r"))
-    return (before_gap == "") | before_gap.endswith(logger.rstrip("- "))
+    trimmed = F.btrim(text, F.lit(_GAP_CHARACTERS))
+    return (trimmed == "") | trimmed.endswith(logger.strip(_GAP_CHARACTERS))
 
 
 def is_error(message: Column) -> Column:

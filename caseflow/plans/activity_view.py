@@ -122,9 +122,13 @@ class ActivityView:
         rows = valid_code_filter(activities.withColumnsRenamed(ACTIVITY_NAMES))
         if self._shows("status", "assnro"):
             rows = history.status_and_assignment(rows, self.tables.read("trantrail"))
-        rows = entity_activity(rows, cases)
         if self._shows("pickdt"):
-            rows = rules.pick_date(rows, rules.rule_values(self.tables))
+            # The case's columns pass through both joins as one value, which Spark copies as a block.
+            shown = F.struct(*cases.drop("tinsid", "pick_key").columns).alias("_case")
+            rows = entity_activity(rows, cases.select("tinsid", "pick_key", shown))
+            rows = rules.pick_date(rows, rules.rule_values(self.tables)).select("*", "_case.*")
+        else:
+            rows = entity_activity(rows, cases)
         if self._shows(*RETIRED_NUMBERS, RETIRED_DATE):
             rows = rows.withColumns({**dict.fromkeys(RETIRED_NUMBERS, F.lit(0)), RETIRED_DATE: moment(NO_DATE)})
         return rows.selectExpr(*(["scope_org"] if "scope_org" in cases.columns else []), *self.columns)

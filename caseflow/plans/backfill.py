@@ -69,10 +69,8 @@ class ClassModel:
         stages = [
             SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
             FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_FEATURE_SLOTS),
-            # The lasso drops codes that say nothing; the fewer the rows, the more evidence it asks for.
-            LogisticRegression(
-                family="multinomial", regParam=0.4 / rows**0.5, elasticNetParam=1.0, maxIter=30, tol=1e-3
-            ),
+            # The fewer the rows, the more the weights are held back.
+            LogisticRegression(family="multinomial", regParam=10 / rows, maxIter=30, tol=1e-3),
         ]
         label = F.array_position(F.lit(list(CLASSES)), F.col("predcd")) - 1
         return cls(Pipeline(stages=stages).fit(train.select(label.alias("label"), *_INPUTS)))

@@ -10,9 +10,9 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.dates import midnight_of, moment
+from caseflow.functions.dates import midnight_of, moment, seconds_between
 from caseflow.operators.filters import Scope, recency_filter
-from caseflow.operators.reconcile import reconcile_report
+from caseflow.operators.reconcile import key_changes, reconcile_report
 from caseflow.plans.activity_view import ActivityView
 from caseflow.sources.schemas import ACTIVITY_KEY
 from caseflow.sources.tables import Tables
@@ -53,10 +53,19 @@ def validate_cutover(
     return report.toDF(*(name.replace("left", "legacy").replace("right", "snapshot") for name in report.columns))
 
 
+def staleness(snapshot: DataFrame, current: DataFrame) -> DataFrame:
+    """Per org, the natural keys that a refresh would insert, update or delete, and their entities.
+
+    This is what users do not see while ``snapshot`` stands in for the ``current`` view.
+    """
+    changes = key_changes(snapshot, current, ["b_org", *ACTIVITY_KEY]).groupBy("b_org", "action")
+    return changes.agg(F.count("*").alias("natural_keys"), F.count_distinct("tinsid").alias("entities"))
+
+
 def age_histogram(view: DataFrame, org: str, now: datetime, days: int) -> DataFrame:
     """Count one org's recent rows by their age in days at midnight, which no later hour of the day changes."""
     rows = recency_filter(view.where(F.col("b_org") == org), now, days, from_midnight=True)
-    age = (moment(midnight_of(now)) - F.col("actdt")).cast("decimal(18,6)").cast("double")
+    age = seconds_between(F.col("actdt"), moment(midnight_of(now))).cast("double")
     counts = rows.groupBy("actdt").agg(F.count("*").alias("row_count"))
     day_bucket = (age / timedelta(days=1).total_seconds()).alias("day_bucket")
     return counts.select("actdt", day_bucket, "row_count").orderBy("day_bucket")

@@ -16,7 +16,7 @@ from caseflow.plans.snapshots import (
     snapshot_refresh,
 )
 from caseflow.queries.standard import BALANCE_CUTOFF, LATEST_EXTRACT, NOW, SCOPE
-from caseflow.session import cached, work_folder
+from caseflow.session import materialize, work_folder
 from caseflow.sources.exports import report_export
 from caseflow.sources.schemas import ACTIVITY_KEY
 from caseflow.sources.tables import Tables, stream_table
@@ -77,12 +77,12 @@ def activity_table_merge(spark: SparkSession, folder: str) -> DataFrame:
 def activity_report_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the application's report as CSV and as JSON, and return what each reads back as."""
     view = ActivityView(Tables.in_folder(spark, folder), (*_REPORT, "b_org"))
-    target = work_folder(spark, "activity-report")
-    with cached(activity_slice(view.all_orgs(), SCOPE, NOW).select(*_REPORT)) as report:
-        csv, json = (
-            report_export(report, f"{target}/{name}", name).read().select(F.lit(name).alias("format"), "*")
-            for name in ("csv", "json")
-        )
+    target = work_folder(spark, "activity-export")
+    report = materialize(activity_slice(view.all_orgs(), SCOPE, NOW).select(*_REPORT), "activity-report")
+    csv, json = (
+        report_export(report, f"{target}/{name}", name).read().select(F.lit(name).alias("format"), "*")
+        for name in ("csv", "json")
+    )
     return csv.union(json)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseflow.operators import reconcile
 from caseflow.plans import levels
 from caseflow.plans.activity_view import ActivityView, activity_slice
-from caseflow.plans.cutover import CHECKED_COLUMNS, CUTOVER_COLUMNS, age_histogram, validate_cutover
+from caseflow.plans.cutover import CHECKED_COLUMNS, CUTOVER_COLUMNS, age_histogram, staleness, validate_cutover
 from caseflow.plans.snapshots import ACTIVITY_LAYOUT, snapshot_refresh
 from caseflow.queries.standard import CUTOVER_SCOPES, LATEST_EXTRACT, NOW, REPORTING_ORGS, SCOPE
 from caseflow.session import work_folder
@@ -43,6 +43,13 @@ def cutover_value_diff(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.value_diff(legacy, snapshot, ACTIVITY_KEY, CHECKED_COLUMNS, ("LEG", "MV"))
 
 
+def snapshot_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    """How many keys and entities of each org a snapshot of the previous extract shows wrongly or not at all."""
+    tables = Tables.in_folder(spark, folder)
+    states = (tables.extracted_before(LATEST_EXTRACT), tables)
+    return staleness(*(ActivityView(state, CUTOVER_COLUMNS).all_orgs() for state in states))
+
+
 def activity_age_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """One org's view rows by age, which must not change between two refreshes."""
     return age_histogram(_plain_view(spark, folder).all_orgs(), SCOPE.org, NOW, SCOPE.days)

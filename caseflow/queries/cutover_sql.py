@@ -64,6 +64,22 @@ SELECT * FROM (SELECT unnest([l, s], recursive := TRUE) FROM legacy l JOIN store
 ORDER BY {KEY}, src
 """
 
+SNAPSHOT_STALENESS_SQL = f"""
+WITH stored AS (
+    SELECT {{'b_org': b_org, 'tinsid': tinsid, 'natural': ({KEY})}} AS key,
+           list_sort(list((actdt, {_CHECKED}))) AS content
+    FROM {checked_rows(None, BEFORE_LATEST_EXTRACT)} GROUP BY key),
+fresh AS (
+    SELECT {{'b_org': b_org, 'tinsid': tinsid, 'natural': ({KEY})}} AS key,
+           list_sort(list((actdt, {_CHECKED}))) AS content
+    FROM {checked_rows()} GROUP BY key)
+SELECT coalesce(s.key, f.key).b_org AS b_org,
+       CASE WHEN s.content IS NULL THEN 'inserted' WHEN f.content IS NULL THEN 'deleted' ELSE 'updated' END AS action,
+       count(*) AS natural_keys, count(DISTINCT coalesce(s.key, f.key).tinsid) AS entities
+FROM stored s FULL JOIN fresh f ON s.key IS NOT DISTINCT FROM f.key
+WHERE s.content IS DISTINCT FROM f.content GROUP BY ALL
+"""
+
 ACTIVITY_AGE_HISTOGRAM_SQL = f"""
 SELECT actdt, (epoch_us({MIDNIGHT}) - epoch_us(actdt)) / 86400e6 AS day_bucket, count(*) AS row_count
 FROM {activities()} a WHERE {has_history_in("'CF'")} AND day_bucket <= 730

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators import runs, sessions
-from caseflow.operators.blocking import blocking_chains
+from caseflow.operators.blocking import blocking_chains, head_blockers
 from caseflow.session import materialize, work_folder
-from caseflow.sources.tables import read_table, stream_table
+from caseflow.sources.tables import Tables, read_table, stream_table
 from caseflow.streaming.sessions import FloodWatch
 
 
@@ -35,10 +35,16 @@ def session_blocking_chains(spark: SparkSession, folder: str) -> DataFrame:
     return blocking_chains(read_table(spark, folder, "session_snaps"))
 
 
+def session_head_blockers(spark: SparkSession, folder: str) -> DataFrame:
+    """The sessions that hold up a queue, and how many sessions ending each of them would free."""
+    return head_blockers(read_table(spark, folder, "session_snaps"))
+
+
 def failed_run_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """What the database sessions of each failed load run were doing while it ran."""
     failed = runs.failed_runs(runs.run_endings(read_table(spark, folder, "batch_logs"))).drop("clean_output")
-    snapshots = read_table(spark, folder, "session_snaps")
+    # A machine is compared with a pod, so it too is read exactly as stored.
+    snapshots = Tables.in_folder(spark, folder).stored("session_snaps")
     return sessions.sessions_during_runs(materialize(failed, "failed-runs"), snapshots)
 
 

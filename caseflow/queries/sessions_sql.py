@@ -56,6 +56,15 @@ LEFT JOIN queued q USING (inst_id, snap_time, sid)
 LEFT JOIN seen r ON r.inst_id = b.inst_id AND r.snap_time = b.snap_time AND r.sid = q.root_sid
 """
 
+SESSION_HEAD_BLOCKERS_SQL = f"""
+WITH {_SEEN},
+queues AS (
+    SELECT inst_id, snap_time, root_sid AS sid, count(*) AS waiting_sessions, max(depth) AS longest_chain
+    FROM ({SESSION_BLOCKING_CHAINS_SQL}) WHERE NOT deadlocked GROUP BY inst_id, snap_time, root_sid)
+SELECT queues.*, serial, username, machine, program, sql_id, last_call_et
+FROM queues LEFT JOIN seen USING (inst_id, snap_time, sid)
+"""
+
 FAILED_RUN_SESSIONS_SQL = f"""
 WITH {runs()},
 failed AS (SELECT start_seq, pod, start_ts, end_ts FROM runs WHERE {is_error("messages[-2]")})

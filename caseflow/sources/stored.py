@@ -89,12 +89,14 @@ class StoredTable:
         self._commit(rows, _PART, sorted({label, *further_labels}), notes)
 
     def superseded(self) -> list[str]:
-        """Folders that later writes replaced. A retention job may remove them once their readers are done."""
-        return self._paths(self._superseded().intersection(self._files.list("data")))
+        """Folders of replaced or abandoned writes. A retention job may remove them once their readers are done."""
+        commits = self._commits()
+        in_use, next_number = {commit.version for commit in _in_force(commits)}, _number(commits)
+        return self._paths(each for each in self._files.list("data") if each < next_number and each not in in_use)
 
     def discard_own_superseded(self) -> None:
         """Remove the superseded folders that this very object wrote, and no others."""
-        for version in self._written_here & self._superseded():
+        for version in self._written_here - {commit.version for commit in _in_force(self._commits())}:
             self._files.remove(f"data/{version}")
             self._written_here.remove(version)
 
@@ -115,7 +117,7 @@ class StoredTable:
         raise ValueError(f"the table at {self.path} has upserts that only its KeyedTable can combine")
 
     def _commit(self, rows: DataFrame, kind: str, labels: list[str], notes: Mapping[str, str] | None) -> None:
-        version = f"{len(self._commits()):010d}-{uuid.uuid4().hex[:12]}"
+        version = f"{_number(self._commits())}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.format(self._format).options(**self._options).partitionBy(self._partition_by)
         writer.save(*self._paths([version]))
         description = {
@@ -144,14 +146,15 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been committed at {self.path}")
         return sorted(current[label] for label in labels or current)
 
-    def _superseded(self) -> set[str]:
-        commits = self._commits()
-        return {commit.version for commit in commits} - {commit.version for commit in _in_force(commits)}
-
     def _description(self, commit: _Commit) -> dict:
         return json.loads(self._files.read(f"data/{commit.version}/_table.json"))
 
 
+def _number(commits: list[_Commit]) -> str:
+    """How the version of the write after ``commits`` starts, which makes versions sort by age."""
+    return f"{len(commits):010d}"
+
+
 def _in_force(commits: list[_Commit]) -> list[_Commit]:
     """The latest commit of each label since the table was last replaced as a whole, oldest first."""
     start = max((index for index, commit in enumerate(commits) if commit.kind == _WHOLE), default=0)

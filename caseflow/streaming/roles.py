@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from caseflow.operators.history import latest_per_key
 from caseflow.operators.joins import join_lookup
 from caseflow.operators.role_changes import ACCEPTED, REQUEST_COLUMNS, judge_moves_in_turn
-from caseflow.session import cached
 from caseflow.sources.stored import KeyedTable, StoredTable
 from caseflow.streaming.job import BatchwiseJob
 
@@ -18,7 +17,7 @@ def _most_moved(roles: DataFrame) -> DataFrame:
 
 
 class RekeyStream(BatchwiseJob):
-    """Keeps the ``roles``, each with its ``original_roid`` and number of ``moves``, and the ``rejected`` requests.
+    """Keeps the ``roles``, each with its ``original_roid`` and number of ``moves``, and every request's verdict.
 
     Requests must arrive in the order of ``change_id``. All moves of a batch are committed together.
     """
@@ -26,7 +25,11 @@ class RekeyStream(BatchwiseJob):
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
         self.roles = KeyedTable(spark, f"{target}/roles", _most_moved)
-        self.rejected = StoredTable(spark, f"{target}/rejected")
+        self.verdicts = StoredTable(spark, f"{target}/verdicts")
+
+    def rejected(self) -> DataFrame:
+        """The requests that were not applied, with the reason as their ``verdict``."""
+        return self.verdicts.read().where(F.col("verdict") != ACCEPTED).drop("role")
 
     def start_from(self, roles: DataFrame) -> None:
         """Store the roles as they stand before the first request, unless the job has run before."""
@@ -43,10 +46,11 @@ class RekeyStream(BatchwiseJob):
         if label in self.roles.labels():
             return
         roles = join_lookup(self.roles.read(), batch.select("seid").distinct(), ["seid"], "left_semi")
-        with cached(judge_moves_in_turn(roles, batch)) as verdicts:
-            self.rejected.put(verdicts.where(F.col("verdict") != ACCEPTED).drop("role"), label)
-            journeys = verdicts.where(F.col("verdict") == ACCEPTED).groupBy("seid", F.col("role").alias("roid"))
-            journeys = journeys.agg(F.max_by("new_roid", "change_id").alias("last"), F.count("*").alias("steps"))
-            moved = roles.join(journeys, ["seid", "roid"])
-            moved = moved.withColumns({"roid": F.col("last"), "moves": F.col("moves") + F.col("steps")})
-            self.roles.upsert(moved.select(*roles.columns), label)
+        self.verdicts.put(judge_moves_in_turn(roles, batch), label)
+        accepted = self.verdicts.read(label).where(F.col("verdict") == ACCEPTED)
+        journeys = accepted.groupBy("seid", F.col("role").alias("roid")).agg(
+            F.max_by("new_roid", "change_id").alias("last_roid"), F.count("*").alias("steps")
+        )
+        moved = roles.join(journeys, ["seid", "roid"])
+        moved = moved.withColumns({"roid": F.col("last_roid"), "moves": F.col("moves") + F.col("steps")})
+        self.roles.upsert(moved.select(*roles.columns), label)

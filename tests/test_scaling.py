@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from caseflow.operators import ordered
 from caseflow.operators.joins import join_lookup, join_spans
+from caseflow.plans.activity_view import ActivityView
 from caseflow.queries import activities, cases, history, modules
+from caseflow.sources.tables import Tables, stream_table
+from caseflow.streaming.cases import ActivityViewStream
+from caseflow.streaming.job import BatchwiseJob
 from tests.support import assert_same_rows, final_plan, minutes, rows_of, settings, values
 
 ROWS = 60_000
@@ -89,6 +93,22 @@ def test_every_window_for_first_rows_is_limited_before_its_shuffle(spark, sample
     assert len(re.findall(r"WindowGroupLimit .*Partial", plan)) == plan.count("Window [") > 0
 
 
+def test_streams_keep_the_adaptive_execution_that_their_joins_rely_on(spark, sample_folder, tmp_path):
+    plans = []
+
+    class Probe(BatchwiseJob):
+        def process(self, batch: DataFrame, label: str) -> None:
+            plans.append(final_plan(batch.groupBy("roid").count()))
+
+    arriving = stream_table(spark, sample_folder, "entact")
+    Probe(spark, str(tmp_path / "probe")).catch_up(arriving)
+    view = ActivityView(Tables.in_folder(spark, sample_folder), ["tinsid", "b_org"])
+    query = ActivityViewStream(spark, str(tmp_path / "view"), view).start(arriving)
+    query.awaitTermination()
+    plans.append(query._jsq.explainInternal(False))
+    assert len(plans) == 2 and all("AdaptiveSparkPlan" in plan for plan in plans)
+
+
 def test_the_whole_view_needs_no_python_and_no_join_without_keys(spark, sample_folder):
     plan = final_plan(activities.activity_view_full(spark, sample_folder))
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan)

@@ -30,6 +30,9 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(PySparkException):
         table.replace(table.read().select((1 / (F.col("n") - 2)).alias("n")))
     assert rows_of(StoredTable(spark, str(tmp_path)).read()) == [(1,), (2,)]
+    assert table.superseded() == [], "the unfinished write might still be running"
+    table.replace(numbers(spark, 3))
+    assert len(table.superseded()) == 2
 
 
 def test_a_part_replaces_only_the_part_with_its_label(spark, tmp_path):

@@ -6,6 +6,7 @@ Log lines and dumped lines are made up for the tests.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 from typing import NamedTuple
 
@@ -18,7 +19,6 @@ from caseflow.plans.activity_view import ActivityView
 from caseflow.plans.cutover import CUTOVER_COLUMNS
 from caseflow.queries.catalog import REPORTS
 from caseflow.queries.standard import BALANCE_CUTOFF, DAILY_LOADER
-from caseflow.sources.files import Folder
 from caseflow.sources.tables import Tables, read_table, stream_dumps, stream_table
 from caseflow.streaming.cases import ActivityViewStream, LatestTrailStream, ModuleRollupStream
 from caseflow.streaming.extracts import DumpIngest
@@ -26,7 +26,7 @@ from caseflow.streaming.job import StreamJob
 from caseflow.streaming.roles import RekeyStream
 from caseflow.streaming.runs import FailureAlerts, RunStream, RunWatch, StallAlerts
 from caseflow.streaming.sessions import FloodWatch
-from tests.support import assert_same_rows, deliver, expected_sql, minutes, rows_of, run_sql
+from tests.support import assert_same_rows, deliver, expected_sql, frame, minutes, rows_of, run_sql
 
 
 class Replay(NamedTuple):
@@ -67,39 +67,57 @@ def forget_last_batch(target: Path) -> None:
         file.unlink()
 
 
-@pytest.mark.parametrize("name", REPLAYS)
-def test_batch_boundaries_a_crash_and_a_repeated_batch_change_nothing(spark, odd_folder, tmp_path, monkeypatch, name):
-    replay, target = REPLAYS[name], tmp_path / "job"
-    first, second, third = in_three_deliveries(odd_folder, replay.table, replay.order)
+def replay_with_interruptions(spark, source: str, folder: Path, replay: Replay) -> DataFrame:
+    """Run a job over three batches. It crashes just before the second is committed, which is also offered twice."""
+    first, second, third = in_three_deliveries(source, replay.table, replay.order)
 
-    def resume() -> StreamJob:
-        job = replay.job(spark, str(target), **replay.arguments)
+    def restart() -> StreamJob:
+        job = replay.job(spark, str(folder / "job"), **replay.arguments)
         if isinstance(job, RekeyStream):
-            job.start_from(read_table(spark, odd_folder, "entemp"))
-        job.catch_up(stream_table(spark, str(tmp_path), replay.table, files_per_batch=1))
+            job.start_from(read_table(spark, source, "entemp"))
+        return job
+
+    def catch_up(job: StreamJob) -> StreamJob:
+        job.catch_up(stream_table(spark, str(folder), replay.table, files_per_batch=1))
         return job
 
-    def crash_before_last_commit(folder: Folder, file: str, text: str = "", create=Folder.create) -> None:
-        last_table = "pending" if replay.result == "findings" else replay.result
-        if folder.path.endswith(last_table) and file.endswith("batch-1"):
+    doomed = restart()
+    files = getattr(doomed, "pending" if isinstance(doomed, RunWatch) else replay.result)._files
+
+    def create_or_crash(file: str, text: str = "", create=files.create) -> None:
+        if file.endswith("batch-1"):
             raise OSError("the job stops here")
-        create(folder, file, text)
+        create(file, text)
 
+    files.create = create_or_crash
     for rows in (first, second):
-        deliver(tmp_path, replay.table, rows)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the job stops here"):
-        patch.setattr(Folder, "create", crash_before_last_commit)
-        resume()
-    resume()
-    forget_last_batch(target)
-    deliver(tmp_path, replay.table, third)
-    job = resume()
+        deliver(folder, replay.table, rows)
+    with pytest.raises(StreamingQueryException, match="the job stops here"):
+        catch_up(doomed)
+    catch_up(restart())
+    forget_last_batch(folder / "job")
+    deliver(folder, replay.table, third)
+    job = catch_up(restart())
     if isinstance(job, RunWatch):
         job.finish()
         job.finish()
+    return getattr(job, replay.result).read()
+
 
+@pytest.fixture(scope="module")
+def replayed(spark, odd_folder, tmp_path_factory) -> dict[str, Future]:
+    """The outcome of every replay. They run side by side, as each spends most of its time waiting."""
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(replay_with_interruptions, spark, odd_folder, tmp_path_factory.mktemp(name), replay)
+            for name, replay in REPLAYS.items()
+        }
+
+
+@pytest.mark.parametrize("name", REPLAYS)
+def test_batch_boundaries_a_crash_and_a_repeated_batch_change_nothing(replayed, odd_folder, name):
     expected = run_sql(odd_folder, expected_sql(REPORTS[name]))
-    assert_same_rows(getattr(job, replay.result).read().select(*expected.column_names), expected)
+    assert_same_rows(replayed[name].result().select(*expected.column_names), expected)
 
 
 def test_streamed_activities_become_the_same_rows_as_in_a_refresh(spark, odd_folder, tmp_path):
@@ -126,6 +144,18 @@ def test_each_dump_in_the_landing_folder_is_ingested_once(spark, tmp_path):
     assert rows_of(job.quarantine.read(), "line", "verdict") == [("", "field_count"), ("x,,,,,,,", "bad_number")]
 
 
+def test_a_role_can_move_back_and_a_rejected_request_keeps_its_reason(spark, tmp_path):
+    home, away = 85906201, 85906202
+    job = RekeyStream(spark, str(tmp_path / "job"))
+    job.start_from(frame(spark, "entemp", {"seid": "u", "roid": home, "title": "kept"}))
+    moves = enumerate([(home, away), (home, away), (away, home)])
+    requests = [{"change_id": number, "seid": "u", "old_roid": old, "new_roid": new} for number, (old, new) in moves]
+    deliver(tmp_path, "role_changes", requests)
+    job.catch_up(stream_table(spark, str(tmp_path), "role_changes"))
+    assert rows_of(job.roles.read(), "roid", "original_roid", "moves", "title") == [(home, home, 2, "kept")]
+    assert rows_of(job.rejected(), "change_id", "verdict") == [(1, "no_role")]
+
+
 def log_arrives(job: RunWatch, folder: Path, *events: tuple[str, int, int, str]) -> DataFrame:
     """Deliver events, each as pod, minute written, minute indexed and text, and return the findings so far."""
     rows = [
