@@ -243,9 +243,10 @@ def find_sessions(spark: SparkSession, args: Arguments) -> None:
 
 
 @_command(*_IO)
-def train_backfill(spark: SparkSession, args: Arguments) -> None:
-    """Train and save the prediction-class model in a new folder, and report its accuracy."""
-    Backfill(spark, args.target).run(read_table(spark, args.tables, "ent"))
+def train_backfill(spark: SparkSession, args: Arguments) -> int:
+    """Train and save the prediction-class model in a new folder. Fail if no entity has a class to learn from."""
+    model = Backfill(spark, args.target).run(read_table(spark, args.tables, "ent"))
+    return 1 if model.pipeline is None else 0
 
 
 @_command(*_IO, "model", "format")

@@ -36,8 +36,8 @@ def column_drift(
         tallies = tallies.unionByName(_tally_values(*dense, keys, columns, defaults))
 
     every_column = left.sparkSession.range(0, len(columns), 1, 1).toDF("position")
-    totals = tallies.unionByName(every_column, allowMissingColumns=True).groupBy("position")
-    totals = totals.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("pairs", *DIFFERENCES)))
+    by_column = tallies.unionByName(every_column, allowMissingColumns=True).groupBy("position")
+    totals = by_column.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("pairs", *DIFFERENCES)))
     return totals.select(
         F.lit(list(columns))[F.col("position")].alias("column_name"),
         "pairs",

@@ -183,8 +183,8 @@ def reconcile_report(
     ``checks`` lists the checks, and both tables have its columns to say which check a row is in.
     """
     check, values = checks.columns, F.struct(*columns)
-    per_key = stack_sides(left, right, [*check, *keys, *columns]).groupBy(*check, *keys)
-    per_key = per_key.agg(*side_counts(), (F.min(values) != F.max(values)).alias("varies"))
+    by_key = stack_sides(left, right, [*check, *keys, *columns]).groupBy(*check, *keys)
+    per_key = by_key.agg(*side_counts(), (F.min(values) != F.max(values)).alias("varies"))
     in_left, in_right = F.col("left_rows") > 0, F.col("right_rows") > 0
     measures = {
         "left_rows": F.sum("left_rows"),
@@ -193,8 +193,8 @@ def reconcile_report(
         "keys_only_right": F.count_if(~in_left),
         "keys_differing": F.count_if(in_left & in_right & has_no_null(keys) & F.col("varies")),
     }
-    report = per_key.unionByName(checks, allowMissingColumns=True).groupBy(*check)
-    report = report.agg(*(F.zeroifnull(measure).alias(name) for name, measure in measures.items()))
+    by_check = per_key.unionByName(checks, allowMissingColumns=True).groupBy(*check)
+    report = by_check.agg(*(F.zeroifnull(measure).alias(name) for name, measure in measures.items()))
     findings = F.col("keys_only_left") + F.col("keys_only_right") + F.col("keys_differing")
     return report.withColumn("passed", (F.col("left_rows") == F.col("right_rows")) & (findings == 0))
 

@@ -84,8 +84,8 @@ def run_events(logs: DataFrame, run_format: RunFormat = DAILY_LOAD) -> DataFrame
 
 def _pieces(logs: DataFrame, run_format: RunFormat) -> DataFrame:
     """The text and messages of each piece of each run. This reuses the slices' partitioning."""
-    pieces = run_events(logs, run_format).groupBy(*RUN_KEY, SLICE, LAST_SLICE, "_piece")
-    pieces = pieces.agg(
+    by_piece = run_events(logs, run_format).groupBy(*RUN_KEY, SLICE, LAST_SLICE, "_piece")
+    pieces = by_piece.agg(
         F.array_join(in_order("raw", _ORDER), "\n").alias("text"),
         F.count("*").alias("event_count"),
         F.bool_or(F.col("seq") == F.col("start_seq")).alias("opens"),
@@ -94,46 +94,53 @@ def _pieces(logs: DataFrame, run_format: RunFormat) -> DataFrame:
     return pieces.withColumn("messages", messages_in(F.col("text"), run_format.logger))
 
 
+def _in_context(parts: DataFrame, whole: list[str], order: str) -> DataFrame:
+    """Give each part the ``end_ts`` of its whole, and as ``offset`` the messages in the parts before it."""
+    earlier_first = Window.partitionBy(*whole).orderBy(order)
+    every_part = earlier_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offset = F.sum("message_count").over(earlier_first) - F.col("message_count")
+    return parts.withColumns({"offset": offset, "end_ts": F.max("end_ts").over(every_part)})
+
+
+def _closed_pieces(logs: DataFrame, run_format: RunFormat) -> DataFrame:
+    """The pieces of closed runs, each with its run's ``end_ts`` and the ``offset`` of its first message.
+
+    No text moves for this, so a run that never closes is dropped where its pieces lie.
+    """
+    pieces = _pieces(logs, run_format).withColumn("message_count", F.size("messages"))
+    stretch = ["start_seq", "pod", SLICE]
+    # Only one run can cross a cut, so there are at most two of these rows per cut.
+    crossing = (
+        pieces.where(F.col(LAST_SLICE).isNotNull())
+        .groupBy(*stretch)
+        .agg(
+            F.sum("message_count").alias("message_count"),
+            F.bool_or("opens").alias("opens"),
+            F.max("end_ts").alias("end_ts"),
+        )
+        .where(~F.col("opens") | F.col("end_ts").isNull())
+        .transform(_in_context, ["start_seq"], SLICE)
+        .dropna(subset="end_ts")
+        .select(*stretch, F.struct("end_ts", "offset").alias("across"))
+    )
+    placed = join_lookup(_in_context(pieces, stretch, "_piece"), F.broadcast(crossing), stretch)
+    end_ts, offset = F.coalesce("end_ts", "across.end_ts"), F.zeroifnull("across.offset") + F.col("offset")
+    return placed.withColumns({"end_ts": end_ts, "offset": offset}).dropna(subset="end_ts")
+
+
 def log_runs(logs: DataFrame, run_format: RunFormat = DAILY_LOAD) -> DataFrame:
     """One row per closed run, with its ``end_ts``, ``event_count`` and whole ``run_text``.
 
     The text is one value. For runs too long for that, use :func:`run_events` or :func:`run_messages`.
     """
-    runs = _pieces(logs, run_format).groupBy(*RUN_KEY)
-    runs = runs.agg(
-        F.max("end_ts").alias("end_ts"),
-        F.sum("event_count").alias("event_count"),
-        F.array_join(in_order("text", [SLICE, "_piece"]), "\n").alias("run_text"),
-    )
-    return runs.dropna(subset="end_ts")
+    text = F.array_join(in_order("text", [SLICE, "_piece"]), "\n")
+    runs = _closed_pieces(logs, run_format).groupBy(*RUN_KEY, "end_ts")
+    return runs.agg(F.sum("event_count").alias("event_count"), text.alias("run_text"))
 
 
 def run_messages(logs: DataFrame, run_format: RunFormat = DAILY_LOAD) -> DataFrame:
     """One row per message of each closed run, numbered from 1 in ``position``."""
-    pieces = _pieces(logs, run_format).withColumn("size", F.size("messages"))
-
-    def counted(parts: DataFrame, whole: list[str], order: str, before: str, closed: str) -> DataFrame:
-        window = Window.partitionBy(*whole).orderBy(order)
-        every_part = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return parts.withColumns(
-            {before: F.sum("size").over(window) - F.col("size"), closed: F.count("end_ts").over(every_part) > 0}
-        )
-
-    # Only one run can cross a cut, so there are at most two of these rows per cut.
-    stretches = pieces.where(F.col(LAST_SLICE).isNotNull()).groupBy("start_seq", "pod", SLICE)
-    stretches = stretches.agg(
-        F.sum("size").alias("size"), F.bool_or("opens").alias("opens"), F.max("end_ts").alias("end_ts")
-    )
-    partial = stretches.where(~F.col("opens") | F.col("end_ts").isNull())
-    crossing = counted(partial, ["start_seq"], SLICE, "in_earlier_slices", "closed").where("closed")
-
-    placed = join_lookup(
-        counted(pieces, ["start_seq", "pod", SLICE], "_piece", "in_earlier_pieces", "closed"),
-        F.broadcast(crossing.select("start_seq", SLICE, "in_earlier_slices")),
-        ["start_seq", SLICE],
-    ).where(F.col("closed") | F.col("in_earlier_slices").isNotNull())
-    offset = (F.zeroifnull("in_earlier_slices") + F.col("in_earlier_pieces")).alias("offset")
-    messages = placed.select("start_seq", "pod", offset, F.posexplode("messages").alias("index", "message"))
+    messages = _closed_pieces(logs, run_format).select("*", F.posexplode("messages").alias("index", "message"))
     position = (F.col("offset") + F.col("index") + 1).cast("int")
     return messages.select("start_seq", position.alias("position"), "pod", "message")
 
@@ -212,8 +219,8 @@ def open_runs(logs: DataFrame, run_format: RunFormat = DAILY_LOAD) -> DataFrame:
 
 def run_outcomes(logs: DataFrame, run_format: RunFormat = DAILY_LOAD) -> DataFrame:
     """Every run that was opened, with its last event and its ``outcome``: closed, restarted or open."""
-    runs = run_events(logs, run_format).groupBy(*RUN_KEY)
-    runs = runs.agg(F.count("*").alias("event_count"), F.max(F.struct(*_ORDER, "raw", "closes")).alias("last"))
+    by_run = run_events(logs, run_format).groupBy(*RUN_KEY)
+    runs = by_run.agg(F.count("*").alias("event_count"), F.max(F.struct(*_ORDER, "raw", "closes")).alias("last"))
     still_open = open_runs(logs, run_format).select("start_seq", F.lit(True).alias("is_open"))
     outcome = F.when(F.col("last.closes"), "closed").when(F.col("is_open"), "open").otherwise("restarted")
     return runs.join(still_open, "start_seq", "left").select(

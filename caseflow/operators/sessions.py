@@ -56,7 +56,8 @@ def session_lookup(
     found = slice_groups(snapshots.withColumn("_no_logon", F.col("logon_time").isNull()), SNAPSHOT, order)
     if sql_id is None and sids is None:
         found = join_lookup(found, busiest_statements(snapshots), [*SNAPSHOT, "sql_id"], "left_semi")
-    return number_rows(found.distinct(), SNAPSHOT, order, "logon_rank").drop("_no_logon")
+    ranked = number_rows(found.distinct(), SNAPSHOT, order, "logon_rank")
+    return ranked.withColumn("logon_rank", F.col("logon_rank").cast("int")).drop("_no_logon")
 
 
 def session_fanout(snapshots: DataFrame) -> DataFrame:
@@ -105,8 +106,8 @@ def burst_or_leak(
     changes = sessions.select(*statement, F.inline(ticks)).groupBy(*lane, "when")
     level = F.sum(F.sum("change")).over(Window.partitionBy(*lane).orderBy("when"))
     is_presence = F.col("period").isNull()
-    crowds = changes.agg(level.alias("level")).groupBy(*statement)
-    crowds = crowds.agg(
+    by_statement = changes.agg(level.alias("level")).groupBy(*statement)
+    crowds = by_statement.agg(
         F.sum(F.when(is_presence, F.col("level"))).alias("sessions"),
         F.count("machine").alias("machines"),
         F.max(F.when(is_presence, 0).otherwise(F.col("level"))).alias("peak_logons"),

@@ -145,8 +145,8 @@ def column_histograms(rows: DataFrame, columns: Sequence[str], buckets: int = 10
         return {"filled": f"count({name})", "greatest": f"max({name})", "sketch": sketch}
 
     ranks = F.expr(f"array({', '.join(f'{bucket / buckets}D' for bucket in range(1, buckets + 1))})")
-    merged = _per_lane(integers, fields, aggregates).where(F.col("filled") > 0).groupBy("position")
-    merged = merged.agg(
+    by_column = _per_lane(integers, fields, aggregates).where(F.col("filled") > 0).groupBy("position")
+    merged = by_column.agg(
         F.sum("filled").alias("value_count"),
         F.max("greatest").alias("greatest"),
         F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), ranks).alias("endpoints"),
@@ -178,8 +178,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
         return {"filled": f"count({name})", "sketch": f"approx_top_k_accumulate({name}, {tracked})"}
 
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_reported})")
-    merged = _per_lane(rows, fields, aggregates).groupBy("position")
-    merged = merged.agg(F.sum("filled").alias("value_count"), top.alias("top"))
+    by_column = _per_lane(rows, fields, aggregates).groupBy("position")
+    merged = by_column.agg(F.sum("filled").alias("value_count"), top.alias("top"))
     candidates = merged.select("position", "value_count", F.inline("top").alias("frequent_value", "rows_estimate"))
     is_frequent = F.col("rows_estimate") >= F.col("value_count") * (0.75 * share)
     return candidates.where(F.col("frequent_value").isNotNull() & is_frequent).select(

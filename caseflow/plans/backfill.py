@@ -103,8 +103,8 @@ class ClassModel:
 def held_out_accuracy(scored: DataFrame) -> DataFrame:
     """One row: the accuracy on the test split, beside that of always guessing its commonest class."""
     is_right = F.col("predicted") == F.col("known_predcd")
-    classes = scored.where(F.col("split") == "test").groupBy("known_predcd")
-    classes = classes.agg(F.count("*").alias("rows"), F.count_if(is_right).alias("right"))
+    by_class = scored.where(F.col("split") == "test").groupBy("known_predcd")
+    classes = by_class.agg(F.count("*").alias("rows"), F.count_if(is_right).alias("right"))
     return classes.agg(
         F.zeroifnull(F.sum("rows")).alias("test_rows"),
         (F.sum("right") / F.sum("rows")).alias("accuracy"),
@@ -120,7 +120,7 @@ class Backfill:
         self.proposals = StoredTable(spark, f"{target}/proposals")
         self.accuracy = StoredTable(spark, f"{target}/accuracy")
 
-    def run(self, entities: DataFrame) -> None:
+    def run(self, entities: DataFrame) -> ClassModel:
         """Train and save a model, score every entity with it, and report how well it does on the test split."""
         model = ClassModel.train(entities)
         if model.pipeline is not None:
@@ -128,3 +128,4 @@ class Backfill:
         self.proposals.replace(model.score(entities))
         self.accuracy.replace(held_out_accuracy(self.proposals.read()))
         _log.info("predcd model: %s", self.accuracy.read().first().asDict())
+        return model

@@ -87,8 +87,8 @@ def risk_worklist(entities: DataFrame, trail: DataFrame, size: int = 10) -> Data
 
 def unattended_cases(trail: DataFrame, assignments: DataFrame) -> DataFrame:
     """The open cases whose assignee code no user holds as an active role, with the code's ``holders``."""
-    codes = roles.user_roles(assignments).groupBy("roid")
-    codes = codes.agg(F.count_distinct("seid").alias("holders"), F.count_if(roles.is_active()).alias("active"))
+    by_code = roles.user_roles(assignments).groupBy("roid")
+    codes = by_code.agg(F.count_distinct("seid").alias("holders"), F.count_if(roles.is_active()).alias("active"))
     cases = open_cases(trail).select("row_id", "tinsid", "org", "roid", "assnro")
     unattended = join_lookup(cases, codes, ["roid"]).where(F.zeroifnull("active") == 0)
     reason = F.when(F.col("holders").isNull(), "unstaffed").otherwise("inactive")

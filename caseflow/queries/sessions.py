@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caseflow.operators import runs, sessions
 from caseflow.operators.blocking import blocking_chains, head_blockers
@@ -16,8 +15,7 @@ def session_statement_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions on the most crowded statement of each snapshot, in order of logon."""
     snapshots = read_table(spark, folder, "session_snaps").drop("wait_class", "blocking_session")
     named = (*sessions.SNAPSHOT, "sid", "serial")
-    rank = F.col("logon_rank").cast("int")
-    return sessions.session_lookup(snapshots).select(*named, rank, *snapshots.drop(*named).columns)
+    return sessions.session_lookup(snapshots).select(*named, "logon_rank", *snapshots.drop(*named).columns)
 
 
 def session_fanout(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,10 @@ from caseflow.session import build_session
 from tests.odd_tables import write_odd_tables
 
 # Tests run much code only once, which the JVM's quick compiler serves best.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xms4g"
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -Xms4g -XX:+UseParallelGC "
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
 
 
 @pytest.fixture(scope="session")

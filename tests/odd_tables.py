@@ -57,8 +57,8 @@ def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
 def _case_tables(random: Random) -> dict[str, list[dict]]:
     business_key = {"tin": [1, 1, 2, 3, None], "tinfs": [1, 1, 1, None], "tintt": [0, 0, 0, 1]}
     large = [Decimal(10000), Decimal(20000), Decimal("9999.99"), None]
-    casecodes = ["201", "301", "601", "101", None]
-    entities = _rows(random, "ent", 28, **business_key, casecode=casecodes, totassd=large, assncff=DATES[-2:])
+    codes = {"casecode": ["201", "301", "601", "101", None], "predcd": ["A", "B", "C", "X", "a", " ", "", None]}
+    entities = _rows(random, "ent", 28, **business_key, **codes, totassd=large, assncff=DATES[-2:])
     entities = _numbered(entities, "tinsid")
     replica = _rows(random, "ent_replica", 4)
     for entity, noise in zip(entities[3:], _rows(random, "ent_replica", len(entities))):

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from caseflow.plans.backfill import CLASSES, Backfill, ClassModel
+from caseflow.plans.backfill import CLASSES, Backfill, ClassModel, held_out_accuracy
 from caseflow.queries.quality import predcd_backfill_model
 from caseflow.sources.tables import read_table
 from tests.support import assert_same_rows, frame, rows_of
@@ -22,6 +23,16 @@ def test_the_model_beats_the_commonest_class_on_held_out_entities(spark, test_da
     assert sum(row.predicted == row.known_predcd for row in held_out) - commonest > margin * len(held_out)
 
 
+def test_a_planted_rule_is_learnt_among_odd_rows(spark):
+    amounts = {"A": Decimal(900_000), "B": Decimal(9_000), "C": Decimal(90)}
+    planted = [{"predcd": name, "totassd": amount + step} for step in range(40) for name, amount in amounts.items()]
+    odd = [{}, {"predcd": "B", "totassd": Decimal(-5)}, {"predcd": " ", "agi_amt": Decimal(0), "ageind": "é"}]
+    entities = frame(spark, "ent", *({"tinsid": number, **row} for number, row in enumerate(planted + odd)))
+    scored = ClassModel.train(entities).score(entities)
+    assert rows_of(held_out_accuracy(scored)) == [(24, 1.0, 1 / 3)]
+    assert scored.dropna(subset=["predicted", "confidence"]).count() == len(planted + odd)
+
+
 def test_a_saved_model_scores_alike_and_held_out_classes_do_not_shape_it(spark, sample_folder, tmp_path):
     entities = read_table(spark, sample_folder, "ent")
     backfill = Backfill(spark, str(tmp_path))

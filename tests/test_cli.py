@@ -3,60 +3,123 @@
 from __future__ import annotations
 
 import shlex
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from caseflow.cli import main
 from caseflow.queries.catalog import REPORTS
 from caseflow.sources.stored import StoredTable
-from tests.support import assert_same_rows, expected_sql, run_sql
+from caseflow.streaming.roles import RekeyStream
+from tests.support import assert_same_rows, deliver, expected_sql, run_sql
 
 NARROW_VIEW = "--balance-cutoff 2024-03-31 --columns tinsid roid aroid mft period actdt tdacnt tdicnt naicscd b_org"
 REQUEST = "--org CF --elevel 2 --level-value 21 --days 730 --now 2025-06-30T12:00"
 DAILY_LOADER = """--origin index_name=kube_test cluster_name=north namespace=cases container_name=loader
     --pod-prefix loader-daily --term dailyLogger"""
 
+# For a standard report, the command that gives it and the subfolder of the target that holds it.
+COMMANDS = {
+    "role_conflicts": ("report --name role_conflicts --format json", ""),
+    "activity_live_query": (f"query-activities {NARROW_VIEW} {REQUEST} --format parquet", ""),
+    "entity_snapshot_refresh": ("refresh-entities --balance-cutoff 2024-03-31", ""),
+    "cohort_trail_dump": ("dump-cohort --status 0 --codes 26133700 26133799", ""),
+    "extract_trail_upsert": ("upsert-dumps", "latest"),
+    "role_rekey": ("rekey-roles", "roles"),
+    "role_login_update": ("update-logins", "roles"),
+    "log_failed_runs": (f"search-runs {DAILY_LOADER} --now 2025-06-30 --days-back 1", ""),
+    "session_statement_lookup": ("find-sessions --format parquet", ""),
+    "latest_trail_stream": ("follow-trail", "latest"),
+    "module_rollup_stream": ("follow-balances --balance-cutoff 2024-03-31", "rollup"),
+    "session_flood_stream": ("follow-sessions", "alerts"),
+    "log_stalled_runs_stream": ("follow-log --find stalls --log-ended", "findings"),
+}
+
 
 def run(command: str) -> int:
     return main(shlex.split(command))
 
 
-def assert_holds_report(table: StoredTable, folder: str, name: str) -> None:
-    """The table equals a standard report in the columns that both have."""
-    rows, expected = table.read(), run_sql(folder, expected_sql(REPORTS[name]))
+def assert_holds_report(rows: DataFrame, folder: str, name: str) -> None:
+    """The rows equal a standard report in the columns that both have."""
+    expected = run_sql(folder, expected_sql(REPORTS[name]))
     shared = [column for column in expected.column_names if column in rows.columns]
     assert len(shared) > 2
     assert_same_rows(rows.select(*shared), expected.select(shared))
 
 
-@pytest.mark.parametrize(
-    ("command", "output", "report"),
-    [
-        ("report --name role_conflicts --format json", "", "role_conflicts"),
-        (f"query-activities {NARROW_VIEW} {REQUEST} --format parquet", "", "activity_live_query"),
-        ("refresh-entities --balance-cutoff 2024-03-31", "", "entity_snapshot_refresh"),
-        ("dump-cohort --status 0 --codes 26133700 26133799", "", "cohort_trail_dump"),
-        ("upsert-dumps", "latest", "extract_trail_upsert"),
-        ("rekey-roles", "roles", "role_rekey"),
-        ("update-logins", "roles", "role_login_update"),
-        (f"search-runs {DAILY_LOADER} --now 2025-06-30 --days-back 1", "", "log_failed_runs"),
-        ("follow-trail", "latest", "latest_trail_stream"),
-        ("follow-balances --balance-cutoff 2024-03-31", "rollup", "module_rollup_stream"),
-        ("follow-sessions", "alerts", "session_flood_stream"),
-        ("follow-log --find stalls --log-ended", "findings", "log_stalled_runs_stream"),
-    ],
-    ids=lambda value: value.partition(" ")[0],
-)
-def test_a_command_with_the_standard_parameters_gives_the_report(spark, odd_folder, tmp_path, command, output, report):
-    assert run(f"{command} --tables {odd_folder} --target {tmp_path}") == 0
-    assert_holds_report(StoredTable(spark, str(tmp_path / output)), odd_folder, report)
+@pytest.fixture(scope="module")
+def outcomes(spark, odd_folder, tmp_path_factory) -> tuple[Path, dict[str, Future]]:
+    """The exit status of every command, each with a target named after its report. They run side by side."""
+    targets = tmp_path_factory.mktemp("targets")
+    with ThreadPoolExecutor(6) as pool:
+        return targets, {
+            report: pool.submit(run, f"{command} --tables {odd_folder} --target {targets / report}")
+            for report, (command, _) in COMMANDS.items()
+        }
+
+
+@pytest.mark.parametrize("report", COMMANDS)
+def test_a_command_with_the_standard_parameters_gives_the_report(spark, odd_folder, outcomes, report):
+    targets, statuses = outcomes
+    assert statuses[report].result() == 0
+    assert_holds_report(StoredTable(spark, str(targets / report / COMMANDS[report][1])).read(), odd_folder, report)
+
+
+def test_loading_an_org_and_merging_it_give_the_same_rows(spark, odd_folder, tmp_path):
+    run(f"reload-orgs --orgs CF --tables {odd_folder} --target {tmp_path}/loaded {NARROW_VIEW}")
+    run(f"merge-activities --org CF --tables {odd_folder} --target {tmp_path}/merged {NARROW_VIEW}")
+    loaded, merged = (StoredTable(spark, f"{tmp_path}/{name}").read() for name in ("loaded", "merged"))
+    assert_same_rows(loaded.drop("scope_org"), merged.drop("action"))
+
+
+def test_followed_activities_are_plain_parquet(spark, odd_folder, tmp_path):
+    run(f"follow-activities --tables {odd_folder} --target {tmp_path} {NARROW_VIEW}")
+    assert_holds_report(spark.read.parquet(f"{tmp_path}/view"), odd_folder, "activity_view_stream")
+
+
+def test_followed_role_moves_are_read_through_their_job(spark, odd_folder, tmp_path):
+    run(f"follow-role-moves --tables {odd_folder} --target {tmp_path}")
+    assert_holds_report(RekeyStream(spark, str(tmp_path)).roles.read(), odd_folder, "role_rekey_stream")
+    with pytest.raises(ValueError, match="upserts"):
+        StoredTable(spark, f"{tmp_path}/roles").read()
+
+
+def test_a_dump_loads_alike_from_a_table_and_from_a_landing_folder(spark, tmp_path):
+    # A made-up line of a dump.
+    line, landing = "1,2,O,01/02/2024,,,,CF", tmp_path / "landing"
+    deliver(tmp_path, "trail_extract", [{"line_id": 1, "file_name": "a.csv", "line": line}])
+    landing.mkdir()
+    (landing / "a.csv").write_text(line)
+    run(f"load-dumps --tables {tmp_path} --target {tmp_path}/loaded")
+    run(f"follow-dumps --landing {landing} --target {tmp_path}/followed")
+    loaded, followed = (StoredTable(spark, f"{tmp_path}/{name}/typed").read() for name in ("loaded", "followed"))
+    assert followed.count() == 1
+    assert_same_rows(loaded.drop("line_id"), followed)
+
+
+def test_a_trained_model_scores_again_and_the_earlier_export_is_listed(spark, odd_folder, tmp_path, capsys):
+    assert run(f"train-backfill --tables {odd_folder} --target {tmp_path}/trained") == 0
+    for _ in range(2):
+        run(f"score-backfill --tables {odd_folder} --model {tmp_path}/trained/model --target {tmp_path}/scored")
+    run(f"list-superseded --target {tmp_path}/scored")
+    first_export, second_export, superseded = capsys.readouterr().out.splitlines()
+    assert first_export == superseded != second_export
+    assert_same_rows(*(StoredTable(spark, f"{tmp_path}/{name}").read() for name in ("scored", "trained/proposals")))
+
+
+def test_training_fails_without_any_class_to_learn_from(spark, tmp_path):
+    deliver(tmp_path, "ent", [{"tinsid": 1}])
+    assert run(f"train-backfill --tables {tmp_path} --target {tmp_path}/trained") == 1
 
 
 def test_a_refreshed_snapshot_is_exported_and_checked(spark, odd_folder, tmp_path, capsys):
     snapshot, export, parameters = tmp_path / "snapshot", tmp_path / "export", tmp_path / "sets.csv"
     run(f"refresh-activities --tables {odd_folder} --target {snapshot} {NARROW_VIEW} status assnro")
     run(f"export-activities --snapshot {snapshot} --target {export} {REQUEST} --columns tinsid actdt naicscd")
-    assert_holds_report(StoredTable(spark, str(export)), odd_folder, "activity_snapshot_slice")
+    assert_holds_report(StoredTable(spark, str(export)).read(), odd_folder, "activity_snapshot_slice")
 
     check = f"check-cutover --tables {odd_folder} --snapshot {snapshot} --parameter-sets {parameters} --now 2025-06-30"
     passing = "param_id,org,elevel,level_value,days\n1,AD,2,19,0\n"
