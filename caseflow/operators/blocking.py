@@ -32,8 +32,8 @@ def _block_of(sid: Column) -> Column:
 def _follow_within_blocks(blocked: DataFrame) -> DataFrame:
     """Follow each chain as far as it stays in one block, which takes no join and settles most chains."""
     session = F.struct("sid", "serial", "blocking_session")
-    blocks = blocked.groupBy(*SNAPSHOT, _block_of(F.col("sid")).alias("block"))
-    blocks = blocks.agg(F.collect_set(session).alias("sessions")).withColumn("sids", F.col("sessions.sid"))
+    by_block = blocked.groupBy(*SNAPSHOT, _block_of(F.col("sid")).alias("block"))
+    blocks = by_block.agg(F.collect_set(session).alias("sessions")).withColumn("sids", F.col("sessions.sid"))
 
     def link(head: Column, depth: Column, place: Column) -> Column:
         """``place`` is where the head stands in the block, counted from 1; 0 if it is not there."""
@@ -117,8 +117,8 @@ def head_blockers(snapshots: DataFrame) -> DataFrame:
 
     Ending such a session frees its queue. Its own columns are null if the snapshot missed it.
     """
-    queues = _traced_waits(snapshots).where(F.col("state") == _ROOTED).groupBy(*SNAPSHOT, F.col("head").alias("sid"))
-    queues = queues.agg(F.count("*").alias("waiting_sessions"), F.max("depth").cast("int").alias("longest_chain"))
+    by_head = _traced_waits(snapshots).where(F.col("state") == _ROOTED).groupBy(*SNAPSHOT, F.col("head").alias("sid"))
+    queues = by_head.agg(F.count("*").alias("waiting_sessions"), F.max("depth").cast("int").alias("longest_chain"))
     heads = snapshots.where(F.col("blocking_session").isNull())
     heads = heads.select(*SNAPSHOT, "sid", "serial", "username", "machine", "program", "sql_id", "last_call_et")
     return queues.join(heads.distinct(), [*SNAPSHOT, "sid"], "left")

@@ -102,25 +102,28 @@ def judge_moves_in_turn(
     def take_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence, role_at = None, {}
         for batch in batches:
-            verdicts, moved = [], []
-            for change_id, seid, old, new, org, fault in zip(*batch.to_pydict().values()):
+            verdicts, moved_roles = [], []
+            columns = (batch[name].to_pylist() for name in (*REQUEST_COLUMNS, "org", "fault"))
+            for change_id, seid, old, new, org, fault in zip(*columns):
                 if (seid, org) != sequence:
                     sequence, role_at = (seid, org), {}
+                verdict = moved = None
                 if change_id is None:
-                    role_at[old], verdict = old, None
+                    role_at[old] = old
                 elif old not in role_at:
                     verdict = "no_role"
+                elif fault or new in role_at:
+                    verdict = fault or "taken"
                 else:
-                    verdict = fault or ("taken" if new in role_at else ACCEPTED)
-                if verdict == ACCEPTED:
-                    role_at[new] = role_at.pop(old)
+                    verdict, moved = ACCEPTED, role_at.pop(old)
+                    role_at[new] = moved
                 verdicts.append(verdict)
-                moved.append(role_at[new] if verdict == ACCEPTED else None)
+                moved_roles.append(moved)
             judged = batch.select(REQUEST_COLUMNS).append_column("verdict", pa.array(verdicts, pa.string()))
-            yield judged.append_column("role", pa.array(moved, pa.int64()))
+            yield judged.append_column("role", pa.array(moved_roles, pa.int64()))
 
     schema = "change_id long, seid string, old_roid long, new_roid long, verdict string, role long"
     in_turn = turns.repartition(*sequence_key).sortWithinPartitions(*sequence_key, "change_id")
     judged = in_turn.mapInArrow(take_turns, schema).dropna(subset="verdict")
-    hopeless = requests.where(F.col("staffed").isNull()).select(*REQUEST_COLUMNS, F.lit("no_role").alias("verdict"))
-    return judged.unionByName(hopeless, allowMissingColumns=True)
+    roleless = requests.where(F.col("staffed").isNull()).select(*REQUEST_COLUMNS, F.lit("no_role").alias("verdict"))
+    return judged.unionByName(roleless, allowMissingColumns=True)

@@ -72,8 +72,8 @@ def role_state(roles: DataFrame) -> DataFrame:
 
 def role_conflicts(roles: DataFrame, exclude: Sequence[str] = PLACEHOLDER_USERS) -> DataFrame:
     """The users who have no current role, several, or a deactivated one that is still flagged as current."""
-    counts = user_roles(roles, exclude).groupBy("seid")
-    counts = counts.agg(
+    by_user = user_roles(roles, exclude).groupBy("seid")
+    counts = by_user.agg(
         F.count("*").alias("total_roles"),
         F.count_if(_is_current()).alias("current_roles"),
         F.count_if(_is_flagged_current() & is_deactivated()).alias("stale_roles"),
@@ -126,8 +126,8 @@ def role_list(roles: DataFrame, exclude: Sequence[str] = PLACEHOLDER_USERS) -> D
     """
     users = _users_with_each(roles, exclude)
     items = join_lookup(_sliced_items(roles, exclude, LONG_ITEM), users, ["seid"], "inner")
-    stretches = items.groupBy(*users.columns, SLICE)
-    stretches = stretches.agg(F.array_join(in_order("_item", _ITEM_ORDER[:-1]), ITEM_SEPARATOR).alias("_text"))
+    by_slice = items.groupBy(*users.columns, SLICE)
+    stretches = by_slice.agg(F.array_join(in_order("_item", _ITEM_ORDER[:-1]), ITEM_SEPARATOR).alias("_text"))
     details = F.array_join(in_order("_text", [SLICE]), ITEM_SEPARATOR)
     return _most_roles_first(stretches.groupBy(*users.columns).agg(details.alias("role_details")))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -62,5 +63,10 @@ def test_report_matches_its_sql(results, name):
         assert actual.num_rows > 0, "the awkward tables should give every report something to find"
 
 
+def test_the_guide_describes_every_report():
+    guide = (Path(__file__).parents[1] / "docs" / "reports.md").read_text()
+    assert [name for name, report in REPORTS.items() if f"| `{name}` | {report.__doc__} |" not in guide] == []
+
+
 def test_only_inexact_reports_lack_sql():
     assert {name for name, report in REPORTS.items() if expected_sql(report) is None} == INEXACT

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from caseflow.operators import ordered
 from caseflow.operators.joins import join_lookup, join_spans
 from caseflow.plans.activity_view import ActivityView
+from caseflow.plans.snapshots import Layout
 from caseflow.queries import activities, cases, history, modules
 from caseflow.sources.tables import Tables, stream_table
 from caseflow.streaming.cases import ActivityViewStream
@@ -54,6 +55,10 @@ def test_a_lookup_join_splits_the_hot_key_that_a_plain_join_leaves_in_one_task(h
     assert_same_rows(split, plain.select(*split.columns))
 
 
+def test_a_hot_cluster_of_a_stored_table_is_written_by_many_tasks(hot):
+    assert largest_share(Layout(cluster_by=["key"], sort_by=["id"]).arrange(hot)) < 0.1
+
+
 @pytest.mark.parametrize(("max_cuts", "share"), [(ordered.MAX_CUTS, 0.15), (30, 0.25)])
 def test_running_aggregates_over_slices_equal_a_plain_window(hot, monkeypatch, max_cuts, share):
     monkeypatch.setattr(ordered, "MAX_CUTS", max_cuts)
