@@ -59,7 +59,7 @@ _OPTIONS = {
     "snapshot": dict(required=True, help="folder that refresh-activities wrote"),
     "landing": dict(required=True, help="folder in which CSV dumps arrive"),
     "model": dict(required=True, help="the model folder that train-backfill wrote"),
-    "format": dict(choices=["parquet", *EXPORT_OPTIONS], default="csv", help="default: %(default)s"),
+    "format": dict(choices=list(EXPORT_OPTIONS), default="csv", help="default: %(default)s"),
     "columns": dict(nargs="+", default=VIEW_COLUMNS, metavar="COLUMN", help="default: the whole view"),
     "balance-cutoff": dict(required=True, type=date.fromisoformat, help="later periods count as recent"),
     "now": dict(type=datetime.fromisoformat, help="the reporting instant; default: the clock"),
@@ -123,12 +123,7 @@ def _run_format(args: Arguments) -> runs.RunFormat:
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:
     """Write a result in place of the earlier one, and print the folder that holds its files."""
-    if args.format == "parquet":
-        table = StoredTable(rows.sparkSession, args.target)
-        table.replace(rows)
-    else:
-        table = report_export(rows, args.target, args.format)
-    print(*table.folders())
+    print(*report_export(rows, args.target, args.format).folders())
 
 
 def _follow(job: StreamJob, table: str, args: Arguments) -> None:

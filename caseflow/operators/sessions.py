@@ -98,6 +98,7 @@ def burst_or_leak(
 
     # A logon counts from its instant until one span later. Time is swept in periods of one span: a
     # logon enters its own period and both enters and leaves the next, so each period stands alone.
+    # Ticks are added up per instant first, so a period's window is no larger than its instants.
     # A tick outside all periods counts the session under its machine in the same pass.
     presence = tick(nothing, nothing, 1, F.col("machine"))
     sweep = (tick(period, at, 1), tick(period + length, at, 1), tick(period + length, at + length + 1, -1))

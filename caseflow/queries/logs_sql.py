@@ -86,13 +86,13 @@ FROM opened WHERE end_ts IS NULL
 LOG_DAILY_RUN_HEALTH_SQL = f"""
 WITH {runs()},
 timed AS (
-    SELECT *, (epoch_us(end_ts) - epoch_us(start_ts)) / 1e6 AS seconds,
+    SELECT *, epoch_us(end_ts) - epoch_us(start_ts) AS micros,
            if(contains(pod, '-'), array_to_string(string_split(pod, '-')[:-2], '-'), pod) AS stem
     FROM runs)
 SELECT {_lower("stem")} AS job, start_ts::DATE AS run_day, count(*) AS runs,
        count(*) FILTER ({is_error("messages[-2]")}) AS failed_runs,
        count(*) FILTER (len([m FOR m IN messages IF {is_error("m")}]) > 0) AS error_runs,
-       avg(seconds) AS mean_seconds, max(seconds) AS max_seconds
+       sum(micros) / 1e6 / count(*) AS mean_seconds, max(micros) / 1e6 AS max_seconds
 FROM timed GROUP BY job, run_day
 """
 

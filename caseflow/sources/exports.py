@@ -1,4 +1,4 @@
-"""CSV and JSON exports that read back as the values that were written."""
+"""Exports that read back as the values that were written."""
 
 from __future__ import annotations
 
@@ -27,11 +27,12 @@ EXPORT_OPTIONS = {
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         "mode": "FAILFAST",
     },
+    "parquet": {},
 }
 
 
 def report_export(rows: DataFrame, folder: str, file_format: str) -> StoredTable:
-    """Export ``rows`` as ``csv`` or ``json``, in place of whatever was exported to ``folder`` before.
+    """Export ``rows`` as ``csv``, ``json`` or ``parquet``, in place of the earlier export to ``folder``.
 
     The returned table reads the export back with its declared schema, and its ``folders()`` name
     the files to hand on. As in the database, CSV does not tell empty text from null.

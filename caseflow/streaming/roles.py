@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caseflow.operators.history import latest_per_key
 from caseflow.operators.joins import join_lookup
 from caseflow.operators.role_changes import ACCEPTED, REQUEST_COLUMNS, judge_moves_in_turn
+from caseflow.session import cached
 from caseflow.sources.stored import KeyedTable, StoredTable
 from caseflow.streaming.job import BatchwiseJob
 
@@ -43,9 +44,12 @@ class RekeyStream(BatchwiseJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         """Judge the batch against the stored roles of its users, and upsert the roles that moved."""
-        if label in self.roles.labels():
-            return
-        roles = join_lookup(self.roles.read(), batch.select("seid").distinct(), ["seid"], "left_semi")
+        if label not in self.roles.labels():
+            users = batch.select("seid").distinct()
+            with cached(join_lookup(self.roles.read(), users, ["seid"], "left_semi")) as roles:
+                self._apply(batch, roles, label)
+
+    def _apply(self, batch: DataFrame, roles: DataFrame, label: str) -> None:
         self.verdicts.put(judge_moves_in_turn(roles, batch), label)
         accepted = self.verdicts.read(label).where(F.col("verdict") == ACCEPTED)
         journeys = accepted.groupBy("seid", F.col("role").alias("roid")).agg(

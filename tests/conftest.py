@@ -14,7 +14,7 @@ from tests.odd_tables import write_odd_tables
 
 # Tests run much code only once, which the JVM's quick compiler serves best.
 JVM_OPTIONS = (
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -Xms4g -XX:+UseParallelGC "
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:InitialRAMPercentage=15 -XX:+UseParallelGC "
     "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
 )
 
