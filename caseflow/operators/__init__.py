@@ -1 +1 @@
-"""Functions from DataFrames to DataFrames. They read no input and never look at the clock."""
+"""Functions from DataFrames to DataFrames. They take their inputs and the current time as arguments."""

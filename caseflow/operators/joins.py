@@ -36,7 +36,7 @@ def join_lookup(
         lookup = lookup.where(reduce(and_, (F.col(key).isNotNull() for key in matched)))
     renamed = {key: f"_lookup_{key}" for key in matched}
     same_key = [value.eqNullSafe(F.col(renamed[key])) for key, value in matched.items()]
-    joined = rows.join(lookup.withColumnsRenamed(renamed), same_key or F.lit(True), how)
+    joined = rows.join(lookup.withColumnsRenamed(renamed), reduce(and_, same_key), how)
     return joined.drop(*renamed.values())
 
 

@@ -117,7 +117,7 @@ def running(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], **colu
     """Add running aggregates over the rows that come before each row in its group.
 
     ``sliced`` comes from :func:`slice_groups` with the same keys and order. Rows may have been
-    filtered or de-duplicated in between.
+    filtered or de-duplicated in between. The result keeps the slices and is partitioned by them.
     """
     earlier_rows = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     rows = sliced.withColumns(

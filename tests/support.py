@@ -119,6 +119,7 @@ def deliver(folder: Path, table: str, rows: pa.Table | list[dict]) -> None:
     inbox = folder / f"{table}.parquet"
     inbox.mkdir(parents=True, exist_ok=True)
     number = len(list(inbox.iterdir()))
-    file = inbox / f"{number}.parquet"
+    file = folder / "in-transit"
     pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(SCHEMAS[table], rows), file)
     os.utime(file, (1_700_000_000 + number,) * 2)
+    file.rename(inbox / f"{number}.parquet")

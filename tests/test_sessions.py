@@ -6,6 +6,8 @@ from datetime import timedelta
 
 from caseflow.operators import sessions
 from caseflow.operators.blocking import blocking_chains
+from caseflow.queries.sessions import failed_run_sessions
+from tests.odd_tables import write_tables
 from tests.support import frame, minutes, rows_of
 
 
@@ -44,6 +46,19 @@ def test_a_burst_includes_both_ends_of_its_minute(spark):
     ]
 
 
+def test_a_failed_run_meets_the_sessions_of_exactly_its_pod_at_both_of_its_ends(spark, tmp_path):
+    # Made-up log lines of a run that fails.
+    texts = {0: "Clean File", 5: "dailyLogger - error", 10: "dailyLogger - FINISHED LOADING ON"}
+    log = [{"seq": minute, "ts": minutes(minute), "pod": "", "raw": text} for minute, text in texts.items()]
+    seen = [("", -1, 1, None), ("", 0, 2, None), ("", 10, 2, 9), ("", 10, 3, None), (None, 5, 4, 9), ("", 11, 5, 9)]
+    snapshots = [
+        {"machine": machine, "snap_time": minutes(minute), "sid": sid, "last_call_et": sid, "blocking_session": ahead}
+        for machine, minute, sid, ahead in seen
+    ]
+    write_tables(tmp_path, {"batch_logs": log, "session_snaps": snapshots})
+    assert rows_of(failed_run_sessions(spark, str(tmp_path))) == [(0, "", minutes(0), minutes(10), 2, 1, 3)]
+
+
 def test_chains_of_any_length_reach_their_root_and_cycles_do_not(spark):
     # Neighbours in the first chain lie close together, and those in the second far apart.
     near, far = range(100, 3100), range(10**6, 301 * 10**6, 10**6)

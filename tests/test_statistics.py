@@ -5,6 +5,8 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -25,10 +27,14 @@ def folder(request, test_data, odd_folder, tmp_path_factory) -> str:
     return str(empty)
 
 
-def stored_values(folder: str, table: str, column: str) -> tuple[int, list]:
-    """A column's row count and its sorted values, without nulls and empty text."""
-    cells = pq.read_table(f"{folder}/{table}.parquet", columns=[column])[column].to_pylist()
-    return len(cells), sorted(cell for cell in cells if cell not in (None, ""))
+def stored_column(folder: str, table: str, column: str) -> tuple[int, pa.ChunkedArray]:
+    """A column's row count, and its values without nulls and empty text."""
+    cells = pq.read_table(f"{folder}/{table}.parquet", columns=[column])[column]
+    return len(cells), cells.filter(pc.not_equal(cells, "")) if cells.type == pa.string() else cells.drop_null()
+
+
+def sorted_values(folder: str, table: str, column: str) -> list:
+    return sorted(stored_column(folder, table, column)[1].to_pylist())
 
 
 def test_distinct_estimates_are_within_five_percent(spark, folder):
@@ -36,8 +42,8 @@ def test_distinct_estimates_are_within_five_percent(spark, folder):
     every_column = [(table, column) for table in ("ent", *ENTITY_REFERENCES) for column in SCHEMAS[table].names]
     assert sorted(row[:2] for row in estimates) == sorted(every_column)
     for row in estimates:
-        rows, filled = stored_values(folder, row.table_name, row.column_name)
-        distinct = len(set(filled))
+        rows, filled = stored_column(folder, row.table_name, row.column_name)
+        distinct = len(filled.unique())
         assert (row.row_count, row.null_count) == (rows, rows - len(filled))
         assert abs(row.distinct_estimate - distinct) <= max(2, 0.05 * distinct)
         assert row.distinct_estimate <= len(filled)
@@ -46,7 +52,7 @@ def test_distinct_estimates_are_within_five_percent(spark, folder):
 def test_histogram_endpoints_occur_and_are_within_half_a_percent_of_their_rank(spark, folder):
     histograms = quality.column_histogram_estimates(spark, folder).collect()
     for column in quality.FILTER_COLUMNS:
-        _, filled = stored_values(folder, "entact", column)
+        filled = sorted_values(folder, "entact", column)
         buckets = sorted(row for row in histograms if row.column_name == column)
         assert [row.bucket for row in buckets] == (list(range(1, 101)) if filled else [])
         endpoints = [row.endpoint_time if column == "actdt" else row.endpoint_number for row in buckets]
@@ -63,7 +69,7 @@ def test_frequent_values_include_all_above_one_percent_and_none_below_half(spark
     assert len({row[:3] for row in reported}) == len(reported)
     for table, columns in quality.JOIN_COLUMNS.items():
         for column in columns:
-            _, filled = stored_values(folder, table, column)
+            filled = sorted_values(folder, table, column)
             counts = Counter(filled)
             found = {row.frequent_value: row for row in reported if row[:2] == (table, column)}
             assert {value for value, count in counts.items() if count >= 0.01 * len(filled)} <= set(found)

@@ -131,6 +131,23 @@ def test_streamed_activities_become_the_same_rows_as_in_a_refresh(spark, odd_fol
     assert (tmp_path / "job" / "view" / "b_org=CF").is_dir()
 
 
+def test_a_job_that_keeps_running_picks_up_later_files(spark, tmp_path):
+    missing_return = {"modsid": 1, "mft": 1, "rectype": 0}
+    deliver(tmp_path, "dialmod", [missing_return])
+    job = ModuleRollupStream(spark, str(tmp_path / "job"), BALANCE_CUTOFF)
+    query = job.start(stream_table(spark, str(tmp_path), "dialmod"), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert rows_of(job.rollup.read(), "cnt_rt0") == [(1,)]
+        deliver(tmp_path, "dialmod", [missing_return] * 2)
+        # The first call may end with a look at the folder that began before the delivery.
+        for _ in range(2):
+            query.processAllAvailable()
+        assert rows_of(job.rollup.read(), "cnt_rt0") == [(3,)]
+    finally:
+        query.stop()
+
+
 def test_each_dump_in_the_landing_folder_is_ingested_once(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
