@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.operators.joins import join_lookup
+from caseflow.session import materialize
 
 # A row's slice, counted from 0, and the last slice of its group; null if the group is not cut.
 SLICE = "_slice"
@@ -25,9 +26,8 @@ LAST_SLICE = "_last_slice"
 SLICE_ROWS_SETTING = "spark.caseflow.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
-# All groups together are cut at most this often, which bounds what is collected and broadcast
-# below. A larger table gets larger slices.
-MAX_CUTS = 100_000
+# A group's cuts are searched as a tree whose nodes hold fewer than two to the power of this many.
+NODE_BITS = 12
 
 
 class Running(NamedTuple):
@@ -68,49 +68,71 @@ def first_rows(
 def _choose_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], may_end_slice: Column | None
 ) -> DataFrame:
-    """The sorted positions after which each large group is cut.
+    """Each ``_position`` after which a large group is cut, with its ``_number`` in the group, from 1.
 
     A hash of its position decides whether a row is one. Groups are thus cut in proportion to their
     size, whatever their values are. A group with a single such row is too small to need it.
     """
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    draw = F.xxhash64(*keys, *order)
-    ends_slice = F.pmod(draw, F.lit(slice_rows)) == 0
+    ends_slice = F.pmod(F.xxhash64(*keys, *order), F.lit(slice_rows)) == 0
+    in_group = Window.partitionBy(*keys).orderBy("_position")
+    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         rows.where(ends_slice if may_end_slice is None else ends_slice & may_end_slice)
-        .select(*keys, *order)
+        .select(*keys, F.struct(*order).alias("_position"))
         .distinct()
-        .orderBy(draw)
-        .limit(MAX_CUTS)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-        .where(F.size("_cuts") > 1)
+        .withColumns({"_number": F.row_number().over(in_group), LAST_SLICE: F.count("*").over(whole_group).cast("int")})
+        .where(F.col(LAST_SLICE) > 1)
     )
 
 
 def slice_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], may_end_slice: Column | None = None
 ) -> DataFrame:
-    """Cut each large group into consecutive slices, for :func:`running`. No row is lost or moved.
+    """Cut each large group into consecutive slices, for :func:`running`. No row is lost.
 
     ``order`` names columns that sort ascending with nulls first; rows that tie share a slice. As
-    for a global sort, a job that finds the cuts runs first.
+    for a global sort, a job that finds the cuts runs first. They are stored as a table of any size,
+    and each row finds its slice by joining one level of the tree after another. One level serves
+    groups of up to 200 million rows, and two levels 800 billion.
     """
-    chosen = _choose_cuts(rows, keys, order, may_end_slice)
-    cuts = chosen.toArrow()
-    if cuts.num_rows == 0:
-        return rows.withColumns({LAST_SLICE: F.lit(None).cast("int"), SLICE: F.lit(0)})
-
-    cuts_by_group = F.broadcast(rows.sparkSession.createDataFrame(cuts, chosen.schema))
-    rows = join_lookup(rows, cuts_by_group, keys, nulls_match=True)
-    rows = rows.withColumns({"_position": F.struct(*order), LAST_SLICE: F.array_size("_cuts"), SLICE: F.lit(0)})
+    cuts = materialize(_choose_cuts(rows, keys, order, may_end_slice), "cuts")
+    bits = cuts.agg(F.zeroifnull(F.max("_number"))).first()[0].bit_length()
+    no_last_slice = F.lit(None).cast("int").alias(LAST_SLICE, metadata={"uncut": bits == 0})
+    rows = rows.select("*", no_last_slice, F.lit(0).alias(SLICE), F.struct(*order).alias("_position"))
+    for lowest_bit in reversed(range(0, bits, NODE_BITS)):
+        rows = _descend(rows, cuts, keys, 2**lowest_bit, min(NODE_BITS, bits - lowest_bit))
+    return rows.drop("_position")
+
+
+def _descend(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], stride: int, bits: int) -> DataFrame:
+    """Settle the next ``bits`` of each row's slice, from every ``stride``-th of the cuts that are still in question."""
+    place_in_node = F.col("_number") % (stride << bits)
+    nodes = (
+        cuts.where((F.col("_number") % stride == 0) & (place_in_node > 0))
+        .groupBy(*keys, (F.col("_number") - place_in_node).alias(SLICE))
+        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"), F.max(LAST_SLICE).alias("_last"))
+    )
+    rows = join_lookup(rows, nodes, [*keys, SLICE], nulls_match=True)
+    rows = rows.withColumns({LAST_SLICE: F.coalesce(LAST_SLICE, "_last"), "_passed": F.lit(0)})
     # A binary search for the number of cuts before the row. One projection per step stays in
     # generated code, where the array of cuts is not copied for each row.
-    for power in reversed(range(max(map(len, cuts["_cuts"])).bit_length())):
-        advance = f"if(get(_cuts, {SLICE} + {2**power - 1}) < _position, {2**power}, 0)"
-        rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + {advance}"))
+    for power in reversed(range(bits)):
+        advance = f"if(get(_cuts, _passed + {2**power - 1}) < _position, {2**power}, 0)"
+        rows = rows.withColumn("_passed", F.expr(f"_passed + {advance}"))
     # The generator keeps the optimizer from inlining the steps into one exponentially large expression.
-    return rows.withColumn(SLICE, F.explode(F.array(SLICE))).drop("_cuts", "_position")
+    found = F.explode(F.array(F.col(SLICE) + F.col("_passed") * stride))
+    return rows.withColumn(SLICE, found).drop("_cuts", "_last", "_passed")
+
+
+def join_per_cut(sliced: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a ``summary`` of ``sliced`` that has a few rows for each cut, and so none if nothing is cut.
+
+    It is stored first, so that Spark knows its size, and leaves the sliced rows in place if that is small.
+    """
+    if not sliced.schema[LAST_SLICE].metadata.get("uncut"):
+        summary = materialize(summary, "across-cuts")
+    return join_lookup(sliced, summary, keys, nulls_match=True)
 
 
 def running(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
@@ -124,7 +146,7 @@ def running(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], **colu
         {name: each.aggregate(each.value).over(earlier_rows) for name, each in columns.items()}
     )
     carried = {f"_carried_{name}": each for name, each in columns.items()}
-    rows = join_lookup(rows, F.broadcast(_carry(sliced, keys, carried)), [*keys, SLICE], nulls_match=True)
+    rows = join_per_cut(rows, _carry(sliced, keys, carried), [*keys, SLICE])
     totals = {name: each.combine(F.col(f"_carried_{name}"), F.col(name)) for name, each in columns.items()}
     return rows.withColumns(totals).drop(*carried)
 

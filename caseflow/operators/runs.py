@@ -19,7 +19,7 @@ from caseflow.functions.dates import seconds_between
 from caseflow.functions.text import ascii_lower, contains_any_case
 from caseflow.operators.joins import join_lookup
 from caseflow.operators.logs import DAILY_LOGGER, is_error, may_await_message, messages_in
-from caseflow.operators.ordered import LAST_SLICE, SLICE, in_order, max_before, running, slice_groups
+from caseflow.operators.ordered import LAST_SLICE, SLICE, in_order, join_per_cut, max_before, running, slice_groups
 
 EVENT_COLUMNS = ("pod", "ts", "seq", "raw")
 RUN_KEY = ("start_seq", "pod", "start_ts")
@@ -123,7 +123,7 @@ def _closed_pieces(logs: DataFrame, run_format: RunFormat) -> DataFrame:
         .dropna(subset="end_ts")
         .select(*stretch, F.struct("end_ts", "offset").alias("across"))
     )
-    placed = join_lookup(_in_context(pieces, stretch, "_piece"), F.broadcast(crossing), stretch)
+    placed = join_per_cut(_in_context(pieces, stretch, "_piece"), crossing, stretch)
     end_ts, offset = F.coalesce("end_ts", "across.end_ts"), F.zeroifnull("across.offset") + F.col("offset")
     return placed.withColumns({"end_ts": end_ts, "offset": offset}).dropna(subset="end_ts")
 

@@ -59,9 +59,9 @@ def test_a_hot_cluster_of_a_stored_table_is_written_by_many_tasks(hot):
     assert largest_share(Layout(cluster_by=["key"], sort_by=["id"]).arrange(hot)) < 0.1
 
 
-@pytest.mark.parametrize(("max_cuts", "share"), [(ordered.MAX_CUTS, 0.15), (30, 0.25)])
-def test_running_aggregates_over_slices_equal_a_plain_window(hot, monkeypatch, max_cuts, share):
-    monkeypatch.setattr(ordered, "MAX_CUTS", max_cuts)
+@pytest.mark.parametrize("node_bits", [ordered.NODE_BITS, 2])
+def test_running_aggregates_over_slices_equal_a_plain_window(hot, monkeypatch, node_bits):
+    monkeypatch.setattr(ordered, "NODE_BITS", node_bits)
     rare = F.when(F.col("id") % 5001 == 0, F.col("value"))
     rows = hot.withColumns({"key": F.nullif("key", F.lit(0)), "tie": F.nullif(F.col("id") % 2, F.lit(0))})
     keys, order = ["key"], ["tie", "id"]
@@ -72,7 +72,8 @@ def test_running_aggregates_over_slices_equal_a_plain_window(hot, monkeypatch, m
     for name, aggregate in aggregates.items():
         result = ordered.running(sliced, keys, order, **{name: aggregate})
         assert_same_rows(result.select("id", name), plain.select("id", name))
-    assert largest_share(result) < share
+    assert largest_share(result) < 0.15
+    assert "Broadcast" not in final_plan(result)
 
 
 def test_spans_of_any_length_meet_the_same_instants_as_in_a_plain_join(spark):
