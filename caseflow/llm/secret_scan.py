@@ -82,14 +82,16 @@ def labelled_samples(
     """Rows of ``sample`` and ``is_random`` for :func:`fit_secret_model`, where nobody has labelled any.
 
     ``per_label`` random keys are drawn from the usual alphabets, and as many identifiers are composed in the usual
-    styles. Half of their words come from at most ``sample_rows`` texts and ``sample_bytes`` of the corpus, so that
-    long words of its own languages look ordinary.
+    styles, some of them plain numbers or rulers. Half of their words come from at most ``sample_rows`` texts and
+    ``sample_bytes`` of the corpus, so that long words of its own languages look ordinary.
     """
     texts = sample_texts(documents, None, {0: sample_rows}, sample_bytes)["text"].to_pylist()
     prose = re.findall(r"(?<![A-Za-z0-9])[A-Za-z]?[a-z]{2,20}(?![A-Za-z0-9])", " ".join(texts))
     chance = random.Random(seed)
 
     def identifier() -> str:
+        if chance.random() < 0.05:
+            return chance.choice(STATES[1:]) * chance.randint(8, 24)
         if chance.random() < 0.1:
             return chance.choice(("", "-", "/")).join(str(chance.randrange(10**5)) for _ in range(4))
         case = chance.choice((str.lower, str.lower, str.capitalize, str.upper))

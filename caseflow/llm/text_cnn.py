@@ -8,6 +8,7 @@ strongest response, and a logistic layer turns those into a score.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,7 @@ class TextCnn:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """For each text, how likely label 1 is, from 0 to 1."""
         vocabulary, words, counts = plain_words(texts)
-        vectors = self.table[_table_rows(vocabulary)].sum(axis=0)
+        vectors = self.table.take(_table_rows(vocabulary), axis=0).sum(axis=0)
         strongest = np.full((len(texts), len(WIDTHS)), -np.inf, np.float32)
         for pooled, text in zip(strongest, np.split(words, offsets_of(counts)[1:-1])):
             for start in range(0, len(text), POSITIONS_AT_ONCE):
@@ -53,9 +54,15 @@ class TextCnn:
         hidden = np.maximum(strongest + self.filter_bias, 0)
         return _sigmoid((hidden * self.output).sum(axis=1, dtype=np.float64) + self.output_bias)
 
-    def learn(self, rows: np.ndarray, label: int, rate: float) -> None:
-        """One step down the log loss of a text, whose words are given as their table rows."""
-        windows = _windows(self.table[rows].sum(axis=0))
+    def learn(self, rows: np.ndarray, own_evidence: np.ndarray, label: int, rate: float) -> None:
+        """One step down the log loss of a text, given as the table rows of its words.
+
+        ``own_evidence`` is what the text itself put into the first dimension of each word. It is taken out, so that
+        the network learns from the words as they look in a text that it has never seen.
+        """
+        vectors = self.table.take(rows, axis=0).sum(axis=0)
+        vectors[:, 0] -= own_evidence
+        windows = _windows(vectors)
         peaks = (self.filters @ windows.T).argmax(axis=1)
         hidden = np.maximum((self.filters * windows[peaks]).sum(axis=1) + self.filter_bias, 0)
         step = rate * (label - _sigmoid(hidden @ self.output + self.output_bias))
@@ -99,11 +106,17 @@ def train_cnn(texts: pa.Array, labels: np.ndarray, steps: int, rate: float = 0.0
         return network
 
     # A few words decide a long text's label. From a random start, pooling would rarely pass them a gradient.
-    network.table[:, 0] = _evidence(*examples)
+    negative, positive = (
+        np.bincount(np.concatenate([np.unique(rows) for rows in pool]), minlength=TABLE_ROWS) for pool in examples
+    )
+    evidence = partial(_evidence, odds=positive.sum() / negative.sum())
+    network.table[:, 0] = overall = evidence(negative, positive)
+    own = overall - evidence(negative - (negative > 0), positive), overall - evidence(negative, positive - (positive > 0))
     network.filters[:, 0] += 0.5
     for step in range(steps):
-        pool = examples[step % 2]
-        network.learn(pool[random.integers(len(pool))], step % 2, rate * (1 - step / steps))
+        label = step % 2
+        rows = examples[label][random.integers(len(examples[label]))]
+        network.learn(rows, own[label][rows].sum(axis=0), label, rate * (1 - step / steps))
     return network
 
 
@@ -133,16 +146,12 @@ def _min_hashes(words: np.ndarray) -> list[int]:
     return np.unique(triples)[:2].tolist()
 
 
-def _evidence(negatives: list[np.ndarray], positives: list[np.ndarray]) -> np.ndarray:
-    """For each table row, how much more often than expected it occurs in a positive text, as a log ratio.
+def _evidence(negative: np.ndarray, positive: np.ndarray, odds: float) -> np.ndarray:
+    """From the texts of each label that have a table row: the log of how far the positive ones exceed the ``odds``.
 
     Counts are moved towards each other by their standard error, so a row that was seen once shows nothing.
     """
-    negative, positive = (
-        np.bincount(np.concatenate([np.unique(rows) for rows in texts]), minlength=TABLE_ROWS)
-        for texts in (negatives, positives)
-    )
-    expected = (negative + np.sqrt(negative) + 1) * positive.sum() / negative.sum()
+    expected = (negative + np.sqrt(negative) + 1) * odds
     return np.log(np.maximum((positive - np.sqrt(positive)) / expected, 1)) / (1 + len(STEM_LENGTHS))
 
 
