@@ -159,7 +159,9 @@ def _count_and_join(ngrams: pa.Table) -> pa.Table:
     return ngrams.select(["block", "n", "shard", "entries"]).filter(asks).append_column("counts", answers)
 
 
-def _sum_scores(blocks: pa.Table, joined: pa.Table, *, order: int, factor: float, total: int, leave_out: bool) -> pa.Table:
+def _sum_scores(
+    blocks: pa.Table, joined: pa.Table, *, order: int, factor: float, total: int, leave_out: bool
+) -> pa.Table:
     """Score every word of one block from its joined counts, and sum per document."""
     (block,) = blocks.to_pylist()
     lengths = np.array(block["lengths"])

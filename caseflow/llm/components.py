@@ -26,9 +26,8 @@ def connected_components(links: DataFrame, links_at_once: int = 500_000) -> Data
     rounds = []
     links = _between_different_nodes(links)
     while count := links.count():
-        proposals = links.coalesce(-(-count // links_at_once)).mapInArrow(
-            partial(_propose_leaders, links_at_once=links_at_once, seed=len(rounds)), "node long, leader long, rank long"
-        )
+        propose = partial(_propose_leaders, links_at_once=links_at_once, seed=len(rounds))
+        proposals = links.coalesce(-(-count // links_at_once)).mapInArrow(propose, "node long, leader long, rank long")
         leaders = materialize(proposals.groupBy("node").agg(F.min_by("leader", "rank").alias("leader")), "leaders")
         rounds.append(leaders)
         for end in ("left", "right"):

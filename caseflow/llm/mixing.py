@@ -81,14 +81,16 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     same rows and seed give the same mix, however they are partitioned; repeated rows count as separate documents.
     """
     histogram = join_lookup(sizes.groupBy("source", "size").count(), targets, ["source"], nulls_match=True)
-    fitted = histogram.groupBy("source").applyInArrow(_fit_source, f"{histogram.schema.toDDL()}, epochs int, quota long")
+    fitted_type = f"{histogram.schema.toDDL()}, epochs int, quota long"
+    fitted = histogram.groupBy("source").applyInArrow(_fit_source, fitted_type)
     quotas = broadcast_if_small(materialize(fitted, "size-quotas"))
 
     # Documents of one size are drawn lane by lane. With as many lanes as each has rows, neither can be large.
     group, draw = ["source", "size"], F.xxhash64(F.lit(seed), *IDENTITY)
     rows = join_lookup(sizes, quotas, group, nulls_match=True).withColumn("lane", F.pmod(draw, F.ceil(F.sqrt("count"))))
     earlier_lanes = Window.partitionBy(*group).orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
-    lanes = rows.groupBy(*group, "lane").agg(F.zeroifnull(F.sum(F.count("*")).over(earlier_lanes)).alias("drawn_before"))
+    drawn_before = F.zeroifnull(F.sum(F.count("*")).over(earlier_lanes))
+    lanes = rows.groupBy(*group, "lane").agg(drawn_before.alias("drawn_before"))
     rows = rows.withColumn("place", F.row_number().over(Window.partitionBy(*group, "lane").orderBy(draw, *IDENTITY)))
     rows = join_lookup(rows, lanes, [*group, "lane"], nulls_match=True)
 

@@ -54,7 +54,11 @@ VERDICT_TYPE = (
 
 
 def fit_line_model(
-    documents: DataFrame, labels: DataFrame, good_rows: int = 2400, poor_rows: int = 600, bytes_per_label: int = 16 << 20
+    documents: DataFrame,
+    labels: DataFrame,
+    good_rows: int = 2400,
+    poor_rows: int = 600,
+    bytes_per_label: int = 16 << 20,
 ) -> LineCrf:
     """Train the line labeller from documents whose ``quality`` in ``labels`` is 1 (good) or 0 (poor).
 

@@ -6,7 +6,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm import backoff, decontamination, html_text, mixing, quality, secret_scan, simhash, toxicity, url_filter
+from caseflow.llm import (
+    backoff,
+    decontamination,
+    html_text,
+    mixing,
+    quality,
+    secret_scan,
+    simhash,
+    toxicity,
+    url_filter,
+)
 from caseflow.llm.corpus import read_corpus
 
 URL_RULES = (
@@ -110,4 +120,5 @@ def _span_count(kind: str) -> Column:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")

@@ -95,7 +95,8 @@ def labelled_samples(
         if chance.random() < 0.1:
             return chance.choice(("", "-", "/")).join(str(chance.randrange(10**5)) for _ in range(4))
         case = chance.choice((str.lower, str.lower, str.capitalize, str.upper))
-        parts = list(map(case, chance.choices(chance.choice((prose or NAME_WORDS, NAME_WORDS)), k=chance.randint(2, 4))))
+        words = chance.choice((prose or NAME_WORDS, NAME_WORDS))
+        parts = [case(word) for word in chance.choices(words, k=chance.randint(2, 4))]
         if chance.random() < 0.2:
             parts.append(str(chance.randrange(10 ** chance.randint(1, 8))))
         return chance.choice(("", "", "_", "-", "/")).join(parts)

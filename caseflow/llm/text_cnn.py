@@ -111,7 +111,8 @@ def train_cnn(texts: pa.Array, labels: np.ndarray, steps: int, rate: float = 0.0
     )
     evidence = partial(_evidence, odds=positive.sum() / negative.sum())
     network.table[:, 0] = overall = evidence(negative, positive)
-    own = overall - evidence(negative - (negative > 0), positive), overall - evidence(negative, positive - (positive > 0))
+    with_one_less = evidence(negative - (negative > 0), positive), evidence(negative, positive - (positive > 0))
+    own = overall - np.stack(with_one_less)
     network.filters[:, 0] += 0.5
     for step in range(steps):
         label = step % 2

@@ -85,8 +85,8 @@ def _stitch(blocks: DataFrame) -> DataFrame:
         ["first"],
         ended_before=sum_before(F.col("count")),
         last_end=max_before(F.col("last")),
-    )
-    blocks = join_lookup(blocks, scanned.select("path", "first", "ended_before", "last_end"), ["path", "first"], "inner")
+    ).select("path", "first", "ended_before", "last_end")
+    blocks = join_lookup(blocks, scanned, ["path", "first"], "inner")
     previous_ends = F.slice(F.array_prepend("ends", F.coalesce("last_end", F.lit(-1))), 1, F.size("ends"))
     bounds = F.posexplode(F.arrays_zip(previous_ends.alias("previous"), F.col("ends").alias("end")))
     start, end = F.col("bounds.previous") + 1, F.col("bounds.end")

@@ -27,7 +27,7 @@ def test_a_text_by_hand_under_a_separate_training_corpus(spark):
     training = documents_of(spark, [(1, "a b c"), (2, "A b, d."), (3, "c a"), (4, None)])
     scores = rows_of(backoff_scores(documents_of(spark, [(1, "a b c a d z"), (2, None)]), training))
     expected = math.log10(3 / 8 * 2 / 3 * 1 / 2 * (0.4 * 1 / 2) * (0.16 * 1 / 8) * (0.16 * 1 / 9))
-    assert scores == [(1, 6, 1, 5, pytest.approx(expected), pytest.approx(10 ** (-expected / 6))), (2, 0, 0, 0, 0, None)]
+    assert scores == [pytest.approx((1, 6, 1, 5, expected, 10 ** (-expected / 6))), (2, 0, 0, 0, 0, None)]
 
 
 @pytest.mark.parametrize(("order", "block_bytes"), [(3, 200), (5, 1 << 20)])
@@ -48,4 +48,5 @@ def test_each_row_is_scored_by_the_counts_of_all_others(spark, order, block_byte
 
 
 def test_a_corpus_without_words(spark):
-    assert rows_of(backoff_scores(documents_of(spark, [(1, None), (2, " ")]))) == [(n, 0, 0, 0, 0, None) for n in (1, 2)]
+    scores = backoff_scores(documents_of(spark, [(1, None), (2, " ")]))
+    assert rows_of(scores) == [(n, 0, 0, 0, 0, None) for n in (1, 2)]

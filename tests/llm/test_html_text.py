@@ -13,7 +13,7 @@ from tests.llm.corpora import counted, with_clashing_columns
 from tests.support import values
 
 LAYOUTS = {
-    "<h1>Title</h1><p>one\n  <b> two </b> three<p>four<div>five</div>six": "Title\n\none two three\n\nfour\n\nfive\nsix",
+    "<h1>Top</h1><p>one\n  <b> two </b> three<p>four<div>five</div>six": "Top\n\none two three\n\nfour\n\nfive\nsix",
     "a<br>b<br><br>c<span>d</span>": "a\nb\n\ncd",
     "<p><b>bold<br><p>next</b> on</p>": "bold\n\nnext on",
     "<b>a<div>b</b>c</div>d</p>e": "a\nbc\nd\n\ne",

@@ -51,15 +51,15 @@ def test_the_draw_depends_on_the_seed_alone_and_spreads_equal_documents(spark):
     sizes = spark.range(3000).selectExpr("id AS doc_id", "0L AS text_hash", "'a' AS source", "7L AS size")
     targets = values(spark, "source string, source_size long, target double", ("a", 21_000, 21_000 + 7 * 1234.4))
 
-    def drawn(rows, seed: int) -> Counter:
-        return counted(mixing.plan_mix(rows, targets, seed).where("copies = 2").select("doc_id", F.spark_partition_id()))
+    def drawn(rows, seed: int) -> dict[int, int]:
+        twice = mixing.plan_mix(rows, targets, seed).where("copies = 2")
+        return dict(twice.select("doc_id", F.spark_partition_id()).collect())
 
-    as_if_large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, as_if_large):
+    spread = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, spread):
         first, again, other = drawn(sizes, 0), drawn(sizes.repartition(3), 0), drawn(sizes, 1)
-    assert len(first) == len(other) == 1234 and dict(first.keys()).keys() == dict(again.keys()).keys()
-    assert dict(first.keys()).keys() != dict(other.keys()).keys()
-    assert max(Counter(task for _, task in first).values()) < 1234 / 3
+    assert len(first) == len(other) == 1234 and first.keys() == again.keys() != other.keys()
+    assert max(Counter(first.values()).values()) < 1234 / 3
 
 
 def test_the_mix_holds_what_its_plan_takes(spark):

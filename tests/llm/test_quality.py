@@ -92,5 +92,6 @@ def test_without_lines_of_both_kinds_the_model_is_untrained(spark, labels):
 def test_held_out_documents_that_pass_the_base_rules_are_judged_as_labelled(spark, test_data):
     documents, labels = (read_corpus(spark, str(test_data / "sf0.01"), name) for name in ("documents", "labels"))
     judged = quality.judge_quality(documents, quality.fit_line_model(documents, labels.where("doc_id % 2 = 0")))
-    outcomes = counted(judged.where("NOT base_failed").join(labels.where("doc_id % 2 = 1"), "doc_id"), "quality", "kept")
+    held_out = judged.where("NOT base_failed").join(labels.where("doc_id % 2 = 1"), "doc_id")
+    outcomes = counted(held_out, "quality", "kept")
     assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, True] <= 0.1 * outcomes[0, False] > 0

@@ -36,7 +36,7 @@ def groups_of(links: Iterable[tuple[int, int]]) -> set[frozenset[int]]:
 
 
 def close_groups(fingerprints: Iterable[int], radius: int) -> set[frozenset[int]]:
-    return groups_of(pair for pair in combinations(fingerprints, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= radius)
+    return groups_of((a, b) for a, b in combinations(fingerprints, 2) if ((a ^ b) % 2**64).bit_count() <= radius)
 
 
 def clustered_fingerprints(seed: int) -> list[int]:
@@ -90,7 +90,7 @@ def test_groups_and_survivors_equal_brute_force(spark):
     group = {each: {each} for each in prints} | {each: g for g in close_groups(set(prints), 4) for each in g}
 
     def first(of: int) -> int | None:
-        return min((row[0] for row, each in zip(rows, prints) if each in group[of] and row[0] is not None), default=None)
+        return min({row[0] for row, each in zip(rows, prints) if each in group[of]} - {None}, default=None)
 
     documents = documents_of(spark, rows)
     expected = Counter((row[0], f"{each:016x}", first(each)) for row, each in zip(rows, prints))

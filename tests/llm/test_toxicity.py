@@ -50,7 +50,8 @@ def test_wide_filters_learn_the_order_of_words():
 def test_thresholds_lie_midway_and_differ_by_language(spark):
     rows = [("en", 0.1, 0)] * 2 + [("en", 0.9, 1)] * 2 + [("fr", 0.1, 0), ("fr", 0.9, 1)]
     rows += [(None, 0.1, 0), (None, 0.2, 0), (None, 0.4, 1), (None, 0.5, 0), (None, 0.6, 1), (None, 1.0, 1)]
-    table = values(spark, "doc_id long, lang string, score double, toxic int", *((n, *row) for n, row in enumerate(rows)))
+    numbered = ((number, *row) for number, row in enumerate(rows))
+    table = values(spark, "doc_id long, lang string, score double, toxic int", *numbered)
     found = toxicity.calibrate_thresholds(table.drop("toxic"), table, min_examples=2)
     assert rows_of(found) == [(None, 0.3005), ("en", 0.5005)]
 

@@ -48,8 +48,13 @@ def test_nested_and_conflicting_rules_match_brute_force(spark):
     places = [place() for _ in range(1500)]
 
     def decide(host: str, path: str) -> tuple:
-        fits = [(len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
-        return max(fits)[:1:-1] if fits else (None, "block")
+        fits = (
+            (len(site + start), len(site), verdict, site + start)
+            for verdict, site, start in rules
+            if f".{host}".endswith(f".{site}") and path.startswith(start)
+        )
+        *_, verdict, rule = max(fits, default=("block", None))
+        return rule, verdict
 
     pages = values(spark, PAGE, *((number, f"http://{host}{path}") for number, (host, path) in enumerate(places)))
     unusable = [("block", None, "/"), ("block", "", ""), (None, "a", ""), ("maybe", "a", "")]
