@@ -6,7 +6,7 @@ import argparse
 import csv
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,16 +15,16 @@ from caseflow.operators.extracts import DUMP_FIELDS
 from caseflow.operators.filters import Scope
 from caseflow.operators.logs import LogSearch, recent_events
 from caseflow.operators.matching import cohort_trails
-from caseflow.operators.sessions import session_lookup
+from caseflow.operators.sessions import STUCK_AFTER, session_lookup, stuck_waits
 from caseflow.plans import snapshots
 from caseflow.plans.activity_view import VIEW_COLUMNS, ActivityView, activity_slice
 from caseflow.plans.backfill import Backfill, ClassModel
-from caseflow.plans.cutover import validate_cutover
+from caseflow.plans.cutover import cutover_findings, validate_cutover
 from caseflow.plans.extract_loads import LatestHistory, TypedExtract
 from caseflow.plans.role_updates import RoleStore
 from caseflow.queries.catalog import REPORTS
 from caseflow.session import build_session
-from caseflow.sources.exports import EXPORT_OPTIONS, report_export
+from caseflow.sources.exports import EXPORT_OPTIONS, report_export, superseded_exports
 from caseflow.sources.schemas import ACTIVITY_KEY
 from caseflow.sources.stored import StoredTable
 from caseflow.sources.tables import Tables, read_table, stream_dumps, stream_table
@@ -69,6 +69,8 @@ _OPTIONS = {
     "level-value": dict(type=int, default=0, help="the node: those digits of its codes"),
     "days": dict(required=True, type=int, help="greatest age of an activity"),
     "parameter-sets": dict(required=True, help="local CSV file: param_id,org,elevel,level_value,days"),
+    "findings": dict(help="folder to export the differing keys and values to"),
+    "table-name": dict(required=True, help="name in the session's catalog, such as reports.activity_view"),
     "status": dict(required=True, help="status of the cohort's modules"),
     "codes": dict(required=True, nargs=2, type=int, metavar=("FIRST", "LAST")),
     "origin": dict(nargs="*", type=_origin_test, default=[], metavar="COLUMN=VALUE"),
@@ -81,6 +83,8 @@ _OPTIONS = {
     "show": dict(choices=list(_RUN_VIEWS), default="failed", help="default: %(default)s"),
     "find": dict(required=True, choices=list(_RUN_WATCHES)),
     "log-ended": dict(action="store_true", help="after catching up, decide the runs that are still pending"),
+    "rewind-to": dict(type=datetime.fromisoformat, help="first set the watermark back to this time"),
+    "stuck-after": dict(type=float, default=STUCK_AFTER.total_seconds(), help="seconds; default: %(default)s"),
     "sql-id": dict(help="the statement"),
     "sids": dict(nargs="+", type=int, metavar="SID"),
     "every": dict(help='keep running at this interval, such as "5 minutes"; default: catch up and stop'),
@@ -123,7 +127,7 @@ def _run_format(args: Arguments) -> runs.RunFormat:
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:
     """Write a result in place of the earlier one, and print the folder that holds its files."""
-    print(*report_export(rows, args.target, args.format).folders())
+    print(report_export(rows, args.target, args.format).path)
 
 
 def _follow(job: StreamJob, table: str, args: Arguments) -> None:
@@ -142,6 +146,12 @@ def refresh_activities(spark: SparkSession, args: Arguments) -> None:
     snapshots.refresh_activity_snapshot(_view(spark, args), args.target)
 
 
+@_command(*_VIEW, "table-name")
+def publish_activities(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the stored activity view as a catalog table with statistics, for plain SQL."""
+    snapshots.publish_activity_snapshot(_view(spark, args), args.target, args.table_name)
+
+
 @_command(*_VIEW, "orgs")
 def reload_orgs(spark: SparkSession, args: Arguments) -> None:
     """Load the activity view of some orgs, leaving the others as they are."""
@@ -151,7 +161,8 @@ def reload_orgs(spark: SparkSession, args: Arguments) -> None:
 @_command(*_VIEW, "org")
 def merge_activities(spark: SparkSession, args: Arguments) -> None:
     """Merge one org's activities into their stored table by natural key."""
-    snapshots.merge_snapshot(_view(spark, args).per_org([args.org]).drop("scope_org"), args.target, ACTIVITY_KEY)
+    fresh = _view(spark, args).per_org([args.org]).drop("scope_org")
+    snapshots.merge_snapshot(fresh, args.target, ACTIVITY_KEY, snapshots.ONE_ORG_LAYOUT)
 
 
 @_command(*_IO, "balance-cutoff")
@@ -160,6 +171,12 @@ def refresh_entities(spark: SparkSession, args: Arguments) -> None:
     snapshots.refresh_entity_snapshot(Tables.in_folder(spark, args.tables), args.balance_cutoff, args.target)
 
 
+@_command(*_IO)
+def refresh_modules(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the stored module view, and fail unless its row count reconciles with the modules."""
+    snapshots.refresh_module_snapshot(Tables.in_folder(spark, args.tables), args.target)
+
+
 @_command("snapshot", "target", *_SCOPE, "columns", "format")
 def export_activities(spark: SparkSession, args: Arguments) -> None:
     """Export one org's recent activities under one node, from the snapshot."""
@@ -173,7 +190,7 @@ def query_activities(spark: SparkSession, args: Arguments) -> None:
     _deliver(_view(spark, args).live_query(_scope(args), args.now), args)
 
 
-@_command("tables", "snapshot", "parameter-sets", "now")
+@_command("tables", "snapshot", "parameter-sets", "now", "findings", "format")
 def check_cutover(spark: SparkSession, args: Arguments) -> int:
     """Compare the stored snapshot with the live query, and fail unless every parameter set passes."""
     with open(args.parameter_sets, newline="", encoding="utf-8") as file:
@@ -181,8 +198,10 @@ def check_cutover(spark: SparkSession, args: Arguments) -> int:
             int(row["param_id"]): Scope(row["org"], int(row["elevel"]), int(row["level_value"]), int(row["days"]))
             for row in csv.DictReader(file)
         }
-    snapshot = StoredTable(spark, args.snapshot).read()
-    verdicts = validate_cutover(Tables.in_folder(spark, args.tables), snapshot, scopes, args.now).collect()
+    compared = Tables.in_folder(spark, args.tables), StoredTable(spark, args.snapshot).read(), scopes, args.now
+    if args.findings:
+        print(report_export(cutover_findings(*compared), args.findings, args.format).path)
+    verdicts = validate_cutover(*compared).collect()
     for verdict in sorted(verdicts):
         print(*(f"{name}={value}" for name, value in verdict.asDict().items()))
     return 0 if all(verdict.passed for verdict in verdicts) else 1
@@ -212,16 +231,16 @@ def upsert_dumps(spark: SparkSession, args: Arguments) -> None:
 
 @_command(*_IO)
 def rekey_roles(spark: SparkSession, args: Arguments) -> None:
-    """Apply the requested role moves as one batch."""
+    """Apply the newly requested role moves to the stored roles as one batch."""
     tables = Tables.in_folder(spark, args.tables)
-    RoleStore(spark, args.target).rekey(tables.read("entemp"), tables.read("role_changes"))
+    RoleStore(spark, args.target).catch_up_moves(tables.read("entemp"), tables.read("role_changes"))
 
 
 @_command(*_IO)
 def update_logins(spark: SparkSession, args: Arguments) -> None:
-    """Apply the requested changes of login."""
+    """Apply the newly requested changes of login to the stored roles."""
     tables = Tables.in_folder(spark, args.tables)
-    RoleStore(spark, args.target).update_logins(tables.read("entemp"), tables.read("role_changes"))
+    RoleStore(spark, args.target).catch_up_logins(tables.read("entemp"), tables.read("role_changes"))
 
 
 @_command(*_IO, *_LOG, "now", "days-back", "show", "format")
@@ -237,6 +256,13 @@ def find_sessions(spark: SparkSession, args: Arguments) -> None:
     _deliver(session_lookup(read_table(spark, args.tables, "session_snaps"), args.sql_id, args.sids), args)
 
 
+@_command(*_IO, "stuck-after", "format")
+def find_stuck_sessions(spark: SparkSession, args: Arguments) -> None:
+    """Export the sessions that went too long without a call, with what they waited on."""
+    waits = stuck_waits(read_table(spark, args.tables, "session_snaps"), timedelta(seconds=args.stuck_after))
+    _deliver(waits.where("stuck"), args)
+
+
 @_command(*_IO)
 def train_backfill(spark: SparkSession, args: Arguments) -> int:
     """Train and save the prediction-class model in a new folder. Fail if no entity has a class to learn from."""
@@ -289,10 +315,12 @@ def follow_sessions(spark: SparkSession, args: Arguments) -> None:
     _follow(FloodWatch(spark, args.target), "session_snaps", args)
 
 
-@_command(*_IO, "find", *_LOG, *_STREAM, "log-ended")
+@_command(*_IO, "find", *_LOG, *_STREAM, "log-ended", "rewind-to")
 def follow_log(spark: SparkSession, args: Arguments) -> None:
     """Assemble load runs, or raise alerts on those that fail or stall, as the log arrives."""
     job = _RUN_WATCHES[args.find](spark, args.target, search=_search(args), run_format=_run_format(args))
+    if args.rewind_to:
+        job.rewind(args.rewind_to)
     _follow(job, "batch_logs", args)
     if args.log_ended:
         job.finish()
@@ -300,8 +328,8 @@ def follow_log(spark: SparkSession, args: Arguments) -> None:
 
 @_command("target")
 def list_superseded(spark: SparkSession, args: Arguments) -> None:
-    """Print the folders that a stored table no longer uses, for a retention job to remove."""
-    for folder in StoredTable(spark, args.target).superseded():
+    """Print the folders that a stored table or an export no longer uses, for a retention job to remove."""
+    for folder in (*StoredTable(spark, args.target).superseded(), *superseded_exports(spark, args.target)):
         print(folder)
 
 

@@ -33,7 +33,20 @@ def _follow_within_blocks(blocked: DataFrame) -> DataFrame:
     """Follow each chain as far as it stays in one block, which takes no join and settles most chains."""
     session = F.struct("sid", "serial", "blocking_session")
     by_block = blocked.groupBy(*SNAPSHOT, _block_of(F.col("sid")).alias("block"))
-    blocks = by_block.agg(F.collect_set(session).alias("sessions")).withColumn("sids", F.col("sessions.sid"))
+    blocks = by_block.agg(F.sort_array(F.collect_set(session)).alias("sessions"))
+    halvings = F.sequence(F.ceil(F.log2(F.size("sessions"))).cast("int"), F.lit(0))
+
+    def place_of(sid: Column) -> Column:
+        """A binary search of the block, whose sessions are sorted by slot."""
+
+        def advance(place: Column, power: Column) -> Column:
+            further = place + F.call_function("shiftleft", F.lit(1), power)
+            return F.when(F.get("sessions", further - 1)["sid"] <= sid, further).otherwise(place)
+
+        def if_there(place: Column) -> Column:
+            return F.when(F.get("sessions", place - 1)["sid"] == sid, place).otherwise(0)
+
+        return F.aggregate(halvings, F.lit(0), advance, if_there)
 
     def link(head: Column, depth: Column, place: Column) -> Column:
         """``place`` is where the head stands in the block, counted from 1; 0 if it is not there."""
@@ -48,9 +61,8 @@ def _follow_within_blocks(blocked: DataFrame) -> DataFrame:
 
         return F.transform(links, jump)
 
-    direct = F.transform("sessions.blocking_session", lambda head: link(head, F.lit(1), F.array_position("sids", head)))
-    jumps = F.sequence(F.lit(0), F.ceil(F.log2(F.size("sessions"))))
-    followed = F.arrays_zip("sessions", F.aggregate(jumps, direct, jump_all).alias("link"))
+    direct = F.transform("sessions.blocking_session", lambda head: link(head, F.lit(1), place_of(head)))
+    followed = F.arrays_zip("sessions", F.aggregate(halvings, direct, jump_all).alias("link"))
     state = (
         F.when(F.col("link.place") > 0, _LOOPED)
         .when(_block_of(F.col("link.head")) == F.col("block"), _ROOTED)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from caseflow.operators.joins import join_lookup
 from caseflow.operators.reconcile import Defaults, has_no_null, key_counts, side_counts, stack_sides
+from caseflow.session import materialize
 
 # The ways in which two values can differ.
 DIFFERENCES = ("null_vs_default", "null_vs_value", "value_vs_value")
@@ -26,14 +27,10 @@ def column_drift(
     """
     left, right = (side.where(has_no_null(keys)).select(*keys, *columns) for side in (left, right))
     crowded = key_counts(left, right, keys).where(F.least("left_rows", "right_rows") > MAX_PAIRED_ROWS)
-    crowded = crowded.select(*keys)
-    if crowded.isEmpty():
-        tallies = _tally_pairs(left, right, keys, columns, defaults)
-    else:
-        sparse = (join_lookup(side, crowded, keys, "left_anti") for side in (left, right))
-        dense = (join_lookup(side, crowded, keys, "left_semi") for side in (left, right))
-        tallies = _tally_pairs(*sparse, keys, columns, defaults)
-        tallies = tallies.unionByName(_tally_values(*dense, keys, columns, defaults))
+    crowded = materialize(crowded.select(*keys), "crowded-keys")
+    sparse = (join_lookup(side, crowded, keys, "left_anti") for side in (left, right))
+    dense = (join_lookup(side, crowded, keys, "left_semi") for side in (left, right))
+    tallies = _tally_pairs(*sparse, keys, columns, defaults).unionByName(_tally_values(*dense, keys, columns, defaults))
 
     every_column = left.sparkSession.range(0, len(columns), 1, 1).toDF("position")
     by_column = tallies.unionByName(every_column, allowMissingColumns=True).groupBy("position")

@@ -15,6 +15,8 @@ from caseflow.operators.ordered import first_rows
 # The status of a case for which the history gives none.
 PENDING = "P"
 
+SEGMENT_KEY = ("tinsid", "roid", "seg_match")
+
 _CLASSES = (0, 1)
 
 
@@ -162,29 +164,60 @@ def _segment_of(assignee: str) -> dict[str, Column]:
     return {"tinsid": F.col("tinsid"), "roid": F.col(assignee), "seg_match": wanted_class(F.col("mft"))}
 
 
-def _statuses(trail: DataFrame) -> DataFrame:
+def assignee_segments(activities: DataFrame) -> DataFrame:
+    """The distinct keys of :func:`segment_statuses` that the activities' first assignees ask for."""
+    return activities.select(*(value.alias(name) for name, value in _segment_of("roid").items())).distinct()
+
+
+def segment_statuses(trail: DataFrame) -> DataFrame:
+    """All that activities need of the trail: ``status`` and ``max_assnro`` per entity, assignee and class."""
     return status_at_segment_max(trail).drop("max_extrdt", "status_row_id")
 
 
-def _with_assignment(activities: DataFrame, under_roid: DataFrame, trail: DataFrame) -> DataFrame:
-    """Two equi-joins stand in for a join on "either", which would pair all of an entity's rows."""
-    under_aroid = segment_maxima(trail).drop("max_extrdt").withColumnRenamed("max_assnro", "_other")
-    joined = join_lookup(activities, under_aroid, _segment_of("aroid"))
-    joined = join_lookup(joined, under_roid, _segment_of("roid"))
+def with_assignment(activities: DataFrame, under_roid: DataFrame, under_aroid: DataFrame) -> DataFrame:
+    """Add ``assnro``, the later ``max_assnro`` of the two assignees' segments, and all else in ``under_roid``.
+
+    Two equi-joins stand in for a join on "either", which would pair all of an entity's rows. The
+    trail gives no segment for a null assignee, but ``under_roid`` may hold other values for one.
+    """
+    other = under_aroid.select(*SEGMENT_KEY, F.col("max_assnro").alias("_other"))
+    joined = join_lookup(activities, other, _segment_of("aroid"))
+    joined = join_lookup(joined, under_roid, _segment_of("roid"), nulls_match=True)
     return joined.withColumn("assnro", F.greatest("max_assnro", "_other")).drop("max_assnro", "_other")
 
 
 def resolve_status(activities: DataFrame, trail: DataFrame) -> DataFrame:
     """Add ``status``: the legacy status of the activity's entity, assignee and wanted class."""
-    joined = join_lookup(activities, _statuses(trail).drop("max_assnro"), _segment_of("roid"))
+    joined = join_lookup(activities, segment_statuses(trail).drop("max_assnro"), _segment_of("roid"))
     return joined.withColumn("status", or_pending("status"))
 
 
 def latest_assignment(activities: DataFrame, trail: DataFrame) -> DataFrame:
     """Add ``assnro``: the latest assignment date in the wanted class under either of the two assignees."""
-    return _with_assignment(activities, segment_maxima(trail).drop("max_extrdt"), trail)
+    maxima = segment_maxima(trail).drop("max_extrdt")
+    return with_assignment(activities, maxima, maxima)
 
 
-def status_and_assignment(activities: DataFrame, trail: DataFrame) -> DataFrame:
-    """Both :func:`resolve_status` and :func:`latest_assignment`, with one join fewer than the two."""
-    return _with_assignment(activities, _statuses(trail), trail).withColumn("status", or_pending("status"))
+def status_version_diff(activities: DataFrame, trail: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` whose status under the view's first rule differs from that of :func:`resolve_status`.
+
+    Where the wanted class has no rows, the rewritten rule gives up. The first rule went on to look for
+    a row without a real date, and took its status although it is of the other class.
+    """
+    seg_match = segment_class(F.col("segind"))
+    undated = F.when(F.col("extrdt") == moment(NO_DATE), F.struct("row_id", "status"))
+    fallbacks = (
+        trail.groupBy("tinsid", "roid")
+        .agg(F.min(seg_match).alias("low"), F.max(seg_match).alias("high"), F.min(undated).alias("first"))
+        .where((F.col("low") == F.col("high")) & (F.col("first.status") != PENDING))
+        .select(
+            "tinsid",
+            "roid",
+            (1 - F.col("low")).alias("seg_match"),
+            F.col("first.status").alias("original_status"),
+            F.lit(PENDING).alias("rewritten_status"),
+            F.col("first.row_id").alias("original_row_id"),
+        )
+    )
+    differing = join_lookup(activities.select(*keys), fallbacks, _segment_of("roid"), "inner")
+    return differing.groupBy(*differing.columns).agg(F.count("*").alias("activities"))

@@ -40,6 +40,15 @@ def join_lookup(
     return joined.drop(*renamed.values())
 
 
+def shared(rows: DataFrame) -> DataFrame:
+    """``rows`` for several branches of one plan, which then scan and shuffle what lies behind them only once.
+
+    Spark reuses a shuffle only where the plans below it are equal, and pushing each branch's own
+    filters and columns down would make them differ. Nothing is pushed through this generator.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def join_spans(
     instants: DataFrame, spans: DataFrame, key: str, *, at: str, start: str, end: str
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.types import NumericType, StringType, StructType
 
 from caseflow.functions.codes import divide_whole
 from caseflow.operators.joins import join_lookup
+from caseflow.session import materialize
 
 # For each column, the values that a copy may hold where the original holds null.
 Defaults = Mapping[str, Sequence[str | int]]
@@ -26,6 +27,9 @@ NUMBER_DEFAULTS = (0,)
 
 _COPIES_PER_BLOCK = 10_000
 
+# A key with more pairs than this is spread over several lanes.
+PAIRS_PER_LANE = 1_000_000
+
 
 def stored_defaults(schema: StructType, sentinels: Mapping[str, str | int]) -> Defaults:
     """The usual defaults of each text and number column, together with its own sentinel if it has one."""
@@ -129,32 +133,58 @@ def value_diff(
         F.struct(F.lit(name).alias("src"), F.col(side).alias("_values"))
         for name, side in zip(names, ("left", "right"))
     )
-    pairs, block = F.col("_pairs"), F.col("_block")
     return (
         join_lookup(versions(left, "left"), versions(right, "right"), keys, "inner")
         .where(differs)
         .select(*keys, (F.col("left_rows") * F.col("right_rows")).alias("_pairs"), F.inline(F.array(*tagged)))
         # Copies are made block by block after the sort, which spreads the blocks over tasks.
-        .withColumn("_block", F.explode(F.sequence(F.lit(0), divide_whole(pairs - 1, _COPIES_PER_BLOCK))))
+        .withColumn("_block", _blocks_of("_pairs"))
         .orderBy(*map(F.asc_nulls_last, keys), "src", "_block")
-        .withColumn("_copies", F.least(pairs - block * _COPIES_PER_BLOCK, F.lit(_COPIES_PER_BLOCK)))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+        .withColumn("_copy", _copies_in_block("_pairs"))
         .select("src", *keys, "_values.*")
     )
 
 
+def _blocks_of(copies: str) -> Column:
+    """With :func:`_copies_in_block`, repeats a row any number of times without one array of that size."""
+    return F.explode(F.sequence(F.lit(0), divide_whole(F.col(copies) - 1, _COPIES_PER_BLOCK)))
+
+
+def _copies_in_block(copies: str) -> Column:
+    remaining = F.col(copies) - F.col("_block") * _COPIES_PER_BLOCK
+    return F.explode(F.sequence(F.lit(1), F.least(remaining, F.lit(_COPIES_PER_BLOCK))))
+
+
 def changed_columns(
     left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """One row per differing pair with the same key, naming and counting the ``columns`` that differ.
 
     The result keeps the columns of ``left``, and the compared ones of ``right`` as ``right_<name>``.
+
+    Equal rows of ``right`` are compared once, so a row of ``left`` meets at most one that yields
+    nothing. A key may be small in bytes and huge in pairs, which adaptive execution would not see;
+    its rows of ``left`` are dealt over lanes, each of which gets its versions from ``right``.
     """
-    copy = right.select(*keys, *columns).toDF(*keys, *(f"right_{name}" for name in columns))
+    pairs = F.col("left_rows").cast("double") * F.col("right_rows")
+    crowded = key_counts(left, right, keys).where(pairs > PAIRS_PER_LANE)
+    crowded = materialize(crowded.select(*keys, F.ceil(F.sqrt(pairs / PAIRS_PER_LANE)).alias("_lanes")), "crowded-keys")
+    lanes, copied = F.coalesce("_lanes", F.lit(1)), [f"right_{name}" for name in columns]
+
+    versions = right.groupBy(*keys, *columns).count().toDF(*keys, *copied, "_copies")
+    versions = join_lookup(versions, crowded, keys).withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    dealt = join_lookup(left, crowded, keys).withColumn("_lane", F.pmod(F.xxhash64(*left.columns), lanes))
     changed = (F.when(~F.equal_null(name, f"right_{name}"), name) for name in sorted(columns))
-    pairs = left.join(copy, list(keys)).withColumn("changed_columns", F.concat_ws(",", *changed))
-    differing = pairs.where(F.col("changed_columns") != "")
-    return differing.withColumn("changed_count", F.size(F.split("changed_columns", ",")))
+    return (
+        dealt.drop("_lanes")
+        .join(versions.drop("_lanes"), [*keys, "_lane"])
+        .where(F.struct(*columns) != F.struct(*(F.col(copy).alias(name) for copy, name in zip(copied, columns))))
+        .withColumn("changed_columns", F.concat_ws(",", *changed))
+        .withColumn("changed_count", F.size(F.split("changed_columns", ",")))
+        .withColumn("_block", _blocks_of("_copies"))
+        .withColumn("_copy", _copies_in_block("_copies"))
+        .drop("_lane", "_copies", "_block", "_copy")
+    )
 
 
 def real_differences(
@@ -199,6 +229,42 @@ def reconcile_report(
     return report.withColumn("passed", (F.col("left_rows") == F.col("right_rows")) & (findings == 0))
 
 
+def key_findings(
+    left: DataFrame,
+    right: DataFrame,
+    check: Sequence[str],
+    keys: Sequence[str],
+    columns: Sequence[str],
+    names: tuple[str, str] = ("left", "right"),
+) -> DataFrame:
+    """The keys behind a failed :func:`reconcile_report`, each with its ``finding`` and both sides' rows and values.
+
+    The finding is the first that applies of ``only_<side>``, ``values_differ`` and ``count_differs``.
+    If a key's rows differ within one side, the least of them is shown.
+    """
+    values, is_left = F.struct(*columns), F.col("is_left")
+    per_key = stack_sides(left, right, [*check, *keys, *columns]).groupBy(*check, *keys).agg(
+        *side_counts(),
+        F.min(F.when(is_left, values)).alias("left"),
+        F.min(F.when(~is_left, values)).alias("right"),
+        F.max(values).alias("greatest"),
+    )
+    finding = (
+        F.when(F.col("right_rows") == 0, f"only_{names[0]}")
+        .when(F.col("left_rows") == 0, f"only_{names[1]}")
+        .when(has_no_null(keys) & (F.least("left", "right") != F.col("greatest")), "values_differ")
+        .when(F.col("left_rows") != F.col("right_rows"), "count_differs")
+    )
+    sides = dict(zip(("left", "right"), names))
+    return per_key.select(
+        *check,
+        *keys,
+        finding.alias("finding"),
+        *(F.col(f"{side}_rows").alias(f"{name}_rows") for side, name in sides.items()),
+        *(F.col(side)[column].alias(f"{name}_{column}") for column in columns for side, name in sides.items()),
+    ).dropna(subset="finding")
+
+
 def key_changes(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose rows, repeats counted, differ: with ``action`` inserted, updated or deleted."""
     changed = (

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ def _moves(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("new_roid").isNotNull()).select(*REQUEST_COLUMNS)
 
 
+def reject_non_moves(changes: DataFrame) -> DataFrame:
+    """The requests that name no new code, such as those for a login alone, with the ``verdict`` ``no_move``."""
+    return changes.where(F.col("new_roid").isNull()).select(*REQUEST_COLUMNS, F.lit("no_move").alias("verdict"))
+
+
 def _org_fault(prefixes: Sequence[int]) -> Column:
     """Why a request's two codes alone rule it out; null if they do not."""
     old, new = _org_of("old_roid"), _org_of("new_roid")
@@ -69,7 +75,14 @@ def rekey_assignments(roles: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def update_logins(roles: DataFrame, changes: DataFrame) -> DataFrame:
-    """The roles with the latest requested login of each, and that request's ``change_id``."""
+    """The roles with the latest requested login of each, and that request's ``change_id``.
+
+    A role that has just moved is also found by the code that it ``moved_from``.
+    """
+    if "moved_from" in roles.columns:
+        moved = roles.select("seid", F.col("moved_from").alias("old_roid"), F.col("roid").alias("_now"))
+        changes = join_lookup(changes, moved, ["seid", "old_roid"])
+        changes = changes.withColumn("old_roid", F.coalesce("_now", "old_roid"))
     latest = (
         changes.where(F.col("new_unix_login") != "")
         .groupBy("seid", F.col("old_roid").alias("roid"))
@@ -86,44 +99,56 @@ def judge_moves_in_turn(
 
     For an accepted request, ``role`` is the code that the moved role has in ``roles``.
 
-    Requests only affect each other within one user and org, where there are at most 100 codes.
-    Each such sequence has to be judged in order, but it is streamed from Spark's sort, so a task
-    holds only those codes however many requests there are. Requests that leave their org can
-    change nothing, yet they take their turn too, as it decides whether their role exists.
+    Most need no order: one that leaves its org or stays on its code is rejected for that, and one
+    that is alone for its user and org is judged against the stored roles. The rest affect each other
+    and have to be taken in turn. They are streamed from Spark's sort, so a task holds only the at
+    most 100 codes of one user and org, however many requests there are.
     """
-    sequence_key = ["seid", "org"]
-    held = roles.select("seid", F.col("roid").alias("old_roid"), _org_of("roid").alias("org"))
-    staffed = held.select(*sequence_key).distinct().withColumn("staffed", F.lit(True))
-    requests = _moves(changes).withColumns({"org": _org_of("old_roid"), "fault": _org_fault(prefixes)})
-    requests = join_lookup(requests, staffed, sequence_key)
-    # Roles have no change_id, so they sort before the requests of their sequence.
-    turns = requests.where("staffed").drop("staffed").unionByName(held, allowMissingColumns=True)
-
-    def take_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence, role_at = None, {}
-        for batch in batches:
-            verdicts, moved_roles = [], []
-            columns = (batch[name].to_pylist() for name in (*REQUEST_COLUMNS, "org", "fault"))
-            for change_id, seid, old, new, org, fault in zip(*columns):
-                if (seid, org) != sequence:
-                    sequence, role_at = (seid, org), {}
-                verdict = moved = None
-                if change_id is None:
-                    role_at[old] = old
-                elif old not in role_at:
-                    verdict = "no_role"
-                elif fault or new in role_at:
-                    verdict = fault or "taken"
-                else:
-                    verdict, moved = ACCEPTED, role_at.pop(old)
-                    role_at[new] = moved
-                verdicts.append(verdict)
-                moved_roles.append(moved)
-            judged = batch.select(REQUEST_COLUMNS).append_column("verdict", pa.array(verdicts, pa.string()))
-            yield judged.append_column("role", pa.array(moved_roles, pa.int64()))
-
-    schema = "change_id long, seid string, old_roid long, new_roid long, verdict string, role long"
-    in_turn = turns.repartition(*sequence_key).sortWithinPartitions(*sequence_key, "change_id")
-    judged = in_turn.mapInArrow(take_turns, schema).dropna(subset="verdict")
-    roleless = requests.where(F.col("staffed").isNull()).select(*REQUEST_COLUMNS, F.lit("no_role").alias("verdict"))
-    return judged.unionByName(roleless, allowMissingColumns=True)
+    sequence = ["seid", "org"]
+    fault = F.coalesce(
+        F.when(F.col("seid").isNull() | F.col("old_roid").isNull(), "no_role"),
+        _org_fault(prefixes),
+        F.when(F.col("old_roid") == F.col("new_roid"), "taken"),
+    )
+    requests = _moves(changes).withColumn("verdict", fault)
+    possible = requests.where(F.col("verdict").isNull()).withColumn("org", _org_of("old_roid"))
+
+    turns = possible.groupBy(*sequence).agg(F.min("change_id").alias("first_id"), F.count("*").alias("turns"))
+    held = roles.groupBy("seid", _org_of("roid").alias("org")).agg(F.collect_set("roid").alias("held"))
+    possible = join_lookup(possible, turns.join(held, sequence), sequence)
+
+    holds_old, holds_new = (F.array_contains("held", F.col(code)) for code in ("old_roid", "new_roid"))
+    verdict = F.when(holds_old & holds_new, "taken").when(holds_old, ACCEPTED).otherwise("no_role")
+    alone = possible.where(F.zeroifnull("turns") <= 1).select(
+        *REQUEST_COLUMNS, verdict.alias("verdict"), F.when(verdict == ACCEPTED, F.col("old_roid")).alias("role")
+    )
+    held_at_start = F.when(F.col("change_id") == F.col("first_id"), F.col("held")).alias("held")
+    in_turn = (
+        possible.where(F.col("turns") > 1)
+        .select(*REQUEST_COLUMNS, "org", held_at_start)
+        .repartition(*sequence)
+        .sortWithinPartitions(*sequence, "change_id")
+        .mapInArrow(_take_turns, "change_id long, seid string, old_roid long, new_roid long, verdict string, role long")
+    )
+    return alone.union(in_turn).unionByName(requests.dropna(subset="verdict"), allowMissingColumns=True)
+
+
+def _take_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Judge sorted sequences of requests, the first of which brings the codes that are ``held`` at the start."""
+    no_role, taken = -2, -1
+    role_at: dict[int, int] = {}
+
+    def move(held: list[int] | None, old: int, new: int) -> int:
+        nonlocal role_at
+        if held:
+            role_at = dict(zip(held, held))
+        if old not in role_at:
+            return no_role
+        return taken if new in role_at else role_at.setdefault(new, role_at.pop(old))
+
+    for batch in batches:
+        codes = (batch[name].to_numpy().tolist() for name in ("old_roid", "new_roid"))
+        outcomes = np.fromiter(map(move, batch["held"].to_pylist(), *codes), np.int64)
+        verdicts = pa.array([ACCEPTED, "taken", "no_role"]).take(np.maximum(-outcomes, 0))
+        judged = batch.select(REQUEST_COLUMNS).append_column("verdict", verdicts)
+        yield judged.append_column("role", pa.array(outcomes, mask=outcomes < 0))

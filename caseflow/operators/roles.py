@@ -111,6 +111,26 @@ def prefix_mix_audit(
     return _most_roles_first(_users_with_each(roles, exclude, staff_count=is_staff, non_staff_count=~is_staff))
 
 
+def mixed_role_classes(roles: DataFrame, exclude: Sequence[str] = PLACEHOLDER_USERS) -> DataFrame:
+    """The users of :func:`mixed_role_audit` with their roles counted by :func:`role_state`, and a ``user_class``.
+
+    A user is ``messy`` with any inconsistent role, and else ``canonical`` with a proper role of each
+    kind, which makes a clean case to test the role display on.
+    """
+    states = {"proper_deactivated": "deactivated", "proper_active": "active", "inconsistent_roles": "inconsistent"}
+    users = role_state(user_roles(roles, exclude)).groupBy("seid").agg(
+        F.count("*").alias("total_roles"),
+        *(F.count_if(F.col("role_state") == state).alias(name) for name, state in states.items()),
+        (F.bool_or(is_deactivated()) & F.bool_or(is_active())).alias("mixed"),
+    )
+    user_class = (
+        F.when(F.col("inconsistent_roles") > 0, "messy")
+        .when(F.least("proper_deactivated", "proper_active") > 0, "canonical")
+        .otherwise("other")
+    )
+    return users.where("mixed").drop("mixed").withColumn("user_class", user_class)
+
+
 def _sliced_items(roles: DataFrame, exclude: Sequence[str], template: str) -> DataFrame:
     names = ("roid", "elevel", "eactive", "primary_roid")
     item = F.format_string(template, *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in names))

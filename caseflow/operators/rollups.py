@@ -61,12 +61,18 @@ def add_up_rollups(addends: DataFrame) -> DataFrame:
     return addends.groupBy("modsid").agg(*_sums())
 
 
-def module_totals(
-    balances: DataFrame, cutoff: date, modsid: int | None = None, mft: int = ROLLUP_MODULE_TYPE
-) -> DataFrame:
-    """One row with the five measures of one entity, or of the whole table; all null without any rows."""
-    addends = balance_addends(balances, cutoff, mft)
-    return (addends if modsid is None else addends.where(F.col("modsid") == modsid)).agg(*_sums())
+def module_totals(balances: DataFrame, cutoff: date, modsid: int, mft: int = ROLLUP_MODULE_TYPE) -> DataFrame:
+    """One row with the five measures of one entity; all null without any rows."""
+    return balance_addends(balances, cutoff, mft).where(F.col("modsid") == modsid).agg(*_sums())
+
+
+def control_totals(balances: DataFrame, cutoff: date, mft: int = ROLLUP_MODULE_TYPE) -> DataFrame:
+    """The five measures of the whole table, apart for the rows that name an entity and those that do not.
+
+    :func:`module_rollup` must add up to the row that ``has_entity``; the other is what no rollup can show.
+    """
+    has_entity = F.col("modsid").isNotNull().alias("has_entity")
+    return balance_addends(balances, cutoff, mft).groupBy(has_entity).agg(*_sums())
 
 
 def module_rollup(

@@ -1,12 +1,15 @@
 """Columns that come from the database's stored rules.
 
 The rules' logic is not available here, but their values are, as a table with one row per rule
-and list of arguments. Calling a rule for every row is therefore a join.
+and list of arguments. Calling a rule for every row is therefore a join, in which null matches null.
+Should a call have several values, the greatest counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +21,8 @@ from caseflow.operators.joins import join_lookup
 from caseflow.sources.schemas import BUSINESS_KEY
 from caseflow.sources.tables import Tables
 
-# Gives the stored rows of the rule with a given name.
-RuleValues = Callable[[str], DataFrame]
+# Gives the stored rows of the rules with the given names.
+RuleValues = Callable[..., DataFrame]
 
 # The entity's columns that the rules take as arguments or are chosen by.
 RULE_INPUTS = (*BUSINESS_KEY, "assncff", "city")
@@ -29,64 +32,126 @@ MILITARY_CITIES = ("APO", "FPO")
 LAST_QUEUE = 7
 
 
-def rule_values(tables: Tables) -> RuleValues:
-    """Read each rule's rows from the ``rule_lookups`` table."""
-    return lambda rule: tables.read("rule_lookups", where=F.col("fn") == rule)
+class _Call(NamedTuple):
+    """A case's arguments as a struct, null if it needs no value, and rows of such a struct and a value."""
 
+    arguments: Column
+    values: DataFrame
 
-def _call(rows: DataFrame, stored: DataFrame, value: str, result: str, **arguments: Column) -> DataFrame:
-    """Add the greatest stored ``value`` for the row's arguments, where null matches null; else null."""
-    values = stored.groupBy(*arguments).agg(F.max(value).alias(result))
-    return join_lookup(rows, values, arguments, nulls_match=True)
 
+def rule_values(tables: Tables) -> RuleValues:
+    """Read the rules' rows from the ``rule_lookups`` table."""
+    return lambda *names: tables.read("rule_lookups", where=F.col("fn").isin(*names))
 
-def _business_key() -> dict[str, Column]:
-    return {name: F.col(name) for name in BUSINESS_KEY}
 
+def entity_indicators(entities: DataFrame, rules: RuleValues) -> DataFrame:
+    """Add to entities or cases ``ind_941``, its wording, in which only 0 is "No", and ``entity_statind``.
 
-def module_indicator(entities: DataFrame, rules: RuleValues) -> DataFrame:
-    """Add ``ind_941`` and its wording, in which only 0 is "No"."""
-    called = _call(
-        entities, rules("ind_941"), "num_value", "ind_941", tinsid=F.col("tinsid"), tinfs=F.col("tinfs")
+    Both rules go by the entity's id, which cannot be hot here, so the join keeps the rows' partitioning.
+    """
+    is_statind = F.col("fn") == "statind"
+    stored = rules("ind_941", "statind").groupBy("tinsid").agg(
+        F.max(F.when(is_statind, F.col("num_value"))).alias("entity_statind"),
+        choices(F.when(~is_statind, _choice(F.col("num_value"), F.struct("tinfs")))).alias("_by_source"),
     )
-    return called.withColumn("formatted_ind_941", F.when(F.col("ind_941") == 0, "No").otherwise("Yes"))
+    called = entities.join(stored, "tinsid", "left").withColumn("ind_941", _chosen("_by_source", F.struct("tinfs")))
+    wording = F.when(F.col("ind_941") == 0, "No").otherwise("Yes")
+    return called.withColumn("formatted_ind_941", wording).drop("_by_source")
+
+
+def status_indicator(cases: DataFrame) -> DataFrame:
+    """Add ``statind``: the value from :func:`entity_indicators` for an open case, and else 0."""
+    return cases.withColumn("statind", F.when(F.col("b_status") == "O", F.col("entity_statind")).otherwise(0))
+
+
+def queue_values(cases: DataFrame, rules: RuleValues, *, date: bool = True, pick: bool = True) -> DataFrame:
+    """Add each case's queue ``date``, its queue ``pick``, or both for the price of one.
+
+    The date is ``assnque``, which is looked up only in class 1 segments. The pick is the case's
+    domestic or international ``assignee``, and that assignee's queue as ``qpickind``.
+    """
+    calls, shown = {}, {}
+    if pick:
+        is_abroad = ((F.zeroifnull("b_zipcde") == 0) | F.col("city").isin(*MILITARY_CITIES)).eqNullSafe(True)
+        at_home = F.when(~is_abroad, F.zeroifnull("b_proid"))
+        queues = rules("assnqpick").select(_arguments(roid=F.col("roid")), F.col("num_value").alias("queue"))
+        # Chaining the two rules on their own rows spares the cases a second lookup.
+        routes = join_lookup(rules("intlqpick"), queues, {"arguments": _arguments(roid=F.col("num_value"))})
+        route = F.struct(F.col("num_value").alias("assignee"), "queue")
+        calls["_queue"] = _Call(_arguments(roid=at_home), queues)
+        calls["_route"] = _Call(
+            F.when(is_abroad, _arguments(status=or_pending("b_status"))),
+            routes.select(_arguments(status=F.col("status")), route),
+        )
+        queue = F.zeroifnull(F.when(F.col("_route").isNull(), F.col("_queue")).otherwise(F.col("_route.queue")))
+        shown["assignee"] = F.coalesce(at_home, "_route.assignee")
+        shown["qpickind"] = F.when(queue.between(0, LAST_QUEUE), queue.cast("string")).otherwise("?")
+    if date:
+        in_class_one = F.col("b_segind").isin(*CLASS_ONE_SEGMENTS)
+        calls["_queued"] = _Call(
+            F.when(in_class_one, _arguments(assncff=F.col("assncff"), assnro=F.col("b_assnro"))),
+            rules("getassnque").select(_arguments(assncff=F.col("assncff"), assnro=F.col("assnro")), "date_value"),
+        )
+        shown["assnque"] = F.when(in_class_one, F.col("_queued")).otherwise(F.col("b_assnro"))
+    return _answer(cases, calls).withColumns(shown).drop(*calls) if calls else cases
+
+
+def pick_key() -> Column:
+    """The case's share of the arguments of its pick date; the other is an activity's assignee."""
+    return _arguments(status=or_pending("b_status"), proid=F.zeroifnull("b_proid")).alias("pick_key")
+
+
+def picks(assignees: DataFrame, cases: DataFrame, rules: RuleValues) -> DataFrame:
+    """Repeat rows of ``tinsid`` and ``roid`` with each ``pick``: a stored date for one of the entity's cases.
+
+    ``cases`` need only their ``tinsid``, ``b_org`` and :func:`pick_key`.
+    """
+    of_case = _arguments(status=F.col("status"), proid=F.col("proid")).alias("pick_key")
+    stored = rules("assnpickdt").select(of_case, "roid", "date_value")
+    asked = join_lookup(assignees, cases.select("tinsid", "b_org", "pick_key"), ["tinsid"], "inner")
+    found = join_lookup(asked, stored, ["pick_key", "roid"], "inner", nulls_match=True)
+    return found.select(*assignees.columns, _choice(start_of_day(F.col("date_value")), F.struct("b_org")).alias("pick"))
+
 
+def pick_date(all_picks: str) -> Column:
+    """The day on which an assignee picked the row's case, from the :func:`choices` of the assignee's :func:`picks`."""
+    return _chosen(all_picks, F.struct("b_org"))
 
-def gated_lookups(cases: DataFrame, rules: RuleValues) -> DataFrame:
-    """Add ``statind``, looked up only for open cases, and ``assnque``, looked up only in class 1 segments.
 
-    Also adds ``pick_key``, the case's share of the arguments that :func:`pick_date` needs.
+def choices(choice: Column | str) -> Column:
+    """An aggregate: the few values that a later column chooses among, the greatest first."""
+    return F.sort_array(F.collect_set(choice), asc=False)
+
+
+def _choice(value: Column, key: Column) -> Column:
+    return F.struct(value.alias("value"), key.alias("key"))
+
+
+def _chosen(offered: str, key: Column) -> Column:
+    return F.get(f"{offered}.value", F.array_position(f"{offered}.key", key).cast("int") - 1)
+
+
+def _arguments(**further: Column) -> Column:
+    return F.struct(*BUSINESS_KEY, *(value.alias(name) for name, value in further.items())).alias("arguments")
+
+
+def _answer(cases: DataFrame, calls: dict[str, _Call]) -> DataFrame:
+    """Add a column for each call. All share one join, after which the cases are partitioned by entity again.
+
+    A case becomes one narrow row per call, and only the first of these carries its other columns.
     """
-    cases = _call(cases, rules("statind"), "num_value", "statind", tinsid=F.col("tinsid"))
-    dates = {"assncff": F.col("assncff"), "assnro": F.col("b_assnro")}
-    cases = _call(cases, rules("getassnque"), "date_value", "_queued", **_business_key(), **dates)
-    in_class_one = F.col("b_segind").isin(*CLASS_ONE_SEGMENTS)
-    return cases.withColumns(
-        {
-            "statind": F.when(F.col("b_status") == "O", F.col("statind")).otherwise(0),
-            "assnque": F.when(in_class_one, F.col("_queued")).otherwise(F.col("b_assnro")),
-            "pick_key": F.struct(
-                *BUSINESS_KEY, or_pending("b_status").alias("status"), F.zeroifnull("b_proid").alias("proid")
-            ),
-        }
-    ).drop("_queued")
-
-
-def pick_date(activities: DataFrame, rules: RuleValues) -> DataFrame:
-    """Add ``pickdt``, the day on which the activity's assignee picked the case that ``pick_key`` names."""
-    of_case = {name: F.col(f"pick_key.{name}") for name in (*BUSINESS_KEY, "status", "proid")}
-    called = _call(activities, rules("assnpickdt"), "date_value", "pickdt", **of_case, roid=F.col("roid"))
-    return called.withColumn("pickdt", start_of_day(F.col("pickdt"))).drop("pick_key")
-
-
-def queue_pick(cases: DataFrame, rules: RuleValues) -> DataFrame:
-    """Add the case's domestic or international ``assignee``, and that assignee's queue as ``qpickind``."""
-    status = or_pending("b_status")
-    cases = _call(cases, rules("intlqpick"), "num_value", "assignee", **_business_key(), status=status)
-    is_abroad = (F.zeroifnull("b_zipcde") == 0) | F.col("city").isin(*MILITARY_CITIES)
-    assignee = F.when(is_abroad, F.col("assignee")).otherwise(F.zeroifnull("b_proid"))
-    cases = cases.withColumn("assignee", assignee)
-    cases = _call(cases, rules("assnqpick"), "num_value", "_queue", **_business_key(), roid=F.col("assignee"))
-    queue = F.zeroifnull("_queue")
-    shown = F.when(queue.between(0, LAST_QUEUE), queue.cast("string")).otherwise("?")
-    return cases.withColumn("qpickind", shown).drop("_queue")
+    identity = [name for name in ("tinsid", "scope_org", "b_org") if name in cases.columns]
+    keys, turn = [f"{name}_of" for name in calls], F.col("_turn")
+    asked = cases.withColumn("_turn", F.explode(F.sequence(F.lit(0), F.lit(len(calls) - 1)))).select(
+        *identity,
+        F.when(turn == 0, F.struct(*cases.drop(*identity).columns)).alias("_case"),
+        *(F.when(turn == number, call.arguments).alias(keys[number]) for number, call in enumerate(calls.values())),
+    )
+    stored = reduce(
+        lambda some, more: some.unionByName(more, allowMissingColumns=True),
+        (call.values.toDF(key, name) for key, (name, call) in zip(keys, calls.items())),
+    )
+    answered = join_lookup(asked.dropna("all", subset=["_case", *keys]), stored, keys, nulls_match=True)
+    by_case = answered.repartition("tinsid").groupBy(*identity)
+    values = by_case.agg(F.any_value("_case", True).alias("_case"), *(F.max(name).alias(name) for name in calls))
+    return values.select(*identity, "_case.*", *calls)

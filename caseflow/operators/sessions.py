@@ -23,6 +23,9 @@ FLOOD_KEY = ("inst_id", "window_start", "sql_id")
 # How many sessions on one statement make a flood.
 FLOOD_SESSIONS = 28
 
+# How long after its last call a session counts as stuck.
+STUCK_AFTER = timedelta(seconds=300)
+
 _MICROSECOND = timedelta(microseconds=1)
 
 
@@ -78,6 +81,25 @@ def session_fanout(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def stuck_waits(snapshots: DataFrame, threshold: timedelta = STUCK_AFTER) -> DataFrame:
+    """Each session as it was at its longest time since a call, and whether that makes it ``stuck``.
+
+    Its ``session_state`` tells a statement that is ``running`` from a connection that is only
+    ``holding``, and the snapshots in which it was in each state are counted.
+    """
+    state = F.when(F.col("status") == "ACTIVE", "running").when(F.col("status") == "INACTIVE", "holding")
+    shown = ("session_state", "snap_time", "last_call_et", "event", "wait_class", "blocking_session")
+    shown += ("sql_id", "username", "machine", "program")
+    seen = snapshots.withColumn("session_state", state.otherwise("other")).select(*SESSION, *shown).distinct()
+    counts = {f"{name}_snaps": F.col("session_state") == name for name in ("running", "holding", "other")}
+    sessions = seen.groupBy(*SESSION).agg(
+        F.max_by(F.struct(*shown), F.struct("last_call_et", "snap_time")).alias("worst"),
+        *(F.count_if(in_state).alias(name) for name, in_state in counts.items()),
+    )
+    stuck = (F.col("worst.last_call_et") >= threshold.total_seconds()).eqNullSafe(True)
+    return sessions.select(*SESSION, stuck.alias("stuck"), "worst.*", *counts)
+
+
 def burst_or_leak(
     snapshots: DataFrame, min_sessions: int = FLOOD_SESSIONS, span: timedelta = timedelta(seconds=60)
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """The activity view: every activity with its entity, history, modules and rule values.
 
 Everything that depends only on the entity and the org is worked out first, once per case.
-Activities, of which one entity may have very many, are then joined to reduced tables only.
+Activities, of which one entity may have very many, are then joined to reduced tables only. The wide
+cases come last, so no whole row of the view is ever shuffled.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.dates import NO_DATE, moment
 from caseflow.operators import fields, history, rollups, rules
 from caseflow.operators.filters import Scope, valid_code_filter
-from caseflow.operators.joins import join_lookup
+from caseflow.operators.joins import join_lookup, shared
 from caseflow.sources.schemas import ENTACT
 from caseflow.sources.tables import Tables
 
@@ -53,7 +55,8 @@ _ASSIGNEE_COLUMNS = ("status", "assnro", "pickdt")
 
 # Where an activity and its entity have a column of the same name, the view shows the activity's.
 _ACTIVITY_COLUMNS = tuple(ACTIVITY_NAMES.get(name, name) for name in ENTACT.names)
-_RULE_COLUMNS = ("ind_941", "formatted_ind_941", "statind", "assnque", "pickdt", "qpickind")
+_INDICATOR_COLUMNS = ("ind_941", "formatted_ind_941", "statind")
+_QUEUE_COLUMNS = ("assnque", "pickdt", "qpickind")
 _MODULE_COLUMNS = ("selcode", "pyrent")
 
 # The display rules for an entity and for a case, each with the columns that it sets.
@@ -69,6 +72,7 @@ _CASE_RULES = {
     fields.effort_totals: ("tothrs", "tottouch"),
     fields.segment_flags: tuple(fields.SEGMENT_FLAG_DEFAULTS),
     rollups.late_due_flag: ("pyrent",),
+    rules.status_indicator: ("statind",),
 }
 
 
@@ -82,6 +86,17 @@ def entity_activity(activities: DataFrame, entities: DataFrame) -> DataFrame:
     return join_lookup(activities, entities, ["tinsid"], "inner")
 
 
+class Lookups(NamedTuple):
+    """The reduced tables that activities are joined to. One that the view's columns do not need is ``None``."""
+
+    # The columns that depend only on the entity and the org, with one row per case.
+    cases: DataFrame
+    # The status and latest assignment of each entity, assignee and class.
+    statuses: DataFrame | None
+    # Each case's share of the arguments of its pick dates.
+    pick_keys: DataFrame | None
+
+
 @dataclass(frozen=True)
 class ActivityView:
     """The view over ``tables``, or some of its ``columns``.
@@ -102,11 +117,11 @@ class ActivityView:
 
     def all_orgs(self) -> DataFrame:
         """Each activity once per org in its entity's history, or once with a null ``b_org`` without any."""
-        return self.rows_of(self.tables.read("entact"), self.cases())
+        return self.rows_of(self.tables.read("entact"), self.lookups())
 
     def per_org(self, orgs: Sequence[str]) -> DataFrame:
         """Each activity once for each of ``orgs`` (``scope_org``), with defaults where it has no history."""
-        return self.rows_of(self.tables.read("entact"), self.cases(orgs))
+        return self.rows_of(self.tables.read("entact"), self.lookups(orgs))
 
     def live_query(self, scope: Scope, now: datetime) -> DataFrame:
         """Answer the application's query from the base tables.
@@ -115,39 +130,48 @@ class ActivityView:
         measures age from the instant.
         """
         activities = self.tables.read("entact", where=scope.covers(now, from_midnight=False))
-        return self.rows_of(activities, self.cases([scope.org])).drop("scope_org")
+        return self.rows_of(activities, self.lookups([scope.org])).drop("scope_org")
 
-    def rows_of(self, activities: DataFrame, cases: DataFrame) -> DataFrame:
-        """The view rows of any batch or stream of ``entact`` rows, given the view's :meth:`cases`."""
+    def rows_of(self, activities: DataFrame, lookups: Lookups) -> DataFrame:
+        """The view rows of any ``entact`` rows, given the view's :meth:`lookups` for at least their entities."""
         rows = valid_code_filter(activities.withColumnsRenamed(ACTIVITY_NAMES))
-        if self._shows("status", "assnro"):
-            rows = history.status_and_assignment(rows, self.tables.read("trantrail"))
-        if self._shows("pickdt"):
-            # The case's columns pass through both joins as one value, which Spark copies as a block.
-            shown = F.struct(*cases.drop("tinsid", "pick_key").columns).alias("_case")
-            rows = entity_activity(rows, cases.select("tinsid", "pick_key", shown))
-            rows = rules.pick_date(rows, rules.rule_values(self.tables)).select("*", "_case.*")
-        else:
-            rows = entity_activity(rows, cases)
-        if self._shows(*RETIRED_NUMBERS, RETIRED_DATE):
-            rows = rows.withColumns({**dict.fromkeys(RETIRED_NUMBERS, F.lit(0)), RETIRED_DATE: moment(NO_DATE)})
-        return rows.selectExpr(*(["scope_org"] if "scope_org" in cases.columns else []), *self.columns)
-
-    def cases(self, orgs: Sequence[str] | None = None) -> DataFrame:
-        """The columns that depend only on the entity and the org, with one row per case."""
+        shown = {**dict.fromkeys(RETIRED_NUMBERS, F.lit(0)), RETIRED_DATE: moment(NO_DATE)}
+        if lookups.statuses is not None:
+            of_assignee = lookups.statuses
+            if lookups.pick_keys is not None:
+                # Pick dates are found for the few distinct assignees, and reach the activities with the status.
+                picks = rules.picks(history.assignee_segments(rows), lookups.pick_keys, rules.rule_values(self.tables))
+                by_segment = of_assignee.unionByName(picks, allowMissingColumns=True).groupBy(*history.SEGMENT_KEY)
+                from_trail = (F.max(name).alias(name) for name in ("status", "max_assnro"))
+                of_assignee = by_segment.agg(*from_trail, rules.choices("pick").alias("picks"))
+                shown["pickdt"] = rules.pick_date("picks")
+            rows = history.with_assignment(rows, of_assignee, lookups.statuses)
+            shown["status"] = history.or_pending("status")
+        rows = entity_activity(rows, lookups.cases).withColumns(shown)
+        return rows.selectExpr(*(["scope_org"] if "scope_org" in lookups.cases.columns else []), *self.columns)
+
+    def lookups(self, orgs: Sequence[str] | None = None) -> Lookups:
+        """Reduce all tables but the activities, for all orgs or for some."""
         trail = self.tables.read("trantrail", where=None if orgs is None else F.col("org").isin(*orgs))
-        if self._shows(*_RULE_COLUMNS):
-            # Every stored rule is a shuffle on its own arguments, so the entity's many other columns join later.
-            values = rules.rule_values(self.tables)
-            cases = rules.module_indicator(self.tables.read("ent").select("tinsid", *rules.RULE_INPUTS), values)
+        statuses = pick_keys = None
+        if self._shows(*_ASSIGNEE_COLUMNS):
+            statuses = shared(history.segment_statuses(self.tables.read("trantrail")))
+        if self._shows(*_QUEUE_COLUMNS):
+            # These rules need a shuffle on their own arguments, so the entity's many other columns join later.
+            cases = self.tables.read("ent").select("tinsid", *rules.RULE_INPUTS)
             cases = history.attach_latest_trail(cases, trail, orgs)
-            cases = rules.queue_pick(rules.gated_lookups(cases, values), values)
-            cases = cases.join(self._entities().drop(*rules.RULE_INPUTS, *_RULE_COLUMNS), "tinsid")
+            if self._shows("pickdt"):
+                cases = shared(cases)
+                pick_keys = cases.select("tinsid", "b_org", rules.pick_key())
+            values = rules.rule_values(self.tables)
+            cases = rules.queue_values(cases, values, date=self._shows("assnque"), pick=self._shows("qpickind"))
+            cases = cases.drop(*rules.RULE_INPUTS).join(self._entities().drop(*_QUEUE_COLUMNS), "tinsid")
         else:
             cases = history.attach_latest_trail(self._entities(), trail, orgs)
         cases = self._display(cases, _CASE_RULES)
-        wanted = {*self.columns, "scope_org", "pick_key"}.difference(_ACTIVITY_COLUMNS, _ASSIGNEE_COLUMNS)
-        return cases.selectExpr("tinsid", *(name for name in cases.columns if name in wanted))
+        wanted = {*self.columns, "scope_org", "b_org"}.difference(_ACTIVITY_COLUMNS, _ASSIGNEE_COLUMNS)
+        cases = cases.selectExpr("tinsid", *(name for name in cases.columns if name in wanted))
+        return Lookups(cases, statuses, pick_keys)
 
     def _entities(self) -> DataFrame:
         entities = self._display(self.tables.read("ent").withColumnRenamed("grade", "casegrade"), _ENTITY_RULES)
@@ -155,6 +179,8 @@ class ActivityView:
             entities = rollups.attach_module_rollup(entities, self.tables.read("dialmod"), self.balance_cutoff)
         if self._shows(*_MODULE_COLUMNS):
             entities = rollups.attach_module_summary(entities, self.tables.read("entmod"))
+        if self._shows(*_INDICATOR_COLUMNS):
+            entities = rules.entity_indicators(entities, rules.rule_values(self.tables))
         return entities
 
     def _display(self, rows: DataFrame, display_rules: Mapping[Callable, Sequence[str]]) -> DataFrame:

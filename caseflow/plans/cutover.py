@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.dates import midnight_of, moment, seconds_between
 from caseflow.operators.filters import Scope, recency_filter
-from caseflow.operators.reconcile import key_changes, reconcile_report
+from caseflow.operators.reconcile import key_changes, key_findings, reconcile_report
 from caseflow.plans.activity_view import ActivityView
 from caseflow.sources.schemas import ACTIVITY_KEY
 from caseflow.sources.tables import Tables
@@ -35,31 +35,47 @@ def _per_scope(
     return rows.where(wanted).withColumn("param_id", F.explode(F.array(*selecting))).dropna(subset="param_id")
 
 
-def validate_cutover(
+def _both_sides(
     tables: Tables, snapshot: DataFrame, scopes: Mapping[int, Scope], now: datetime
-) -> DataFrame:
-    """For each numbered scope, say whether ``snapshot`` and the live query agree in counts, keys and values."""
+) -> tuple[DataFrame, DataFrame]:
+    """What the live query and what the snapshot returns for each scope."""
     if not scopes:
         raise ValueError("a cutover check needs at least one parameter set")
     legacy = ActivityView(tables, CUTOVER_COLUMNS).per_org([scope.org for scope in scopes.values()])
-    checks = snapshot.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(scopes))).alias("param_id"))
-    report = reconcile_report(
+    return (
         _per_scope(legacy, "scope_org", scopes, now, from_midnight=False),
         _per_scope(snapshot, "b_org", scopes, now, from_midnight=True),
-        checks,
-        ACTIVITY_KEY,
-        CHECKED_COLUMNS,
     )
+
+
+def validate_cutover(
+    tables: Tables, snapshot: DataFrame, scopes: Mapping[int, Scope], now: datetime
+) -> DataFrame:
+    """For each numbered scope, say whether ``snapshot`` and the live query agree in counts, keys and values."""
+    sides = _both_sides(tables, snapshot, scopes, now)
+    checks = snapshot.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(scopes))).alias("param_id"))
+    report = reconcile_report(*sides, checks, ACTIVITY_KEY, CHECKED_COLUMNS)
     return report.toDF(*(name.replace("left", "legacy").replace("right", "snapshot") for name in report.columns))
 
 
+def cutover_findings(
+    tables: Tables, snapshot: DataFrame, scopes: Mapping[int, Scope], now: datetime
+) -> DataFrame:
+    """The keys for which a scope fails :func:`validate_cutover`, with the rows and values of both sides."""
+    sides = _both_sides(tables, snapshot, scopes, now)
+    return key_findings(*sides, ["param_id"], ACTIVITY_KEY, CHECKED_COLUMNS, ("legacy", "snapshot"))
+
+
 def staleness(snapshot: DataFrame, current: DataFrame) -> DataFrame:
-    """Per org, the natural keys that a refresh would insert, update or delete, and their entities.
+    """Per org, the natural keys that a refresh would insert, update or delete, and their distinct entities.
 
-    This is what users do not see while ``snapshot`` stands in for the ``current`` view.
+    This is what users do not see while ``snapshot`` stands in for the ``current`` view. Every
+    column of ``current`` is compared.
     """
-    changes = key_changes(snapshot, current, ["b_org", *ACTIVITY_KEY]).groupBy("b_org", "action")
-    return changes.agg(F.count("*").alias("natural_keys"), F.count_distinct("tinsid").alias("entities"))
+    changes = key_changes(snapshot, current, ["b_org", *ACTIVITY_KEY]).groupBy("b_org")
+    actions = ("inserted", "updated", "deleted")
+    counts = (F.count_if(F.col("action") == action).alias(f"{action}_keys") for action in actions)
+    return changes.agg(*counts, F.count_distinct("tinsid").alias("entities"))
 
 
 def age_histogram(view: DataFrame, org: str, now: datetime, days: int) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from caseflow.sources.stored import KeyedTable, StoredTable
 def _add_new_lines(table: StoredTable, lines: DataFrame) -> None:
     if table.exists():
         lines = lines.join(table.read().select("line_id"), "line_id", "left_anti")
-    table.put(lines, label=uuid.uuid4().hex)
+    table.append(lines)
 
 
 class TypedExtract:
@@ -53,15 +51,16 @@ class LatestHistory:
     """The ``latest`` history row of each entity and org, begun from the trail and updated from dumps."""
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        self.latest = KeyedTable(spark, f"{target}/latest", _newest_versions, max_parts=1)
+        self.latest = KeyedTable(spark, f"{target}/latest", _newest_versions, part_by="tinsid")
         self.quarantine = StoredTable(spark, f"{target}/quarantine")
 
     def start_from(self, trail: DataFrame) -> None:
-        """Take in the trail, unless that was already done."""
-        self.latest.upsert(_as_versions(trail, "trail", "row_id"), label="trail")
+        """Take in the trail, unless the table has already been started."""
+        if not self.latest.exists():
+            self.latest.upsert(_as_versions(trail, "trail", "row_id"))
 
     def upsert(self, lines: DataFrame) -> None:
         """Upsert the good lines and quarantine the bad. An older version never replaces a newer one."""
         parsed = parse_dump_lines(lines)
         _add_new_lines(self.quarantine, bad_lines(parsed))
-        self.latest.upsert(_as_versions(good_lines(parsed), "extract", "line_id"), label=uuid.uuid4().hex)
+        self.latest.upsert(_as_versions(good_lines(parsed), "extract", "line_id"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.operators.role_changes import ACCEPTED, judge_moves, rekey_assignments, update_logins
+from caseflow.operators.role_changes import ACCEPTED, judge_moves, reject_non_moves, rekey_assignments, update_logins
 from caseflow.session import materialize
 from caseflow.sources.stored import StoredTable
 
@@ -21,13 +23,32 @@ class RoleStore:
         self.roles = StoredTable(spark, f"{target}/roles")
         self.rejected = StoredTable(spark, f"{target}/rejected")
 
-    def rekey(self, before: DataFrame, changes: DataFrame) -> None:
-        """Store ``before`` with the sound moves applied, and the other requests with their verdict."""
+    def rekey(self, before: DataFrame, changes: DataFrame, notes: Mapping[str, str] | None = None) -> None:
+        """Store ``before`` with the sound moves applied, and every other request with its verdict."""
         before = before.drop("moved_from")
         verdicts = materialize(judge_moves(before, changes), "move-verdicts")
-        self.rejected.replace(verdicts.where(F.col("verdict") != ACCEPTED))
-        self.roles.replace(rekey_assignments(before, verdicts))
+        self.rejected.replace(verdicts.where(F.col("verdict") != ACCEPTED).union(reject_non_moves(changes)))
+        self.roles.replace(rekey_assignments(before, verdicts), notes=notes)
 
-    def update_logins(self, before: DataFrame, changes: DataFrame) -> None:
+    def update_logins(self, before: DataFrame, changes: DataFrame, notes: Mapping[str, str] | None = None) -> None:
         """Store ``before`` with the latest requested login of each role."""
-        self.roles.replace(update_logins(before.drop("change_id"), changes))
+        self.roles.replace(update_logins(before.drop("change_id"), changes), notes=notes)
+
+    def catch_up_moves(self, base: DataFrame, changes: DataFrame) -> None:
+        """:meth:`rekey` the stored roles, or at first ``base``, by the requests that it has not yet seen."""
+        self._catch_up(self.rekey, "last_move", base, changes)
+
+    def catch_up_logins(self, base: DataFrame, changes: DataFrame) -> None:
+        """:meth:`update_logins` of the stored roles, or at first of ``base``, by the requests not yet seen."""
+        self._catch_up(self.update_logins, "last_login", base, changes)
+
+    def _catch_up(self, job: Callable[..., None], note: str, base: DataFrame, changes: DataFrame) -> None:
+        """Each job's last request is committed with the roles, so neither job repeats itself or undoes the other."""
+        notes = self.roles.notes()
+        if note in notes:
+            changes = changes.where(F.col("change_id") > int(notes[note]))
+        last = changes.agg(F.max("change_id")).first()[0]
+        if last is not None:
+            job(self.roles.read() if self.roles.exists() else base, changes, {**notes, note: str(last)})
+        elif not self.roles.exists():
+            job(base, changes)

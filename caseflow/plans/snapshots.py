@@ -1,4 +1,4 @@
-"""Jobs that keep the activity and entity views as stored tables.
+"""Jobs that keep the activity, entity and module views as stored tables.
 
 Each may be stopped at any point and run again: the table shows the old rows until the new ones
 are complete.
@@ -9,15 +9,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.operators import reconcile
+from caseflow.functions.dates import or_no_date
+from caseflow.operators import matching, reconcile
 from caseflow.operators.history import attach_latest_trail
+from caseflow.operators.joins import join_lookup
 from caseflow.operators.rollups import MEASURES, attach_module_rollup
 from caseflow.operators.statistics import column_estimates
 from caseflow.plans.activity_view import ActivityView
+from caseflow.session import materialize
+from caseflow.sources.catalog import publish
+from caseflow.sources.schemas import BUSINESS_KEY
 from caseflow.sources.stored import StoredTable
 from caseflow.sources.tables import Tables
 
@@ -31,7 +37,7 @@ class Layout:
     filter, for searches for a single value.
     """
 
-    partition_by: Sequence[str] = ()
+    partition_by: str | None = None
     cluster_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     lookup_by: Sequence[str] = ()
@@ -39,31 +45,33 @@ class Layout:
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle and sort ``rows`` for writing. Spark splits large clusters and merges small ones."""
         clusters = {f"_cluster_{index}": F.expr(sql) for index, sql in enumerate(self.cluster_by)}
-        together = [*self.partition_by, *clusters]
+        together = [self.partition_by, *clusters] if self.partition_by else list(clusters)
         arranged = rows.withColumns(clusters).hint("rebalance", *together)
         return arranged.sortWithinPartitions(*together, *self.sort_by).drop(*clusters)
 
-    def table(self, spark: SparkSession, path: str, label_column: str | None = None) -> StoredTable:
+    def table(self, spark: SparkSession, path: str) -> StoredTable:
         """The table at ``path``, set up to be written in this layout."""
         options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self.lookup_by}
         options["parquet.bloom.filter.adaptive.enabled"] = "true"
-        return StoredTable(spark, path, partition_by=self.partition_by, label_column=label_column, options=options)
+        return StoredTable(spark, path, partition_by=self.partition_by, options=options)
 
 
 # The application filters on org, a range of dates and a range of codes, and looks up single entities.
 ACTIVITY_LAYOUT = Layout(
-    partition_by=("b_org",),
+    partition_by="b_org",
     cluster_by=("trunc(actdt, 'month')", "roid div 1000000"),
     sort_by=("roid", "actdt", "tinsid"),
     lookup_by=("tinsid",),
 )
-ORG_LAYOUT = replace(ACTIVITY_LAYOUT, partition_by=("scope_org",))
-ENTITY_LAYOUT = Layout(partition_by=("b_org",), cluster_by=("roid div 10000",), sort_by=("roid", "tinsid"))
+ORG_LAYOUT = replace(ACTIVITY_LAYOUT, partition_by="scope_org")
+ONE_ORG_LAYOUT = replace(ACTIVITY_LAYOUT, partition_by=None)
+ENTITY_LAYOUT = Layout(partition_by="b_org", cluster_by=("roid div 10000",), sort_by=("roid", "tinsid"))
+MODULE_LAYOUT = Layout(partition_by="m_status", cluster_by=("m_roid div 10000",), sort_by=("m_roid", "tinsid"))
 
 
-def statistics_of(table: StoredTable) -> StoredTable:
+def statistics_of(table: StoredTable, partition_by: str | None = None) -> StoredTable:
     """The column statistics that are kept beside ``table``."""
-    return StoredTable(table.spark, f"{table.path}/statistics")
+    return StoredTable(table.spark, f"{table.path}/statistics", partition_by=partition_by)
 
 
 def changes_of(table: StoredTable) -> StoredTable:
@@ -85,32 +93,35 @@ def refresh_activity_snapshot(view: ActivityView, target: str) -> StoredTable:
     return table
 
 
+def publish_activity_snapshot(view: ActivityView, target: str, name: str) -> None:
+    """Rebuild the stored view of all orgs as the catalog table ``name``, whose statistics the catalog keeps."""
+    publish(snapshot_refresh(view.all_orgs(), target, ACTIVITY_LAYOUT), name)
+
+
 def org_refresh(view: ActivityView, target: str, orgs: Sequence[str]) -> StoredTable:
     """Load or reload the rows and statistics of ``orgs``, creating the table if needed.
 
     Orgs that are loaded together share one pass over the input. Other orgs are not touched.
     """
     rows = view.per_org(orgs)
-    table = ORG_LAYOUT.table(rows.sparkSession, target, label_column="scope_org")
-    table.put(ORG_LAYOUT.arrange(rows), *orgs)
-    for org in orgs:
-        statistics_of(table).put(column_estimates(table.read(org)).withColumn("scope_org", F.lit(org)), org)
+    table = ORG_LAYOUT.table(rows.sparkSession, target)
+    table.replace_partitions(ORG_LAYOUT.arrange(rows), orgs)
+    estimates = (column_estimates(table.read([org])).withColumn("scope_org", F.lit(org)) for org in set(orgs))
+    statistics_of(table, "scope_org").replace_partitions(reduce(DataFrame.union, estimates), orgs)
     return table
 
 
-def merge_snapshot(fresh: DataFrame, target: str, keys: Sequence[str]) -> StoredTable:
+def merge_snapshot(fresh: DataFrame, target: str, keys: Sequence[str], layout: Layout) -> StoredTable:
     """Merge ``fresh`` into the table at ``target``: insert new keys, replace changed ones, remove the rest.
 
     Afterwards the table holds the rows of ``fresh``, each with the ``action`` taken on its key.
     """
-    table = StoredTable(fresh.sparkSession, target)
+    table = layout.table(fresh.sparkSession, target)
     if not table.exists():
-        table.replace(fresh.withColumn("action", F.lit("inserted")))
-        return table
-    stored, changes = table.read(), changes_of(table)
+        return snapshot_refresh(fresh.withColumn("action", F.lit("inserted")), target, layout)
+    stored, fresh, changes = table.read(), materialize(fresh, "fresh-rows"), changes_of(table)
     changes.replace(reconcile.key_changes(stored, fresh, keys))
-    table.replace(reconcile.apply_changes(stored, fresh, changes.read(), keys))
-    return table
+    return snapshot_refresh(reconcile.apply_changes(stored, fresh, changes.read(), keys), target, layout)
 
 
 def entity_view(tables: Tables, balance_cutoff: date) -> DataFrame:
@@ -129,3 +140,30 @@ def entity_view(tables: Tables, balance_cutoff: date) -> DataFrame:
 def refresh_entity_snapshot(tables: Tables, balance_cutoff: date, target: str) -> StoredTable:
     """Rebuild the stored entity view, so that queries by level never read the balances."""
     return snapshot_refresh(entity_view(tables, balance_cutoff), target, ENTITY_LAYOUT)
+
+
+def module_view(tables: Tables) -> DataFrame:
+    """One row per module of a known entity, with that entity's business key and the history row that fits best."""
+    modules = tables.read("entmod").withColumnsRenamed({"emodsid": "tinsid", "status": "m_status", "roid": "m_roid"})
+    trail = tables.read("trantrail", where=F.col("org").isin(*matching.MATCH_ORGS))
+    dates = ("assnro", "assnfld", "closedt")
+    details = trail.select("row_id", F.col("org").alias("b_org"), *(or_no_date(name).alias(name) for name in dates))
+    best = matching.best_trail(trail, modules.withColumnRenamed("m_roid", "probe_roid"), "assndt")
+    best = join_lookup(best, details, ["row_id"]).withColumnsRenamed({"probe_roid": "m_roid", "row_id": "trail_row_id"})
+
+    rows = join_lookup(modules, tables.read("ent").select("tinsid", *BUSINESS_KEY), ["tinsid"], "inner")
+    return join_lookup(rows, best, ["tinsid", "m_roid", "assndt"], nulls_match=True).select(
+        *("tinsid", *BUSINESS_KEY, "m_status", "m_roid", "mft", "period", "duedt", "selcode", "assndt"),
+        *("trail_row_id", "b_org", "trail_roid", "trail_status", *dates),
+    )
+
+
+def refresh_module_snapshot(tables: Tables, target: str) -> StoredTable:
+    """Rebuild the stored module view. If a join added or lost rows, fail and leave the earlier one in place."""
+    rows = materialize(module_view(tables), "module-view")
+    per_entity = tables.read("entmod").groupBy(F.col("emodsid").alias("tinsid")).count()
+    of_known_entities = per_entity.join(tables.read("ent"), "tinsid", "left_semi")
+    found, expected = rows.count(), of_known_entities.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    if found != expected:
+        raise ValueError(f"the module view has {found} rows for {expected} modules of known entities")
+    return snapshot_refresh(rows, target, MODULE_LAYOUT)

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.codes import is_valid_code
 from caseflow.operators import filters, history, rollups, rules
-from caseflow.plans.activity_view import ActivityView, activity_slice, entity_activity, read_activities
+from caseflow.plans import activity_view
+from caseflow.plans.activity_view import ActivityView, activity_slice, read_activities
 from caseflow.plans.snapshots import (
     ACTIVITY_LAYOUT,
+    ONE_ORG_LAYOUT,
     merge_snapshot,
     org_refresh,
+    publish_activity_snapshot,
     refresh_activity_snapshot,
     snapshot_refresh,
 )
-from caseflow.queries.standard import BALANCE_CUTOFF, LATEST_EXTRACT, NOW, SCOPE
+from caseflow.queries.standard import BALANCE_CUTOFF, LATEST_EXTRACT, NOW, SCOPE, VIEW_NAME
 from caseflow.session import materialize, work_folder
+from caseflow.sources.catalog import catalog_statistics
 from caseflow.sources.exports import report_export
 from caseflow.sources.schemas import ACTIVITY_KEY
 from caseflow.sources.tables import Tables, stream_table
@@ -29,7 +33,8 @@ _REPORT = ("tinsid", "roid", "actdt", "amount", "tp", "street", "street2")
 
 
 def _of_known_entities(tables: Tables) -> DataFrame:
-    return entity_activity(read_activities(tables).select(*_ACTIVITY), tables.read("ent").select("tinsid"))
+    activities = read_activities(tables).select(*_ACTIVITY)
+    return activity_view.entity_activity(activities, tables.read("ent").select("tinsid"))
 
 
 def activity_view_full(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +49,13 @@ def activity_snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select(*_ACTIVITY, "amount", "status", "assnro", *_FROM_TRAIL, "b_org")
 
 
+def activity_catalog_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the refreshed view as a catalog table for plain SQL, and return the statistics that the catalog holds."""
+    view = ActivityView(Tables.in_folder(spark, folder), balance_cutoff=BALANCE_CUTOFF)
+    publish_activity_snapshot(view, work_folder(spark, "activity-snapshot"), VIEW_NAME)
+    return catalog_statistics(spark, VIEW_NAME)
+
+
 def activity_snapshot_slice(spark: SparkSession, folder: str) -> DataFrame:
     """Store a snapshot of all orgs, and answer the application's query from it."""
     view = ActivityView(Tables.in_folder(spark, folder), _APPLICATION)
@@ -70,7 +82,7 @@ def activity_table_merge(spark: SparkSession, folder: str) -> DataFrame:
     tables, target = Tables.in_folder(spark, folder), work_folder(spark, "activity-merge")
     for state in (tables.extracted_before(LATEST_EXTRACT), tables):
         rows = ActivityView(state, (*_ACTIVITY, "amount", *_FROM_TRAIL)).per_org([SCOPE.org])
-        table = merge_snapshot(rows.drop("scope_org"), target, ACTIVITY_KEY)
+        table = merge_snapshot(rows.drop("scope_org"), target, ACTIVITY_KEY, ONE_ORG_LAYOUT)
     return table.read()
 
 
@@ -80,7 +92,7 @@ def activity_report_export(spark: SparkSession, folder: str) -> DataFrame:
     target = work_folder(spark, "activity-export")
     report = materialize(activity_slice(view.all_orgs(), SCOPE, NOW).select(*_REPORT), "activity-report")
     csv, json = (
-        report_export(report, f"{target}/{name}", name).read().select(F.lit(name).alias("format"), "*")
+        report_export(report, f"{target}/{name}", name).rows.select(F.lit(name).alias("format"), "*")
         for name in ("csv", "json")
     )
     return csv.union(json)
@@ -91,7 +103,7 @@ def activity_view_stream(spark: SparkSession, folder: str) -> DataFrame:
     view = ActivityView(Tables.in_folder(spark, folder), _APPLICATION)
     job = ActivityViewStream(spark, work_folder(spark, "activity-stream"), view)
     job.catch_up(stream_table(spark, folder, "entact"))
-    return job.read()
+    return job.rows.read()
 
 
 def activity_code_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,6 +118,14 @@ def activity_status(spark: SparkSession, folder: str) -> DataFrame:
     return history.resolve_status(_of_known_entities(tables), tables.read("trantrail"))
 
 
+def status_version_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """The activity keys whose status under the view's first rule differs from that under its rewritten rule."""
+    tables = Tables.in_folder(spark, folder)
+    activities = filters.valid_code_filter(read_activities(tables))
+    differing = history.status_version_diff(activities, tables.read("trantrail"), ACTIVITY_KEY)
+    return activity_view.entity_activity(differing, tables.read("ent").select("tinsid"))
+
+
 def activity_latest_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Each activity's latest assignment date under either of its assignees."""
     tables = Tables.in_folder(spark, folder)
@@ -115,26 +135,26 @@ def activity_latest_assignment(spark: SparkSession, folder: str) -> DataFrame:
 def activity_module_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Each activity with its entity's module counts, balances and indicator."""
     tables = Tables.in_folder(spark, folder)
-    entities = rules.module_indicator(tables.read("ent").select("tinsid", "tinfs"), rules.rule_values(tables))
+    entities = rules.entity_indicators(tables.read("ent").select("tinsid", "tinfs"), rules.rule_values(tables))
     entities = rollups.attach_module_rollup(entities, tables.read("dialmod"), BALANCE_CUTOFF)
-    activities = entity_activity(read_activities(tables).select(*_ACTIVITY), entities)
+    activities = activity_view.entity_activity(read_activities(tables).select(*_ACTIVITY), entities)
     return activities.select(*_ACTIVITY, *rollups.MEASURES.values(), "ind_941", "formatted_ind_941")
 
 
-def activities_with_entity(spark: SparkSession, folder: str) -> DataFrame:
+def entity_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Each activity with its entity's name, state and assessment. Activities without an entity drop out."""
     tables = Tables.in_folder(spark, folder)
     entities = tables.read("ent").select("tinsid", "tp", "state", "totassd")
-    return entity_activity(read_activities(tables).select(*_ACTIVITY, "amount"), entities)
+    return activity_view.entity_activity(read_activities(tables).select(*_ACTIVITY, "amount"), entities)
 
 
-def activities_under_node(spark: SparkSession, folder: str) -> DataFrame:
+def hierarchy_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The activities of every age and org whose assignee lies under the application's hierarchy node."""
     activities = read_activities(Tables.in_folder(spark, folder))
     return filters.hierarchy_filter(activities, SCOPE.elevel, SCOPE.level_value).select(*_ACTIVITY, "amount")
 
 
-def recent_activities(spark: SparkSession, folder: str) -> DataFrame:
+def recency_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The activities that a snapshot counts as recent, and whether the live query's stricter rule agrees."""
     activities = read_activities(Tables.in_folder(spark, folder))
     live_agrees = filters.is_recent(NOW, SCOPE.days, from_midnight=False).alias("in_live_query")

@@ -13,6 +13,7 @@ from caseflow.queries.common_sql import (
     activities,
     assignment_of_activity,
     checked_rows,
+    class_one,
     cleaned,
     has_history_in,
     node,
@@ -109,13 +110,27 @@ SELECT a.*, m.* EXCLUDE (tinsid), {_INDICATOR_FIELDS}
 FROM {_OF_KNOWN_ENTITIES} a JOIN ent e ON e.tinsid = a.tinsid JOIN {ENTITY_ROLLUPS} m ON m.tinsid = a.tinsid
 """
 
-ACTIVITIES_WITH_ENTITY_SQL = f"""
+ENTITY_ACTIVITY_SQL = f"""
 SELECT {KEY}, actdt, amount, tp, state, totassd FROM {_ALL} a JOIN {cleaned("ent")} e USING (tinsid)
 """
 
-ACTIVITIES_UNDER_NODE_SQL = f"SELECT {KEY}, actdt, amount FROM {_ALL} WHERE {node('roid', '2')} = 21"
+HIERARCHY_FILTER_SQL = f"SELECT {KEY}, actdt, amount FROM {_ALL} WHERE {node('roid', '2')} = 21"
 
-RECENT_ACTIVITIES_SQL = f"""
+RECENCY_FILTER_SQL = f"""
 SELECT {KEY}, actdt, actdt >= {NOW} - INTERVAL 730 DAY AS in_live_query
 FROM {_ALL} WHERE actdt >= {MIDNIGHT} - INTERVAL 730 DAY
 """
+
+STATUS_VERSION_DIFF_SQL = f"""
+WITH history AS {cleaned("trantrail")},
+judged AS (
+    SELECT *, {status_of_activity()} AS rewritten_status, (
+        SELECT min(h.row_id) FROM history h WHERE h.tinsid = a.tinsid AND h.roid = a.roid AND h.extrdt = (
+            SELECT coalesce(max(w.extrdt), {NO_DATE}) FROM history w
+            WHERE w.tinsid = a.tinsid AND w.roid = a.roid AND {class_one("w.segind")} = (a.mft IS DISTINCT FROM 0))
+    ) AS original_row_id
+    FROM (SELECT {KEY}, count(*) AS activities FROM {activities()} GROUP BY ALL) a)
+SELECT {KEY}, coalesce(status, 'P') AS original_status, rewritten_status, original_row_id, activities
+FROM judged LEFT JOIN (SELECT row_id, status FROM history) ON row_id = original_row_id
+WHERE original_status <> rewritten_status
+"""

@@ -50,16 +50,19 @@ def gated_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """The status indicator, queue date and pick date for each case and assignee with an activity on it."""
     tables = Tables.in_folder(spark, folder)
     values = rules.rule_values(tables)
-    cases = rules.gated_lookups(_cases(tables, *rules.RULE_INPUTS), values)
+    plain = _cases(tables, *rules.RULE_INPUTS)
+    cases = rules.status_indicator(rules.entity_indicators(rules.queue_values(plain, values, pick=False), values))
     assignees = read_activities(tables).select("tinsid", "roid").distinct()
-    picked = rules.pick_date(entity_activity(assignees, cases), values)
-    return picked.select("tinsid", "roid", "b_org", "statind", "assnque", "pickdt")
+    picks = rules.picks(assignees, plain.select(*_CASE, rules.pick_key()), values)
+    by_assignee = assignees.unionByName(picks, allowMissingColumns=True).groupBy(*assignees.columns)
+    picked = entity_activity(by_assignee.agg(rules.choices("pick").alias("picks")), cases)
+    return picked.select("tinsid", "roid", "b_org", "statind", "assnque", rules.pick_date("picks").alias("pickdt"))
 
 
 def queue_pick(spark: SparkSession, folder: str) -> DataFrame:
     """Each case's domestic or international assignee and that assignee's queue."""
     tables = Tables.in_folder(spark, folder)
-    cases = rules.queue_pick(_cases(tables, *rules.RULE_INPUTS), rules.rule_values(tables))
+    cases = rules.queue_values(_cases(tables, *rules.RULE_INPUTS), rules.rule_values(tables), date=False)
     return cases.select(*_CASE, "assignee", "qpickind")
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators import reconcile
-from caseflow.plans import levels
+from caseflow.plans import cutover, levels
 from caseflow.plans.activity_view import ActivityView, activity_slice
-from caseflow.plans.cutover import CHECKED_COLUMNS, CUTOVER_COLUMNS, age_histogram, staleness, validate_cutover
+from caseflow.plans.cutover import CHECKED_COLUMNS, CUTOVER_COLUMNS
 from caseflow.plans.snapshots import ACTIVITY_LAYOUT, snapshot_refresh
-from caseflow.queries.standard import CUTOVER_SCOPES, LATEST_EXTRACT, NOW, REPORTING_ORGS, SCOPE
+from caseflow.queries.standard import BALANCE_CUTOFF, CUTOVER_SCOPES, LATEST_EXTRACT, NOW, REPORTING_ORGS, SCOPE
 from caseflow.session import work_folder
+from caseflow.sources.exports import report_export
 from caseflow.sources.schemas import ACTIVITY_KEY
 from caseflow.sources.tables import Tables
 
@@ -19,12 +20,26 @@ def _plain_view(spark: SparkSession, folder: str) -> ActivityView:
     return ActivityView(Tables.in_folder(spark, folder), (*ACTIVITY_KEY, "actdt", "amount", "b_org"))
 
 
+def _whole_view(tables: Tables) -> DataFrame:
+    return ActivityView(tables, balance_cutoff=BALANCE_CUTOFF).all_orgs()
+
+
+def _store_previous_snapshot(spark: SparkSession, tables: Tables) -> DataFrame:
+    previous = _whole_view(tables.extracted_before(LATEST_EXTRACT))
+    return snapshot_refresh(previous, work_folder(spark, "activity-snapshot"), ACTIVITY_LAYOUT).read()
+
+
 def cutover_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Store a snapshot as of the previous extract, and check it against the live query for seven requests."""
     tables = Tables.in_folder(spark, folder)
-    previous = ActivityView(tables.extracted_before(LATEST_EXTRACT), CUTOVER_COLUMNS)
-    snapshot = snapshot_refresh(previous.all_orgs(), work_folder(spark, "activity-snapshot"), ACTIVITY_LAYOUT)
-    return validate_cutover(tables, snapshot.read(), CUTOVER_SCOPES, NOW)
+    return cutover.validate_cutover(tables, _store_previous_snapshot(spark, tables), CUTOVER_SCOPES, NOW)
+
+
+def cutover_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    """Write out the keys and values in which that stored snapshot departs from the live query, for each request."""
+    tables = Tables.in_folder(spark, folder)
+    findings = cutover.cutover_findings(tables, _store_previous_snapshot(spark, tables), CUTOVER_SCOPES, NOW)
+    return report_export(findings, work_folder(spark, "cutover-findings"), "parquet").rows
 
 
 def cutover_key_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,13 +61,12 @@ def cutover_value_diff(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_staleness(spark: SparkSession, folder: str) -> DataFrame:
     """How many keys and entities of each org a snapshot of the previous extract shows wrongly or not at all."""
     tables = Tables.in_folder(spark, folder)
-    states = (tables.extracted_before(LATEST_EXTRACT), tables)
-    return staleness(*(ActivityView(state, CUTOVER_COLUMNS).all_orgs() for state in states))
+    return cutover.staleness(_whole_view(tables.extracted_before(LATEST_EXTRACT)), _whole_view(tables))
 
 
 def activity_age_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """One org's view rows by age, which must not change between two refreshes."""
-    return age_histogram(_plain_view(spark, folder).all_orgs(), SCOPE.org, NOW, SCOPE.days)
+    return cutover.age_histogram(_plain_view(spark, folder).all_orgs(), SCOPE.org, NOW, SCOPE.days)
 
 
 def hierarchy_count_parity(spark: SparkSession, folder: str) -> DataFrame:

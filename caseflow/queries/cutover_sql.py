@@ -1,5 +1,6 @@
 """What the reports in :mod:`caseflow.queries.cutover` return, in DuckDB SQL."""
 
+from caseflow.queries.activities_sql import ACTIVITY_VIEW_FULL_SQL
 from caseflow.queries.common_sql import (
     BEFORE_LATEST_EXTRACT,
     KEY,
@@ -21,8 +22,8 @@ _EVERY_ORG = " UNION ALL ".join(
     f"SELECT '{org}' AS scope_org, * FROM {checked_rows(org)}" for org in ("CF", "CP", "AD", "SI")
 )
 
-CUTOVER_VALIDATION_REPORT_SQL = f"""
-WITH params(param_id, org, elevel, level_value, days) AS (
+_BOTH_SIDES = f"""
+params(param_id, org, elevel, level_value, days) AS (
     VALUES (1, 'CF', 2, 21, 730), (2, 'CF', 0, 0, 90), (3, 'CP', 2, 22, 365), (4, 'CP', 4, 2613, 730),
            (5, 'AD', 0, 0, 30), (6, 'SI', 6, 261337, 730), (7, 'AD', 2, 19, 0)),
 legacy AS (
@@ -30,7 +31,10 @@ legacy AS (
     WHERE {node("roid", "elevel")} = level_value AND actdt >= {NOW} - to_days(days)),
 stored AS (
     FROM params JOIN {checked_rows(None, BEFORE_LATEST_EXTRACT)} ON b_org = org
-    WHERE {node("roid", "elevel")} = level_value AND actdt >= {MIDNIGHT} - to_days(days)),
+    WHERE {node("roid", "elevel")} = level_value AND actdt >= {MIDNIGHT} - to_days(days))"""
+
+CUTOVER_VALIDATION_REPORT_SQL = f"""
+WITH {_BOTH_SIDES},
 only_legacy AS (SELECT param_id, {KEY} FROM legacy EXCEPT SELECT param_id, {KEY} FROM stored),
 only_stored AS (SELECT param_id, {KEY} FROM stored EXCEPT SELECT param_id, {KEY} FROM legacy),
 differing AS (
@@ -47,6 +51,24 @@ SELECT *, legacy_rows = snapshot_rows AND keys_only_legacy + keys_only_snapshot
 FROM counts
 """
 
+_SIDE_BY_SIDE = ", ".join(f"l.{name} AS legacy_{name}, s.{name} AS snapshot_{name}" for name in _CHECKED.split(", "))
+_PER_KEY = f"SELECT struct_pack(param_id, {KEY}) AS key, {_CHECKED}, count(*) AS copies"
+
+CUTOVER_DRILLDOWN_SQL = f"""
+WITH {_BOTH_SIDES},
+paired AS (
+    SELECT unnest(coalesce(l.key, s.key)), {_PAIR_DIFFERS} AS differs,
+           coalesce(l.copies, 0) AS legacy_rows, coalesce(s.copies, 0) AS snapshot_rows, {_SIDE_BY_SIDE}
+    FROM ({_PER_KEY} FROM legacy GROUP BY ALL) l
+    FULL JOIN ({_PER_KEY} FROM stored GROUP BY ALL) s ON l.key IS NOT DISTINCT FROM s.key)
+SELECT param_id, {KEY},
+       CASE WHEN snapshot_rows = 0 THEN 'only_legacy' WHEN legacy_rows = 0 THEN 'only_snapshot'
+            WHEN differs AND {KEY.replace(",", " IS NOT NULL AND")} IS NOT NULL THEN 'values_differ'
+            WHEN legacy_rows <> snapshot_rows THEN 'count_differs' END AS finding,
+       * EXCLUDE (param_id, {KEY}, differs)
+FROM paired WHERE finding IS NOT NULL
+"""
+
 CUTOVER_KEY_DIFF_SQL = f"""
 WITH legacy AS (SELECT {KEY} FROM {activities()} WHERE {_IN_LEGACY}),
 stored AS (SELECT {KEY} FROM {view_rows()} WHERE {_IN_SNAPSHOT})
@@ -64,18 +86,19 @@ SELECT * FROM (SELECT unnest([l, s], recursive := TRUE) FROM legacy l JOIN store
 ORDER BY {KEY}, src
 """
 
+_CONTENT_PER_KEY = f"""
+SELECT struct_pack(b_org, {KEY}) AS key, list_sort(list(to_json(v))) AS content
+FROM ({ACTIVITY_VIEW_FULL_SQL}) v GROUP BY key"""
+
 SNAPSHOT_STALENESS_SQL = f"""
 WITH stored AS (
-    SELECT {{'b_org': b_org, 'tinsid': tinsid, 'natural': ({KEY})}} AS key,
-           list_sort(list((actdt, {_CHECKED}))) AS content
-    FROM {checked_rows(None, BEFORE_LATEST_EXTRACT)} GROUP BY key),
-fresh AS (
-    SELECT {{'b_org': b_org, 'tinsid': tinsid, 'natural': ({KEY})}} AS key,
-           list_sort(list((actdt, {_CHECKED}))) AS content
-    FROM {checked_rows()} GROUP BY key)
-SELECT coalesce(s.key, f.key).b_org AS b_org,
-       CASE WHEN s.content IS NULL THEN 'inserted' WHEN f.content IS NULL THEN 'deleted' ELSE 'updated' END AS action,
-       count(*) AS natural_keys, count(DISTINCT coalesce(s.key, f.key).tinsid) AS entities
+    WITH entact AS (FROM entact WHERE {BEFORE_LATEST_EXTRACT}),
+    trantrail AS (FROM trantrail WHERE {BEFORE_LATEST_EXTRACT})
+    {_CONTENT_PER_KEY}),
+fresh AS ({_CONTENT_PER_KEY})
+SELECT coalesce(s.key, f.key).b_org AS b_org, count(*) FILTER (s.content IS NULL) AS inserted_keys,
+       count(*) FILTER (s.content <> f.content) AS updated_keys, count(*) FILTER (f.content IS NULL) AS deleted_keys,
+       count(DISTINCT coalesce(s.key, f.key).tinsid) AS entities
 FROM stored s FULL JOIN fresh f ON s.key IS NOT DISTINCT FROM f.key
 WHERE s.content IS DISTINCT FROM f.content GROUP BY ALL
 """

@@ -83,4 +83,4 @@ def cohort_trail_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Dump the live history of one group's entities as CSV, and return what the dump reads back as."""
     modules = read_table(spark, folder, "entmod")
     rows = matching.cohort_trails(_searched_trail(spark, folder), modules, COHORT_STATUS, COHORT_CODES)
-    return report_export(rows.select("row_id", *DUMP_FIELDS), work_folder(spark, "cohort-dump"), "csv").read()
+    return report_export(rows.select("row_id", *DUMP_FIELDS), work_folder(spark, "cohort-dump"), "csv").rows

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators import rollups
+from caseflow.plans.snapshots import refresh_module_snapshot
 from caseflow.queries.standard import BALANCE_CUTOFF
 from caseflow.session import work_folder
-from caseflow.sources.tables import read_table, stream_table
+from caseflow.sources.tables import Tables, read_table, stream_table
 from caseflow.streaming.cases import ModuleRollupStream
 
 
@@ -17,8 +18,8 @@ def module_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def module_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """The five measures over the whole balance table: the control totals for a rollup."""
-    return rollups.module_totals(read_table(spark, folder, "dialmod"), BALANCE_CUTOFF)
+    """The control totals that a rollup must add up to, and apart from them those of balances without an entity."""
+    return rollups.control_totals(read_table(spark, folder, "dialmod"), BALANCE_CUTOFF)
 
 
 def module_rollup_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,3 +32,8 @@ def module_rollup_stream(spark: SparkSession, folder: str) -> DataFrame:
 def module_selcode_and_due(spark: SparkSession, folder: str) -> DataFrame:
     """Each entity's lowest selection code and latest open due date."""
     return rollups.module_summary(read_table(spark, folder, "entmod"))
+
+
+def module_snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each module with its entity and its best history row, once the row count reconciles, and read it back."""
+    return refresh_module_snapshot(Tables.in_folder(spark, folder), work_folder(spark, "module-snapshot")).read()

@@ -1,5 +1,8 @@
 """What the reports in :mod:`caseflow.queries.modules` return, in DuckDB SQL."""
 
+from caseflow.queries.common_sql import NO_DATE, cleaned
+from caseflow.queries.history_sql import TRAIL_BEST_MATCH_SQL
+
 _BALANCES = """(
     SELECT modsid, round(baldue) AS balance, coalesce(rectype = 5, FALSE) AS due,
            coalesce(due AND dtper >= '2024-04-01', FALSE) AS recent, coalesce(rectype = 0, FALSE) AS missing
@@ -14,10 +17,24 @@ MODULE_ROLLUP_SQL = f"SELECT modsid, {_MEASURES} FROM {_BALANCES} WHERE modsid I
 
 MODULE_ROLLUP_STREAM_SQL = MODULE_ROLLUP_SQL
 
-MODULE_TOTALS_SQL = f"SELECT {_MEASURES} FROM {_BALANCES}"
+MODULE_TOTALS_SQL = f"SELECT modsid IS NOT NULL AS has_entity, {_MEASURES} FROM {_BALANCES} GROUP BY ALL"
 
 MODULE_SELCODE_AND_DUE_SQL = """
 SELECT emodsid, min(selcode) AS min_selcode,
        max(duedt) FILTER (status = 'O' AND mft IN (1, 9, 11, 12, 13, 14, 16, 64)) AS max_due
 FROM entmod WHERE emodsid IS NOT NULL GROUP BY ALL
 """
+
+_MATCHED_DATES = ", ".join(
+    f"if(t.row_id IS NULL, NULL, coalesce(t.{name}, {NO_DATE})) AS {name}" for name in ("assnro", "assnfld", "closedt")
+)
+
+MODULE_SNAPSHOT_REFRESH_SQL = f"""
+SELECT e.tinsid, e.tin, e.tinfs, e.tintt, m.status AS m_status, m.roid AS m_roid, m.mft, m.period, m.duedt, m.selcode,
+       m.assndt, t.row_id AS trail_row_id, t.org AS b_org, b.trail_roid, b.trail_status, {_MATCHED_DATES}
+FROM {cleaned("entmod")} m
+JOIN ent e ON e.tinsid = m.emodsid
+JOIN ({TRAIL_BEST_MATCH_SQL}) b
+  ON b.emodsid = m.emodsid AND b.roid IS NOT DISTINCT FROM m.roid AND b.assndt IS NOT DISTINCT FROM m.assndt
+LEFT JOIN trantrail t ON t.row_id = b.row_id
+"""

@@ -8,24 +8,24 @@ from pyspark.sql import functions as F
 from caseflow.operators import reconcile
 from caseflow.operators.drift import column_drift
 from caseflow.queries.standard import REPLICA_SENTINELS
+from caseflow.sources import tables
 from caseflow.sources.schemas import BUSINESS_KEY, ENT_REPLICA
-from caseflow.sources.tables import read_table, scan_table
 
 COMPARED_COLUMNS = tuple(name for name in ENT_REPLICA.names if name not in BUSINESS_KEY)
 
 _DEFAULTS = reconcile.stored_defaults(ENT_REPLICA, REPLICA_SENTINELS)
 
 
-def replica_scan(spark: SparkSession, folder: str) -> DataFrame:
+def scan_table(spark: SparkSession, folder: str) -> DataFrame:
     """The replica as all comparisons see it: typed by its declared schema, with empty text as null."""
-    return scan_table(spark, f"{folder}/ent_replica.parquet", ENT_REPLICA)
+    return tables.scan_table(spark, f"{folder}/ent_replica.parquet", ENT_REPLICA)
 
 
 def _both(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, folder, "ent"), replica_scan(spark, folder)
+    return tables.read_table(spark, folder, "ent"), scan_table(spark, folder)
 
 
-def replica_count_parity(spark: SparkSession, folder: str) -> DataFrame:
+def count_parity(spark: SparkSession, folder: str) -> DataFrame:
     """The row counts of both tables, and whether they match."""
     return reconcile.count_parity(*_both(spark, folder)).toDF("current_rows", "replica_rows", "counts_match")
 
@@ -35,7 +35,7 @@ def replica_key_diff(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.key_count_diff(*_both(spark, folder), BUSINESS_KEY, ("current", "replica"))
 
 
-def replica_missing_rows(spark: SparkSession, folder: str) -> DataFrame:
+def table_minus(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct rows that the replica lacks over all 77 columns, a missing prediction being its sentinel."""
     return reconcile.table_minus(*_both(spark, folder), ENT_REPLICA.names, REPLICA_SENTINELS)
 

@@ -42,9 +42,9 @@ def _with_sentinels(table: str) -> str:
         FROM (SELECT {", ".join(ENT_REPLICA.names)} FROM {cleaned(table)})"""
 
 
-REPLICA_SCAN_SQL = f"SELECT * FROM {cleaned('ent_replica')}"
+SCAN_TABLE_SQL = f"SELECT * FROM {cleaned('ent_replica')}"
 
-REPLICA_COUNT_PARITY_SQL = """
+COUNT_PARITY_SQL = """
 SELECT *, current_rows = replica_rows AS counts_match
 FROM (SELECT (SELECT count(*) FROM ent) AS current_rows, (SELECT count(*) FROM ent_replica) AS replica_rows)
 """
@@ -59,7 +59,7 @@ FULL JOIN (SELECT {_KEY}, count(*) AS n FROM ent_replica GROUP BY ALL) r ON {_SA
 WHERE e.n IS DISTINCT FROM r.n
 """
 
-REPLICA_MISSING_ROWS_SQL = f"{_with_sentinels('ent')} EXCEPT {_with_sentinels('ent_replica')}"
+TABLE_MINUS_SQL = f"{_with_sentinels('ent')} EXCEPT {_with_sentinels('ent_replica')}"
 
 REPLICA_VALUE_DIFF_SQL = f"""
 WITH compared AS (

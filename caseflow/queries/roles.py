@@ -44,6 +44,11 @@ def mixed_role_audit(spark: SparkSession, folder: str) -> DataFrame:
     return roles.mixed_role_audit(read_table(spark, folder, "entemp"))
 
 
+def mixed_role_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The mixed-role users, classed as canonical, messy or other by the flags of their roles."""
+    return roles.mixed_role_classes(read_table(spark, folder, "entemp"))
+
+
 def staff_mix_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Those of the mixed-role users who hold both a staff and a non-staff role."""
     return roles.prefix_mix_audit(read_table(spark, folder, "entemp"))

@@ -118,3 +118,14 @@ ends AS (SELECT seid, unnest(arg_max(roles, turn), recursive := TRUE) FROM state
 SELECT r.* REPLACE (ends.code AS roid), original_roid, moves
 FROM entemp r JOIN ends ON ends.seid = r.seid AND ends.original_roid = r.roid
 """
+
+MIXED_ROLE_CLASSES_SQL = f"""
+WITH {_USERS}
+SELECT seid, count(*) AS total_roles,
+       count(*) FILTER (elevel = -2 AND eactive = 'Y' AND primary_roid = 'N') AS proper_deactivated,
+       count(*) FILTER (elevel >= 0 AND eactive = 'A' AND primary_roid = 'Y') AS proper_active,
+       count(*) FILTER (elevel = -2 AND (eactive = 'A' OR primary_roid = 'Y')) AS inconsistent_roles,
+       CASE WHEN inconsistent_roles > 0 THEN 'messy'
+            WHEN proper_deactivated > 0 AND proper_active > 0 THEN 'canonical' ELSE 'other' END AS user_class
+FROM held SEMI JOIN mixed USING (seid) GROUP BY seid
+"""

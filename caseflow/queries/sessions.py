@@ -23,6 +23,11 @@ def session_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.session_fanout(read_table(spark, folder, "session_snaps"))
 
 
+def session_stuck_waits(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each session runs or only holds its connection, whether it is stuck, and what it waits on."""
+    return sessions.stuck_waits(read_table(spark, folder, "session_snaps"))
+
+
 def session_burst_or_leak(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the connections on each flooded statement came in one burst or built up slowly."""
     return sessions.burst_or_leak(read_table(spark, folder, "session_snaps"))

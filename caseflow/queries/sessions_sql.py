@@ -83,3 +83,15 @@ SELECT inst_id, time_bucket(INTERVAL 5 MINUTE, snap_time) AS window_start, sql_i
        count(DISTINCT machine) AS machines
 FROM seen WHERE sql_id IS NOT NULL GROUP BY inst_id, window_start, sql_id HAVING sessions >= 28
 """
+
+SESSION_STUCK_WAITS_SQL = f"""
+WITH {_SEEN}
+SELECT inst_id, sid, serial, coalesce(last_call_et >= 300, FALSE) AS stuck,
+       CASE status WHEN 'ACTIVE' THEN 'running' WHEN 'INACTIVE' THEN 'holding' ELSE 'other' END AS session_state,
+       snap_time, last_call_et, event, wait_class, blocking_session, sql_id, username, machine, program,
+       count(*) FILTER (session_state = 'running') OVER whole AS running_snaps,
+       count(*) FILTER (session_state = 'holding') OVER whole AS holding_snaps,
+       count(*) FILTER (session_state = 'other') OVER whole AS other_snaps
+FROM seen WINDOW whole AS (PARTITION BY inst_id, sid, serial)
+QUALIFY row_number() OVER (PARTITION BY inst_id, sid, serial ORDER BY last_call_et DESC NULLS LAST, snap_time DESC) = 1
+"""

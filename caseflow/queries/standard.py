@@ -18,6 +18,9 @@ BALANCE_CUTOFF = date(2024, 3, 31)
 SCOPE = Scope(org="CF", elevel=2, level_value=21, days=730)
 REPORTING_ORGS = ("CF", "CP", "AD", "SI")
 
+# The name under which the stored view is published in the catalog.
+VIEW_NAME = "activity_view"
+
 # The requests that are compared before a cutover. They cover four orgs, four levels and an empty result.
 CUTOVER_SCOPES = {
     1: Scope("CF", 2, 21, 730),

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from typing import NamedTuple
 
-from caseflow.sources.stored import StoredTable
+from pyspark.sql import DataFrame, SparkSession
+
+from caseflow.sources.files import Folder
+
+# The subfolder that holds the export, and one that Spark's readers skip, for unfinished and earlier ones.
+CURRENT, HIDDEN = "current", "_other"
 
 # Spark's defaults would trim spaces, split rows at line breaks in text and cut times to milliseconds.
 EXPORT_OPTIONS = {
@@ -31,16 +37,32 @@ EXPORT_OPTIONS = {
 }
 
 
-def report_export(rows: DataFrame, folder: str, file_format: str) -> StoredTable:
-    """Export ``rows`` as ``csv``, ``json`` or ``parquet``, in place of the earlier export to ``folder``.
+class Export(NamedTuple):
+    """The folder that holds an export's files, and its rows as they read back with their declared schema."""
+
+    path: str
+    rows: DataFrame
+
 
-    The returned table reads the export back with its declared schema, and its ``folders()`` name
-    the files to hand on. As in the database, CSV does not tell empty text from null.
+def report_export(rows: DataFrame, folder: str, file_format: str) -> Export:
+    """Export ``rows`` as ``csv``, ``json`` or ``parquet`` to ``<folder>/current``, in place of the earlier export.
+
+    That is a plain folder of files, which any tool can read. The earlier export stays there until the
+    new one is complete and is then set aside; nothing else in ``folder`` is touched. As in the
+    database, CSV does not tell empty text from null.
     """
     if file_format not in EXPORT_OPTIONS:
         raise ValueError(f"format must be one of {sorted(EXPORT_OPTIONS)}, not {file_format!r}")
-    export = StoredTable(
-        rows.sparkSession, folder, file_format=file_format, options=EXPORT_OPTIONS[file_format]
-    )
-    export.replace(rows)
-    return export
+    files, options, attempt = Folder(rows.sparkSession, folder), EXPORT_OPTIONS[file_format], uuid.uuid4().hex
+    rows.write.options(**options).save(f"{files.path}/{HIDDEN}/new-{attempt}", file_format)
+    if files.exists(CURRENT):
+        files.rename(CURRENT, f"{HIDDEN}/old-{attempt}")
+    files.rename(f"{HIDDEN}/new-{attempt}", CURRENT)
+    path = f"{files.path}/{CURRENT}"
+    return Export(path, rows.sparkSession.read.load(path, file_format, rows.schema, **options))
+
+
+def superseded_exports(spark: SparkSession, folder: str) -> list[str]:
+    """The earlier exports that were set aside in ``folder``. A retention job may remove them."""
+    files = Folder(spark, folder)
+    return [f"{files.path}/{HIDDEN}/{name}" for name in files.list(HIDDEN) if name.startswith("old-")]

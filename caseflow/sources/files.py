@@ -1,4 +1,4 @@
-"""The few file operations that stored tables need, on whichever file system Spark reads the path from."""
+"""The few file operations that stored tables and exports need, on any file system that Spark can read."""
 
 from __future__ import annotations
 
@@ -16,6 +16,10 @@ class Folder:
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._file_system = self._hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, name: str) -> bool:
+        """Whether there is such a file or subfolder."""
+        return self._file_system.exists(self._at(name))
+
     def list(self, name: str) -> list[str]:
         """Names inside a subfolder, sorted; none if it does not exist."""
         folder = self._at(name)
@@ -36,6 +40,13 @@ class Folder:
         with closing(self._file_system.create(self._at(name), False)) as stream:
             stream.write(text.encode())
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is not in use."""
+        target = self._at(new_name)
+        self._file_system.mkdirs(target.getParent())
+        if self._file_system.exists(target) or not self._file_system.rename(self._at(name), target):
+            raise FileExistsError(f"cannot rename {name} to {new_name} in {self.path}; is another job writing there?")
+
     def remove(self, name: str) -> None:
         """Remove a subfolder with all that it holds."""
         self._file_system.delete(self._at(name), True)

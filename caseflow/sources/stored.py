@@ -1,7 +1,7 @@
-"""Output tables whose every change is all or nothing.
+"""Parquet tables whose every change is all or nothing.
 
-Spark writes each change to a new folder under ``<path>/data``. An empty marker file under
-``<path>/commits`` then makes that folder part of the table. A job that stops before the marker
+Spark writes each change to a new folder under ``<path>/data``. One small file under
+``<path>/commits`` then names the folders that make up the table. A job that stops before that file
 leaves the table as it was, and a job may read the table that it replaces.
 """
 
@@ -9,32 +9,34 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Collection, Iterable, Mapping
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caseflow.functions.text import quoted
 from caseflow.sources.files import Folder
 
-_WHOLE, _PART, _UPSERT = "whole", "part", "upsert"
-
 
 class _Commit(NamedTuple):
-    version: str
-    kind: str
-    label: str
+    """A ``write`` and the ``folders`` in use after it. If it ``appends``, those of the commit before it count too."""
+
+    write: str
+    folders: list[str]
+    appends: bool
+    schema: dict
+    label: str | None
+    notes: dict[str, str]
 
 
 class StoredTable:
-    """A table that is replaced as a whole or one labelled part at a time.
+    """A table that is replaced as a whole or by partition, or appended to.
 
-    A label names what a write stands for, such as an org or a micro-batch. Writing a part again
-    under the same label replaces it, so repeating a load never doubles rows. If rows carry their
-    label in the partition column ``label_column``, one write can replace several parts.
+    A write may have a label that says what it stands for, such as a micro-batch. The work of a write
+    does not depend on how many came before it.
     """
 
     def __init__(
@@ -42,153 +44,176 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         *,
-        partition_by: Sequence[str] = (),
-        label_column: str | None = None,
-        file_format: str = "parquet",
+        partition_by: str | None = None,
         options: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._partition_by = list(partition_by)
-        self._label_column = label_column
-        self._format = file_format
+        self.partition_by = partition_by
         self._options = dict(options or {})
         self._files = Folder(spark, path)
-        self._written_here: set[_Commit] = set()
+        self._known_commits = 0
+        self._written_here: set[str] = set()
 
     def exists(self) -> bool:
         """Whether anything, even an empty result, has been committed."""
-        return bool(self._commits())
+        return self._count() > 0
+
+    def last_label(self) -> str | None:
+        """The label of the latest write, if there is one."""
+        return self._latest().label if self.exists() else None
 
-    def labels(self) -> list[str]:
-        """The label of every write that was ever committed, oldest first."""
-        return [commit.label for commit in self._commits()]
+    def notes(self) -> dict[str, str]:
+        """What the latest write recorded beside its rows."""
+        return self._latest().notes if self.exists() else {}
+
+    def last_written(self) -> str:
+        """The folder of the latest write. After :meth:`replace` it holds the whole table."""
+        return f"{self.path}/{self._latest().write}"
 
     def folders(self) -> list[str]:
-        """The folders that hold the table's rows now, for readers that do not use this class."""
-        return self._paths(commit.version for commit in self._current())
+        """The folders, one per partition, that hold exactly the table's rows, for readers without this class."""
+        return [f"{self.path}/{folder}" for folder in self._in_use()]
 
-    def notes(self, label: str | None = None) -> dict[str, str]:
-        """What the write of one part, or else the latest write, recorded beside its rows."""
-        return self._description(self._current([] if label is None else [label])[-1])["notes"]
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The committed rows of the table, or of some partitions. Later writes do not change the returned frame."""
+        return self._load(each for each in self._in_use() if partitions is None or _partition_of(each) in partitions)
 
-    def read(self, *labels: str) -> DataFrame:
-        """The committed rows of the table, or of some parts. Later writes do not change the returned frame."""
-        current = self._current(labels)
-        rows = self._load(current)
-        return self._merge_upserts(rows) if any(commit.kind == _UPSERT for commit in current) else rows
+    def read_last_appended(self) -> DataFrame:
+        """The rows of the latest :meth:`append` alone."""
+        return self._load(self._latest().folders)
 
-    def replace(self, rows: DataFrame, label: str = "all", notes: Mapping[str, str] | None = None) -> None:
+    def replace(self, rows: DataFrame, label: str | None = None, notes: Mapping[str, str] | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(rows, _WHOLE, [label], notes)
+        self._commit(rows, label, notes)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], label: str | None = None) -> None:
+        """Make ``rows``, even if there are none, the content of all these partitions at once. Others stay in place."""
+        kept = [each for each in self._in_use() if _partition_of(each) not in partitions] if self.exists() else []
+        self._commit(rows, label, self.notes(), kept=kept)
 
-    def put(self, rows: DataFrame, label: str, *further_labels: str, notes: Mapping[str, str] | None = None) -> None:
-        """Make ``rows``, even if there are none, the parts with these labels. Other parts are not touched."""
-        if further_labels and self._label_column is None:
-            raise ValueError("only a table with a label_column can take several parts in one write")
-        self._commit(rows, _PART, sorted({label, *further_labels}), notes)
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add ``rows``, unless the latest write already had this label."""
+        if label is None or label != self.last_label():
+            self._commit(rows, label, self.notes(), appends=self.exists())
 
     def superseded(self) -> list[str]:
         """Folders of replaced or abandoned writes. A retention job may remove them once their readers are done."""
-        commits = self._commits()
-        in_use, next_number = {commit.version for commit in _in_force(commits)}, _number(commits)
-        return self._paths(each for each in self._files.list("data") if each < next_number and each not in in_use)
+        if not self.exists():
+            return []
+        in_use = set(self._in_use())
+        partly_used = {folder.rpartition("/")[0] for folder in in_use} | {self._latest().write}
+        writes = (f"data/{name}" for name in self._files.list("data") if name < self._next_write())
+        unused = (self._partitions(each) if each in partly_used else [each] for each in writes if each not in in_use)
+        return [f"{self.path}/{folder}" for folders in unused for folder in folders if folder not in in_use]
 
     def discard_own_superseded(self) -> None:
         """Remove the superseded folders that this very object wrote, and no others."""
-        for version in self._written_here - {commit.version for commit in _in_force(self._commits())}:
-            self._files.remove(f"data/{version}")
-            self._written_here.remove(version)
-
-    def _load(self, commits: list[_Commit]) -> DataFrame:
-        description = self._description(commits[-1])
-        schema = StructType.fromJson(description["schema"])
-        reader = self.spark.read.format(description["format"]).schema(schema).options(**description["options"])
-        if not description["partition_by"]:
-            return reader.load(self._paths(commit.version for commit in commits))
-
-        def part(commit: _Commit) -> DataFrame:
-            rows, column = reader.load(self._paths([commit.version])), description["label_column"]
-            return rows.where(rows[column] == commit.label) if column and commit.kind == _PART else rows
-
-        return reduce(DataFrame.unionByName, map(part, commits)).selectExpr(*map(quoted, schema.names))
-
-    def _merge_upserts(self, rows: DataFrame) -> DataFrame:
-        raise ValueError(f"the table at {self.path} has upserts that only its KeyedTable can combine")
-
-    def _commit(self, rows: DataFrame, kind: str, labels: list[str], notes: Mapping[str, str] | None) -> None:
-        version = f"{_number(self._commits())}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.format(self._format).options(**self._options).partitionBy(self._partition_by)
-        writer.save(*self._paths([version]))
-        description = {
-            "schema": rows.schema.jsonValue(),
-            "format": self._format,
-            "options": self._options,
-            "partition_by": self._partition_by,
-            "label_column": self._label_column,
-            "notes": dict(notes or {}),
-        }
-        self._files.create(f"data/{version}/_table.json", json.dumps(description))
-        for label in labels:
-            self._files.create(f"commits/{version}.{kind}.{quote(label, safe='')}")
-        self._written_here.add(version)
-
-    def _paths(self, versions: Iterable[str]) -> list[str]:
-        return [f"{self.path}/data/{version}" for version in sorted(set(versions))]
-
-    def _commits(self) -> list[_Commit]:
-        markers = (name.split(".", 2) for name in self._files.list("commits"))
-        return [_Commit(version, kind, unquote(label)) for version, kind, label in markers]
-
-    def _current(self, labels: Sequence[str] = ()) -> list[_Commit]:
-        current = {commit.label: commit for commit in _in_force(self._commits())}
-        if not current:
+        in_use = self._in_use()
+        needed = {*in_use, *(folder.rpartition("/")[0] for folder in in_use), self._latest().write}
+        for folder in self._written_here - needed:
+            self._files.remove(folder)
+        self._written_here &= needed
+
+    def _load(self, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(self._latest().schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*paths).selectExpr(*map(quoted, schema.names))
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        label: str | None,
+        notes: Mapping[str, str] | None,
+        *,
+        kept: Iterable[str] = (),
+        appends: bool = False,
+    ) -> None:
+        number, write = self._count() + 1, f"data/{self._next_write()}-{uuid.uuid4().hex[:12]}"
+        rows.write.options(**self._options).parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
+        written = self._partitions(write) if self.partition_by else [write]
+        schema = rows.drop(KeyedTable.PART).schema.jsonValue()
+        commit = _Commit(write, [*kept, *written], appends, schema, label, dict(notes or {}))
+        self._files.create(f"{write}/_commit.json", json.dumps(commit._asdict()))
+        self._files.rename(f"{write}/_commit.json", _commit_file(number))
+        self._written_here |= {write, *written}
+
+    def _partitions(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._files.list(write) if "=" in name]
+
+    def _next_write(self) -> str:
+        """How the name of the next write's folder starts, which makes folders sort by age."""
+        return f"write_id={self._count() + 1:010d}"
+
+    def _count(self) -> int:
+        """The number of commits. They are numbered without gaps, so ever longer strides find it without a listing."""
+        stride = 1
+        while stride:
+            found = self._files.exists(_commit_file(self._known_commits + stride))
+            self._known_commits += stride * found
+            stride = stride * 2 if found else stride // 2
+        return self._known_commits
+
+    def _latest(self) -> _Commit:
+        if not self.exists():
             raise FileNotFoundError(f"no table has been committed at {self.path}")
-        return sorted(current[label] for label in labels or current)
+        return self._numbered(self._known_commits)
 
-    def _description(self, commit: _Commit) -> dict:
-        return json.loads(self._files.read(f"data/{commit.version}/_table.json"))
+    def _numbered(self, number: int) -> _Commit:
+        return _Commit(**json.loads(self._files.read(_commit_file(number))))
 
+    def _in_use(self) -> list[str]:
+        commits = [self._latest()]
+        while commits[-1].appends:
+            commits.append(self._numbered(self._known_commits - len(commits)))
+        return sorted(folder for commit in commits for folder in commit.folders)
 
-def _number(commits: list[_Commit]) -> str:
-    """How the version of the write after ``commits`` starts, which makes versions sort by age."""
-    return f"{len(commits):010d}"
 
+def _commit_file(number: int) -> str:
+    return f"commits/{number:010d}.json"
 
-def _in_force(commits: list[_Commit]) -> list[_Commit]:
-    """The latest commit of each label since the table was last replaced as a whole, oldest first."""
-    start = max((index for index, commit in enumerate(commits) if commit.kind == _WHOLE), default=0)
-    return sorted({commit.label: commit for commit in commits[start:]}.values())
+
+def _partition_of(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])
 
 
 class KeyedTable(StoredTable):
-    """A stored table with one row per key, kept current by upserts.
+    """A stored table with one row per key, in which an upsert rewrites only the parts that its rows fall into.
 
     ``combine`` reduces any mix of stored and new rows to one row per key, whatever their order.
-    An upsert writes only its own rows, and readers combine them with the rest. Once the table has
-    ``max_parts`` parts, the next upsert folds them into one. A large table is therefore rewritten
-    once in ``max_parts`` upserts and not on each.
+    ``part_by`` is a column of the key, which is hashed into as many parts as the session that starts
+    the table has shuffle partitions, or an expression over the key, such as a day, that names the part.
     """
 
+    PART = "table_part"
+
     def __init__(
-        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], max_parts: int = 16
+        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], part_by: Column | str
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, partition_by=self.PART)
         self._combine = combine
-        self._max_parts = max_parts
-
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Combine ``rows`` into the table, unless an upsert with this label was already committed."""
-        commits = self._commits()
-        if any(commit.label == label for commit in commits):
-            return
-        self.discard_own_superseded()
-        if not commits:
-            self.replace(self._combine(rows), label)
-        elif len(_in_force(commits)) < self._max_parts:
-            self._commit(self._combine(rows), _UPSERT, [label], None)
-        else:
-            self.replace(self._combine(self._load(_in_force(commits)).unionByName(rows)), label)
-
-    def _merge_upserts(self, rows: DataFrame) -> DataFrame:
-        return self._combine(rows)
+        self._buckets = self.notes().get("buckets") or spark.conf.get("spark.sql.shuffle.partitions")
+        part = F.pmod(F.xxhash64(part_by), F.lit(int(self._buckets))) if isinstance(part_by, str) else part_by
+        self._part = F.coalesce(part.cast("string"), F.lit("none"))
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the parts that ``rows`` fall into, and so all that have one of their keys."""
+        return self.read(self._parts_of(rows))
+
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Combine ``rows`` into the table, unless the latest write already had this label."""
+        if not self.exists():
+            self.replace(self._in_parts(rows), label, {"buckets": self._buckets})
+        elif label is None or label != self.last_label():
+            self.discard_own_superseded()
+            touched = self._parts_of(rows)
+            self.replace_partitions(self._in_parts(self.read(touched).unionByName(rows)), touched, label)
+
+    def _parts_of(self, rows: DataFrame) -> set[str]:
+        return {part for (part,) in rows.select(self._part).distinct().collect()}
+
+    def _in_parts(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows).withColumn(self.PART, self._part).hint("rebalance", self.PART)

@@ -6,22 +6,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from caseflow.operators.history import latest_trail
+from caseflow.operators.joins import join_lookup
 from caseflow.operators.rollups import add_up_rollups, balance_addends
-from caseflow.plans.activity_view import ActivityView
-from caseflow.session import materialize
-from caseflow.sources.stored import KeyedTable
-from caseflow.streaming.job import BatchwiseJob, StreamJob
+from caseflow.plans.activity_view import ActivityView, Lookups
+from caseflow.session import cached, work_folder
+from caseflow.sources.stored import KeyedTable, StoredTable
+from caseflow.streaming.job import StreamJob
 
 
-class LatestTrailStream(BatchwiseJob):
+class LatestTrailStream(StreamJob):
     """Keeps the ``latest`` trail row of each entity and org. An older version never replaces a newer one."""
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
-        self.latest = KeyedTable(spark, f"{target}/latest", latest_trail)
+        self.latest = KeyedTable(spark, f"{target}/latest", latest_trail, part_by="tinsid")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Leave out rows that name no entity."""
@@ -32,13 +32,13 @@ class LatestTrailStream(BatchwiseJob):
         self.latest.upsert(batch, label)
 
 
-class ModuleRollupStream(BatchwiseJob):
+class ModuleRollupStream(StreamJob):
     """Keeps the module ``rollup`` of each entity while balance rows arrive."""
 
     def __init__(self, spark: SparkSession, target: str, cutoff: date) -> None:
         super().__init__(spark, target)
         self.cutoff = cutoff
-        self.rollup = KeyedTable(spark, f"{target}/rollup", add_up_rollups)
+        self.rollup = KeyedTable(spark, f"{target}/rollup", add_up_rollups, part_by="modsid")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Turn each balance into what it adds to its entity's measures."""
@@ -50,21 +50,33 @@ class ModuleRollupStream(BatchwiseJob):
 
 
 class ActivityViewStream(StreamJob):
-    """Appends the view rows of arriving activities to a table laid out by org.
+    """Appends the view ``rows`` of arriving activities to a table laid out by org.
 
-    The other tables stand still. Their cases are computed once when the job starts, not for each batch.
+    The other tables stand still. They are reduced and stored by entity once, when the job starts,
+    and a batch reads only the parts, and shuffles only the rows, of its own entities.
     """
 
     def __init__(self, spark: SparkSession, target: str, view: ActivityView) -> None:
         super().__init__(spark, target)
         self.view = view
+        self.rows = StoredTable(spark, f"{target}/view", partition_by="b_org")
+        self._lookups: list[KeyedTable | None] = []
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """Join the activities to the cases. Spark's file sink commits each batch exactly once."""
-        rows = self.view.rows_of(stream, materialize(self.view.cases(), "cases"))
-        return rows.writeStream.format("parquet").partitionBy("b_org").option("path", f"{self.target}/view")
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Store the view's lookups."""
+        self._lookups = [None if rows is None else self._stored(rows) for rows in self.view.lookups()]
+        return stream
 
-    def read(self) -> DataFrame:
-        """The view rows of all committed batches."""
-        stored = self.spark.read.schema(self.view.all_orgs().schema).parquet(f"{self.target}/view")
-        return stored.select(*self.view.columns)
+    def process(self, batch: DataFrame, label: str) -> None:
+        """Join the activities to the lookups of their entities."""
+        with cached(batch.select(F.col("actsid").alias("tinsid")).distinct()) as entities:
+            lookups = (
+                table and join_lookup(table.read_near(entities), entities, ["tinsid"], "left_semi")
+                for table in self._lookups
+            )
+            self.rows.append(self.view.rows_of(batch, Lookups(*lookups)), label)
+
+    def _stored(self, lookup: DataFrame) -> KeyedTable:
+        table = KeyedTable(self.spark, work_folder(self.spark, "view-lookup"), lambda rows: rows, part_by="tinsid")
+        table.upsert(lookup)
+        return table

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from caseflow.operators.extracts import add_up_tallies, bad_lines, good_lines, line_tallies, parse_dump_lines
 from caseflow.session import cached
 from caseflow.sources.stored import KeyedTable, StoredTable
-from caseflow.streaming.job import BatchwiseJob
+from caseflow.streaming.job import StreamJob
 
 
-class DumpIngest(BatchwiseJob):
+class DumpIngest(StreamJob):
     """Appends good lines to ``typed`` and bad ones to ``quarantine``, and keeps ``tallies`` per file.
 
     It takes any stream of ``file_name`` and ``line``, such as :func:`caseflow.sources.tables.stream_dumps`
@@ -21,7 +21,7 @@ class DumpIngest(BatchwiseJob):
         super().__init__(spark, target)
         self.typed = StoredTable(spark, f"{target}/typed")
         self.quarantine = StoredTable(spark, f"{target}/quarantine")
-        self.tallies = KeyedTable(spark, f"{target}/tallies", add_up_tallies)
+        self.tallies = KeyedTable(spark, f"{target}/tallies", add_up_tallies, part_by="file_name")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Validate and type each line."""
@@ -30,6 +30,6 @@ class DumpIngest(BatchwiseJob):
     def process(self, batch: DataFrame, label: str) -> None:
         """Write the batch's share of all three tables."""
         with cached(batch) as lines:
-            self.typed.put(good_lines(lines), label)
-            self.quarantine.put(bad_lines(lines), label)
+            self.typed.append(good_lines(lines), label)
+            self.quarantine.append(bad_lines(lines), label)
             self.tallies.upsert(line_tallies(lines), label)

@@ -5,47 +5,35 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 
 class StreamJob(ABC):
-    """A streaming job that keeps all it knows under ``target``. A new job on the same folder resumes it."""
+    """A job that gives each micro-batch to the batch operators, which can split a hot key.
+
+    It keeps all it knows in stored tables under ``target``, and a new job on the same folder resumes
+    it. After a stop, Spark offers the last batch again under the same label, and the tables use that
+    label to take it only once.
+    """
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         self.spark = spark
         self.target = target
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Row-by-row work that comes first. Only filters and projections made here reach the scan."""
+        return stream
+
     @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's work on ``stream`` and where it goes."""
+    def process(self, batch: DataFrame, label: str) -> None:
+        """Apply one micro-batch. Applying it again, or after a stop midway, has the same outcome."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process new input at an interval such as ``"5 minutes"``, or else what is there now and then stop."""
-        writer = self.writer(stream).option("checkpointLocation", f"{self.target}/progress")
+        writer = self.prepare(stream).writeStream.option("checkpointLocation", f"{self.target}/progress")
+        writer = writer.foreachBatch(lambda batch, number: self.process(batch, f"batch-{number}"))
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all input that has arrived so far, and return when that is done."""
         self.start(stream).awaitTermination()
-
-
-class BatchwiseJob(StreamJob):
-    """A job that gives each micro-batch to the batch operators, which can split a hot key.
-
-    Spark's state store would give all rows of a key to one task, so these jobs keep their state in
-    stored tables. After a stop, Spark offers the last batch again under the same label, and the
-    tables use that label to take it only once.
-    """
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Row-by-row work that comes first. Only filters and projections made here reach the scan."""
-        return stream
-
-    @abstractmethod
-    def process(self, batch: DataFrame, label: str) -> None:
-        """Apply one micro-batch. Applying it again, or after a stop midway, has the same outcome."""
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """Send the prepared stream to :meth:`process`."""
-        batches = self.prepare(stream).writeStream
-        return batches.foreachBatch(lambda batch, number: self.process(batch, f"batch-{number}"))

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from caseflow.operators.history import latest_per_key
 from caseflow.operators.joins import join_lookup
-from caseflow.operators.role_changes import ACCEPTED, REQUEST_COLUMNS, judge_moves_in_turn
+from caseflow.operators.role_changes import ACCEPTED, REQUEST_COLUMNS, judge_moves_in_turn, reject_non_moves
 from caseflow.session import cached
 from caseflow.sources.stored import KeyedTable, StoredTable
-from caseflow.streaming.job import BatchwiseJob
+from caseflow.streaming.job import StreamJob
 
 
 def _most_moved(roles: DataFrame) -> DataFrame:
     return latest_per_key(roles, ["seid", "original_roid"], "moves", [])
 
 
-class RekeyStream(BatchwiseJob):
+class RekeyStream(StreamJob):
     """Keeps the ``roles``, each with its ``original_roid`` and number of ``moves``, and every request's verdict.
 
     Requests must arrive in the order of ``change_id``. All moves of a batch are committed together.
@@ -25,7 +25,7 @@ class RekeyStream(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
-        self.roles = KeyedTable(spark, f"{target}/roles", _most_moved)
+        self.roles = KeyedTable(spark, f"{target}/roles", _most_moved, part_by="seid")
         self.verdicts = StoredTable(spark, f"{target}/verdicts")
 
     def rejected(self) -> DataFrame:
@@ -36,7 +36,7 @@ class RekeyStream(BatchwiseJob):
         """Store the roles as they stand before the first request, unless the job has run before."""
         if not self.roles.exists():
             unmoved = {"original_roid": F.col("roid"), "moves": F.lit(0).cast("long")}
-            self.roles.replace(roles.withColumns(unmoved))
+            self.roles.upsert(roles.withColumns(unmoved))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Keep the columns that describe a move."""
@@ -44,14 +44,15 @@ class RekeyStream(BatchwiseJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         """Judge the batch against the stored roles of its users, and upsert the roles that moved."""
-        if label not in self.roles.labels():
+        if label != self.roles.last_label():
             users = batch.select("seid").distinct()
-            with cached(join_lookup(self.roles.read(), users, ["seid"], "left_semi")) as roles:
+            with cached(join_lookup(self.roles.read_near(users), users, ["seid"], "left_semi")) as roles:
                 self._apply(batch, roles, label)
 
     def _apply(self, batch: DataFrame, roles: DataFrame, label: str) -> None:
-        self.verdicts.put(judge_moves_in_turn(roles, batch), label)
-        accepted = self.verdicts.read(label).where(F.col("verdict") == ACCEPTED)
+        verdicts = judge_moves_in_turn(roles, batch).unionByName(reject_non_moves(batch), allowMissingColumns=True)
+        self.verdicts.append(verdicts, label)
+        accepted = self.verdicts.read_last_appended().where(F.col("verdict") == ACCEPTED)
         journeys = accepted.groupBy("seid", F.col("role").alias("roid")).agg(
             F.max_by("new_roid", "change_id").alias("last_roid"), F.count("*").alias("steps")
         )

@@ -21,15 +21,18 @@ from caseflow.operators.logs import LogSearch
 from caseflow.operators.runs import DAILY_LOAD, EVENT_COLUMNS, RunFormat
 from caseflow.session import cached
 from caseflow.sources.stored import StoredTable
-from caseflow.streaming.job import BatchwiseJob
+from caseflow.streaming.job import StreamJob
 
 
-class RunWatch(BatchwiseJob):
+class RunWatch(StreamJob):
     """Appends each of its ``findings`` once, and sets ``late`` events aside.
 
     ``pending`` is the job's state: the events after the watermark, and those of runs that have
     been open for no longer than ``patience``. It is rewritten with each batch, so trigger the job
     every few minutes and not every second.
+
+    One event from the far future would make all later ones late and silence the job. It therefore
+    fails when a whole batch lies behind the watermark, and goes on after :meth:`rewind`.
     """
 
     patience = timedelta(hours=3)
@@ -68,37 +71,46 @@ class RunWatch(BatchwiseJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         """Advance the watermark, report what that decides, and keep the rest pending."""
-        if label not in self.pending.labels():
+        if label != self.pending.last_label():
             with cached(batch):
                 self._advance(batch, label)
 
     def _advance(self, batch: DataFrame, label: str) -> None:
         previous = self._watermark()
         newest = batch.agg(F.max("indexed_at")).first()[0]
+        if newest is not None and newest < previous:
+            raise ValueError(
+                f"all events of {label} were indexed by {newest}, before the watermark {previous}; "
+                "if an event with a wrong time moved it there, rewind it"
+            )
         watermark = previous if newest is None else max(previous, newest - self.lateness)
 
         watched = batch.where("watched").drop("watched")
         is_late = (F.col("indexed_at") - F.col("ts") > F.lit(self.lateness)) | (F.col("ts") < moment(previous))
-        self.late.put(watched.where(is_late), label)
+        self.late.append(watched.where(is_late), label)
 
         events = watched.where(~is_late & self.is_needed()).select(*EVENT_COLUMNS)
         if self.pending.exists():
             events = events.union(self.pending.read())
         is_settled = F.col("ts") < moment(watermark)
         settled = events.where(is_settled)
-        self.findings.put(self.decide(settled, watermark), label)
+        self.findings.append(self.decide(settled, watermark), label)
         self._keep_pending(events.where(~is_settled).union(self._awaited(settled, watermark)), label, watermark)
 
     def finish(self) -> None:
         """Decide all pending runs because the log has ended. The stream must have stopped."""
         if not self.pending.exists():
             return
-        last_batch = self.pending.labels()[-1]
+        last_batch = self.pending.last_label()
         if not last_batch.endswith("-end"):
             events = self.pending.read()
-            self.findings.put(self.decide(events, None), f"{last_batch}-end")
+            self.findings.append(self.decide(events, None), f"{last_batch}-end")
             self._keep_pending(events.limit(0), f"{last_batch}-end", self._watermark())
 
+    def rewind(self, watermark: datetime) -> None:
+        """Set the watermark back after a wrong time moved it. Runs that were given up meanwhile stay lost."""
+        self._keep_pending(self.pending.read(), self.pending.last_label(), watermark)
+
     def _watermark(self) -> datetime:
         return datetime.fromisoformat(self.pending.notes()["watermark"]) if self.pending.exists() else datetime.min
 

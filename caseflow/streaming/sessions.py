@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-from itertools import takewhile
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators.joins import join_lookup
 from caseflow.operators.sessions import FLOOD_KEY, FLOOD_SESSIONS, statement_floods, statement_sightings
-from caseflow.sources.stored import KeyedTable, StoredTable
-from caseflow.streaming.job import BatchwiseJob
+from caseflow.session import cached
+from caseflow.sources.stored import KeyedTable
+from caseflow.streaming.job import StreamJob
 
 
 def _latest_counts(alerts: DataFrame) -> DataFrame:
@@ -20,11 +20,11 @@ def _latest_counts(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy(*FLOOD_KEY).agg(*counts)
 
 
-class FloodWatch(BatchwiseJob):
+class FloodWatch(StreamJob):
     """Keeps one row in ``alerts`` per instance, time window and statement that many sessions ran.
 
     Counts are exact and no row is too late: the ``sightings`` behind them are kept, and each batch
-    counts again only the windows that it touches.
+    counts again only the windows that it touches. It rewrites only their hours and their days of alerts.
     """
 
     def __init__(
@@ -37,8 +37,10 @@ class FloodWatch(BatchwiseJob):
         super().__init__(spark, target)
         self.min_sessions = min_sessions
         self.window = window
-        self.sightings = StoredTable(spark, f"{target}/sightings")
-        self.alerts = KeyedTable(spark, f"{target}/alerts", _latest_counts, max_parts=1)
+        day = F.col("window_start").cast("date")
+        hour = F.concat_ws("h", day, F.hour("window_start"))
+        self.sightings = KeyedTable(spark, f"{target}/sightings", lambda seen: seen.distinct(), part_by=hour)
+        self.alerts = KeyedTable(spark, f"{target}/alerts", _latest_counts, part_by=day)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Keep the columns that the counts need."""
@@ -46,19 +48,8 @@ class FloodWatch(BatchwiseJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         """Record the batch's sightings, and update the alerts of their windows."""
-        first, last = batch.agg(F.min("snap_time"), F.max("snap_time")).first()
-        earlier = [other for other in dict.fromkeys(self.sightings.labels()) if other != label]
-        reach = max(last or datetime.min, self._reach(earlier[-1]) if earlier else datetime.min)
-        self.sightings.put(statement_sightings(batch, self.window), label, notes={"reach": reach.isoformat()})
-
-        touched = self.sightings.read(label)
-        if first is not None:
-            overlapping = list(takewhile(lambda other: first - self._reach(other) < self.window, reversed(earlier)))
-            if overlapping:
-                windows = touched.select(*FLOOD_KEY).distinct()
-                touched = touched.union(join_lookup(self.sightings.read(*overlapping), windows, FLOOD_KEY, "left_semi"))
-        self.alerts.upsert(statement_floods(touched, self.min_sessions), label)
-
-    def _reach(self, label: str) -> datetime:
-        """The latest snapshot up to and including one batch. Batches that reach no touched window are not read."""
-        return datetime.fromisoformat(self.sightings.notes(label)["reach"])
+        with cached(statement_sightings(batch, self.window)) as seen:
+            self.sightings.upsert(seen, label)
+            windows = seen.select(*FLOOD_KEY).distinct()
+            touched = join_lookup(self.sightings.read_near(seen), windows, FLOOD_KEY, "left_semi")
+            self.alerts.upsert(statement_floods(touched, self.min_sessions), label)

@@ -11,9 +11,21 @@ from pyspark.sql import functions as F
 from caseflow.operators.filters import Scope
 from caseflow.plans import snapshots
 from caseflow.plans.activity_view import VIEW_COLUMNS, ActivityView, activity_slice
-from caseflow.plans.cutover import CUTOVER_COLUMNS, validate_cutover
+from caseflow.plans.cutover import CUTOVER_COLUMNS, cutover_findings, validate_cutover
+from caseflow.sources.catalog import catalog_statistics
 from caseflow.sources.tables import Tables
-from tests.support import CODE, EARLIER, LATER, OTHER_CODE, assert_same_rows, rows_of, tables_of, values
+from tests.support import (
+    CODE,
+    EARLIER,
+    LATER,
+    OTHER_CODE,
+    assert_same_rows,
+    final_plan,
+    rows_of,
+    settings,
+    tables_of,
+    values,
+)
 
 EVERYTHING_IN_CF = Scope("CF", 0, 0, 365)
 
@@ -46,7 +58,7 @@ def test_the_live_query_keeps_what_the_snapshot_drops(spark):
     assert rows_of(view.live_query(EVERYTHING_IN_CF, LATER), "b_org", "tdacnt") == [(None, 0)]
 
 
-@pytest.mark.parametrize("columns", [["tinsid", "pyrent"], ["assnque", "city", "closedt"], ["assnro", "bal_941"]])
+@pytest.mark.parametrize("columns", [["pickdt", "pyrent"], ["assnque", "city", "closedt"], ["assnro", "bal_941"]])
 def test_some_columns_alone_equal_those_of_the_whole_view(spark, odd_folder, whole_view, columns):
     narrow = ActivityView(Tables.in_folder(spark, odd_folder), columns, LATER.date())
     assert_same_rows(narrow.all_orgs(), whole_view.select(columns))
@@ -99,6 +111,29 @@ def test_a_refresh_replaces_all_rows_and_their_statistics(spark, tmp_path):
     assert rows_of(statistics, "row_count", "distinct_estimate", "min_number", "max_number") == [(2, 2, 1, 2)]
 
 
+def test_plain_sql_finds_the_latest_published_view_with_its_partitions_and_statistics(spark, tmp_path):
+    for orgs in (["AD", "SI"], ["CF", "cf", None]):
+        view = ActivityView(one_entity(spark, orgs, activities=2), CUTOVER_COLUMNS)
+        snapshots.publish_activity_snapshot(view, f"{tmp_path}/it's here", "published")
+    assert_same_rows(spark.table("published"), view.all_orgs())
+    statistics = set(rows_of(catalog_statistics(spark, "published")))
+    assert {("b_org", 6, 2, 2), ("tdacnt", 6, 0, 3), ("assnro", 6, 6, 0)} < statistics
+
+    request = "SELECT tdacnt FROM published WHERE b_org = 'CF' AND actdt >= TIMESTAMP_NTZ '2024-01-01'"
+    with settings(spark, {"spark.sql.cbo.enabled": "true", "spark.sql.maxMetadataStringLength": "2000"}):
+        assert rows_of(spark.sql(request)) == [(1,), (1,)]
+        assert "InMemoryFileIndex(1 paths)" in final_plan(spark.sql(request))
+        assert "rowCount=6" in spark.sql("EXPLAIN COST SELECT * FROM published").first()[0]
+
+
+def test_publishing_refuses_a_name_whose_data_it_would_delete(spark, tmp_path):
+    spark.range(1).write.saveAsTable("managed")
+    view = ActivityView(one_entity(spark, ["CF"]), CUTOVER_COLUMNS)
+    with pytest.raises(ValueError, match="not an external table"):
+        snapshots.publish_activity_snapshot(view, str(tmp_path), "managed")
+    assert spark.table("managed").count() == 1
+
+
 def test_a_reload_replaces_one_org_even_with_nothing(spark, tmp_path):
     def load(orgs: list[str], activities: int):
         view = ActivityView(one_entity(spark, ["CF"], activities), ["tinsid", "roid", "actdt", "b_org"])
@@ -113,7 +148,8 @@ def test_a_reload_replaces_one_org_even_with_nothing(spark, tmp_path):
 
 def test_a_merge_inserts_replaces_and_removes_keys_and_can_be_repeated(spark, tmp_path):
     def merge(*rows: tuple):
-        return snapshots.merge_snapshot(values(spark, "key int, value string", *rows), str(tmp_path), ["key"])
+        fresh = values(spark, "key int, value string", *rows)
+        return snapshots.merge_snapshot(fresh, str(tmp_path), ["key"], snapshots.Layout(cluster_by=["key"]))
 
     merge((None, "same"), (1, "old"), (2, "twice"), (2, "twice"), (3, "gone"))
     fresh = [(None, "same"), (1, "new"), (2, "twice"), (4, "added")]
@@ -130,3 +166,7 @@ def test_a_cutover_passes_on_a_current_snapshot_and_fails_on_a_stale_one(spark):
     nothing_to_compare = (2, 0, 0, 0, 0, 0, True)
     assert rows_of(validate_cutover(tables, current, scopes, LATER)) == [(1, 1, 1, 0, 0, 0, True), nothing_to_compare]
     assert rows_of(validate_cutover(tables, stale, scopes, LATER)) == [(1, 1, 1, 0, 0, 1, False), nothing_to_compare]
+    findings = cutover_findings(tables, stale, scopes, LATER)
+    assert rows_of(findings, "param_id", "finding", "legacy_tdacnt", "snapshot_tdacnt") == [(1, "values_differ", 2, 1)]
+    doubled = cutover_findings(tables, current.union(current), scopes, LATER)
+    assert rows_of(doubled, "finding", "legacy_rows", "snapshot_rows") == [("count_differs", 1, 2)]

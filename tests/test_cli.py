@@ -12,25 +12,28 @@ from pyspark.sql import DataFrame
 from caseflow.cli import main
 from caseflow.queries.catalog import REPORTS
 from caseflow.sources.stored import StoredTable
-from caseflow.streaming.roles import RekeyStream
-from tests.support import assert_same_rows, deliver, expected_sql, run_sql
+from tests.support import assert_same_rows, deliver, expected_sql, rows_of, run_sql
 
 NARROW_VIEW = "--balance-cutoff 2024-03-31 --columns tinsid roid aroid mft period actdt tdacnt tdicnt naicscd b_org"
 REQUEST = "--org CF --elevel 2 --level-value 21 --days 730 --now 2025-06-30T12:00"
 DAILY_LOADER = """--origin index_name=kube_test cluster_name=north namespace=cases container_name=loader
     --pod-prefix loader-daily --term dailyLogger"""
 
-# For a standard report, the command that gives it and the subfolder of the target that holds it.
+# For a standard report, the command that gives it and the subfolder of the target that holds its table or export.
 COMMANDS = {
-    "role_conflicts": ("report --name role_conflicts --format json", ""),
-    "activity_live_query": (f"query-activities {NARROW_VIEW} {REQUEST} --format parquet", ""),
+    "role_conflicts": ("report --name role_conflicts --format parquet", "current"),
+    "count_parity": ("report --name count_parity --format parquet", "current"),
+    "activity_live_query": (f"query-activities {NARROW_VIEW} {REQUEST} --format parquet", "current"),
     "entity_snapshot_refresh": ("refresh-entities --balance-cutoff 2024-03-31", ""),
-    "cohort_trail_dump": ("dump-cohort --status 0 --codes 26133700 26133799", ""),
+    "cohort_trail_dump": ("dump-cohort --status 0 --codes 26133700 26133799 --format parquet", "current"),
     "extract_trail_upsert": ("upsert-dumps", "latest"),
     "role_rekey": ("rekey-roles", "roles"),
     "role_login_update": ("update-logins", "roles"),
-    "log_failed_runs": (f"search-runs {DAILY_LOADER} --now 2025-06-30 --days-back 1", ""),
-    "session_statement_lookup": ("find-sessions --format parquet", ""),
+    "log_failed_runs": (f"search-runs {DAILY_LOADER} --now 2025-06-30 --days-back 1 --format parquet", "current"),
+    "session_statement_lookup": ("find-sessions --format parquet", "current"),
+    "module_snapshot_refresh": ("refresh-modules", ""),
+    "activity_view_stream": (f"follow-activities {NARROW_VIEW}", "view"),
+    "role_rekey_stream": ("follow-role-moves", "roles"),
     "latest_trail_stream": ("follow-trail", "latest"),
     "module_rollup_stream": ("follow-balances --balance-cutoff 2024-03-31", "rollup"),
     "session_flood_stream": ("follow-sessions", "alerts"),
@@ -65,7 +68,9 @@ def outcomes(spark, odd_folder, tmp_path_factory) -> tuple[Path, dict[str, Futur
 def test_a_command_with_the_standard_parameters_gives_the_report(spark, odd_folder, outcomes, report):
     targets, statuses = outcomes
     assert statuses[report].result() == 0
-    assert_holds_report(StoredTable(spark, str(targets / report / COMMANDS[report][1])).read(), odd_folder, report)
+    path = targets / report / COMMANDS[report][1]
+    rows = spark.read.parquet(str(path)) if path.name == "current" else StoredTable(spark, str(path)).read()
+    assert_holds_report(rows, odd_folder, report)
 
 
 def test_loading_an_org_and_merging_it_give_the_same_rows(spark, odd_folder, tmp_path):
@@ -75,16 +80,25 @@ def test_loading_an_org_and_merging_it_give_the_same_rows(spark, odd_folder, tmp
     assert_same_rows(loaded.drop("scope_org"), merged.drop("action"))
 
 
-def test_followed_activities_are_plain_parquet(spark, odd_folder, tmp_path):
-    run(f"follow-activities --tables {odd_folder} --target {tmp_path} {NARROW_VIEW}")
-    assert_holds_report(spark.read.parquet(f"{tmp_path}/view"), odd_folder, "activity_view_stream")
+def test_moves_and_logins_build_on_each_other_and_reruns_change_nothing(spark, tmp_path):
+    first, second, third = range(85906201, 85906204)
+    deliver(tmp_path, "entemp", [{"seid": "u", "roid": first}])
+    moves = [{"old_roid": first, "new_roid": second, "new_unix_login": "new"}, {"old_roid": second, "new_roid": third}]
+    deliver(tmp_path, "role_changes", [{"change_id": number, "seid": "u", **move} for number, move in enumerate(moves)])
+    stored = StoredTable(spark, f"{tmp_path}/out/roles")
+    for _ in range(2):
+        for command in ("rekey-roles", "update-logins"):
+            run(f"{command} --tables {tmp_path} --target {tmp_path}/out")
+        assert rows_of(stored.read(), "roid", "unix_login") == [(second, "new")]
+    deliver(tmp_path, "role_changes", [{"change_id": 2, "seid": "u", **moves[1]}])
+    run(f"rekey-roles --tables {tmp_path} --target {tmp_path}/out")
+    assert rows_of(stored.read(), "roid", "unix_login") == [(third, "new")]
 
 
-def test_followed_role_moves_are_read_through_their_job(spark, odd_folder, tmp_path):
-    run(f"follow-role-moves --tables {odd_folder} --target {tmp_path}")
-    assert_holds_report(RekeyStream(spark, str(tmp_path)).roles.read(), odd_folder, "role_rekey_stream")
-    with pytest.raises(ValueError, match="upserts"):
-        StoredTable(spark, f"{tmp_path}/roles").read()
+def test_stuck_sessions_are_found_by_the_given_threshold(spark, tmp_path):
+    deliver(tmp_path, "session_snaps", [{"sid": seconds, "last_call_et": seconds} for seconds in (59, 60)])
+    run(f"find-stuck-sessions --stuck-after 60 --tables {tmp_path} --target {tmp_path}/out --format json")
+    assert rows_of(spark.read.json(f"{tmp_path}/out/current"), "sid") == [(60,)]
 
 
 def test_a_dump_loads_alike_from_a_table_and_from_a_landing_folder(spark, tmp_path):
@@ -103,11 +117,12 @@ def test_a_dump_loads_alike_from_a_table_and_from_a_landing_folder(spark, tmp_pa
 def test_a_trained_model_scores_again_and_the_earlier_export_is_listed(spark, odd_folder, tmp_path, capsys):
     assert run(f"train-backfill --tables {odd_folder} --target {tmp_path}/trained") == 0
     for _ in range(2):
-        run(f"score-backfill --tables {odd_folder} --model {tmp_path}/trained/model --target {tmp_path}/scored")
+        model = f"--model {tmp_path}/trained/model"
+        run(f"score-backfill --tables {odd_folder} {model} --target {tmp_path}/scored --format parquet")
     run(f"list-superseded --target {tmp_path}/scored")
     first_export, second_export, superseded = capsys.readouterr().out.splitlines()
-    assert first_export == superseded != second_export
-    assert_same_rows(*(StoredTable(spark, f"{tmp_path}/{name}").read() for name in ("scored", "trained/proposals")))
+    assert first_export == second_export != superseded
+    assert_same_rows(spark.read.parquet(second_export), StoredTable(spark, f"{tmp_path}/trained/proposals").read())
 
 
 def test_training_fails_without_any_class_to_learn_from(spark, tmp_path):
@@ -118,15 +133,17 @@ def test_training_fails_without_any_class_to_learn_from(spark, tmp_path):
 def test_a_refreshed_snapshot_is_exported_and_checked(spark, odd_folder, tmp_path, capsys):
     snapshot, export, parameters = tmp_path / "snapshot", tmp_path / "export", tmp_path / "sets.csv"
     run(f"refresh-activities --tables {odd_folder} --target {snapshot} {NARROW_VIEW} status assnro")
-    run(f"export-activities --snapshot {snapshot} --target {export} {REQUEST} --columns tinsid actdt naicscd")
-    assert_holds_report(StoredTable(spark, str(export)).read(), odd_folder, "activity_snapshot_slice")
+    run(f"export-activities --snapshot {snapshot} --target {export} {REQUEST} --columns tinsid roid tdacnt")
+    exported = spark.read.csv(f"{export}/current", "tinsid long, roid long, tdacnt int", header=True)
+    assert_holds_report(exported, odd_folder, "activity_snapshot_slice")
 
     check = f"check-cutover --tables {odd_folder} --snapshot {snapshot} --parameter-sets {parameters} --now 2025-06-30"
     passing = "param_id,org,elevel,level_value,days\n1,AD,2,19,0\n"
     parameters.write_text(passing)
     assert run(check) == 0
     parameters.write_text(passing + "2,CF,0,0,730\n")
-    assert run(check) == 1
+    assert run(f"{check} --findings {tmp_path}/findings --format json") == 1
+    assert set(rows_of(spark.read.json(f"{tmp_path}/findings/current"), "param_id", "finding")) == {(2, "only_legacy")}
     assert "passed=False" in capsys.readouterr().out.splitlines()[-1]
 
 

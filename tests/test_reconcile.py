@@ -6,9 +6,11 @@ from collections import Counter
 from itertools import product
 from random import Random
 
+from pyspark.sql import functions as F
+
 from caseflow.operators import reconcile
 from caseflow.operators.drift import MAX_PAIRED_ROWS, column_drift
-from tests.support import rows_of, values
+from tests.support import rows_of, settings, values
 
 SHAPE = "key int, value string"
 
@@ -46,6 +48,16 @@ def test_repeated_keys_multiply_into_every_differing_pair(spark):
     assert rows_of(shown) == [("left", "a", 150 * 141), ("right", "b", 150 * 141)]
 
 
+def test_a_key_with_billions_of_equal_pairs_costs_only_its_rows(spark):
+    equal = spark.range(60_000).selectExpr("id", "int(id * 0) AS key", "'same' AS value")
+    changed = values(spark, SHAPE, *[(0, "other")] * 2)
+    spread = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, spread):
+        pairs = reconcile.changed_columns(equal, equal.drop("id").union(changed), ["key"], ["value"])
+        tasks = rows_of(pairs.withColumn("task", F.spark_partition_id()).groupBy("task").count(), "count")
+    assert sum(count for (count,) in tasks) == 120_000 and tasks[-1][0] < 40_000
+
+
 def test_drift_of_crowded_and_sparse_keys_equals_pairing_all_rows(spark):
     random, defaults = Random(3), {"text": (" ",), "number": (0,)}
     keys = [*[1] * (MAX_PAIRED_ROWS * 3), 2, 2, 3, None]

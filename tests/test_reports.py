@@ -14,6 +14,7 @@ from tests.support import assert_same_rows, expected_sql, run_sql, settings
 
 # Reports that estimate or learn, and so have tests of their own in place of SQL.
 INEXACT = {
+    "activity_catalog_publish",
     "column_distinct_estimates",
     "column_histogram_estimates",
     "frequent_value_estimates",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from caseflow.operators import roles
 from caseflow.operators.role_changes import judge_moves, judge_moves_in_turn
 from caseflow.plans.role_updates import RoleStore
-from tests.support import column_of, frame, rows_of
+from tests.support import column_of, frame, rows_of, values
 
 FIRST, SECOND, THIRD, FOURTH = range(85906201, 85906205)
 IN_OTHER_ORG = 85916201
@@ -65,12 +65,22 @@ def test_a_batch_is_judged_against_the_roles_before_it_and_a_stream_in_turn(spar
     assert list(zip(as_batch, in_turn)) == list(moves.values())
 
 
+def test_a_user_with_very_many_requests_is_judged_in_turn_beside_one_with_a_single_request(spark):
+    there_and_back = spark.range(30_001).selectExpr(
+        "id AS change_id", "'u' AS seid", f"{FIRST} + id % 2 AS old_roid", f"{SECOND} - id % 2 AS new_roid"
+    )
+    single = [(-1, "u", IN_OTHER_ORG, IN_OTHER_ORG + 1), (-2, "nobody", FIRST, SECOND)]
+    changes = there_and_back.union(values(spark, there_and_back.schema.toDDL(), *single))
+    judged = judge_moves_in_turn(held(spark, SECOND, IN_OTHER_ORG), changes).groupBy("verdict", "role").count()
+    assert rows_of(judged) == [("accepted", SECOND, 30_000), ("accepted", IN_OTHER_ORG, 1), ("no_role", None, 2)]
+
+
 def test_a_move_carries_over_all_fields_and_a_stopped_batch_changes_nothing(spark, tmp_path):
     store = RoleStore(spark, str(tmp_path))
-    store.rekey(held(spark, FIRST, SECOND), requests(spark, (FIRST, THIRD), (SECOND, IN_OTHER_ORG)))
+    store.rekey(held(spark, FIRST, SECOND), requests(spark, (FIRST, THIRD), (SECOND, IN_OTHER_ORG), (SECOND, None)))
     moved = [(SECOND, 4, f"was {SECOND}", None), (THIRD, 4, f"was {FIRST}", FIRST)]
     assert rows_of(store.roles.read(), "roid", "elevel", "title", "moved_from") == moved
-    assert rows_of(store.rejected.read(), "change_id", "verdict") == [(1, "org_change")]
+    assert rows_of(store.rejected.read(), "change_id", "verdict") == [(1, "org_change"), (2, "no_move")]
 
     unreadable = store.roles.read().withColumn("title", F.raise_error("the job stops here").cast("string"))
     with pytest.raises(PySparkException):

@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 
 from caseflow.operators import ordered
 from caseflow.operators.joins import join_lookup, join_spans
-from caseflow.plans.activity_view import ActivityView
 from caseflow.plans.snapshots import Layout
 from caseflow.queries import activities, cases, history, modules
-from caseflow.sources.tables import Tables, stream_table
-from caseflow.streaming.cases import ActivityViewStream
-from caseflow.streaming.job import BatchwiseJob
+from caseflow.sources.tables import stream_table
+from caseflow.streaming.job import StreamJob
 from tests.support import assert_same_rows, final_plan, minutes, rows_of, settings, values
 
 ROWS = 60_000
@@ -102,22 +100,22 @@ def test_every_window_for_first_rows_is_limited_before_its_shuffle(spark, sample
 def test_streams_keep_the_adaptive_execution_that_their_joins_rely_on(spark, sample_folder, tmp_path):
     plans = []
 
-    class Probe(BatchwiseJob):
+    class Probe(StreamJob):
         def process(self, batch: DataFrame, label: str) -> None:
             plans.append(final_plan(batch.groupBy("roid").count()))
 
-    arriving = stream_table(spark, sample_folder, "entact")
-    Probe(spark, str(tmp_path / "probe")).catch_up(arriving)
-    view = ActivityView(Tables.in_folder(spark, sample_folder), ["tinsid", "b_org"])
-    query = ActivityViewStream(spark, str(tmp_path / "view"), view).start(arriving)
-    query.awaitTermination()
-    plans.append(query._jsq.explainInternal(False))
-    assert len(plans) == 2 and all("AdaptiveSparkPlan" in plan for plan in plans)
+    Probe(spark, str(tmp_path)).catch_up(stream_table(spark, sample_folder, "entact"))
+    assert len(plans) == 1 and "AdaptiveSparkPlan" in plans[0]
 
 
-def test_the_whole_view_needs_no_python_and_no_join_without_keys(spark, sample_folder):
-    plan = final_plan(activities.activity_view_full(spark, sample_folder))
-    assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan)
+def test_without_broadcasts_the_whole_view_shuffles_little_and_never_a_whole_row(spark, sample_folder):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}):
+        plan = final_plan(activities.activity_view_full(spark, sample_folder))
+    assert not re.search("Python|Arrow|NestedLoop|Cartesian|Broadcast", plan)
+    assert len(re.findall(r"FileScan .*trantrail", plan)) == 2
+    assert plan.count("- Exchange ") <= 26
+    above_last_join, last_join = re.split(r"Join", plan)[:2]
+    assert "Exchange" not in above_last_join and "Inner" in last_join.splitlines()[0]
 
 
 @pytest.mark.parametrize(

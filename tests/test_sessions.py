@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
+from caseflow.functions.dates import moment
 from caseflow.operators import sessions
-from caseflow.operators.blocking import blocking_chains
+from caseflow.operators.blocking import blocking_chains, head_blockers
 from caseflow.queries.sessions import failed_run_sessions
 from tests.odd_tables import write_tables
 from tests.support import frame, minutes, rows_of
@@ -74,3 +77,15 @@ def test_chains_of_any_length_reach_their_root_and_cycles_do_not(spark):
         expected.update({sid: (chain[0], depth, statement, False) for depth, sid in enumerate(chain[1:], 1)})
     traced = rows_of(blocking_chains(snapshot_of(spark, rows)), "sid", "root_sid", "depth", "root_sql_id", "deadlocked")
     assert traced == [(sid, *expected[sid]) for sid in sorted(expected)]
+
+
+def test_one_session_can_hold_up_many_full_blocks(spark):
+    first = snapshot_of(spark, {0: {"sql_id": "root"}})
+    waiting = spark.range(1, 40_000).select(
+        F.lit(1).alias("inst_id"),
+        moment(minutes(0)).alias("snap_time"),
+        F.col("id").alias("sid"),
+        F.when(F.col("id") % 2 == 0, F.col("id") + 1).otherwise(0).alias("blocking_session"),
+    )
+    heads = head_blockers(first.unionByName(waiting, allowMissingColumns=True))
+    assert rows_of(heads, "sid", "sql_id", "waiting_sessions", "longest_chain") == [(0, "root", 39_999, 2)]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 from itertools import product
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -14,8 +13,9 @@ from pyspark.sql import functions as F
 
 from caseflow.session import materialize, shared_folder
 from caseflow.sources.exports import report_export
+from caseflow.sources.files import Folder
 from caseflow.sources.stored import KeyedTable, StoredTable
-from tests.support import assert_same_rows, rows_of, values
+from tests.support import assert_same_rows, rows_of, settings, values
 
 
 def numbers(spark, *rows: int):
@@ -35,14 +35,34 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     assert len(table.superseded()) == 2
 
 
-def test_a_part_replaces_only_the_part_with_its_label(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
-    for label, rows in (("a.b/c", [1]), ("other", [2]), ("a.b/c", [3, 4])):
-        table.put(numbers(spark, *rows), label)
-    assert rows_of(table.read()) == [(2,), (3,), (4,)]
-    assert rows_of(table.read("other")) == [(2,)]
-    table.replace(numbers(spark))
-    assert table.read().dtypes == [("n", "int")] and table.read().isEmpty()
+def test_partitions_are_replaced_together_and_their_folders_hold_exactly_the_table(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), partition_by="org")
+
+    def load(orgs: list[str], *rows: tuple) -> None:
+        table.replace_partitions(values(spark, "org string, n int", *rows), orgs)
+
+    load(["a=b/c%", "007", "gone"], ("a=b/c%", 1), ("007", 2), ("gone", 5))
+    first_folders = table.folders()
+    load(["a=b/c%", "gone"], ("a=b/c%", 3), ("a=b/c%", 4))
+    assert rows_of(table.read()) == [("007", 2), ("a=b/c%", 3), ("a=b/c%", 4)]
+    assert rows_of(table.read(["007"])) == [("007", 2)]
+    assert rows_of(spark.read.parquet(*table.folders())) == [(2,), (3,), (4,)]
+    assert table.superseded() == first_folders[1:]
+    assert len(list((tmp_path / "commits").glob("*.json"))) == 2
+    table.replace(table.read().limit(0))
+    assert table.read().dtypes == [("org", "string"), ("n", "int")] and table.read().isEmpty()
+
+
+def test_an_append_counts_once_and_does_not_look_at_the_earlier_ones(spark, tmp_path, monkeypatch):
+    for batch in (0, 1, 1, *range(2, 12)):
+        StoredTable(spark, str(tmp_path)).append(numbers(spark, batch), f"batch-{batch}")
+    restarted, opened = StoredTable(spark, str(tmp_path)), set()
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "list", None)
+        patch.setattr(Folder, "read", lambda files, name, read=Folder.read: opened.add(name) or read(files, name))
+        restarted.append(numbers(spark, 12), "batch-12")
+    assert len(opened) == 1
+    assert rows_of(restarted.read()) == list(zip(range(13))) and rows_of(restarted.read_last_appended()) == [(12,)]
 
 
 def test_a_table_removes_only_superseded_folders_of_its_own_making(spark, tmp_path):
@@ -58,30 +78,41 @@ def test_a_table_removes_only_superseded_folders_of_its_own_making(spark, tmp_pa
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_upserts_count_once_and_are_folded_together(spark, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("total").alias("total"))
+def test_an_upsert_counts_once_and_rewrites_only_the_part_of_its_key(spark, tmp_path):
+    def open_table() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), "key")
 
-    table = KeyedTable(spark, str(tmp_path), add_up, max_parts=2)
-    totals, parts = [], []
-    for label in "abacad":
-        table.upsert(values(spark, "key int, total long", (1, 1), (1, 1)), label)
-        totals += rows_of(table.read())
-        parts.append(len(table.folders()))
-    assert totals == [(1, 2), (1, 4), (1, 4), (1, 6), (1, 6), (1, 8)]
-    assert parts == [1, 2, 2, 1, 1, 2]
+    open_table().upsert(values(spark, "key int, n long", *((key, 1) for key in (None, *range(99)))), "a")
+    before = set(open_table().read().inputFiles())
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        table = open_table()
+        for label in "abbcd":
+            table.upsert(values(spark, "key int, n long", (7, 1), (7, 1)), label)
+    assert rows_of(table.read().where("n > 1")) == [(7, 7)] and table.read().count() == 100
+    after = set(table.read().inputFiles())
+    assert len(before) == len(after) == 8 and len(before - after) == 1
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
-def test_an_export_reads_back_unchanged_and_replaces_the_earlier_one(spark, tmp_path, file_format):
+def test_an_export_reads_back_unchanged(spark, tmp_path, file_format):
     pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "'", "\x00", "﻿", "😀"]
     texts = [None, "null", "long " * 50_000, *pieces, *map("".join, product(pieces, repeat=3))]
     rows = [(text, Decimal("-0.05"), datetime(2024, 3, 10, 2, 30, 0, 1)) for text in texts]
     report = values(spark, "text string, amount decimal(15,2), at timestamp_ntz", *rows, (None, None, None))
-    report_export(report.limit(1), str(tmp_path), file_format)
-    export = report_export(report, str(tmp_path), file_format)
-    assert_same_rows(StoredTable(spark, str(tmp_path)).read(), report)
-    assert list(Path(*export.folders()).glob(f"*.{file_format}"))
+    assert_same_rows(report_export(report, str(tmp_path), file_format).rows, report)
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_a_plain_reader_finds_only_the_last_complete_export(spark, tmp_path, file_format):
+    (tmp_path / "_notes.txt").write_text("someone else's file")
+    for rows in (range(10), (1, 2, 3)):
+        export = report_export(numbers(spark, *rows), str(tmp_path), file_format)
+    with pytest.raises(PySparkException):
+        report_export(export.rows.select(1 / (F.col("n") - 2)), str(tmp_path), file_format)
+    reader = spark.read.schema("n int").format(file_format).options(header=True, recursiveFileLookup=True)
+    assert export.path == f"{tmp_path}/current"
+    assert rows_of(reader.load(export.path)) == rows_of(reader.load(str(tmp_path))) == [(1,), (2,), (3,)]
+    assert (tmp_path / "_notes.txt").exists()
 
 
 def test_an_unknown_export_format_is_rejected(spark, tmp_path):

@@ -85,7 +85,7 @@ def replay_with_interruptions(spark, source: str, folder: Path, replay: Replay)
     files = getattr(doomed, "pending" if isinstance(doomed, RunWatch) else replay.result)._files
 
     def create_or_crash(file: str, text: str = "", create=files.create) -> None:
-        if file.endswith("batch-1"):
+        if "batch-1" in text:
             raise OSError("the job stops here")
         create(file, text)
 
@@ -121,14 +121,14 @@ def test_batch_boundaries_a_crash_and_a_repeated_batch_change_nothing(replayed,
 
 
 def test_streamed_activities_become_the_same_rows_as_in_a_refresh(spark, odd_folder, tmp_path):
-    view = ActivityView(Tables.in_folder(spark, odd_folder), CUTOVER_COLUMNS)
+    view = ActivityView(Tables.in_folder(spark, odd_folder), (*CUTOVER_COLUMNS, "pickdt"))
     for rows in in_three_deliveries(odd_folder, "entact"):
         deliver(tmp_path, "entact", rows)
         job = ActivityViewStream(spark, str(tmp_path / "job"), view)
         job.catch_up(stream_table(spark, str(tmp_path), "entact"))
         forget_last_batch(tmp_path / "job")
-    assert_same_rows(job.read(), view.all_orgs())
-    assert (tmp_path / "job" / "view" / "b_org=CF").is_dir()
+    assert_same_rows(job.rows.read(), view.all_orgs())
+    assert sum(folder.endswith("/b_org=CF") for folder in job.rows.folders()) == 3
 
 
 def test_a_job_that_keeps_running_picks_up_later_files(spark, tmp_path):
@@ -165,12 +165,12 @@ def test_a_role_can_move_back_and_a_rejected_request_keeps_its_reason(spark, tmp
     home, away = 85906201, 85906202
     job = RekeyStream(spark, str(tmp_path / "job"))
     job.start_from(frame(spark, "entemp", {"seid": "u", "roid": home, "title": "kept"}))
-    moves = enumerate([(home, away), (home, away), (away, home)])
+    moves = enumerate([(home, away), (home, away), (away, home), (home, None)])
     requests = [{"change_id": number, "seid": "u", "old_roid": old, "new_roid": new} for number, (old, new) in moves]
     deliver(tmp_path, "role_changes", requests)
     job.catch_up(stream_table(spark, str(tmp_path), "role_changes"))
     assert rows_of(job.roles.read(), "roid", "original_roid", "moves", "title") == [(home, home, 2, "kept")]
-    assert rows_of(job.rejected(), "change_id", "verdict") == [(1, "no_role")]
+    assert rows_of(job.rejected(), "change_id", "verdict") == [(1, "no_role"), (3, "no_move")]
 
 
 def log_arrives(job: RunWatch, folder: Path, *events: tuple[str, int, int, str]) -> DataFrame:
@@ -194,6 +194,16 @@ def test_a_run_is_emitted_once_its_log_is_complete_even_if_its_end_arrived_first
     assert rows_of(job.pending.read(), "raw") == [("time passes",)]
 
 
+def test_a_time_from_the_far_future_stops_the_job_and_does_not_silence_it(spark, tmp_path):
+    job = RunStream(spark, str(tmp_path / "job"))
+    log_arrives(job, tmp_path, (None, 0, 10**8, "indexed by a wrong clock"))
+    with pytest.raises(StreamingQueryException, match="before the watermark"):
+        log_arrives(job, tmp_path, ("p", 10, 10, "Clean File"), ("p", 20, 20, "FINISHED LOADING ON"))
+    job.rewind(minutes(0))
+    assert rows_of(log_arrives(job, tmp_path, ("other", 300, 300, "time passes")), "start_seq") == [(10,)]
+    assert job.late.read().isEmpty()
+
+
 def test_a_stall_is_reported_although_its_pod_never_writes_again(spark, tmp_path):
     job = StallAlerts(spark, str(tmp_path / "job"))
     assert log_arrives(job, tmp_path, ("p", 0, 0, "Clean File"), ("other", 120, 120, "time passes")).isEmpty()
