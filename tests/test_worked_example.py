@@ -157,7 +157,12 @@ EXCERPTS = {
     "cutover_drilldown": (
         "true",
         "param_id tinsid finding legacy_rows snapshot_rows legacy_status snapshot_status",
-        [(1, 3, "only_legacy", 1, 0, "P", None), (2, 3, "only_legacy", 1, 0, "P", None)],
+        [
+            (1, 3, "only_legacy", 1, 0, "P", None),
+            (2, 3, "only_legacy", 1, 0, "P", None),
+            (5, 1, "only_legacy", 2, 0, "O", None),
+            (5, 3, "only_legacy", 1, 0, "P", None),
+        ],
     ),
     "module_snapshot_refresh": (
         "true",
