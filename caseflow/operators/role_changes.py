@@ -6,16 +6,21 @@ stay within the org, land on a code that the user does not hold, and carry over
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.codes import GROUP_LEVEL, STAFF_PREFIXES, node_of
 from caseflow.operators.joins import join_lookup
 
+# The task code below travels with the job, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ACCEPTED = "accepted"
 
 REQUEST_COLUMNS = ("change_id", "seid", "old_roid", "new_roid")

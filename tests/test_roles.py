@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from caseflow.operators import roles
+from caseflow.operators import role_changes, roles
 from caseflow.operators.role_changes import judge_moves, judge_moves_in_turn
 from caseflow.plans.role_updates import RoleStore
 from tests.support import column_of, frame, rows_of, values
@@ -75,6 +79,11 @@ def test_a_user_with_very_many_requests_is_judged_in_turn_beside_one_with_a_sing
     assert rows_of(judged) == [("accepted", SECOND, 30_000), ("accepted", IN_OTHER_ORG, 1), ("no_role", None, 2)]
 
 
+def test_the_task_code_loads_where_the_library_is_absent():
+    load = "import pickle, sys; sys.modules['caseflow'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(role_changes._take_turns), check=True)
+
+
 def test_a_move_carries_over_all_fields_and_a_stopped_batch_changes_nothing(spark, tmp_path):
     store = RoleStore(spark, str(tmp_path))
     store.rekey(held(spark, FIRST, SECOND), requests(spark, (FIRST, THIRD), (SECOND, IN_OTHER_ORG), (SECOND, None)))
