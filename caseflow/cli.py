@@ -71,6 +71,7 @@ _OPTIONS = {
     "parameter-sets": dict(required=True, help="local CSV file: param_id,org,elevel,level_value,days"),
     "findings": dict(help="folder to export the differing keys and values to"),
     "table-name": dict(required=True, help="name in the session's catalog, such as reports.activity_view"),
+    "no-time-statistics": dict(action="store_false", dest="time_statistics", help="for joins under spark.sql.cbo"),
     "status": dict(required=True, help="status of the cohort's modules"),
     "codes": dict(required=True, nargs=2, type=int, metavar=("FIRST", "LAST")),
     "origin": dict(nargs="*", type=_origin_test, default=[], metavar="COLUMN=VALUE"),
@@ -146,10 +147,11 @@ def refresh_activities(spark: SparkSession, args: Arguments) -> None:
     snapshots.refresh_activity_snapshot(_view(spark, args), args.target)
 
 
-@_command(*_VIEW, "table-name")
+@_command(*_VIEW, "table-name", "no-time-statistics")
 def publish_activities(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the stored activity view as a catalog table with statistics, for plain SQL."""
-    snapshots.publish_activity_snapshot(_view(spark, args), args.target, args.table_name)
+    view = _view(spark, args)
+    snapshots.publish_activity_snapshot(view, args.target, args.table_name, time_statistics=args.time_statistics)
 
 
 @_command(*_VIEW, "orgs")

@@ -93,9 +93,9 @@ def refresh_activity_snapshot(view: ActivityView, target: str) -> StoredTable:
     return table
 
 
-def publish_activity_snapshot(view: ActivityView, target: str, name: str) -> None:
+def publish_activity_snapshot(view: ActivityView, target: str, name: str, *, time_statistics: bool = True) -> None:
     """Rebuild the stored view of all orgs as the catalog table ``name``, whose statistics the catalog keeps."""
-    publish(snapshot_refresh(view.all_orgs(), target, ACTIVITY_LAYOUT), name)
+    publish(snapshot_refresh(view.all_orgs(), target, ACTIVITY_LAYOUT), name, time_statistics=time_statistics)
 
 
 def org_refresh(view: ActivityView, target: str, orgs: Sequence[str]) -> StoredTable:

@@ -12,24 +12,29 @@ from caseflow.functions.text import quoted
 from caseflow.sources.stored import StoredTable
 
 
-def publish(table: StoredTable, name: str) -> None:
+def publish(table: StoredTable, name: str, *, time_statistics: bool = True) -> None:
     """Let ``name`` stand for a table that was just replaced as a whole, with its partitions and fresh statistics.
 
     The entry is prepared under another name, so the earlier one serves until the new one is complete.
     It is external, and replacing it removes no files. A name that a managed table has is refused.
+
+    With ``spark.sql.cbo.enabled``, Spark 4.1 fails to plan a join below which a time without a zone is
+    compared by size, if that column has statistics. Turn ``time_statistics`` off for such sessions.
     """
     spark = table.spark
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not an external table, so replacing it would delete its data")
     final, draft = (_identifier(each) for each in (name, f"{name}_{uuid.uuid4().hex[:12]}"))
-    columns = ", ".join(f"{quoted(column)} {data_type}" for column, data_type in table.read().dtypes)
+    types = {quoted(column): data_type for column, data_type in table.read().dtypes}
+    columns = ", ".join(map(" ".join, types.items()))
+    analysed = ", ".join(column for column in types if time_statistics or types[column] != "timestamp_ntz")
     partitioning = f"PARTITIONED BY ({quoted(table.partition_by)})" if table.partition_by else ""
     location = table.last_written().replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE TABLE {draft} ({columns}) USING parquet {partitioning} LOCATION '{location}'")
     try:
         if table.partition_by:
             spark.catalog.recoverPartitions(draft)
-        spark.sql(f"ANALYZE TABLE {draft} COMPUTE STATISTICS FOR ALL COLUMNS")
+        spark.sql(f"ANALYZE TABLE {draft} COMPUTE STATISTICS FOR COLUMNS {analysed}")
         spark.sql(f"DROP TABLE IF EXISTS {final}")
         spark.sql(f"ALTER TABLE {draft} RENAME TO {final}")
     finally:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from caseflow.cli import main
 from caseflow.queries.catalog import REPORTS
 from caseflow.sources.stored import StoredTable
-from tests.support import assert_same_rows, deliver, expected_sql, rows_of, run_sql
+from tests.support import assert_same_rows, deliver, expected_sql, rows_of, run_sql, settings
 
 NARROW_VIEW = "--balance-cutoff 2024-03-31 --columns tinsid roid aroid mft period actdt tdacnt tdicnt naicscd b_org"
 REQUEST = "--org CF --elevel 2 --level-value 21 --days 730 --now 2025-06-30T12:00"
@@ -95,6 +95,16 @@ def test_moves_and_logins_build_on_each_other_and_reruns_change_nothing(spark, t
     assert rows_of(stored.read(), "roid", "unix_login") == [(third, "new")]
 
 
+def test_a_view_published_without_time_statistics_can_be_joined_by_cost(spark, odd_folder, tmp_path):
+    published = "--table-name by_cost --no-time-statistics"
+    run(f"publish-activities {published} --tables {odd_folder} --target {tmp_path} {NARROW_VIEW}")
+    request = """SELECT count(*) FROM by_cost a JOIN by_cost b USING (tinsid)
+        WHERE a.b_org = 'CF' AND b.b_org = 'AD' AND a.actdt >= TIMESTAMP_NTZ '2025-01-01'"""
+    plain = rows_of(spark.sql(request))
+    with settings(spark, {"spark.sql.cbo.enabled": "true"}):
+        assert rows_of(spark.sql(request)) == plain != [(0,)]
+
+
 def test_stuck_sessions_are_found_by_the_given_threshold(spark, tmp_path):
     deliver(tmp_path, "session_snaps", [{"sid": seconds, "last_call_et": seconds} for seconds in (59, 60)])
     run(f"find-stuck-sessions --stuck-after 60 --tables {tmp_path} --target {tmp_path}/out --format json")
