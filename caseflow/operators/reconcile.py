@@ -28,7 +28,7 @@ NUMBER_DEFAULTS = (0,)
 _COPIES_PER_BLOCK = 10_000
 
 # A key with more pairs than this is spread over several lanes.
-PAIRS_PER_LANE = 1_000_000
+CROWDED_PAIRS = 1_000_000
 
 
 def stored_defaults(schema: StructType, sentinels: Mapping[str, str | int]) -> Defaults:
@@ -167,8 +167,9 @@ def changed_columns(
     its rows of ``left`` are dealt over lanes, each of which gets its versions from ``right``.
     """
     pairs = F.col("left_rows").cast("double") * F.col("right_rows")
-    crowded = key_counts(left, right, keys).where(pairs > PAIRS_PER_LANE)
-    crowded = materialize(crowded.select(*keys, F.ceil(F.sqrt(pairs / PAIRS_PER_LANE)).alias("_lanes")), "crowded-keys")
+    crowded = key_counts(left, right, keys).where(pairs > CROWDED_PAIRS)
+    wanted_lanes = F.least(F.ceil(F.sqrt(pairs / CROWDED_PAIRS)), "left_rows")
+    crowded = materialize(crowded.select(*keys, wanted_lanes.alias("_lanes")), "crowded-keys")
     lanes, copied = F.coalesce("_lanes", F.lit(1)), [f"right_{name}" for name in columns]
 
     versions = right.groupBy(*keys, *columns).count().toDF(*keys, *copied, "_copies")
