@@ -8,18 +8,18 @@ the rest are verified on the shingles' text. The corpus is read once, and its te
 
 from __future__ import annotations
 
+import string
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.functions.text import ascii_lower
 from caseflow.llm.corpus import IDENTITY, broadcast_if_small, take_documents, text_hash
 from caseflow.operators.joins import join_lookup
 from caseflow.session import materialize
 
-# A word is a run of letters, digits and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What parts words: all of ASCII but its letters and digits.
+SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 
@@ -103,7 +103,9 @@ def drop_contaminated(
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
+    """One translation lowers the letters and blanks the separators, several times faster than a regular expression."""
+    blanked = F.translate(text, string.ascii_uppercase + SEPARATORS, string.ascii_lowercase + " " * len(SEPARATORS))
+    return F.array_remove(F.split(F.coalesce(blanked, F.lit("")), " "), "")
 
 
 def _runs(words: Column, width: int) -> Column:

@@ -10,11 +10,12 @@ from random import Random
 import pytest
 
 from caseflow.llm.corpus import BROADCAST_BYTES_SETTING
-from caseflow.llm.decontamination import WORD, drop_contaminated, find_overlap
+from caseflow.llm.decontamination import drop_contaminated, find_overlap
 from tests.llm.corpora import ODD_ROWS, documents_of, prose
 from tests.support import settings, values
 
 ITEM = "item_id long, text string"
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def words_of(text: str | None) -> list[str]:
@@ -47,6 +48,7 @@ def test_the_report_equals_brute_force(spark, share, broadcast_bytes):
     items += [(1, "É"), (2, "x y"), (2, "x y"), (3, None), (4, "..."), (None, "one"), (100, items[0][1])]
     rows = [(number, text(random.randrange(50))) for number in range(80)]
     rows += [(80, "é x"), (81, "É"), (82, "y X-Y"), rows[7], (None, items[0][1]), (None, items[1][1]), *ODD_ROWS[:5]]
+    rows += [(83, "z".join(map(chr, range(300))))]
     with settings(spark, {BROADCAST_BYTES_SETTING: str(broadcast_bytes), "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         report = find_overlap(documents_of(spark, rows), values(spark, ITEM, *items), min_containment=share).report()
         found = Counter((*row[:4], tuple(row.item_ids), row.contaminated) for row in report.collect())
