@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators.history import latest_per_key
-from caseflow.operators.joins import join_lookup
 from caseflow.operators.role_changes import ACCEPTED, REQUEST_COLUMNS, judge_moves_in_turn, reject_non_moves
-from caseflow.session import cached
 from caseflow.sources.stored import KeyedTable, StoredTable
 from caseflow.streaming.job import StreamJob
 
@@ -44,12 +42,9 @@ class RekeyStream(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         """Judge the batch against the stored roles of its users, and upsert the roles that moved."""
-        if label != self.roles.last_label():
-            users = batch.select("seid").distinct()
-            with cached(join_lookup(self.roles.read_near(users), users, ["seid"], "left_semi")) as roles:
-                self._apply(batch, roles, label)
-
-    def _apply(self, batch: DataFrame, roles: DataFrame, label: str) -> None:
+        if label == self.roles.last_label():
+            return
+        roles = self.roles.read_near(batch)
         verdicts = judge_moves_in_turn(roles, batch).unionByName(reject_non_moves(batch), allowMissingColumns=True)
         self.verdicts.append(verdicts, label)
         accepted = self.verdicts.read_last_appended().where(F.col("verdict") == ACCEPTED)
