@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from caseflow.functions.codes import divide_whole
 from caseflow.functions.dates import seconds_between
 from caseflow.functions.text import ascii_lower, contains_any_case
-from caseflow.operators.joins import join_lookup
 from caseflow.operators.logs import DAILY_LOGGER, is_error, may_await_message, messages_in
 from caseflow.operators.ordered import LAST_SLICE, SLICE, in_order, join_per_cut, max_before, running, slice_groups
 
