@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.dates import NO_DATE, moment, or_no_date
 from caseflow.operators.joins import join_lookup
-from caseflow.operators.ordered import min_before, number_rows, running, slice_groups
+from caseflow.operators.ordered import max_before, min_before, number_rows, running, slice_groups, sum_before
+from caseflow.session import materialize
 
 # The orgs whose history is searched, and the statuses of rows that no longer count.
 MATCH_ORGS = ("CF", "CP", "AD")
 RETIRED_STATUSES = ("E", "X")
 
+# All that matching reads from the trail.
+MATCH_COLUMNS = ("row_id", "tinsid", "roid", "org", "status", "assnro", "assnfld", "closedt", "extrdt")
+
 # How much each status is preferred; lower is better.
 STATUS_RANKS = {"O": 1, "C": 2, "T": 2, "R": 3}
 OTHER_STATUS_RANK = 4
@@ -26,6 +30,9 @@ OTHER_STATUS_RANK = 4
 # The order of preference among rows with the same roid_rank, as columns that sort ascending.
 _PREFERENCE = ("status_rank", "_assignment_age", "closedt", "_undated", "extrdt", "row_id")
 
+# An entity's ranked rows meet its probes in blocks of this many, which spreads a long history over the tasks.
+BLOCK_ROWS = 256
+
 
 def live_trail(trail: DataFrame, orgs: Sequence[str] = MATCH_ORGS) -> DataFrame:
     """The trail rows of ``orgs`` that have a status and are not retired."""
@@ -62,11 +69,45 @@ def rank_trails(trail: DataFrame, probes: DataFrame, orgs: Sequence[str] = MATCH
 
     The probe's own assignee comes first, then the better status, the later assignment, the earlier
     closing, the earlier extract and the lower ``row_id``.
+
+    The pairs are neither sorted nor shuffled. Each entity's rows are ranked once and stored, and a
+    probe's order follows from that by moving its own rows to the front.
+    """
+    rows = _with_preference_columns(_as_candidates(live_trail(trail, orgs))).where(F.col("tinsid").isNotNull())
+    rows = number_rows(slice_groups(rows, ["tinsid"], _PREFERENCE), ["tinsid"], _PREFERENCE, "_place")
+    ranked = materialize(rows.drop("_assignment_age", "_undated"), "ranked-trail")
+
+    def block_of(place: str) -> Column:
+        return F.expr(f"{place} div {BLOCK_ROWS}")
+
+    filed = _stretches(ranked, probes).withColumn("_block", F.explode(F.sequence(block_of("_from"), block_of("_to"))))
+    pairs = join_lookup(ranked, filed, {"tinsid": F.col("tinsid"), "_block": block_of("_place")}, "inner")
+    place, own_before = F.col("_place"), F.col("_own_before")
+    is_own = place == F.col("_to")
+    return pairs.where(place.between(F.col("_from"), F.col("_to"))).select(
+        *ranked.drop("_place").columns,
+        "probe_roid",
+        F.when(is_own, 1).otherwise(2).alias("roid_rank"),
+        F.when(is_own, own_before + 1).otherwise(place - own_before + F.col("_own")).alias("preference"),
+    )
+
+
+def _stretches(ranked: DataFrame, probes: DataFrame) -> DataFrame:
+    """For each distinct probe, its entity's places cut after each of its ``_own`` rows.
+
+    A stretch runs ``_from`` one place ``_to`` an own row, or to just past the entity's last row, and comes
+    after ``_own_before`` own rows.
     """
-    candidates = _with_preference_columns(trail_candidates(trail, probes, orgs))
-    probe, order = ["tinsid", "probe_roid"], ["roid_rank", *_PREFERENCE]
-    ranked = number_rows(slice_groups(candidates, probe, order), probe, order, "preference")
-    return ranked.drop("_assignment_age", "_undated")
+    probe = ["tinsid", "probe_roid"]
+    probes = probes.select(*probe).distinct()
+    held = ranked.select("tinsid", F.col("roid").alias("probe_roid"), F.col("_place").alias("_to"))
+    past_last = ranked.groupBy("tinsid").agg((F.count("*") + 1).alias("_to"))
+    ends = join_lookup(held, probes, probe, "semi").unionByName(join_lookup(probes, past_last, ["tinsid"], "inner"))
+    earlier = {"_own_before": sum_before(F.lit(1)), "_after": max_before(F.col("_to"))}
+    stretches = running(slice_groups(ends, probe, ["_to"]), probe, ["_to"], **earlier)
+    return join_lookup(stretches, held.groupBy(*probe).count(), probe).select(
+        *probe, (F.zeroifnull("_after") + 1).alias("_from"), "_to", "_own_before", F.zeroifnull("count").alias("_own")
+    )
 
 
 def best_trail(

@@ -68,7 +68,8 @@ def trail_status_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def trail_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """An entity's live history in order of preference, for each assignee who holds one of its modules."""
-    return matching.rank_trails(_searched_trail(spark, folder), _module_probes(spark, folder)).select(
+    trail = _searched_trail(spark, folder).select(*matching.MATCH_COLUMNS)
+    return matching.rank_trails(trail, _module_probes(spark, folder)).select(
         "probe_roid", "row_id", "tinsid", "preference", "roid_rank", "status_rank", "assnro", "closedt", "extrdt"
     )
 
