@@ -8,11 +8,11 @@ cases come last, so no whole row of the view is ever shuffled.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.dates import NO_DATE, moment
@@ -115,6 +115,10 @@ class ActivityView:
         if self.balance_cutoff is None and self._shows(*rollups.MEASURES.values()):
             raise ValueError("the balance columns need a balance_cutoff")
 
+    def of_activities(self, where: Column) -> ActivityView:
+        """The view of the ``entact`` rows for which ``where`` holds. A narrow one reduces only its entities' rows."""
+        return replace(self, tables=self.tables.for_activities(where))
+
     def all_orgs(self) -> DataFrame:
         """Each activity once per org in its entity's history, or once with a null ``b_org`` without any."""
         return self.rows_of(self.tables.read("entact"), self.lookups())
@@ -129,8 +133,11 @@ class ActivityView:
         Unlike :func:`activity_slice`, this keeps activities without history in the org and
         measures age from the instant.
         """
-        activities = self.tables.read("entact", where=scope.covers(now, from_midnight=False))
-        return self.rows_of(activities, self.lookups([scope.org])).drop("scope_org")
+        return self.of_activities(scope.covers(now, from_midnight=False)).per_org([scope.org]).drop("scope_org")
+
+    def snapshot_query(self, scope: Scope, now: datetime) -> DataFrame:
+        """What :func:`activity_slice` would answer from a snapshot of these tables, without building all of it."""
+        return activity_slice(self.of_activities(scope.covers(now, from_midnight=True)).all_orgs(), scope, now)
 
     def rows_of(self, activities: DataFrame, lookups: Lookups) -> DataFrame:
         """The view rows of any ``entact`` rows, given the view's :meth:`lookups` for at least their entities."""

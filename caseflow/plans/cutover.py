@@ -41,7 +41,9 @@ def _both_sides(
     """What the live query and what the snapshot returns for each scope."""
     if not scopes:
         raise ValueError("a cutover check needs at least one parameter set")
-    legacy = ActivityView(tables, CUTOVER_COLUMNS).per_org([scope.org for scope in scopes.values()])
+    in_any_scope = reduce(or_, (scope.covers(now, from_midnight=False) for scope in scopes.values()))
+    view = ActivityView(tables, CUTOVER_COLUMNS).of_activities(in_any_scope)
+    legacy = view.per_org([scope.org for scope in scopes.values()])
     return (
         _per_scope(legacy, "scope_org", scopes, now, from_midnight=False),
         _per_scope(snapshot, "b_org", scopes, now, from_midnight=True),

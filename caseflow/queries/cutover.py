@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators import reconcile
 from caseflow.plans import cutover, levels
-from caseflow.plans.activity_view import ActivityView, activity_slice
+from caseflow.plans.activity_view import ActivityView
 from caseflow.plans.cutover import CHECKED_COLUMNS, CUTOVER_COLUMNS
 from caseflow.plans.snapshots import ACTIVITY_LAYOUT, snapshot_refresh
 from caseflow.queries.standard import BALANCE_CUTOFF, CUTOVER_SCOPES, LATEST_EXTRACT, NOW, REPORTING_ORGS, SCOPE
@@ -45,7 +45,7 @@ def cutover_drilldown(spark: SparkSession, folder: str) -> DataFrame:
 def cutover_key_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The natural keys that only the live query or only a fresh snapshot returns."""
     view = _plain_view(spark, folder)
-    legacy, snapshot = view.live_query(SCOPE, NOW), activity_slice(view.all_orgs(), SCOPE, NOW)
+    legacy, snapshot = view.live_query(SCOPE, NOW), view.snapshot_query(SCOPE, NOW)
     return reconcile.key_diff(legacy, snapshot, ACTIVITY_KEY, ("legacy", "snapshot"))
 
 
@@ -53,8 +53,7 @@ def cutover_value_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Both versions of each key on which the live query and a snapshot of the previous extract disagree."""
     tables = Tables.in_folder(spark, folder)
     legacy = ActivityView(tables, CUTOVER_COLUMNS).live_query(SCOPE, NOW)
-    previous = ActivityView(tables.extracted_before(LATEST_EXTRACT), CUTOVER_COLUMNS)
-    snapshot = activity_slice(previous.all_orgs(), SCOPE, NOW)
+    snapshot = ActivityView(tables.extracted_before(LATEST_EXTRACT), CUTOVER_COLUMNS).snapshot_query(SCOPE, NOW)
     return reconcile.value_diff(legacy, snapshot, ACTIVITY_KEY, CHECKED_COLUMNS, ("LEG", "MV"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from caseflow.functions.dates import moment
 from caseflow.functions.text import quoted
+from caseflow.session import materialize
 from caseflow.sources.schemas import SCHEMAS
 
 # Tables whose text is kept exactly as stored. In all others, as in the database, empty text is null.
@@ -23,6 +24,12 @@ VERBATIM_TABLES = frozenset({"trail_extract", "entemp", "role_changes", "batch_l
 # Tables that grow with each extract, and whose rows carry the extract's date.
 EXTRACTED_TABLES = frozenset({"entact", "trantrail"})
 
+# The column that names the entity, in the tables that activities are joined to.
+ENTITY_COLUMNS = {"ent": "tinsid", "trantrail": "tinsid", "entmod": "emodsid", "dialmod": "modsid"}
+
+# The most entity ids that are broadcast to thin out those tables: 8 MB of them.
+MAX_BROADCAST_ENTITIES = 1_000_000
+
 
 def empty_to_null(rows: DataFrame) -> DataFrame:
     """Read empty text as null in every text column. A space stays a value."""
@@ -67,6 +74,23 @@ class Tables:
 
         return Tables(earlier)
 
+    def for_activities(self, where: Column) -> Tables:
+        """The tables with only the activities for which ``where`` holds, and at least their entities' other rows.
+
+        A job counts those entities first. If they are few enough to broadcast, all other entities' rows are dropped
+        as they are read, before any shuffle. Otherwise they stay, since shuffling them here would save nothing.
+        """
+        activities = self.stored("entact").where(where)
+        entities = materialize(activities.select(F.col("actsid").alias("_entity")).distinct(), "entities")
+        thinned = ENTITY_COLUMNS if entities.count() <= MAX_BROADCAST_ENTITIES else {}
+
+        def needed(name: str) -> DataFrame:
+            if name in thinned:
+                return self.stored(name).join(F.broadcast(entities), F.col(thinned[name]) == F.col("_entity"), "semi")
+            return activities if name == "entact" else self.stored(name)
+
+        return Tables(needed)
+
 
 def read_table(spark: SparkSession, folder: str, name: str, where: Column | None = None) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; see :meth:`Tables.read`."""

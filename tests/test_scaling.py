@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.operators import ordered
+from caseflow.operators import matching, ordered
 from caseflow.operators.joins import join_lookup, join_spans
+from caseflow.plans.activity_view import ActivityView, activity_slice
 from caseflow.plans.snapshots import Layout
 from caseflow.queries import activities, cases, history, modules
-from caseflow.sources.tables import stream_table
+from caseflow.queries.standard import BALANCE_CUTOFF, NOW, SCOPE
+from caseflow.sources.tables import Tables, stream_table
 from caseflow.streaming.job import StreamJob
 from tests.support import assert_same_rows, final_plan, minutes, rows_of, settings, values
 
@@ -74,6 +76,33 @@ def test_running_aggregates_over_slices_equal_a_plain_window(hot, monkeypatch, n
     assert "Broadcast" not in final_plan(result)
 
 
+def test_trails_are_ranked_as_by_a_plain_window_without_shuffling_the_pairs(spark, sample_folder, monkeypatch):
+    monkeypatch.setattr(matching, "BLOCK_ROWS", 7)
+    assignee = F.nullif(F.least(F.col("row_id") % 7, F.lit(3)), F.lit(0))
+    trail = Tables.in_folder(spark, sample_folder).read("trantrail").withColumn("roid", assignee)
+    probes = trail.select("tinsid", F.explode(F.lit([None, 1, 3, 9]).cast("array<long>")).alias("probe_roid"))
+    order = ("roid_rank", "status_rank", F.desc("assnro"), "closedt", F.asc_nulls_last("extrdt"), "row_id")
+    preference = F.row_number().over(Window.partitionBy("tinsid", "probe_roid").orderBy(*order)).cast("long")
+    plain = matching.trail_candidates(trail, probes).withColumn("preference", preference)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", ordered.SLICE_ROWS_SETTING: "20"}):
+        ranked = matching.rank_trails(trail, probes)
+        assert_same_rows(ranked, plain.select(*ranked.columns))
+        above_last_join, last_join = final_plan(ranked).split("Join")[:2]
+    assert not re.search("Exchange|Window", above_last_join) and "_block" in last_join.splitlines()[0]
+
+
+@pytest.mark.parametrize(("limit", "thinned_scans"), [(1_000_000, 5), (0, 0)])
+def test_a_narrow_scope_thins_out_the_other_tables_and_loses_no_row(
+    spark, sample_folder, monkeypatch, limit, thinned_scans
+):
+    monkeypatch.setattr("caseflow.sources.tables.MAX_BROADCAST_ENTITIES", limit)
+    columns = ("tinsid", "roid", "actdt", "status", "assnro", "tdacnt", "bal_941", "selcode", "b_org")
+    view = ActivityView(Tables.in_folder(spark, sample_folder), columns, BALANCE_CUTOFF)
+    narrow = view.snapshot_query(SCOPE, NOW)
+    assert len(re.findall(r"BroadcastHashJoin .*LeftSemi", final_plan(narrow))) == thinned_scans
+    assert_same_rows(narrow, activity_slice(view.all_orgs(), SCOPE, NOW))
+
+
 def test_spans_of_any_length_meet_the_same_instants_as_in_a_plain_join(spark):
     random = Random(5)
     times = [minutes(random.choice([-1, 1]) * 10 ** random.uniform(-7, 8)) for _ in range(60)]
