@@ -23,7 +23,7 @@ BROADCAST_BYTES_SETTING = "spark.caseflow.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
 # A task works on about this much text at a time, which bounds its arrays. A text is never cut.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,7 +55,10 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], resul
 
     def over_pieces(texts: pa.Array) -> pa.Array:
         pieces = stretches(pc.binary_length(texts).to_numpy(), PIECE_BYTES)
-        return pa.concat_arrays([compute(texts[piece]) for piece in pieces])
+        results = pa.concat_arrays([compute(texts[piece]) for piece in pieces])
+        # Workers outlive their tasks, and each would keep its high-water mark for the rest of the job.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return F.arrow_udf(over_pieces, result_type)(readable(text))
 
