@@ -2,7 +2,7 @@
 
 A word's vector is the sum of the table rows that the word and its beginnings hash to, so there is no vocabulary,
 and an unseen inflection resembles its stem. Filters of several widths slide over the whole text, each keeps its
-strongest response, and a logistic layer turns those into a score.
+strongest responses (k-max pooling, after Kalchbrenner et al., 2014), and a logistic layer turns those into a score.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ WIDEST = int(WIDTHS.max())
 # Filters share one matrix over the widest window; a narrower one has zeros for the words beyond it.
 REACH = np.arange(WIDEST * DIMENSIONS) // DIMENSIONS < WIDTHS[:, None]
 
+# Pooling keeps this many responses of each filter. With one, a stray word would look the same as a run of insults.
+PEAKS = 2
+
 # A long text is convolved this many positions at a time.
 POSITIONS_AT_ONCE = 1 << 16
 
@@ -45,14 +48,14 @@ class TextCnn:
         """For each text, how likely label 1 is, from 0 to 1."""
         vocabulary, words, counts = plain_words(texts)
         vectors = self.table.take(_table_rows(vocabulary), axis=0).sum(axis=0)
-        strongest = np.full((len(texts), len(WIDTHS)), -np.inf, np.float32)
+        strongest = np.full((len(texts), len(WIDTHS), PEAKS), -np.inf, np.float32)
         for pooled, text in zip(strongest, np.split(words, offsets_of(counts)[1:-1])):
             for start in range(0, len(text), POSITIONS_AT_ONCE):
                 stretch = vectors.take(text[start : start + POSITIONS_AT_ONCE + WIDEST], axis=0)
                 responses = self.filters @ _windows(stretch)[:POSITIONS_AT_ONCE].T
-                np.maximum(pooled, responses.max(axis=1), out=pooled)
+                pooled[:] = _pool(np.concatenate([pooled, responses], axis=1))[1]
         hidden = np.maximum(strongest + self.filter_bias, 0)
-        return _sigmoid((hidden * self.output).sum(axis=1, dtype=np.float64) + self.output_bias)
+        return _sigmoid((hidden * self.output).sum(axis=(1, 2), dtype=np.float64) + self.output_bias)
 
     def learn(self, rows: np.ndarray, own_evidence: np.ndarray, label: int, rate: float) -> None:
         """One step down the log loss of a text, given as the table rows of its words.
@@ -63,18 +66,18 @@ class TextCnn:
         vectors = self.table.take(rows, axis=0).sum(axis=0)
         vectors[:, 0] -= own_evidence
         windows = _windows(vectors)
-        peaks = (self.filters @ windows.T).argmax(axis=1)
-        hidden = np.maximum((self.filters * windows[peaks]).sum(axis=1) + self.filter_bias, 0)
-        step = rate * (label - _sigmoid(hidden @ self.output + self.output_bias))
+        peaks, strongest = _pool(self.filters @ windows.T)
+        hidden = np.maximum(strongest + self.filter_bias, 0)
+        step = rate * (label - _sigmoid((hidden * self.output).sum() + self.output_bias))
 
-        # Max pooling passes the gradient only to the window at which each filter peaked.
-        per_filter = (step * self.output * (hidden > 0))[:, None]
-        positions = peaks[:, None] + np.arange(WIDEST)
+        # Max pooling passes the gradient only to the windows at which each filter peaked.
+        per_peak = (step * self.output * (hidden > 0))[..., None]
+        positions = peaks[..., None] + np.arange(WIDEST)
         inside = positions < len(windows)
-        per_word = (per_filter * self.filters).reshape(-1, WIDEST, DIMENSIONS)[inside]
+        per_word = (per_peak * self.filters[:, None]).reshape(*positions.shape, DIMENSIONS)[inside]
         np.add.at(self.table, rows[:, positions[inside]], per_word[None])
-        self.filters += per_filter * windows[peaks] * REACH
-        self.filter_bias += per_filter[:, 0]
+        self.filters += (per_peak * windows[peaks]).sum(axis=1) * REACH
+        self.filter_bias += per_peak[..., 0]
         self.output += step * hidden
         self.output_bias += float(step)
 
@@ -97,8 +100,8 @@ def train_cnn(texts: pa.Array, labels: np.ndarray, steps: int, rate: float = 0.0
     network = TextCnn(
         table=np.zeros((TABLE_ROWS, DIMENSIONS), np.float32),
         filters=(random.normal(0, 0.1, REACH.shape) * REACH).astype(np.float32),
-        filter_bias=np.zeros(len(WIDTHS), np.float32),
-        output=np.zeros(len(WIDTHS), np.float32),
+        filter_bias=np.zeros((len(WIDTHS), PEAKS), np.float32),
+        output=np.zeros((len(WIDTHS), PEAKS), np.float32),
         output_bias=0.0,
     )
     if not all(examples):
@@ -138,6 +141,19 @@ def _windows(vectors: np.ndarray) -> np.ndarray:
     return np.concatenate([padded[shift : shift + len(vectors)] for shift in range(WIDEST)], axis=1)
 
 
+def _pool(responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Take each filter's strongest ``responses`` out of them: where they were, and their values in falling order.
+
+    A text with too few words has minus infinity for the rest.
+    """
+    each_filter, places, values = np.arange(len(responses)), [], []
+    for _ in range(PEAKS):
+        places.append(responses.argmax(axis=1))
+        values.append(responses[each_filter, places[-1]])
+        responses[each_filter, places[-1]] = -np.inf
+    return np.transpose(places), np.transpose(values)
+
+
 def _min_hashes(words: np.ndarray) -> list[int]:
     """The least hashes of a text's word triples. Near copies share one, and only the first is learned from.
 

@@ -47,6 +47,20 @@ def test_wide_filters_learn_the_order_of_words():
     assert ((network.scores(texts[400:]) > 0.5) == labels[400:]).mean() >= 0.9
 
 
+def test_a_stray_word_is_told_from_two_that_lie_far_apart():
+    phrases = [("fine", "fine"), ("grox", "grox"), ("grox", "fine"), ("grox", "grox")] * 75
+    halves = ((with_phrase(seed, one), with_phrase(seed + 300, other)) for seed, (one, other) in enumerate(phrases))
+    texts, labels = pa.array(map(" ".join, halves)), np.arange(300) % 2
+    network = text_cnn.train_cnn(texts[:200], labels[:200], steps=6000)
+    assert ((network.scores(texts[200:]) > 0.5) == labels[200:]).mean() >= 0.9
+
+
+def test_texts_with_fewer_words_than_peaks_are_learned_and_scored():
+    texts = pa.array([f"grox{seed}" if seed % 2 else f"fine{seed}" for seed in range(40)])
+    network = text_cnn.train_cnn(texts, np.arange(40) % 2, steps=1000)
+    assert (network.scores(pa.array(["groxed", "finest"])) > 0.5).tolist() == [True, False]
+
+
 def test_thresholds_lie_midway_and_differ_by_language(spark):
     rows = [("en", 0.1, 0)] * 2 + [("en", 0.9, 1)] * 2 + [("fr", 0.1, 0), ("fr", 0.9, 1)]
     rows += [(None, 0.1, 0), (None, 0.2, 0), (None, 0.4, 1), (None, 0.5, 0), (None, 0.6, 1), (None, 1.0, 1)]
@@ -73,4 +87,4 @@ def test_held_out_documents_are_classified(spark, test_data):
     folder = test_data / "sf0.1"
     scored = queries.toxicity_scores(spark, str(folder)).where("held_out")
     outcomes = counted(scored.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id"), "toxic", "predicted")
-    assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) >= 0.9
+    assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) >= 0.93
