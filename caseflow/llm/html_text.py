@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from caseflow.llm.corpus import map_texts
-from caseflow.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, TABLE_PARTS, Element, TreeBuilder
+from caseflow.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, TABLE_PARTS, Element, build_tree
 
 # Elements with a blank line around them, and elements that only have lines of their own.
 SPACED = HEADINGS | {"blockquote", "dl", "figure", "hr", "p", "pre"}
@@ -41,7 +41,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def render(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
-    tree = TreeBuilder(html)
+    tree = build_tree(html)
     return tree.title, "\n".join(_lines_of(tree.root, in_list=False))
 
 

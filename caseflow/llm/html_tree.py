@@ -7,6 +7,8 @@ from collections.abc import Container
 from dataclasses import dataclass, field
 from html import unescape
 
+from caseflow.llm.html_style import StyleSheet
+
 # Kinds of elements, as the HTML standard has them.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
@@ -45,6 +47,9 @@ IMPLIED_ENDS = {
     **dict.fromkeys(ROW_GROUPS, (TABLE_PARTS, TABLE_SCOPE)),
 }
 
+# The media of a style sheet that holds on every screen.
+ANY_SCREEN = ("", "all", "screen")
+
 # As in browsers, elements beyond some depth become siblings. Their text is kept.
 MAX_DEPTH = 100
 
@@ -54,7 +59,6 @@ MARKUP = re.compile(
     re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
-STYLE_RULE = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 
 
@@ -74,10 +78,12 @@ class TreeBuilder:
     """Builds the tree of one page as ``root``, and notes its first ``title``.
 
     Left out are scripts, styles and the like, ``hidden`` elements, closed dialogs, all of a closed ``details`` but
-    its summary, and what an element's own style hides. Style sheets are not applied.
+    its summary, and what an element's own style or the given ``sheet`` hides. The page's own style elements hold
+    wherever they stand, so they are only gathered, as ``own_sheet``; :func:`build_tree` applies them.
     """
 
-    def __init__(self, html: str) -> None:
+    def __init__(self, html: str, sheet: StyleSheet) -> None:
+        self.own_sheet, self._sheet = StyleSheet(), sheet
         self.root = Element("body", {})
         self.title: str | None = None
         self._open = [self.root]
@@ -102,6 +108,9 @@ class TreeBuilder:
         end = end_tag.start() if end_tag else len(html)
         if tag == "title" and self.title is None and all(element.tag != "svg" for element in self._open):
             self.title = " ".join(_decoded(html[start:end]).split())
+        elif tag == "style" and all(element.tag != "template" for element in self._open):
+            media = self._open[-1].attributes.get("media", "").strip().lower()
+            self.own_sheet.add(html[start:end], conditional=media not in ANY_SCREEN)
         elif tag in PREFORMATTED:
             self._text(_decoded(html[start:end]) if tag == "textarea" else html[start:end])
         return end
@@ -123,7 +132,7 @@ class TreeBuilder:
 
         parent = self._open[-1]
         attributes = {name.lower(): "".join(value) for name, *value in reversed(ATTRIBUTE.findall(source))}
-        style = dict(STYLE_RULE.findall(attributes.get("style", "").lower()))
+        style = self._sheet.style_of(tag, attributes) if self._sheet.rules or "style" in attributes else {}
         element = Element(tag, attributes, parent.visible, parent.preformatted or tag in PREFORMATTED)
         if style.get("visibility") in ("visible", "hidden", "collapse"):
             element.visible = style["visibility"] == "visible"
@@ -166,6 +175,12 @@ class TreeBuilder:
         return False
 
 
+def build_tree(html: str) -> TreeBuilder:
+    """The tree of a page under its own style sheets. It is built a second time only if they have a say."""
+    tree = TreeBuilder(html, StyleSheet())
+    return TreeBuilder(html, tree.own_sheet) if tree.own_sheet.rules else tree
+
+
 def _is_folded(element: Element) -> bool:
     return element.tag == "details" and "open" not in element.attributes
 

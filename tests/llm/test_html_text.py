@@ -39,12 +39,42 @@ LAYOUTS = {
     "&#" + "9" * 5000 + ";": "�",
 }
 
+STYLED = "<i class='a b'>one <b>two </b></i><i class=a id=x>three </i><u class=c style='display: inline'>four</u>"
+SHOWN_UNDER = {
+    ".a {display: none}": "four",
+    ".A {display: none}": "one two three four",
+    "I.a.b, #y {color: red; DISPLAY: None}": "three four",
+    "#x {display: inline} .a {display: none}": "three four",
+    ".b {display: inline} .a {display: none}": "four",
+    ".a {display: none} .b {display: inline}": "one two four",
+    ".c {display: none}": "one two three four",
+    ".c {display: none !important} .c {display: inline}": "one two three",
+    ".a {visibility: hidden} b {visibility: visible}": "two four",
+    "@import 'a;b'; /* .a {display: none} */ b {content: '}'; display: none": "one three four",
+    "@media print {.a {display: none}} b {display: none}": "one three four",
+    ".a {display: none} @media (min-width: 9em) {.b {display: inline}}": "one two four",
+    "p .a, i:hover, i[lang], i::after {display: none} p:is(u, i, b) {display: none}": "one two three four",
+    "b {display: none} .a > b {display: inline}": "one two three four",
+    "}} {display: none} {{": "one two three four",
+}
+
 
 @pytest.mark.parametrize("html", LAYOUTS, ids=range(len(LAYOUTS)))
 def test_layout(html):
     assert render(html)[1] == LAYOUTS[html]
 
 
+@pytest.mark.parametrize("css", SHOWN_UNDER)
+def test_a_style_sheet_decides_what_is_shown_wherever_it_stands(css):
+    sheet = f"<style>{css}</style>"
+    assert render(sheet + STYLED)[1] == render(STYLED + sheet)[1] == SHOWN_UNDER[css]
+
+
+@pytest.mark.parametrize("frame", ["<style media=print>{}</style>", "<template><style>{}</style></template>"])
+def test_a_sheet_that_is_not_for_the_screen_hides_nothing(frame):
+    assert render(frame.format("i {display: none}") + STYLED)[1] == "one two three four"
+
+
 @pytest.mark.parametrize("tags", ["<div>", "<ul><li>", "<table><td>", "<blockquote><b>"])
 def test_nesting_of_any_depth_keeps_its_text_and_hides_its_scripts(tags):
     text = render(f"{tags}word " * 1500 + "<script>secret</script><i hidden>secret</i>")[1]
