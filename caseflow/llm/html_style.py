@@ -1,19 +1,24 @@
 """The part of a page's own style sheets that decides what is shown and whether white space is kept.
 
 Selectors made of a tag, classes and an id are applied by the usual cascade. A rule that depends on more, such as
-ancestors, the pointer or the size of the screen, may show an element but never hides one, so doubt loses no text.
+ancestors, the pointer or the size of the screen, may show an element but never hides one.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 from typing import NamedTuple
 
 DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)\s*(!\s*important)?")
 HIDING_VALUES = frozenset({"none", "hidden", "collapse"})
 
-COMMENT_OR_STRING = re.compile(r"""/\*.*?(?:\*/|\Z)|"[^"\n]*"?|'[^'\n]*'?|<!--|-->""", re.DOTALL)
+COMMENT_OR_STRING = re.compile(
+    r"""/\*.*?(?:\*/|\Z)|(?<!\\)(?:"(?:[^"\\\n]|\\.)*"?|'(?:[^'\\\n]|\\.)*'?)|<!--|-->""", re.DOTALL
+)
 UP_TO_BRACE = re.compile(r"([^{}]*)([{}]|\Z)")
+ESCAPE = re.compile(r"\\(?:([0-9a-fA-F]{1,6})\s?|(.))")
+COMMA = re.compile(r"(?<!\\),")
 COMBINATOR = re.compile(r"[\s>+~]+")
 PLAIN_SELECTOR = re.compile(r"(\*|[\w-]*)((?:[.#][\w-]+)*)")
 CLASS_OR_ID = re.compile(r"[.#][\w-]+")
@@ -40,16 +45,20 @@ class StyleSheet:
 
     def add(self, css: str, conditional: bool = False) -> None:
         """Read a sheet, which may be broken. A ``conditional`` one holds only for some media."""
-        enclosing: list[str] = []
+        blocks = [("", conditional)]
         for text, brace in UP_TO_BRACE.findall(COMMENT_OR_STRING.sub("", css)):
-            if brace == "{":
-                enclosing.append(text.rpartition(";")[2])
-            elif enclosing:
-                selectors, declarations = enclosing.pop(), DECLARATION.findall(text.lower())
-                # A comma inside parentheses does not part selectors.
-                doubtful = conditional or bool(enclosing) or "(" in selectors
-                for selector in filter(None, map(str.strip, selectors.split(","))) if declarations else ():
+            body, _, opening = text.rpartition(";") if brace == "{" else (text, "", "")
+            selectors, doubtful = blocks[-1]
+            if declarations := DECLARATION.findall(body.lower()):
+                for selector in filter(None, map(str.strip, COMMA.split(selectors))):
                     self._add_rule(selector, declarations, doubtful)
+            if opening.lstrip().startswith("@"):
+                blocks.append((selectors, True))
+            elif brace == "{":
+                # A comma inside parentheses does not part selectors, so no part of such a list can be trusted.
+                blocks.append((opening, conditional or len(blocks) > 1 or "(" in opening))
+            elif len(blocks) > 1:
+                blocks.pop()
 
     def style_of(self, tag: str, attributes: dict[str, str]) -> dict[str, str]:
         """The value of each property that the rules or its own ``style`` give an element."""
@@ -63,15 +72,22 @@ class StyleSheet:
         return {name: claim.value for claim, name in sorted(claims)}
 
     def _add_rule(self, selector: str, declarations: list[tuple[str, str, str]], doubtful: bool) -> None:
-        steps = COMBINATOR.split(selector)
-        subject = PLAIN_SELECTOR.match(steps[-1])
-        needed = [subject[1].lower() or "*", *CLASS_OR_ID.findall(subject[2])]
-        certain = subject[0] == selector and not doubtful
+        # An escaped character belongs to a name, whatever it is.
+        outline = ESCAPE.sub(lambda escape: "_" * len(escape[0]), selector)
+        steps = COMBINATOR.split(outline)
+        subject = PLAIN_SELECTOR.match(outline, len(outline) - len(steps[-1]))
+        written = (selector[slice(*name.span())] for name in CLASS_OR_ID.finditer(outline, *subject.span(2)))
+        needed = [subject[1].lower() or "*", *(ESCAPE.sub(_unescaped, name) for name in written)]
+        certain = subject[0] == outline and not doubtful
         tags = sum(step[:1].isalpha() for step in steps)
-        specificity = (0, selector.count("#"), sum(map(selector.count, ".:[")), tags)
+        specificity = (0, outline.count("#"), sum(map(outline.count, ".:[")), tags)
         for name, value, important in declarations:
             if certain or (name != "white-space" and value not in HIDING_VALUES):
                 self._claims += 1
                 claim = _Claim(bool(important), specificity, self._claims, value)
                 filed, key = self.rules.setdefault(needed[-1], {}), (frozenset(needed), name)
                 filed[key] = max(claim, filed.get(key, claim))
+
+
+def _unescaped(escape: re.Match) -> str:
+    return escape[2] or chr(min(int(escape[1], 16), sys.maxunicode))

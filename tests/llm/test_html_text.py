@@ -55,6 +55,8 @@ SHOWN_UNDER = {
     ".a {display: none} @media (min-width: 9em) {.b {display: inline}}": "one two four",
     "p .a, i:hover, i[lang], i::after {display: none} p:is(u, i, b) {display: none}": "one two three four",
     "b {display: none} .a > b {display: inline}": "one two three four",
+    ".a {display: none} .b {display: inline; b {color: red}}": "one two four",
+    ".a {display: none} .b {@media (min-width: 9em) {display: inline}}": "one two four",
     "}} {display: none} {{": "one two three four",
 }
 
@@ -70,6 +72,12 @@ def test_a_style_sheet_decides_what_is_shown_wherever_it_stands(css):
     assert render(sheet + STYLED)[1] == render(STYLED + sheet)[1] == SHOWN_UNDER[css]
 
 
+@pytest.mark.parametrize(("written", "name"), [(r"md\:block", "md:block"), (r"\32 xl\,\'", "2xl,'")])
+def test_a_class_name_may_hold_escaped_characters(written, name):
+    sheet = f"<style>.off {{display: none}} @media (min-width: 9em) {{.{written} {{display: block}}}}</style>"
+    assert render(f'{sheet}<p class="off {name}">yes<p class="off md">no')[1] == "yes"
+
+
 @pytest.mark.parametrize("frame", ["<style media=print>{}</style>", "<template><style>{}</style></template>"])
 def test_a_sheet_that_is_not_for_the_screen_hides_nothing(frame):
     assert render(frame.format("i {display: none}") + STYLED)[1] == "one two three four"
