@@ -179,9 +179,13 @@ def with_assignment(activities: DataFrame, under_roid: DataFrame, under_aroid: D
 
     Two equi-joins stand in for a join on "either", which would pair all of an entity's rows. The
     trail gives no segment for a null assignee, but ``under_roid`` may hold other values for one.
+    Both tables must hold the same ``max_assnro``: only activities that have a second, different
+    assignee are shuffled to look that one up.
     """
     other = under_aroid.select(*SEGMENT_KEY, F.col("max_assnro").alias("_other"))
-    joined = join_lookup(activities, other, _segment_of("aroid"))
+    has_second = F.col("aroid").isNotNull() & ~F.equal_null("aroid", "roid")
+    joined = join_lookup(activities.where(has_second), other, _segment_of("aroid"))
+    joined = joined.unionByName(activities.where(~has_second), allowMissingColumns=True)
     joined = join_lookup(joined, under_roid, _segment_of("roid"), nulls_match=True)
     return joined.withColumn("assnro", F.greatest("max_assnro", "_other")).drop("max_assnro", "_other")
 

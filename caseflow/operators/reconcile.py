@@ -12,9 +12,11 @@ from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructType
+from pyspark.sql.types import DecimalType, IntegralType, NumericType, StringType, StructType, TimestampNTZType
 
 from caseflow.functions.codes import divide_whole
+from caseflow.functions.dates import to_micros
+from caseflow.functions.text import quoted
 from caseflow.operators.joins import join_lookup
 from caseflow.session import materialize
 
@@ -266,10 +268,36 @@ def key_findings(
     ).dropna(subset="finding")
 
 
+def _digested(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Replace the texts, exact numbers and times outside ``kept`` by ``_digest``, 128 bits of their SHA-256.
+
+    They are spelt as JSON, with texts as bytes and times as microseconds, so that no difference is lost.
+    Columns of other types stay as they are, because their spelling does not decide whether they are equal.
+    """
+    exact = {}
+    for field in rows.drop(*kept).schema:
+        value = F.col(quoted(field.name))
+        if field.dataType == StringType():
+            exact[field.name] = value.cast("binary")
+        elif isinstance(field.dataType, TimestampNTZType):
+            exact[field.name] = to_micros(value)
+        elif isinstance(field.dataType, (IntegralType, DecimalType)):
+            exact[field.name] = value
+    if not exact:
+        return rows
+    spelt = F.to_json(F.struct(*(value.alias(str(place)) for place, value in enumerate(exact.values()))))
+    return rows.withColumn("_digest", F.unhex(F.substring(F.sha2(spelt, 256), 1, 32))).drop(*exact)
+
+
 def key_changes(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys whose rows, repeats counted, differ: with ``action`` inserted, updated or deleted."""
+    """The keys whose rows, repeats counted, differ: with ``action`` inserted, updated or deleted.
+
+    Every column of ``fresh`` is compared. Rows are digested where they arise, so wide ones are not shuffled.
+    """
+    rows = _digested(stack_sides(stored, fresh, fresh.columns), [*keys, "is_left"])
     changed = (
-        key_counts(stored, fresh, fresh.columns)
+        rows.groupBy(*rows.drop("is_left").columns)
+        .agg(*side_counts())
         .groupBy(*keys)
         .agg(
             F.bool_or(F.col("left_rows") != F.col("right_rows")).alias("_changed"),

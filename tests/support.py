@@ -13,7 +13,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -98,6 +99,25 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(result: DataFrame) -> int:
+    """Run a result and return the bytes that its shuffles wrote."""
+
+    def written(step) -> int:
+        if step.nodeName().endswith("QueryStage"):
+            return written(step.plan())
+        own = step.metrics().apply("shuffleBytesWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(written(step.children().apply(index)) for index in range(step.children().size()))
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def noise(seed: str, length: int) -> Column:
+    """Made-up text that depends on a column and hardly compresses."""
+    blocks = F.transform(F.lit(list(range(length // 128 + 1))), lambda at: F.sha2(F.concat_ws("-", seed, at), 512))
+    return F.substring(F.array_join(blocks, ""), 1, length)
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session inside the block."""

@@ -2,9 +2,23 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from caseflow.functions.dates import NO_DATE
 from caseflow.operators import history, matching
-from tests.support import CODE, EARLIER, LATER, OTHER_CODE, column_of, frame, rows_of, values
+from tests.support import (
+    CODE,
+    EARLIER,
+    LATER,
+    OTHER_CODE,
+    column_of,
+    frame,
+    noise,
+    rows_of,
+    settings,
+    shuffled_bytes,
+    values,
+)
 
 
 def trail_of(spark, *rows: dict):
@@ -77,3 +91,21 @@ def test_a_cohort_gives_each_trail_row_once(spark):
     member = {"emodsid": 1, "status": "0", "roid": CODE}
     modules = frame(spark, "entmod", member, member, {**member, "emodsid": 2, "status": "O"})
     assert column_of(matching.cohort_trails(trail, modules, "0", (CODE, OTHER_CODE)), "row_id") == [1]
+
+
+def test_activities_without_a_second_assignee_are_shuffled_once(spark):
+    assignments = [(1, CODE, EARLIER), (1, OTHER_CODE, LATER), (2, CODE, EARLIER), (3, CODE, EARLIER), (4, CODE, LATER)]
+    trail = frame(spark, "trantrail", *(dict(zip(("tinsid", "roid", "assnro"), each)) for each in assignments))
+    entity = F.col("id")
+    activities = spark.range(1000).select(
+        entity.alias("tinsid"),
+        F.when(entity != 4, CODE).cast("long").alias("roid"),
+        F.when(entity == 1, OTHER_CODE).when(entity % 2 == 0, CODE).cast("long").alias("aroid"),
+        F.lit(1).alias("mft"),
+        noise("id", 1000).alias("text"),
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assigned = history.latest_assignment(activities, trail.withColumn("segind", F.lit("A")))
+        assert shuffled_bytes(assigned) < 1500 * 1000
+    dates = {1: LATER, 2: EARLIER, 3: EARLIER, 4: LATER}
+    assert rows_of(assigned, "tinsid", "assnro") == [(each, dates.get(each)) for each in range(1000)]

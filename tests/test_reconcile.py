@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime
+from decimal import Decimal
 from itertools import product
 from random import Random
 
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caseflow.operators import reconcile
 from caseflow.operators.drift import MAX_PAIRED_ROWS, column_drift
-from tests.support import rows_of, settings, values
+from tests.support import noise, rows_of, settings, shuffled_bytes, values
 
 SHAPE = "key int, value string"
 
@@ -76,3 +78,38 @@ def test_drift_of_crowded_and_sparse_keys_equals_pairing_all_rows(spark):
     sides = (values(spark, "key int, text string, number int", *rows) for rows in (left, right))
     drift = column_drift(*sides, ["key"], ["text", "number"], defaults)
     assert rows_of(drift) == [tally(2, "number"), tally(1, "text")]
+
+
+def test_changed_keys_are_found_without_shuffling_wide_rows(spark):
+    stored = spark.range(1000).withColumn("text", noise("id", 1000))
+    fresh = stored.withColumn("text", F.when(F.col("id") == 7, F.concat("text", F.lit("."))).otherwise(F.col("text")))
+    changes = reconcile.key_changes(stored, fresh, ["id"])
+    assert shuffled_bytes(changes) < 300 * 1000
+    assert rows_of(changes) == [(7, "updated")]
+
+
+def test_the_least_difference_changes_a_key_and_equal_values_do_not(spark):
+    # The session's zone skips this hour.
+    skipped = datetime(2024, 3, 10, 2, 30)
+    differing = [
+        ({"a": "x"}, {"b": "x"}),
+        ({"a": "xy", "b": "z"}, {"a": "x", "b": "yz"}),
+        ({"a": ""}, {}),
+        ({"count": 0}, {}),
+        ({"amount": Decimal("9999999999999.98")}, {"amount": Decimal("9999999999999.99")}),
+        ({"at": skipped}, {"at": skipped.replace(microsecond=1)}),
+        ({"at": skipped}, {"at": skipped.replace(hour=3)}),
+        ({"share": 0.5}, {"share": 0.25}),
+        # Broken text, made up for the test.
+        ({"raw": b"\xfe"}, {"raw": b"\xff"}),
+    ]
+    equal = [({}, {}), ({"share": 0.0}, {"share": -0.0}), *((row, row) for row, _ in differing)]
+    shape = "key int, a string, b string, count long, amount decimal(15,2), at timestamp_ntz, share double, raw binary"
+    names = ("a", "b", "count", "amount", "at", "share", "raw")
+
+    def table(rows: tuple[dict, ...]):
+        numbered = values(spark, shape, *((key, *map(row.get, names)) for key, row in enumerate(rows)))
+        return numbered.withColumn("raw", F.col("raw").cast("string"))
+
+    changes = reconcile.key_changes(*map(table, zip(*differing, *equal)), ["key"])
+    assert rows_of(changes) == [(key, "updated") for key in range(len(differing))]
