@@ -59,6 +59,9 @@ _INDICATOR_COLUMNS = ("ind_941", "formatted_ind_941", "statind")
 _QUEUE_COLUMNS = ("assnque", "pickdt", "qpickind")
 _MODULE_COLUMNS = ("selcode", "pyrent")
 
+# The columns that all activities of a case share.
+CASE_COLUMNS = tuple(name for name in VIEW_COLUMNS if name not in (*_ACTIVITY_COLUMNS, *_ASSIGNEE_COLUMNS))
+
 # The display rules for an entity and for a case, each with the columns that it sets.
 _ENTITY_RULES = {
     fields.clean_identity: ("tpctrl", "tp", "tp2", "street", "street2", "dt_dod"),
@@ -103,11 +106,13 @@ class ActivityView:
 
     Only the tables and steps that those columns need are planned. ``balance_cutoff`` is the last
     day of the periods that do not count as recent, and is needed for the balance columns only.
+    With ``by_entity``, each task gives an entity's rows one after another.
     """
 
     tables: Tables
     columns: Sequence[str] = VIEW_COLUMNS
     balance_cutoff: date | None = None
+    by_entity: bool = False
 
     def __post_init__(self) -> None:
         if unknown := sorted(set(self.columns).difference(VIEW_COLUMNS)):
@@ -154,7 +159,8 @@ class ActivityView:
                 shown["pickdt"] = rules.pick_date("picks")
             rows = history.with_assignment(rows, of_assignee, lookups.statuses)
             shown["status"] = history.or_pending("status")
-        rows = entity_activity(rows, lookups.cases).withColumns(shown)
+        cases = lookups.cases.hint("merge") if self.by_entity else lookups.cases
+        rows = entity_activity(rows, cases).withColumns(shown)
         return rows.selectExpr(*(["scope_org"] if "scope_org" in lookups.cases.columns else []), *self.columns)
 
     def lookups(self, orgs: Sequence[str] | None = None) -> Lookups:

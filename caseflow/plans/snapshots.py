@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.functions.dates import or_no_date
+from caseflow.functions.text import quoted
 from caseflow.operators import matching, reconcile
 from caseflow.operators.history import attach_latest_trail
 from caseflow.operators.joins import join_lookup
 from caseflow.operators.rollups import MEASURES, attach_module_rollup
 from caseflow.operators.statistics import column_estimates
-from caseflow.plans.activity_view import ActivityView
+from caseflow.plans.activity_view import CASE_COLUMNS, ActivityView
 from caseflow.session import materialize
 from caseflow.sources.catalog import publish
 from caseflow.sources.schemas import BUSINESS_KEY
@@ -33,35 +34,50 @@ class Layout:
     """How rows are arranged so that a filter reads few of them, in place of indexes.
 
     Rows get a folder per value of ``partition_by``. Within it, rows with equal ``cluster_by``
-    (SQL expressions) lie together, sorted by ``sort_by``. Columns in ``lookup_by`` get a Bloom
+    lie together, sorted by ``sort_by`` (both SQL expressions). Columns in ``lookup_by`` get a Bloom
     filter, for searches for a single value.
+
+    ``repeated`` names columns whose values tend to recur from one incoming row to the next. They
+    are shuffled as one value, so that compression stores them about once for each run of such rows.
     """
 
     partition_by: str | None = None
     cluster_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     lookup_by: Sequence[str] = ()
+    repeated: Sequence[str] = ()
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle and sort ``rows`` for writing. Spark splits large clusters and merges small ones."""
         clusters = {f"_cluster_{index}": F.expr(sql) for index, sql in enumerate(self.cluster_by)}
         together = [self.partition_by, *clusters] if self.partition_by else list(clusters)
-        arranged = rows.withColumns(clusters).hint("rebalance", *together)
-        return arranged.sortWithinPartitions(*together, *self.sort_by).drop(*clusters)
+        repeated = [name for name in rows.columns if name in self.repeated and name not in together]
+        arranged = rows.withColumns(clusters)
+        if repeated:
+            arranged = arranged.withColumn("_repeated", F.struct(*repeated)).drop(*repeated)
+        # A row's near copies in other partitions stay beside it during the shuffle. The sort then parts them.
+        arranged = arranged.hint("rebalance", *(clusters or together))
+        if repeated:
+            arranged = arranged.select("*", "_repeated.*").drop("_repeated")
+        arranged = arranged.sortWithinPartitions(*together, *map(F.expr, self.sort_by))
+        return arranged.selectExpr(*map(quoted, rows.columns))
 
     def table(self, spark: SparkSession, path: str) -> StoredTable:
         """The table at ``path``, set up to be written in this layout."""
         options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self.lookup_by}
         options["parquet.bloom.filter.adaptive.enabled"] = "true"
+        options["compression"] = "zstd"
         return StoredTable(spark, path, partition_by=self.partition_by, options=options)
 
 
 # The application filters on org, a range of dates and a range of codes, and looks up single entities.
+# Months are gathered by the sort, since a shuffle by month would send a case's columns again with every activity.
 ACTIVITY_LAYOUT = Layout(
     partition_by="b_org",
-    cluster_by=("trunc(actdt, 'month')", "roid div 1000000"),
-    sort_by=("roid", "actdt", "tinsid"),
+    cluster_by=("roid div 1000000",),
+    sort_by=("trunc(actdt, 'month')", "roid", "actdt", "tinsid"),
     lookup_by=("tinsid",),
+    repeated=CASE_COLUMNS,
 )
 ORG_LAYOUT = replace(ACTIVITY_LAYOUT, partition_by="scope_org")
 ONE_ORG_LAYOUT = replace(ACTIVITY_LAYOUT, partition_by=None)
@@ -88,14 +104,15 @@ def snapshot_refresh(rows: DataFrame, target: str, layout: Layout) -> StoredTabl
 
 def refresh_activity_snapshot(view: ActivityView, target: str) -> StoredTable:
     """Rebuild the stored view of all orgs, and then gather statistics on what was stored."""
-    table = snapshot_refresh(view.all_orgs(), target, ACTIVITY_LAYOUT)
+    table = snapshot_refresh(replace(view, by_entity=True).all_orgs(), target, ACTIVITY_LAYOUT)
     statistics_of(table).replace(column_estimates(table.read()))
     return table
 
 
 def publish_activity_snapshot(view: ActivityView, target: str, name: str, *, time_statistics: bool = True) -> None:
     """Rebuild the stored view of all orgs as the catalog table ``name``, whose statistics the catalog keeps."""
-    publish(snapshot_refresh(view.all_orgs(), target, ACTIVITY_LAYOUT), name, time_statistics=time_statistics)
+    table = snapshot_refresh(replace(view, by_entity=True).all_orgs(), target, ACTIVITY_LAYOUT)
+    publish(table, name, time_statistics=time_statistics)
 
 
 def org_refresh(view: ActivityView, target: str, orgs: Sequence[str]) -> StoredTable:
@@ -103,7 +120,7 @@ def org_refresh(view: ActivityView, target: str, orgs: Sequence[str]) -> StoredT
 
     Orgs that are loaded together share one pass over the input. Other orgs are not touched.
     """
-    rows = view.per_org(orgs)
+    rows = replace(view, by_entity=True).per_org(orgs)
     table = ORG_LAYOUT.table(rows.sparkSession, target)
     table.replace_partitions(ORG_LAYOUT.arrange(rows), orgs)
     estimates = (column_estimates(table.read([org])).withColumn("scope_org", F.lit(org)) for org in set(orgs))

@@ -21,8 +21,10 @@ from tests.support import (
     OTHER_CODE,
     assert_same_rows,
     final_plan,
+    noise,
     rows_of,
     settings,
+    shuffled_bytes,
     tables_of,
     values,
 )
@@ -146,6 +148,23 @@ def test_a_reload_replaces_one_org_even_with_nothing(spark, tmp_path):
     assert set(rows_of(snapshots.statistics_of(table).read(), "scope_org", "row_count")) == {("CF", 1), ("CP", 0)}
 
 
+def test_a_load_sorts_each_area_by_month_without_shuffling_a_case_for_every_activity(spark):
+    months = F.lit([EARLIER.date() + timedelta(31 * month) for month in range(10)])
+    rows = (
+        spark.range(0, 100, 1, 2)
+        .select(F.col("id").alias("tinsid"), noise("id", 1000).alias("tp"))
+        .withColumn("roid", CODE + F.col("tinsid") % 3 * 1_000_000 + F.col("tinsid") % 7)
+        .withColumn("actdt", F.explode(months))
+        .withColumn("scope_org", F.explode(F.lit(["CP", "SI"])))
+    )
+    arranged = snapshots.ORG_LAYOUT.arrange(rows)
+    assert shuffled_bytes(arranged) < 3 * 100 * 1000
+    assert_same_rows(arranged, rows)
+    order = ("spark_partition_id()", "scope_org", "roid div 1000000", "trunc(actdt, 'month')", "roid", "tinsid")
+    places = arranged.selectExpr(*order).collect()
+    assert places == sorted(places)
+
+
 def test_a_merge_inserts_replaces_and_removes_keys_and_can_be_repeated(spark, tmp_path):
     def merge(*rows: tuple):
         fresh = values(spark, "key int, value string", *rows)
