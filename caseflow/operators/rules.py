@@ -7,7 +7,7 @@ Should a call have several values, the greatest counts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -64,23 +64,28 @@ def status_indicator(cases: DataFrame) -> DataFrame:
     return cases.withColumn("statind", F.when(F.col("b_status") == "O", F.col("entity_statind")).otherwise(0))
 
 
-def queue_values(cases: DataFrame, rules: RuleValues, *, date: bool = True, pick: bool = True) -> DataFrame:
+def queue_values(
+    cases: DataFrame, rules: RuleValues, *, date: bool = True, pick: bool = True, without: Sequence[str] = ()
+) -> DataFrame:
     """Add each case's queue ``date``, its queue ``pick``, or both for the price of one.
 
     The date is ``assnque``, which is looked up only in class 1 segments. The pick is the case's
     domestic or international ``assignee``, and that assignee's queue as ``qpickind``.
+
+    The rules may read the columns in ``without``, but these are neither shuffled nor returned.
     """
     calls, shown = {}, {}
     if pick:
         is_abroad = ((F.zeroifnull("b_zipcde") == 0) | F.col("city").isin(*MILITARY_CITIES)).eqNullSafe(True)
-        at_home = F.when(~is_abroad, F.zeroifnull("b_proid"))
+        cases = cases.withColumn("_abroad", is_abroad)
+        at_home = F.when(~F.col("_abroad"), F.zeroifnull("b_proid"))
         queues = rules("assnqpick").select(_arguments(roid=F.col("roid")), F.col("num_value").alias("queue"))
         # Chaining the two rules on their own rows spares the cases a second lookup.
         routes = join_lookup(rules("intlqpick"), queues, {"arguments": _arguments(roid=F.col("num_value"))})
         route = F.struct(F.col("num_value").alias("assignee"), "queue")
         calls["_queue"] = _Call(_arguments(roid=at_home), queues)
         calls["_route"] = _Call(
-            F.when(is_abroad, _arguments(status=or_pending("b_status"))),
+            F.when(F.col("_abroad"), _arguments(status=or_pending("b_status"))),
             routes.select(_arguments(status=F.col("status")), route),
         )
         queue = F.zeroifnull(F.when(F.col("_route").isNull(), F.col("_queue")).otherwise(F.col("_route.queue")))
@@ -93,7 +98,9 @@ def queue_values(cases: DataFrame, rules: RuleValues, *, date: bool = True, pick
             rules("getassnque").select(_arguments(assncff=F.col("assncff"), assnro=F.col("assnro")), "date_value"),
         )
         shown["assnque"] = F.when(in_class_one, F.col("_queued")).otherwise(F.col("b_assnro"))
-    return _answer(cases, calls).withColumns(shown).drop(*calls) if calls else cases
+    if not calls:
+        return cases.drop(*without)
+    return _answer(cases, calls, without).withColumns(shown).drop(*calls, "_abroad")
 
 
 def pick_key() -> Column:
@@ -135,16 +142,17 @@ def _arguments(**further: Column) -> Column:
     return F.struct(*BUSINESS_KEY, *(value.alias(name) for name, value in further.items())).alias("arguments")
 
 
-def _answer(cases: DataFrame, calls: dict[str, _Call]) -> DataFrame:
+def _answer(cases: DataFrame, calls: dict[str, _Call], without: Sequence[str]) -> DataFrame:
     """Add a column for each call. All share one join, after which the cases are partitioned by entity again.
 
     A case becomes one narrow row per call, and only the first of these carries its other columns.
+    They travel as one value, which Spark cannot prune, so those in ``without`` are left out here.
     """
     identity = [name for name in ("tinsid", "scope_org", "b_org") if name in cases.columns]
     keys, turn = [f"{name}_of" for name in calls], F.col("_turn")
     asked = cases.withColumn("_turn", F.explode(F.sequence(F.lit(0), F.lit(len(calls) - 1)))).select(
         *identity,
-        F.when(turn == 0, F.struct(*cases.drop(*identity).columns)).alias("_case"),
+        F.when(turn == 0, F.struct(*cases.drop(*identity, *without).columns)).alias("_case"),
         *(F.when(turn == number, call.arguments).alias(keys[number]) for number, call in enumerate(calls.values())),
     )
     stored = reduce(

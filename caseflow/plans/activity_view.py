@@ -59,6 +59,9 @@ _INDICATOR_COLUMNS = ("ind_941", "formatted_ind_941", "statind")
 _QUEUE_COLUMNS = ("assnque", "pickdt", "qpickind")
 _MODULE_COLUMNS = ("selcode", "pyrent")
 
+# What neither a rule nor the view reads of a trail row, once it has been found to be the latest.
+_UNREAD_TRAIL_COLUMNS = ("b_row_id", "b_extrdt", "b_roid", "b_cc")
+
 # The columns that all activities of a case share.
 CASE_COLUMNS = tuple(name for name in VIEW_COLUMNS if name not in (*_ACTIVITY_COLUMNS, *_ASSIGNEE_COLUMNS))
 
@@ -172,13 +175,18 @@ class ActivityView:
         if self._shows(*_QUEUE_COLUMNS):
             # These rules need a shuffle on their own arguments, so the entity's many other columns join later.
             cases = self.tables.read("ent").select("tinsid", *rules.RULE_INPUTS)
-            cases = history.attach_latest_trail(cases, trail, orgs)
+            cases = history.attach_latest_trail(cases, trail, orgs).drop(*_UNREAD_TRAIL_COLUMNS)
             if self._shows("pickdt"):
                 cases = shared(cases)
                 pick_keys = cases.select("tinsid", "b_org", rules.pick_key())
-            values = rules.rule_values(self.tables)
-            cases = rules.queue_values(cases, values, date=self._shows("assnque"), pick=self._shows("qpickind"))
-            cases = cases.drop(*rules.RULE_INPUTS).join(self._entities().drop(*_QUEUE_COLUMNS), "tinsid")
+            cases = rules.queue_values(
+                cases,
+                rules.rule_values(self.tables),
+                date=self._shows("assnque"),
+                pick=self._shows("qpickind"),
+                without=(*rules.RULE_INPUTS, "b_zipcde"),
+            )
+            cases = cases.join(self._entities().drop(*_QUEUE_COLUMNS), "tinsid")
         else:
             cases = history.attach_latest_trail(self._entities(), trail, orgs)
         cases = self._display(cases, _CASE_RULES)

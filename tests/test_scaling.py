@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.operators import matching, ordered
+from caseflow.operators import matching, ordered, rules
+from caseflow.operators.history import attach_latest_trail
 from caseflow.operators.joins import join_lookup, join_spans
 from caseflow.plans.activity_view import ActivityView, activity_slice
 from caseflow.plans.snapshots import Layout
@@ -17,7 +18,7 @@ from caseflow.queries import activities, cases, history, modules
 from caseflow.queries.standard import BALANCE_CUTOFF, NOW, SCOPE
 from caseflow.sources.tables import Tables, stream_table
 from caseflow.streaming.job import StreamJob
-from tests.support import assert_same_rows, final_plan, minutes, rows_of, settings, values
+from tests.support import assert_same_rows, final_plan, minutes, noise, rows_of, settings, shuffled_bytes, values
 
 ROWS = 60_000
 
@@ -147,6 +148,26 @@ def test_without_broadcasts_the_whole_view_shuffles_little_and_never_a_whole_row
     assert "Exchange" not in above_last_join and "Inner" in last_join.splitlines()[0]
 
 
+def test_what_only_chooses_a_rule_is_not_carried_through_its_lookup(spark, sample_folder):
+    plain, length = Tables.in_folder(spark, sample_folder), 2000
+    entities = plain.stored("ent").withColumn("city", noise("tinsid", length))
+    with_long_cities = Tables(lambda name: entities if name == "ent" else plain.stored(name))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        short, long = (
+            shuffled_bytes(ActivityView(tables, ("tinsid", "b_org", "qpickind")).all_orgs())
+            for tables in (plain, with_long_cities)
+        )
+    assert long - short < 1.5 * length * entities.count()
+
+
+def test_leaving_out_the_rules_inputs_changes_no_value_among_nulls_and_copies(spark, odd_folder):
+    tables, inputs = Tables.in_folder(spark, odd_folder), (*rules.RULE_INPUTS, "b_zipcde")
+    cases = attach_latest_trail(tables.read("ent").select("tinsid", *rules.RULE_INPUTS), tables.read("trantrail"))
+    for some in (cases.union(cases), cases.limit(0)):
+        narrow = rules.queue_values(some, rules.rule_values(tables), without=inputs)
+        assert_same_rows(narrow, rules.queue_values(some, rules.rule_values(tables)).drop(*inputs))
+
+
 @pytest.mark.parametrize(
     ("report", "patterns"),
     [
