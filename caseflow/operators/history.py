@@ -65,9 +65,10 @@ def attach_latest_trail(entities: DataFrame, trail: DataFrame, orgs: Sequence[st
 def _class_heads(trail: DataFrame) -> DataFrame:
     """One row per entity, assignee and class, describing the extract that holds the class's latest date.
 
-    ``head`` has that extract's first row of either class (``first``), its first row of this class
-    (``first_own``) and its number of rows of the other class (``other_rows``). Two aggregations
+    It has that extract's first row of either class (``status_row_id`` and ``status``), the ``own_status`` of
+    its first row of this class, and its number of ``other_rows`` of the other class. Two aggregations
     find this without joining the trail to itself, and both shrink a hot entity before their shuffle.
+    Each value is an aggregate of its own, so that Spark shuffles only those that the caller reads.
     """
     of_class = [segment_class(F.col("segind")) == each for each in _CLASSES]
     row = F.struct("row_id", "status")
@@ -75,37 +76,33 @@ def _class_heads(trail: DataFrame) -> DataFrame:
         trail.where(F.col("tinsid").isNotNull() & F.col("roid").isNotNull())
         .groupBy("tinsid", "roid", "extrdt")
         .agg(
+            F.min(row).alias("first"),
             *(F.count(F.when(of_class[each], 1)).alias(f"rows_{each}") for each in _CLASSES),
             *(F.min(F.when(of_class[each], row)).alias(f"first_{each}") for each in _CLASSES),
             *(F.max(F.when(of_class[each], F.col("assnro"))).alias(f"assnro_{each}") for each in _CLASSES),
         )
     )
 
-    def seen_from(own: int) -> Column:
-        head = F.struct(
-            F.least("first_0", "first_1").alias("first"),
-            F.col(f"first_{own}").alias("first_own"),
-            F.col(f"rows_{1 - own}").alias("other_rows"),
-        )
-        return F.struct(
-            F.lit(own).alias("seg_match"),
-            (F.col(f"rows_{own}") > 0).alias("present"),
-            F.col(f"assnro_{own}").alias("assnro"),
-            head.alias("head"),
-        )
+    def by_class(in_zero: str, in_one: str) -> Column:
+        return F.when(F.col("seg_match") == 0, F.col(in_zero)).otherwise(F.col(in_one))
 
     own_date = F.when(F.col("present"), F.col("extrdt"))
     on_no_date = F.col("extrdt") == moment(NO_DATE)
+    # A class without dates counts as dated NO_DATE, where rows of the other class may lie.
+    latest = F.when(F.col("extrdt").isNotNull(), F.struct("present", "extrdt"))
     return (
-        extracts.select("tinsid", "roid", "extrdt", F.inline(F.array(*map(seen_from, _CLASSES))))
+        extracts.withColumn("seg_match", F.explode(F.lit(list(_CLASSES))))
+        .withColumn("present", by_class("rows_0", "rows_1") > 0)
         .where(F.col("present") | on_no_date)
         .groupBy("tinsid", "roid", "seg_match")
         .agg(
             F.bool_or("present").alias("present"),
             F.max(own_date).alias("latest_date"),
-            F.max("assnro").alias("max_assnro"),
-            # A class without dates counts as dated NO_DATE, where rows of the other class may lie.
-            F.max_by("head", F.when(F.col("extrdt").isNotNull(), F.struct("present", "extrdt"))).alias("head"),
+            F.max(by_class("assnro_0", "assnro_1")).alias("max_assnro"),
+            F.max_by("first.row_id", latest).alias("status_row_id"),
+            F.max_by("first.status", latest).alias("status"),
+            F.max_by(by_class("first_0.status", "first_1.status"), latest).alias("own_status"),
+            F.max_by(by_class("rows_1", "rows_0"), latest).alias("other_rows"),
         )
         .where("present")
         .withColumn("max_extrdt", or_no_date("latest_date"))
@@ -127,22 +124,14 @@ def status_at_segment_max(trail: DataFrame) -> DataFrame:
     The status is that of the lowest ``row_id`` on the class's latest date, even if that row
     belongs to the other class.
     """
-    return _class_heads(trail).select(
-        "tinsid",
-        "roid",
-        "seg_match",
-        "max_extrdt",
-        "max_assnro",
-        F.col("head.first.row_id").alias("status_row_id"),
-        F.col("head.first.status").alias("status"),
-    )
+    return _class_heads(trail).select(*SEGMENT_KEY, "max_extrdt", "max_assnro", "status_row_id", "status")
 
 
 def tie_incidence(trail: DataFrame) -> DataFrame:
     """Count the trail rows, and their keys, that are dated at the latest extract of the other class."""
-    tied = _class_heads(trail).where(F.col("latest_date").isNotNull() & (F.col("head.other_rows") > 0))
+    tied = _class_heads(trail).where(F.col("latest_date").isNotNull() & (F.col("other_rows") > 0))
     return tied.agg(
-        F.zeroifnull(F.sum("head.other_rows")).alias("edge_case_rows"),
+        F.zeroifnull(F.sum("other_rows")).alias("edge_case_rows"),
         F.count_distinct("tinsid", "roid").alias("edge_case_keys"),
     )
 
@@ -154,8 +143,8 @@ def tie_rule_impact(trail: DataFrame) -> DataFrame:
         "roid",
         "seg_match",
         "max_extrdt",
-        or_pending("head.first.status").alias("legacy_status"),
-        or_pending("head.first_own.status").alias("simple_status"),
+        or_pending("status").alias("legacy_status"),
+        or_pending("own_status").alias("simple_status"),
     )
     return statuses.where(F.col("legacy_status") != F.col("simple_status"))
 

@@ -55,6 +55,33 @@ def test_a_class_without_dates_takes_the_status_of_a_row_dated_no_date(spark):
     assert rows_of(history.tie_incidence(trail)) == [(0, 0)]
 
 
+def test_statuses_keep_a_null_on_the_latest_date_and_ignore_copies_and_null_keys(spark):
+    trail = trail_of(
+        spark,
+        {"extrdt": EARLIER, "status": "C", "assnro": LATER},
+        {"extrdt": LATER, "status": None},
+        {"extrdt": LATER, "assnro": EARLIER},
+        {"segind": None},
+        {"tinsid": None, "extrdt": LATER},
+        {"roid": None, "extrdt": LATER},
+    )
+    assert rows_of(history.status_at_segment_max(trail.union(trail))) == [
+        (1, CODE, 0, NO_DATE, None, None, None),
+        (1, CODE, 1, LATER, LATER, 2, None),
+    ]
+    assert rows_of(history.segment_statuses(trail_of(spark))) == []
+
+
+def test_statuses_are_found_without_shuffling_the_rows_that_lose_a_tie(spark):
+    entities, length = 100, 1000
+    tied = trail_of(spark, {"extrdt": LATER}, {"extrdt": LATER, "segind": "B"}).coalesce(1)
+    trail = tied.withColumn("tinsid", F.explode(F.lit(list(range(entities)))))
+    trail = trail.withColumn("row_id", F.col("tinsid") * 2 + F.col("row_id"))
+    statuses = history.segment_statuses(trail.withColumn("status", noise("row_id", length)))
+    # The winner's status moves once for its extract and once for each class.
+    assert shuffled_bytes(statuses) < 3.5 * entities * length
+
+
 def test_the_latest_assignment_comes_from_either_assignee_within_the_class(spark):
     trail = trail_of(spark, {"assnro": EARLIER}, {"roid": OTHER_CODE, "org": "SI", "assnro": LATER})
     activities = activity(spark).union(activity(spark, None, OTHER_CODE)).union(activity(spark, 0, OTHER_CODE))
