Stop shuffling the log again once its runs are assembled

Symptom: log_runs_stream shuffles 80 MB for 0.014 GB of log, and costs more per event once a pod is large enough to be cut into slices.
Evidence: Keeping 256 open runs shuffled all 594,420 settled events (24 MB). With a cut pod, the plan also deduplicated and sorted the whole log a second time, and shuffled the text of every run.
Fix: Look for open runs only among events within the patience. When a pod is cut, store the assembled pieces once and gather only the runs that have several.
Effect: at 1 GB of input CPU 611 -> 500 s, shuffle 1.56 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 4.54 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 254 -> 220 MB; at 6 GB of input CPU 1907 -> 1200 s, shuffle 9.52 -> 3.72 GB, spill 0.04 -> 0.00 GB, read 29.21 -> 27.38 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 440 -> 407 MB; with hot keys, at 1 GB of input CPU 573 -> 502 s, shuffle 1.52 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 4.48 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 220 -> 220 MB.

@@ -125,12 +125,17 @@ def _descend(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], stride: int,
     return rows.withColumn(SLICE, found).drop("_cuts", "_last", "_passed")
 
 
+def is_cut(sliced: DataFrame) -> bool:
+    """Whether :func:`slice_groups` cut any group of the rows behind ``sliced``."""
+    return not sliced.schema[LAST_SLICE].metadata.get("uncut")
+
+
 def join_per_cut(sliced: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a ``summary`` of ``sliced`` that has a few rows for each cut, and so none if nothing is cut.
 
     It is stored first, so that Spark knows its size, and leaves the sliced rows in place if that is small.
     """
-    if not sliced.schema[LAST_SLICE].metadata.get("uncut"):
+    if is_cut(sliced):
         summary = materialize(summary, "across-cuts")
     return join_lookup(sliced, summary, keys, nulls_match=True)
 

@@ -18,7 +18,17 @@ from caseflow.functions.codes import divide_whole
 from caseflow.functions.dates import seconds_between
 from caseflow.functions.text import ascii_lower, contains_any_case
 from caseflow.operators.logs import DAILY_LOGGER, is_error, may_await_message, messages_in
-from caseflow.operators.ordered import LAST_SLICE, SLICE, in_order, join_per_cut, max_before, running, slice_groups
+from caseflow.operators.ordered import (
+    LAST_SLICE,
+    SLICE,
+    in_order,
+    is_cut,
+    join_per_cut,
+    max_before,
+    running,
+    slice_groups,
+)
+from caseflow.session import materialize
 
 EVENT_COLUMNS = ("pod", "ts", "seq", "raw")
 RUN_KEY = ("start_seq", "pod", "start_ts")
@@ -94,26 +104,30 @@ def _pieces(logs: DataFrame, run_format: RunFormat) -> DataFrame:
 
 
 def _in_context(parts: DataFrame, whole: list[str], order: str) -> DataFrame:
-    """Give each part the ``end_ts`` of its whole, and as ``offset`` the messages in the parts before it."""
+    """Give each part the ``end_ts`` of its whole, and as ``offset`` the ``size`` of the parts before it."""
     earlier_first = Window.partitionBy(*whole).orderBy(order)
     every_part = earlier_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offset = F.sum("message_count").over(earlier_first) - F.col("message_count")
+    offset = F.sum("size").over(earlier_first) - F.col("size")
     return parts.withColumns({"offset": offset, "end_ts": F.max("end_ts").over(every_part)})
 
 
-def _closed_pieces(logs: DataFrame, run_format: RunFormat) -> DataFrame:
-    """The pieces of closed runs, each with its run's ``end_ts`` and the ``offset`` of its first message.
+def _closed_pieces(pieces: DataFrame, size: Column) -> DataFrame:
+    """The pieces of closed runs, each with its run's ``end_ts`` and as ``offset`` the ``size`` of those before it.
 
-    No text moves for this, so a run that never closes is dropped where its pieces lie.
+    ``closes`` marks a run's last piece. No text is shuffled for this, and a run that never closes is never gathered.
     """
-    pieces = _pieces(logs, run_format).withColumn("message_count", F.size("messages"))
     stretch = ["start_seq", "pod", SLICE]
+    pieces = pieces.withColumns({"size": size, "closes": F.col("end_ts").isNotNull()})
+    pieces = _in_context(pieces, stretch, "_piece")
+    if is_cut(pieces):
+        # The runs that cross a cut are found from the pieces too, which would otherwise be assembled a second time.
+        pieces = materialize(pieces, "run-pieces")
     # Only one run can cross a cut, so there are at most two of these rows per cut.
     crossing = (
         pieces.where(F.col(LAST_SLICE).isNotNull())
         .groupBy(*stretch)
         .agg(
-            F.sum("message_count").alias("message_count"),
+            F.sum("size").alias("size"),
             F.bool_or("opens").alias("opens"),
             F.max("end_ts").alias("end_ts"),
         )
@@ -122,7 +136,7 @@ def _closed_pieces(logs: DataFrame, run_format: RunFormat) -> DataFrame:
         .dropna(subset="end_ts")
         .select(*stretch, F.struct("end_ts", "offset").alias("across"))
     )
-    placed = join_per_cut(_in_context(pieces, stretch, "_piece"), crossing, stretch)
+    placed = join_per_cut(pieces, crossing, stretch)
     end_ts, offset = F.coalesce("end_ts", "across.end_ts"), F.zeroifnull("across.offset") + F.col("offset")
     return placed.withColumns({"end_ts": end_ts, "offset": offset}).dropna(subset="end_ts")
 
@@ -132,14 +146,24 @@ def log_runs(logs: DataFrame, run_format: RunFormat = DAILY_LOAD) -> DataFrame:
 
     The text is one value. For runs too long for that, use :func:`run_events` or :func:`run_messages`.
     """
-    text = F.array_join(in_order("text", [SLICE, "_piece"]), "\n")
-    runs = _closed_pieces(logs, run_format).groupBy(*RUN_KEY, "end_ts")
-    return runs.agg(F.sum("event_count").alias("event_count"), text.alias("run_text"))
+
+    def gathered(pieces: DataFrame) -> DataFrame:
+        text = F.array_join(in_order("text", [SLICE, "_piece"]), "\n")
+        return pieces.groupBy(*RUN_KEY, "end_ts").agg(F.sum("event_count").alias("event_count"), text.alias("run_text"))
+
+    pieces = _closed_pieces(_pieces(logs, run_format).drop("messages"), F.col("event_count"))
+    if not is_cut(pieces):
+        return gathered(pieces)
+    # Once a pod is cut, gathering takes a shuffle, which a run of a single piece can skip.
+    is_whole = F.col("closes") & (F.col("offset") == 0)
+    whole = pieces.where(is_whole).select(*RUN_KEY, "end_ts", "event_count", F.col("text").alias("run_text"))
+    return whole.unionByName(gathered(pieces.where(~is_whole)))
 
 
 def run_messages(logs: DataFrame, run_format: RunFormat = DAILY_LOAD) -> DataFrame:
     """One row per message of each closed run, numbered from 1 in ``position``."""
-    messages = _closed_pieces(logs, run_format).select("*", F.posexplode("messages").alias("index", "message"))
+    pieces = _closed_pieces(_pieces(logs, run_format).drop("text"), F.size("messages"))
+    messages = pieces.select("*", F.posexplode("messages").alias("index", "message"))
     position = (F.col("offset") + F.col("index") + 1).cast("int")
     return messages.select("start_seq", position.alias("position"), "pod", "message")
 

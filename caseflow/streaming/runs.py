@@ -123,9 +123,11 @@ class RunWatch(StreamJob):
 
     def _awaited(self, settled: DataFrame, watermark: datetime) -> DataFrame:
         """The events of the runs that are open at the watermark and can still close in time."""
-        awaited = runs.open_runs(settled, self.run_format).where(self._deadline() >= moment(watermark))
+        # Such a run opened within the patience, so no older event belongs to it or tells whether it is open.
+        recent = settled.where(F.col("ts") >= moment(watermark) - F.lit(self.patience))
+        awaited = runs.open_runs(recent, self.run_format)
         start = F.struct(F.col("start_ts").alias("ts"), F.col("start_seq").alias("seq"))
-        events = join_lookup(settled, awaited, ["pod"], "inner").where(F.struct("ts", "seq") >= start)
+        events = join_lookup(recent, awaited, ["pod"], "inner").where(F.struct("ts", "seq") >= start)
         return events.select(*EVENT_COLUMNS)
 
 

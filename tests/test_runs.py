@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from random import Random
+
+from pyspark.sql import functions as F
 
 from caseflow.operators import runs
 from caseflow.operators.logs import LogSearch, log_search
 from caseflow.operators.ordered import SLICE_ROWS_SETTING
-from tests.support import column_of, frame, minutes, rows_of, settings
+from tests.support import column_of, frame, minutes, noise, rows_of, settings, shuffled_bytes
 
 SHORT = runs.RunFormat(start="<", end=">", logger="log")
 
@@ -57,6 +60,41 @@ def test_a_run_that_spans_slices_and_pieces_reads_as_one_text(spark):
         assert column_of(runs.failed_runs(runs.run_endings(log, SHORT)), "clean_output") == ["error\n>"]
 
 
+def test_a_cut_log_is_assembled_once_and_only_runs_in_several_pieces_are_gathered(spark):
+    events, length, rows_read = 3000, 200, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    log = log_of(spark, *"<x>" * (events // 3)).withColumn("raw", F.concat("raw", noise("seq", length)))
+    with settings(spark, {SLICE_ROWS_SETTING: "300"}):
+        closed = runs.log_runs(log.mapInArrow(counted, log.schema), SHORT)
+        assert shuffled_bytes(closed) < 0.1 * events * length
+        assert column_of(closed, "event_count") == [3] * (events // 3)
+    # One pass finds the cuts, one the last marker before each, and one assembles the runs.
+    assert rows_read.value == 3 * events
+
+
+def test_cuts_change_no_run_among_nulls_copies_and_empty_texts(spark):
+    random = Random(3)
+    events = [
+        {
+            "seq": seq,
+            "ts": random.choice([None, minutes(0), minutes(1)]),
+            "pod": random.choice([None, "", *"pppp"]),
+            "raw": random.choice([None, "", "<", ">", "<>", f"log - {seq}", f"log - {seq}"]),
+        }
+        for seq in range(400)
+    ]
+    for log in (frame(spark, "batch_logs", *events, *events[::3]), log_of(spark)):
+        for report in (runs.log_runs, runs.run_messages):
+            uncut = rows_of(report(log, SHORT))
+            with settings(spark, {SLICE_ROWS_SETTING: "3"}):
+                assert rows_of(report(log, SHORT)) == uncut
+
+
 def test_a_search_ignores_only_ascii_case_and_starts_at_midnight(spark):
     usual = {"ts": minutes(0), "index_name": "kube", "pod": "Loader-1", "raw": "a.B"}
     variations = [

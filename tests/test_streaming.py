@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caseflow.plans.activity_view import ActivityView
 from caseflow.plans.cutover import CUTOVER_COLUMNS
@@ -26,7 +27,18 @@ from caseflow.streaming.job import StreamJob
 from caseflow.streaming.roles import RekeyStream
 from caseflow.streaming.runs import FailureAlerts, RunStream, RunWatch, StallAlerts
 from caseflow.streaming.sessions import FloodWatch
-from tests.support import assert_same_rows, deliver, expected_sql, frame, minutes, rows_of, run_sql
+from tests.support import (
+    assert_same_rows,
+    deliver,
+    expected_sql,
+    frame,
+    minutes,
+    noise,
+    rows_of,
+    run_sql,
+    settings,
+    shuffled_bytes,
+)
 
 
 class Replay(NamedTuple):
@@ -120,6 +132,26 @@ def test_batch_boundaries_a_crash_and_a_repeated_batch_change_nothing(replayed,
     assert_same_rows(replayed[name].result().select(*expected.column_names), expected)
 
 
+def test_open_runs_are_kept_without_shuffling_events_older_than_the_patience(spark, tmp_path):
+    start, end, old_events, length = "Clean File", "FINISHED LOADING ON", 200, 1000
+    events = [
+        ("just in time", 120, start),
+        ("just in time", 130, None),
+        ("too old", 119.9, start),
+        ("too old", 130, ""),
+        ("closed", 125, start),
+        ("closed", 126, end),
+        (None, 130, start),
+        *[("just in time", 0, start)] * old_events,
+    ]
+    rows = [{"seq": seq, "pod": pod, "ts": minutes(at), "raw": raw} for seq, (pod, at, raw) in enumerate(events)]
+    settled = frame(spark, "batch_logs", *rows, rows[0]).withColumn("raw", F.concat("raw", noise("seq", length)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        awaited = RunStream(spark, str(tmp_path))._awaited(settled, minutes(300))
+        assert rows_of(awaited, "seq") == [(0,), (0,), (1,)]
+        assert shuffled_bytes(awaited) < 0.1 * old_events * length
+
+
 def test_streamed_activities_become_the_same_rows_as_in_a_refresh(spark, odd_folder, tmp_path):
     view = ActivityView(Tables.in_folder(spark, odd_folder), (*CUTOVER_COLUMNS, "pickdt"))
     for rows in in_three_deliveries(odd_folder, "entact"):
