@@ -154,7 +154,7 @@ def test_what_only_chooses_a_rule_is_not_carried_through_its_lookup(spark, sampl
     with_long_cities = Tables(lambda name: entities if name == "ent" else plain.stored(name))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         short, long = (
-            shuffled_bytes(ActivityView(tables, ("tinsid", "b_org", "qpickind")).all_orgs())
+            shuffled_bytes(ActivityView(tables, ("tinsid", "b_org", "qpickind", "assnque", "pickdt")).all_orgs())
             for tables in (plain, with_long_cities)
         )
     assert long - short < 1.5 * length * entities.count()
