@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from caseflow.functions.dates import NO_DATE
+from caseflow.functions.dates import NO_DATE, moment
 from caseflow.operators import history, matching
 from tests.support import (
     CODE,
@@ -74,12 +74,13 @@ def test_statuses_keep_a_null_on_the_latest_date_and_ignore_copies_and_null_keys
 
 def test_statuses_are_found_without_shuffling_the_rows_that_lose_a_tie(spark):
     entities, length = 100, 1000
-    tied = trail_of(spark, {"extrdt": LATER}, {"extrdt": LATER, "segind": "B"}).coalesce(1)
-    trail = tied.withColumn("tinsid", F.explode(F.lit(list(range(entities)))))
-    trail = trail.withColumn("row_id", F.col("tinsid") * 2 + F.col("row_id"))
+    trail = spark.range(0, 2 * entities, 1, 2).selectExpr(
+        "id AS row_id", "id div 2 AS tinsid", f"{CODE} AS roid", "if(id % 2 = 0, 'A', 'B') AS segind"
+    )
+    trail = trail.withColumns({"extrdt": moment(LATER), "assnro": moment(EARLIER)})
     statuses = history.segment_statuses(trail.withColumn("status", noise("row_id", length)))
     # The winner's status moves once for its extract and once for each class.
-    assert shuffled_bytes(statuses) < 3.5 * entities * length
+    assert entities * length < shuffled_bytes(statuses) < 3.5 * entities * length
 
 
 def test_the_latest_assignment_comes_from_either_assignee_within_the_class(spark):
